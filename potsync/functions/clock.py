@@ -1,7 +1,8 @@
 """Arithmetic on zone-less UTC timestamps that never depends on the session time zone.
 
-``date_trunc`` and ``unix_timestamp`` convert through the session zone and so shift the hour that
-daylight saving skips. These expressions count from a fixed midnight instead.
+``date_trunc`` and casts convert through the session zone, which shifts the hour that daylight
+saving skips and builds calendar objects for every row. These expressions work on plain numbers,
+counted from the midnight that starts year 1 so that integer division always cuts down.
 """
 
 from datetime import date, datetime, time
@@ -11,49 +12,73 @@ HOUR = 3_600
 DAY = 86_400
 MICROS = 1_000_000
 
-# Earlier than any reading, so that integer division always cuts down.
-_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _UNIX_EPOCH = (date(1970, 1, 1) - date.min).days * DAY
 
+# Given any format, ``to_timestamp_ltz`` and ``to_timestamp_ntz`` change the type of a timestamp
+# and keep its number, where a cast would shift it by the session zone.
+_ANY_FORMAT = "'yyyy'"
+
 
 def as_datetime(moment: date) -> datetime:
-    """A date as its midnight; a datetime as it is."""
-    return moment if isinstance(moment, datetime) else datetime.combine(moment, time.min)
+    """A date as its midnight, and a datetime as zone-less UTC."""
+    if not isinstance(moment, datetime):
+        return datetime.combine(moment, time.min)
+    return moment if moment.tzinfo is None else moment.replace(tzinfo=None) - moment.utcoffset()
 
 
 def literal(moment: date) -> str:
-    """A timestamp literal; a moment that carries a zone is converted to UTC."""
-    moment = as_datetime(moment)
-    if moment.tzinfo is not None:
-        moment = moment.replace(tzinfo=None) - moment.utcoffset()
-    return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
+    """A timestamp literal."""
+    return f"TIMESTAMP_NTZ '{as_datetime(moment).isoformat(sep=' ')}'"
 
 
 def seconds(count: int | str) -> str:
+    """An interval of whole seconds."""
     return f"CAST({count} AS INTERVAL SECOND)"
 
 
 def days(count: int | str) -> str:
+    """An interval of whole days."""
     return f"CAST({count} AS INTERVAL DAY)"
 
 
+def to_instant(ts: str) -> str:
+    """The instant that a UTC time names, which is the type that watermarks require."""
+    return f"to_timestamp_ltz({ts}, {_ANY_FORMAT})"
+
+
+def from_instant(instant: str) -> str:
+    """The UTC time of an instant."""
+    return f"to_timestamp_ntz({instant}, {_ANY_FORMAT})"
+
+
 def second_number(ts: str) -> str:
-    """Whole seconds since the origin; multiples of a minute, hour or day fall on the clock."""
-    return f"CAST({ts} - {_ORIGIN} AS BIGINT)"
+    """Whole seconds since year 1; multiples of a minute, hour or day fall on the clock."""
+    return f"(unix_seconds({to_instant(ts)}) + {_UNIX_EPOCH})"
 
 
 def from_second_number(number: str) -> str:
-    return f"({_ORIGIN} + {seconds(number)})"
+    """The time at which a numbered second starts."""
+    return from_instant(f"timestamp_seconds(({number}) - {_UNIX_EPOCH})")
+
+
+def micro_number(ts: str) -> str:
+    """Microseconds since year 1."""
+    return f"(unix_micros({to_instant(ts)}) + {_UNIX_EPOCH * MICROS})"
 
 
 def microsecond(ts: str) -> str:
     """The fraction of the second, from 0 to 999999."""
-    return f"pmod(unix_micros(CAST({ts} AS TIMESTAMP_LTZ)), {MICROS})"
+    return f"pmod(unix_micros({to_instant(ts)}), {MICROS})"
 
 
-def micro_number(ts: str) -> str:
-    """Microseconds since the origin."""
-    return f"({second_number(ts)} * {MICROS} + {microsecond(ts)})"
+def micros_between(earlier: str, later: str) -> str:
+    """The elapsed microseconds; negative if the times are the other way round."""
+    return f"(unix_micros({to_instant(later)}) - unix_micros({to_instant(earlier)}))"
+
+
+def within_seconds(earlier: str, later: str, limit: int) -> str:
+    """Whether ``later`` is at most ``limit`` seconds after ``earlier``."""
+    return f"({micros_between(earlier, later)} <= {limit * MICROS})"
 
 
 def bucket_number(ts: str, length: int) -> str:
@@ -67,14 +92,17 @@ def floor_to(ts: str, length: int) -> str:
 
 
 def day_of(ts: str) -> str:
+    """The calendar day."""
     return f"CAST({ts} AS DATE)"
 
 
 def midnight(ts: str) -> str:
+    """The start of the calendar day."""
     return f"CAST({day_of(ts)} AS TIMESTAMP_NTZ)"
 
 
 def month_key(ts: str) -> str:
+    """The ``ym`` partition value, such as 202408."""
     return f"(year({ts}) * 100 + month({ts}))"
 
 
@@ -83,20 +111,6 @@ def date_parts(ts: str) -> list[str]:
     return [f"year({ts}) AS year", f"month({ts}) AS month", f"day({ts}) AS day"]
 
 
-def seconds_between(earlier: str, later: str) -> str:
-    """The elapsed seconds, with fractions."""
-    return f"CAST(CAST({later} - {earlier} AS DECIMAL(18, 6)) AS DOUBLE)"
-
-
-def to_event_time(ts: str) -> str:
-    """The whole second as an instant, which is the type that watermarks require."""
-    return f"timestamp_seconds({second_number(ts)} - {_UNIX_EPOCH})"
-
-
-def from_event_time(instant: str) -> str:
-    return from_second_number(f"unix_seconds({instant}) + {_UNIX_EPOCH}")
-
-
 def second_bit(number: str) -> str:
     """One bit for a second of its minute.
 

@@ -9,8 +9,9 @@ from potsync.functions.values import count_present, finite
 from potsync.operators.ordering import carry_forward, first_rows
 from potsync.schemas import KINDS, POT, POT_SECOND
 
-# A positive long holds a microsecond of the second (20 bits) and this many low bits of ``seq``.
-_LOW_BITS = 43
+# A positive long holds a microsecond of the second and the low bits of ``seq``.
+_MICRO_BITS = 20
+_LOW_BITS = 63 - _MICRO_BITS
 _HIGH_BITS = 64 - _LOW_BITS
 
 
@@ -28,24 +29,24 @@ def to_wide_seconds(labelled: DataFrame, extra_keys: Sequence[str] = ()) -> Data
     keys = ["second", *POT, *extra_keys]
     low_seq = f"(seq & {(1 << _LOW_BITS) - 1})"
     cells = labelled.selectExpr(
-        *POT,
-        *extra_keys,
-        "slot",
-        "tag_rank",
-        "numval",
+        "*",
         f"{clock.second_number('ts')} AS second",
-        f"shiftright(seq, {_LOW_BITS}) AS high_seq",
+        f"shiftright(seq, {_LOW_BITS}) + {1 << (_HIGH_BITS - 1)} AS high_seq",
         f"shiftleft({clock.microsecond('ts')}, {_LOW_BITS}) | {low_seq} AS place",
     )
-    first_pass, second_pass = [], []
+    first_pass, ranking, second_pass = [], [], []
     for slot, kind in enumerate(KINDS):
-        place = f"IF(slot = {slot}, place, NULL)"
-        first_pass += [f"min_by(numval, {place}) AS {kind}", f"min({place}) AS {kind}_place"]
-        moment = f"tag_rank * {clock.MICROS}L + shiftright({kind}_place, {_LOW_BITS})"
-        overall = f"shiftleft({moment}, {_HIGH_BITS}) + high_seq"
-        second_pass.append(f"min_by({kind}, {overall}) AS {kind}")
-    candidates = cells.groupBy(*keys, "tag_rank", "high_seq").agg(*exprs(*first_pass))
-    return _lay_out(candidates.groupBy(*keys).agg(*exprs(*second_pass)), extra_keys)
+        of_kind = f"FILTER (WHERE slot = {slot})"
+        first_pass.append(f"min_by(numval, place) {of_kind} AS {kind}")
+        first_pass.append(f"min(place) {of_kind} AS {kind}_place")
+        ranking.append(
+            f"origin | shiftleft(shiftright({kind}_place, {_LOW_BITS}), {_HIGH_BITS}) AS {kind}_rank"
+        )
+        second_pass.append(f"min_by({kind}, {kind}_rank) AS {kind}")
+    origin = f"shiftleft(BIGINT(tag_rank), {_MICRO_BITS + _HIGH_BITS}) | high_seq AS origin"
+    candidates = cells.groupBy(*exprs(*keys, origin)).agg(*exprs(*first_pass))
+    ranked = candidates.selectExpr(*keys, *KINDS, *ranking)
+    return _lay_out(ranked.groupBy(*keys).agg(*exprs(*second_pass)), extra_keys)
 
 
 def to_wide_buckets(labelled: DataFrame, bucket_length: int) -> DataFrame:

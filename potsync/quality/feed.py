@@ -57,7 +57,7 @@ def landing_delays(readings: DataFrame, catalog: TagCatalog, accuracy: int = 10_
     """
     return (
         catalog.label(readings)
-        .selectExpr("plant", f"{clock.seconds_between('ts', 'landed_at')} AS delay")
+        .selectExpr("plant", f"{clock.micros_between('ts', 'landed_at')} / {clock.MICROS} AS delay")
         .groupBy("plant")
         .agg(
             *exprs(

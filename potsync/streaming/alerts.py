@@ -44,7 +44,7 @@ def voltage_alerts(
     in seconds.
     """
     high = catalog.label(readings.where(f"numval > {threshold}D AND {is_finite('numval')}"))
-    timed = high.where("kind = 'v'").selectExpr("*", f"{clock.to_event_time('ts')} AS event_time")
+    timed = high.where("kind = 'v'").selectExpr("*", f"{clock.to_instant('ts')} AS event_time")
     if forget_after is not None:
         timed = timed.withWatermark("event_time", f"{forget_after} seconds")
     bit = clock.second_bit(clock.second_number("ts"))
@@ -58,7 +58,7 @@ def voltage_alerts(
             )
         )
         .where(f"high_seconds >= {min_seconds}")
-        .selectExpr("* EXCEPT (window)", f"{clock.from_event_time('window.start')} AS window_start")
+        .selectExpr("* EXCEPT (window)", f"{clock.from_instant('window.start')} AS window_start")
     )
 
 

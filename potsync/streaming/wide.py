@@ -26,11 +26,11 @@ def closed_seconds(labelled: DataFrame, close_after: int) -> DataFrame:
     cell = "struct(tag_rank, ts, seq, numval) AS cell"
     firsts = (f"min(IF(slot = {n}, cell, NULL)).numval AS {kind}" for n, kind in enumerate(KINDS))
     return (
-        labelled.selectExpr(*POT, "slot", cell, f"{clock.to_event_time('ts')} AS event_time")
+        labelled.selectExpr(*POT, "slot", cell, f"{clock.to_instant('ts')} AS event_time")
         .withWatermark("event_time", f"{close_after} seconds")
         .groupBy(F.window("event_time", "1 second"), *POT)
         .agg(*exprs(*firsts))
-        .selectExpr(f"{clock.from_event_time('window.start')} AS ts", *KINDS, *POT)
+        .selectExpr(f"{clock.from_instant('window.start')} AS ts", *KINDS, *POT)
         .selectExpr("*", f"{clock.month_key('ts')} AS ym")
     )
 
