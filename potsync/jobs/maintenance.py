@@ -31,7 +31,7 @@ def repair_late_readings(
         .distinct()
     )
     affected = labelled.join(broadcast_if_small(touched), ["second", *POT], "left_semi")
-    rows = checkpoint(to_wide_seconds(affected))
+    rows = checkpoint(to_wide_seconds(affected.drop("second")))
     repaired = checkpoint(table.count_matches(rows, POT_SECOND))
     table.upsert(rows, POT_SECOND)
     return repaired
