@@ -1,52 +1,52 @@
 """How a pot's current spreads over its anodes."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from potsync.functions import clock, exprs
+from potsync.functions import clock
 from potsync.functions.values import anode_currents, anode_total
 from potsync.operators.moments import pairwise_moments
-from potsync.operators.ordering import find_runs
 from potsync.operators.reshape import clean_seconds, with_anode_count
+from potsync.operators.runs import Total, find_runs
 from potsync.schemas import ANODE_KINDS, POT
 
-_POT_DAY = (*POT, f"{clock.day_of('ts')} AS day")
 
-
-def sum_check(wide: DataFrame, plants: DataFrame, low: float = 0.95, high: float = 1.05) -> DataFrame:
+def sum_check(
+    wide: DataFrame, plants: DataFrame, low: float = 0.95, high: float = 1.05
+) -> DataFrame:
     """Per pot and day, how well the anode currents add up to the line current."""
+    line_current, ratio = F.col("i"), F.col("ratio")
     return (
         with_anode_count(clean_seconds(wide, [*ANODE_KINDS, "i"]), plants)
-        .selectExpr(*POT, "ts", f"IF(i > 0, {anode_total()} / i, NULL) AS ratio")
-        .groupBy(*exprs(*_POT_DAY))
+        .withColumn("ratio", F.when(line_current > 0, anode_total() / line_current))
+        .groupBy(*POT, clock.day_of("ts").alias("day"))
         .agg(
-            *exprs(
-                "count(*) AS second_count",
-                "count(ratio) AS checked_seconds",
-                f"count_if(ratio < {low}D OR ratio > {high}D) AS off_seconds",
-                "avg(ratio) AS mean_ratio",
-            )
+            F.count("*").alias("second_count"),
+            F.count(ratio).alias("checked_seconds"),
+            F.count_if(~ratio.between(low, high)).alias("off_seconds"),
+            F.avg(ratio).alias("mean_ratio"),
         )
     )
 
 
 def current_distribution(wide: DataFrame, plants: DataFrame) -> DataFrame:
     """Each anode's daily mean, share and rank, over the seconds in which all anodes reported."""
-    means = (f"avg({kind}) AS {kind}" for kind in ANODE_KINDS)
+    mean, total = F.col("mean_current"), anode_total()
     return (
         with_anode_count(clean_seconds(wide, ANODE_KINDS), plants)
-        .where(f"{anode_total()} IS NOT NULL")
-        .groupBy(*exprs(*_POT_DAY, "anodes"))
-        .agg(*exprs("count(*) AS second_count", *means))
-        .selectExpr("*", f"{anode_currents()} AS means", f"{anode_total()} AS total")
-        .selectExpr("*", "posexplode(means) AS (position, mean_current)")
-        .selectExpr(
+        .where(total.isNotNull())
+        .groupBy(*POT, clock.day_of("ts").alias("day"), "anodes")
+        .agg(F.count("*").alias("second_count"), *(F.avg(kind).alias(kind) for kind in ANODE_KINDS))
+        .withColumns({"means": anode_currents(), "total": total})
+        .select("*", F.posexplode("means").alias("position", "mean_current"))
+        .select(
             *POT,
             "day",
-            "position + 1 AS anode",
+            (F.col("position") + 1).alias("anode"),
             "second_count",
-            "mean_current",
-            "IF(total > 0, mean_current / total, NULL) AS share",
-            "1 + size(filter(means, other -> other > mean_current)) AS load_rank",
+            mean,
+            F.when(F.col("total") > 0, mean / F.col("total")).alias("share"),
+            (F.size(F.filter("means", lambda other: other > mean)) + 1).alias("load_rank"),
         )
     )
 
@@ -55,44 +55,41 @@ def low_current_episodes(
     wide: DataFrame, plants: DataFrame, max_gap: int = clock.MINUTE, min_seconds: int = 3
 ) -> DataFrame:
     """The periods in which an anode carries less than half its share, as after an anode change."""
-    threshold = "i / (2 * anodes)"
+    threshold = F.col("i") / (2 * F.col("anodes"))
     low = (
         with_anode_count(clean_seconds(wide, [*ANODE_KINDS, "i"]), plants)
-        .where(f"i > 0 AND least({', '.join(ANODE_KINDS)}) < {threshold}")
-        .selectExpr("*", f"posexplode({anode_currents()}) AS (position, amps)")
-        .where(f"amps < {threshold}")
-        .selectExpr(*POT, "position + 1 AS anode", "ts", "amps")
+        .where((F.col("i") > 0) & (F.least(*ANODE_KINDS) < threshold))
+        .select("*", F.posexplode(anode_currents()).alias("position", "amps"))
+        .where(F.col("amps") < threshold)
+        .select(*POT, (F.col("position") + 1).alias("anode"), "ts", "amps")
     )
+    totals = {"min_current": Total(F.min, "amps"), "total_current": Total(F.sum, "amps")}
     episodes = find_runs(
-        low,
-        [*POT, "anode"],
-        max_gap=max_gap,
-        min_points=min_seconds,
-        totals={"min_current": ("min", "amps"), "total_current": ("sum", "amps")},
+        low, [*POT, "anode"], max_gap=max_gap, min_points=min_seconds, totals=totals
     )
-    return episodes.selectExpr(
+    return episodes.select(
         *POT,
         "anode",
         "start_ts",
         "end_ts",
-        "point_count AS low_seconds",
+        F.col("point_count").alias("low_seconds"),
         "min_current",
-        "total_current / point_count AS mean_current",
+        (F.col("total_current") / F.col("point_count")).alias("mean_current"),
     )
 
 
 def pair_correlations(wide: DataFrame, min_seconds: int = 30) -> DataFrame:
     """The Pearson correlation of every two anodes of a pot, over the seconds that have both."""
-    seconds = clean_seconds(wide, ANODE_KINDS).repartition(*exprs(*POT, clock.day_of("ts")))
-    correlation = "try_divide(co_moment, sqrt(moment_a) * sqrt(moment_b))"
+    a, b, n = F.col("a"), F.col("b"), F.col("n")
+    correlation = F.try_divide("co_moment", F.sqrt("moment_a") * F.sqrt("moment_b"))
     return (
-        pairwise_moments(seconds, POT, ANODE_KINDS)
-        .where(f"a < b AND n >= {min_seconds}")
-        .selectExpr(
+        pairwise_moments(clean_seconds(wide, ANODE_KINDS), POT, ANODE_KINDS)
+        .where((a < b) & (n >= min_seconds))
+        .select(
             *POT,
-            "a + 1 AS anode_a",
-            "b + 1 AS anode_b",
-            "n AS second_count",
-            f"IF(varies_a AND varies_b, {correlation}, NULL) AS correlation",
+            (a + 1).alias("anode_a"),
+            (b + 1).alias("anode_b"),
+            n.alias("second_count"),
+            F.when(F.col("varies_a") & F.col("varies_b"), correlation).alias("correlation"),
         )
     )

@@ -1,8 +1,9 @@
 """The one-second table at coarser grains."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from potsync.functions import clock, exprs
+from potsync.functions import clock
 from potsync.operators.reshape import clean_seconds, to_long
 from potsync.schemas import POT
 
@@ -18,37 +19,31 @@ def time_rollups(wide: DataFrame) -> DataFrame:
     keys = [*POT, "day"]
     seconds = (
         clean_seconds(wide)
-        .selectExpr("*", f"{clock.bucket_number('ts', clock.MINUTE)} * {clock.MINUTE} AS minute")
-        .selectExpr("*", f"minute DIV {clock.DAY} AS day")
+        .withColumns({"minute": clock.floor_to("ts", clock.MINUTE), "day": clock.day_of("ts")})
         .repartition(*keys)
     )
-    buckets = ", ".join(
-        f"'{grain}', minute - minute % {length}" for grain, length in _GRAIN_LENGTHS.items()
+    buckets = (
+        F.struct(F.lit(grain).alias("grain"), clock.floor_to("minute", length).alias("bucket_start"))
+        for grain, length in _GRAIN_LENGTHS.items()
     )
     return (
         to_long(seconds, [*keys, "minute"])
         .groupBy(*keys, "minute", "kind")
-        .agg(*exprs("count(*) AS n", "min(val) AS low", "max(val) AS high", "sum(val) AS total"))
-        .selectExpr("*", f"stack({len(_GRAIN_LENGTHS)}, {buckets}) AS (grain, bucket)")
-        .groupBy(*keys, "grain", "bucket", "kind")
         .agg(
-            *exprs(
-                "sum(n) AS value_count",
-                "min(low) AS min_val",
-                "max(high) AS max_val",
-                "sum(total) / sum(n) AS mean_val",
-            )
+            F.count("*").alias("n"),
+            F.min("val").alias("low"),
+            F.max("val").alias("high"),
+            F.sum("val").alias("total"),
         )
-        .selectExpr(
-            "grain",
-            *POT,
-            "kind",
-            f"{clock.from_second_number('bucket')} AS bucket_start",
-            "value_count",
-            "min_val",
-            "max_val",
-            "mean_val",
+        .select("*", F.inline(F.array(*buckets)))
+        .groupBy("grain", *keys, "kind", "bucket_start")
+        .agg(
+            F.sum("n").alias("value_count"),
+            F.min("low").alias("min_val"),
+            F.max("high").alias("max_val"),
+            (F.sum("total") / F.sum("n")).alias("mean_val"),
         )
+        .drop("day")
     )
 
 
@@ -57,20 +52,25 @@ def energy_totals(wide: DataFrame) -> DataFrame:
 
     Only seconds with both voltage and line current count; missing ones are not estimated.
     """
-    month = "trunc(day, 'month')"
-    grains = f"'pot_day', pot, day, 'pot_month', pot, {month}, 'plant_month', INT(NULL), {month}"
+    grains = [[*POT, "month", "day"], [*POT, "month"], ["plant", "month"]]
+    grain = (
+        F.when(F.isnull("pot"), "plant_month").when(F.isnull("day"), "pot_month").otherwise("pot_day")
+    )
+    kilojoules = F.col("kilojoules")
     return (
         clean_seconds(wide, ["v", "i"])
-        .where("v IS NOT NULL AND i IS NOT NULL")
-        .groupBy(*exprs(*POT, f"{clock.day_of('ts')} AS day"))
-        .agg(*exprs("count(*) AS n", "sum(v * i) AS kilojoules"))
-        .selectExpr("plant", "n", "kilojoules", f"stack(3, {grains}) AS (grain, pot, period_start)")
-        .groupBy("grain", *POT, "period_start")
-        .agg(
-            *exprs(
-                "sum(n) AS second_count",
-                f"sum(kilojoules) / {clock.HOUR} AS energy_kwh",
-                "sum(kilojoules) / sum(n) AS mean_power_kw",
-            )
+        .dropna(subset=["v", "i"])
+        .groupBy(*POT, clock.day_of("ts").alias("day"))
+        .agg(F.count("*").alias("n"), F.sum(F.col("v") * F.col("i")).alias("kilojoules"))
+        .withColumn("month", F.trunc("day", "month"))
+        .groupingSets(grains, *grains[0])
+        .agg(F.sum("n").alias("second_count"), F.sum(kilojoules).alias("kilojoules"))
+        .select(
+            grain.alias("grain"),
+            *POT,
+            F.coalesce("day", "month").alias("period_start"),
+            "second_count",
+            (kilojoules / clock.HOUR).alias("energy_kwh"),
+            (kilojoules / F.col("second_count")).alias("mean_power_kw"),
         )
     )

@@ -1,12 +1,14 @@
 """Pot voltage: surges and noise."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from potsync.defaults import SURGE_VOLTS
-from potsync.functions import clock, exprs
+from potsync.functions import clock
 from potsync.functions.values import is_finite
-from potsync.operators.ordering import find_runs, in_blocks, over
+from potsync.operators.ordering import in_blocks
 from potsync.operators.reshape import clean_seconds
+from potsync.operators.runs import Total, find_runs
 from potsync.operators.sizing import broadcast_if_small
 from potsync.schemas import POT
 from potsync.session import checkpoint
@@ -21,50 +23,51 @@ def surges(
     part of the table is ever shuffled.
     """
     measured = wide.where(is_finite("v"))
-    high = clean_seconds(measured.where(f"v > {threshold}D"), ["v"])
-    peak = ("min", "named_struct('depth', -v, 'ts', ts)")
+    high = clean_seconds(measured.where(F.col("v") > threshold), ["v"])
+    peak = Total(F.min, F.struct(F.negative("v").alias("depth"), "ts"))
     episodes = checkpoint(find_runs(high, POT, max_gap=max_gap, totals={"peak": peak}))
-
-    own_block = clock.bucket_number("start_ts", lead_in)
-    lead_blocks = episodes.selectExpr(
-        *POT, "start_ts", f"explode(array({own_block} - 1, {own_block})) AS block"
-    )
-    before = (
-        measured.selectExpr(*POT, "ts", "v", f"{clock.bucket_number('ts', lead_in)} AS block")
-        .join(broadcast_if_small(lead_blocks), ["block", *POT])
-        .where(f"ts < start_ts AND start_ts - ts <= {clock.seconds(lead_in)}")
-        .groupBy(*POT, "start_ts", "ts")
-        .agg(*exprs("max(v) AS v"))
-        .groupBy(*POT, "start_ts")
-        .agg(*exprs("avg(v) AS prior_mean_v"))
-    )
-    return episodes.join(before, [*POT, "start_ts"], "left").selectExpr(
+    before = _means_before(measured, episodes, lead_in)
+    return episodes.join(before, [*POT, "start_ts"], "left").select(
         *POT,
         "start_ts",
         "end_ts",
-        "point_count AS high_seconds",
-        "-peak.depth AS peak_v",
-        "peak.ts AS peak_ts",
+        F.col("point_count").alias("high_seconds"),
+        F.negative("peak.depth").alias("peak_v"),
+        F.col("peak.ts").alias("peak_ts"),
         "prior_mean_v",
     )
 
 
+def _means_before(measured: DataFrame, episodes: DataFrame, length: int) -> DataFrame:
+    """The ``length`` seconds before a start lie in its own block of that length or the previous."""
+    own_block = clock.bucket_second("start_ts", length)
+    blocks = F.explode(F.array(own_block - length, own_block)).alias("block")
+    return (
+        measured.withColumn("block", clock.bucket_second("ts", length))
+        .join(broadcast_if_small(episodes.select(*POT, "start_ts", blocks)), ["block", *POT])
+        .where(clock.micros_between("ts", "start_ts").between(1, length * clock.MICROS))
+        .groupBy(*POT, "start_ts", "ts")
+        .agg(F.max("v").alias("v"))
+        .groupBy(*POT, "start_ts")
+        .agg(F.avg("v").alias("prior_mean_v"))
+    )
+
+
 def rolling_noise(wide: DataFrame, length: int = clock.MINUTE) -> DataFrame:
     """For every second with a voltage, the mean and swing over the last ``length`` seconds."""
     seconds = clean_seconds(wide.where(is_finite("v")), ["v"])
-    frame = f"RANGE BETWEEN {length - 1} PRECEDING AND CURRENT ROW"
-    trailing = over(["block", *POT], "second", frame)
+    trailing = Window.partitionBy("block", *POT).orderBy("second").rangeBetween(1 - length, 0)
     return (
         in_blocks(seconds, 60 * length, before=length - 1)
-        .selectExpr("*", f"{clock.second_number('ts')} AS second")
-        .selectExpr(
+        .withColumn("second", clock.epoch_seconds("ts"))
+        .select(
             *POT,
             "ts",
             "is_copy",
-            f"count(v) {trailing} AS second_count",
-            f"avg(v) {trailing} AS mean_v",
-            f"max(v) {trailing} - min(v) {trailing} AS swing_v",
+            F.count("v").over(trailing).alias("second_count"),
+            F.avg("v").over(trailing).alias("mean_v"),
+            (F.max("v").over(trailing) - F.min("v").over(trailing)).alias("swing_v"),
         )
-        .where("NOT is_copy")
+        .where(~F.col("is_copy"))
         .drop("is_copy")
     )

@@ -1,13 +1,10 @@
-"""Row-level building blocks, written as Spark SQL expression text.
-
-The wide table repeats most expressions 26 times. Text reaches the JVM in one call per expression
-where ``Column`` objects take several per operator, and the optimizer sees the same tree.
-"""
+"""Row-level building blocks on Spark columns. None of them leaves the JVM."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ColumnOrName = Column | str
+
 
-def exprs(*expressions: str) -> list[Column]:
-    """Columns from expression text, for the methods that only take columns."""
-    return [F.expr(expression) for expression in expressions]
+def as_column(column: ColumnOrName) -> Column:
+    return F.col(column) if isinstance(column, str) else column

@@ -1,22 +1,26 @@
 """Arithmetic on zone-less UTC timestamps that never depends on the session time zone.
 
-``date_trunc`` and casts convert through the session zone, which shifts the hour that daylight
-saving skips and builds calendar objects for every row. These expressions work on plain numbers,
-counted from the midnight that starts year 1 so that integer division always cuts down.
+``date_trunc`` and casts to numbers convert through the session zone, which shifts the hour that
+daylight saving skips and builds calendar objects for every row. These functions work on the plain
+distance from 1970 instead. Lengths of time are given in seconds throughout the library.
 """
 
 from datetime import date, datetime, time
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from potsync.functions import ColumnOrName, as_column
+from potsync.functions.integers import floor_multiple
+
 MINUTE = 60
 HOUR = 3_600
 DAY = 86_400
 MICROS = 1_000_000
 
-_UNIX_EPOCH = (date(1970, 1, 1) - date.min).days * DAY
-
 # Given any format, ``to_timestamp_ltz`` and ``to_timestamp_ntz`` change the type of a timestamp
 # and keep its number, where a cast would shift it by the session zone.
-_ANY_FORMAT = "'yyyy'"
+_ANY_FORMAT = "yyyy"
 
 
 def as_datetime(moment: date) -> datetime:
@@ -26,95 +30,90 @@ def as_datetime(moment: date) -> datetime:
     return moment if moment.tzinfo is None else moment.replace(tzinfo=None) - moment.utcoffset()
 
 
-def literal(moment: date) -> str:
-    """A timestamp literal."""
-    return f"TIMESTAMP_NTZ '{as_datetime(moment).isoformat(sep=' ')}'"
+def literal(moment: date) -> Column:
+    """A constant time. ``F.lit`` would read a zone-less one as this machine's local time."""
+    return F.expr(f"TIMESTAMP_NTZ '{as_datetime(moment).isoformat()}'")
 
 
-def seconds(count: int | str) -> str:
+def seconds(count: int | Column) -> Column:
     """An interval of whole seconds."""
-    return f"CAST({count} AS INTERVAL SECOND)"
+    return F.lit(count).cast("interval second")
 
 
-def days(count: int | str) -> str:
+def days(count: int | Column) -> Column:
     """An interval of whole days."""
-    return f"CAST({count} AS INTERVAL DAY)"
+    return F.lit(count).cast("interval day")
 
 
-def to_instant(ts: str) -> str:
+def to_instant(ts: ColumnOrName) -> Column:
     """The instant that a UTC time names, which is the type that watermarks require."""
-    return f"to_timestamp_ltz({ts}, {_ANY_FORMAT})"
+    return F.to_timestamp_ltz(ts, F.lit(_ANY_FORMAT))
 
 
-def from_instant(instant: str) -> str:
+def from_instant(instant: ColumnOrName) -> Column:
     """The UTC time of an instant."""
-    return f"to_timestamp_ntz({instant}, {_ANY_FORMAT})"
+    return F.to_timestamp_ntz(instant, F.lit(_ANY_FORMAT))
+
 
+def epoch_seconds(ts: ColumnOrName) -> Column:
+    """Whole seconds since 1970, cut down."""
+    return F.unix_seconds(to_instant(ts))
 
-def second_number(ts: str) -> str:
-    """Whole seconds since year 1; multiples of a minute, hour or day fall on the clock."""
-    return f"(unix_seconds({to_instant(ts)}) + {_UNIX_EPOCH})"
 
+def from_epoch_seconds(count: ColumnOrName) -> Column:
+    return from_instant(F.timestamp_seconds(count))
 
-def from_second_number(number: str) -> str:
-    """The time at which a numbered second starts."""
-    return from_instant(f"timestamp_seconds(({number}) - {_UNIX_EPOCH})")
 
+def epoch_micros(ts: ColumnOrName) -> Column:
+    """Microseconds since 1970."""
+    return F.unix_micros(to_instant(ts))
 
-def micro_number(ts: str) -> str:
-    """Microseconds since year 1."""
-    return f"(unix_micros({to_instant(ts)}) + {_UNIX_EPOCH * MICROS})"
 
+def from_epoch_micros(count: ColumnOrName) -> Column:
+    return from_instant(F.timestamp_micros(count))
 
-def microsecond(ts: str) -> str:
-    """The fraction of the second, from 0 to 999999."""
-    return f"pmod(unix_micros({to_instant(ts)}), {MICROS})"
 
+def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """The elapsed microseconds; negative if the times are the other way around."""
+    return epoch_micros(later) - epoch_micros(earlier)
 
-def micros_between(earlier: str, later: str) -> str:
-    """The elapsed microseconds; negative if the times are the other way round."""
-    return f"(unix_micros({to_instant(later)}) - unix_micros({to_instant(earlier)}))"
 
+def whole_days_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
+    """How many times 24 hours have fully elapsed."""
+    return F.extract(F.lit("day"), as_column(later) - as_column(earlier))
 
-def within_seconds(earlier: str, later: str, limit: int) -> str:
-    """Whether ``later`` is at most ``limit`` seconds after ``earlier``."""
-    return f"({micros_between(earlier, later)} <= {limit * MICROS})"
 
+def bucket_second(ts: ColumnOrName, length: int) -> Column:
+    """The epoch second at which the clock bucket of ``length`` seconds starts."""
+    return epoch_seconds(ts) if length == 1 else floor_multiple(epoch_seconds(ts), length)
 
-def bucket_number(ts: str, length: int) -> str:
-    """The index of the clock bucket of ``length`` seconds."""
-    return f"({second_number(ts)} DIV {length})"
 
+def floor_to(ts: ColumnOrName, length: int) -> Column:
+    """The time at which the clock bucket of ``length`` seconds starts."""
+    return from_epoch_seconds(bucket_second(ts, length))
 
-def floor_to(ts: str, length: int) -> str:
-    """The start of the clock bucket of ``length`` seconds."""
-    return from_second_number(f"{bucket_number(ts, length)} * {length}")
 
+def floor_to_grid(ts: ColumnOrName, sync_time: ColumnOrName, step: int | Column) -> Column:
+    """Like ``floor_to``, for buckets of which one starts at the whole second ``sync_time``."""
+    second = epoch_seconds(ts)
+    return from_epoch_seconds(second - F.pmod(second - epoch_seconds(sync_time), F.lit(step)))
 
-def day_of(ts: str) -> str:
+
+def day_of(ts: ColumnOrName) -> Column:
     """The calendar day."""
-    return f"CAST({ts} AS DATE)"
+    return as_column(ts).cast("date")
 
 
-def midnight(ts: str) -> str:
+def midnight(ts: ColumnOrName) -> Column:
     """The start of the calendar day."""
-    return f"CAST({day_of(ts)} AS TIMESTAMP_NTZ)"
+    return day_of(ts).cast("timestamp_ntz")
 
 
-def month_key(ts: str) -> str:
+def month_key(ts: ColumnOrName) -> Column:
     """The ``ym`` partition value, such as 202408."""
-    return f"(year({ts}) * 100 + month({ts}))"
+    return F.year(ts) * 100 + F.month(ts)
 
 
-def date_parts(ts: str) -> list[str]:
+def date_parts(ts: ColumnOrName) -> dict[str, Column]:
     """The ``year``, ``month`` and ``day`` partition columns."""
-    return [f"year({ts}) AS year", f"month({ts}) AS month", f"day({ts}) AS day"]
-
-
-def second_bit(number: str) -> str:
-    """One bit for a second of its minute.
-
-    ``bit_or`` per minute and then ``bit_count`` counts distinct seconds exactly, while shuffling
-    one number per minute instead of one row per second.
-    """
-    return f"shiftleft(1L, CAST({number} % {MINUTE} AS INT))"
+    return {"year": F.year(ts), "month": F.month(ts), "day": F.day(ts)}

@@ -2,17 +2,22 @@
 
 import re
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from potsync.functions import ColumnOrName, as_column
 from potsync.functions.clock import HOUR, MINUTE
 
 _UNIT_SECONDS = {"s": 1, "m": MINUTE, "h": HOUR}
 _PATTERN = "([0-9]{1,6})([smh])"
 
 
-def interval_seconds(text: str) -> str:
+def interval_seconds(text: ColumnOrName) -> Column:
     """The length in seconds of the interval in a column; null if it is zero or unreadable."""
-    count = rf"try_cast(regexp_extract({text}, r'\A{_PATTERN}\z', 1) AS BIGINT)"
-    units = " ".join(f"WHEN '{unit}' THEN {length}" for unit, length in _UNIT_SECONDS.items())
-    return f"(nullif({count}, 0) * CASE right({text}, 1) {units} END)"
+    text = as_column(text)
+    count = F.regexp_extract(text, rf"\A{_PATTERN}\z", 1).try_cast("long")
+    unit = F.coalesce(*(F.when(text.endswith(u), length) for u, length in _UNIT_SECONDS.items()))
+    return F.when(count > 0, count * unit)
 
 
 def parse_interval(text: str) -> int:

@@ -1,7 +1,11 @@
 """How plant, pot and kind are spelled inside a historian tag."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # A path is a server prefix of this length followed by the tag, which starts with the plant code.
 SERVER_PREFIX_LENGTH = 13
 PLANT_CODE_LENGTH = 3
@@ -13,50 +17,63 @@ LINE_CURRENT_SUFFIX = "IMFC.PV"
 
 @dataclass(frozen=True)
 class TagLayout:
-    """Expressions over a ``tag`` column that cut out the pot and anode numbers."""
+    """Where the numbers start in a tag, counting characters from 1.
+
+    With ``potroom_at``, a letter there stands for the pot's first digit: A for 1, any other for 2.
+    Line current tags always spell all four digits.
+    """
+
+    pot_at: int
+    line_current_pot_at: int
+    anode_at: int
+    potroom_at: int | None = None
 
-    pot: str
-    line_current_pot: str
-    anode: str
+    def pot_text(self, tag: Column) -> Column:
+        if self.potroom_at is None:
+            text = tag.substr(self.pot_at, 4)
+        else:
+            potroom = F.when(tag.substr(self.potroom_at, 1) == "A", "1").otherwise("2")
+            text = F.concat(potroom, tag.substr(self.pot_at, 3))
+        is_line_current = tag.endswith(LINE_CURRENT_SUFFIX)
+        return F.when(is_line_current, tag.substr(self.line_current_pot_at, 4)).otherwise(text)
 
+    def anode_text(self, tag: Column) -> Column:
+        return tag.substr(self.anode_at, 2)
 
-# Character positions per layout. Lettered tags name the potroom: A is 1, any other letter 2.
+
+# Character positions of the layouts that a plant's ``tag_layout`` can name.
 LAYOUTS = {
-    "numbered": TagLayout(
-        pot="substr(tag, 12, 4)",
-        line_current_pot="substr(tag, 16, 4)",
-        anode="substr(tag, 23, 2)",
-    ),
-    "lettered": TagLayout(
-        pot="concat(IF(substr(tag, 11, 1) = 'A', '1', '2'), substr(tag, 12, 3))",
-        line_current_pot="substr(tag, 15, 4)",
-        anode="substr(tag, 22, 2)",
-    ),
+    "numbered": TagLayout(pot_at=12, line_current_pot_at=16, anode_at=23),
+    "lettered": TagLayout(pot_at=12, line_current_pot_at=15, anode_at=22, potroom_at=11),
 }
 
 
-def _by_layout(choices: dict[str, str]) -> str:
-    cases = " ".join(f"WHEN '{name}' THEN {choice}" for name, choice in choices.items())
-    failure = "raise_error(concat('no tag rules for layout ', tag_layout))"
-    return f"CASE tag_layout {cases} ELSE {failure} END"
+def tag_of(path: Column) -> Column:
+    return F.substr(path, F.lit(SERVER_PREFIX_LENGTH + 1))
+
 
+def plant_of(tag: Column) -> Column:
+    return tag.substr(1, PLANT_CODE_LENGTH)
 
-def kind_of_tag() -> str:
-    """The kind, from the columns ``tag`` and ``tag_layout``."""
-    anode = _by_layout({name: layout.anode for name, layout in LAYOUTS.items()})
+
+def kind_of(tag: Column, layout: Column) -> Column:
+    """The value column that a tag names, which need not be one that exists."""
+    anode = _by_layout(layout, lambda rules: rules.anode_text(tag))
     return (
-        f"CASE WHEN endswith(tag, '{VOLTAGE_SUFFIX}') THEN 'v'"
-        f" WHEN endswith(tag, '{LINE_CURRENT_SUFFIX}') THEN 'i'"
-        f" ELSE concat('iano', {anode}) END"
+        F.when(tag.endswith(VOLTAGE_SUFFIX), "v")
+        .when(tag.endswith(LINE_CURRENT_SUFFIX), "i")
+        .otherwise(F.concat(F.lit("iano"), anode))
     )
 
 
-def pot_of_tag() -> str:
-    """The pot number, from ``tag``, ``tag_layout`` and ``kind``; null unless it is four digits."""
-    text = _by_layout(
-        {
-            name: f"IF(kind = 'i', {layout.line_current_pot}, {layout.pot})"
-            for name, layout in LAYOUTS.items()
-        }
-    )
-    return f"try_cast(regexp_extract({text}, '[0-9]{{4}}', 0) AS INT)"
+def pot_of(tag: Column, layout: Column) -> Column:
+    """The pot number; null unless it is spelled with four ASCII digits."""
+    text = _by_layout(layout, lambda rules: rules.pot_text(tag))
+    return F.regexp_extract(text, "[0-9]{4}", 0).try_cast("int")
+
+
+def _by_layout(layout: Column, read: Callable[[TagLayout], Column]) -> Column:
+    result = F.raise_error(F.concat(F.lit("no tag rules for layout "), layout))
+    for name, rules in LAYOUTS.items():
+        result = F.when(layout == name, read(rules)).otherwise(result)
+    return result

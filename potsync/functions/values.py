@@ -1,38 +1,51 @@
 """Expressions on sensor values."""
 
+import math
 import string
 from collections.abc import Iterable
+from functools import reduce
+from operator import add
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from potsync.functions import ColumnOrName, as_column
 from potsync.schemas import ANODE_KINDS
 
 
-def is_finite(value: str) -> str:
+def is_finite(value: ColumnOrName) -> Column:
     """False for NaN, which Spark orders above infinity, and for both infinities."""
-    return f"(abs({value}) < double('Infinity'))"
+    return F.abs(value) < math.inf
 
 
-def finite(value: str) -> str:
+def finite(value: ColumnOrName) -> Column:
     """The value if it is finite, else null."""
-    return f"IF({is_finite(value)}, {value}, NULL)"
+    return F.when(is_finite(value), as_column(value))
+
+
+def clamp(value: ColumnOrName, limit: float) -> Column:
+    """The value, kept between ``-limit`` and ``limit``; zero if it is null."""
+    return F.greatest(F.lit(-limit), F.least(F.lit(limit), F.coalesce(value, F.lit(0.0))))
 
 
-def count_present(columns: Iterable[str]) -> str:
+def count_present(columns: Iterable[str]) -> Column:
     """How many of the columns are not null."""
-    return "(" + " + ".join(f"CAST({column} IS NOT NULL AS INT)" for column in columns) + ")"
+    return reduce(add, (F.isnotnull(column).cast("int") for column in columns))
 
 
-def anode_currents() -> str:
+def anode_currents() -> Column:
     """A wide row's anode currents as an array, as long as its ``anodes`` column says."""
-    return f"slice(array({', '.join(ANODE_KINDS)}), 1, anodes)"
+    return F.slice(F.array(*ANODE_KINDS), 1, F.col("anodes"))
 
 
-def anode_total() -> str:
+def anode_total() -> Column:
     """The sum of a wide row's first ``anodes`` currents; null if one of them is missing."""
-    terms = (f"IF(anodes >= {n}, {kind}, 0D)" for n, kind in enumerate(ANODE_KINDS, start=1))
-    return "(" + " + ".join(terms) + ")"
+    anodes = F.col("anodes")
+    numbered = enumerate(ANODE_KINDS, start=1)
+    return reduce(add, (F.when(anodes < n, 0.0).otherwise(F.col(kind)) for n, kind in numbered))
 
 
-def status_text(text: str) -> str:
+def status_text(text: ColumnOrName) -> Column:
     """A fault or state text without padding and in ASCII lower case; empty if there is none."""
-    trimmed = f"trim(coalesce({text}, ''))"
-    return f"translate({trimmed}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    trimmed = F.trim(F.coalesce(text, F.lit("")))
+    return F.translate(trimmed, string.ascii_uppercase, string.ascii_lowercase)

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from potsync.functions import clock
 from potsync.operators.extract import during
@@ -10,14 +11,14 @@ from potsync.operators.ordering import first_rows
 from potsync.operators.progress import archive_marks
 from potsync.operators.sizing import measure
 from potsync.schemas import SAMPLES, TEXT, TIME, struct_of
+from potsync.sinks.archive_table import ArchiveTable
 from potsync.sinks.journal import Journal
-from potsync.sinks.partitioned import PartitionedTable
 
 _SPANS = struct_of(tag=TEXT, last_ts=TIME, end_time=TIME)
 
 
 def catch_up_archive(
-    readings: DataFrame, tag_list: DataFrame, table: PartitionedTable, limit: datetime
+    readings: DataFrame, tag_list: DataFrame, table: ArchiveTable, limit: datetime
 ) -> None:
     """Append each listed tag's readings between its last archived time and ``limit``.
 
@@ -27,19 +28,16 @@ def catch_up_archive(
     journal = Journal(table.spark, f"{table.path}/_catch_ups", _SPANS)
     journal.replay(lambda spans: table.append_missing(_new_rows(readings, spans), ["ts", "tag"]))
 
-    marks = archive_marks(table.read(), tag_list)
-    planned = marks.selectExpr("tag", "last_ts", f"{clock.literal(limit)} AS end_time")
+    planned = archive_marks(table.read(), tag_list).withColumn("end_time", clock.literal(limit))
     journal.run(planned, lambda spans: table.append(_new_rows(readings, spans)))
 
 
 def _new_rows(readings: DataFrame, spans: DataFrame) -> DataFrame:
-    measured = measure(
-        spans,
-        "CAST(min(last_ts) AS STRING) AS earliest",
-        "CAST(max(end_time) AS STRING) AS latest",
+    measured = measure(spans, start=F.min("last_ts"), end=F.max("end_time"))
+    fresh = (
+        during(readings, measured.figures["start"], measured.figures["end"])
+        .join(measured.join_side, "tag")
+        .where((F.col("ts") > F.col("last_ts")) & (F.col("ts") < F.col("end_time")))
     )
-    if measured.row_count:
-        bounds = (datetime.fromisoformat(measured.figures[end]) for end in ("earliest", "latest"))
-        readings = during(readings, *bounds)
-    fresh = readings.join(measured.join_side, "tag").where("ts > last_ts AND ts < end_time")
-    return first_rows(fresh, ["ts", "tag"], "seq").selectExpr(*SAMPLES.names, *clock.date_parts("ts"))
+    once = first_rows(fresh, ["ts", "tag"], ["seq"])
+    return once.select(*SAMPLES.names).withColumns(clock.date_parts("ts"))

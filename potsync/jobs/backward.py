@@ -1,12 +1,13 @@
 """Extending the wide table into the past."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from potsync.defaults import BACKWARD_DAYS, BACKWARD_RUNS
-from potsync.functions import exprs
 from potsync.functions.values import count_present
 from potsync.jobs.loading import Loader, report
-from potsync.operators.progress import backward_starts
+from potsync.operators.extract import PotWindows
+from potsync.operators.progress import backward_starts, plant_ranges
 from potsync.plans import backward
 from potsync.schemas import KINDS, POT
 from potsync.session import checkpoint
@@ -32,7 +33,8 @@ def fill(
     if resuming:
         return finished
     pots = backward.frontiers(_ranges(loader), loader.catalog, only_least_filled=only_least_filled)
-    return loader.load(checkpoint(backward.fill_windows(pots, days)), JOB)
+    loader.stage(PotWindows(backward.fill_windows(pots, days)), JOB)
+    return loader.publish()
 
 
 def fill_repeatedly(
@@ -45,34 +47,39 @@ def fill_repeatedly(
     """
     loader.publish()
     ranges = _ranges(loader)
-    pots = checkpoint(backward.frontiers(ranges, loader.catalog))
-    windows = checkpoint(
+    pots = backward.frontiers(ranges, loader.catalog)
+    windows = PotWindows(
         backward.repeated_fill_windows(loader.readings, loader.catalog, pots, runs, days)
     )
-    loader.staging.stage(loader.wide_rows(windows), JOB)
-    totals = exprs(
-        "min(ts) AS first_added",
-        "count(*) AS rows_added",
-        f"sum({count_present(KINDS)}) AS values_added",
+    loader.stage(windows, JOB)
+    added = checkpoint(
+        loader.staging.read()
+        .groupBy(*POT)
+        .agg(
+            F.min("ts").alias("first_added"),
+            F.count("*").alias("rows_added"),
+            F.sum(count_present(KINDS)).alias("values_added"),
+        )
     )
-    added = checkpoint(loader.staging.read().groupBy(*POT).agg(*totals))
     loader.publish()
+    counts = ["runs_with_rows", "rows_added", "values_added"]
     return (
-        pots.join(ranges, POT, "left")
-        .join(windows, POT, "left")
+        loader.catalog.pots()
+        .join(ranges, POT, "left")
+        .join(windows.frame, POT, "left")
         .join(added, POT, "left")
-        .selectExpr(
+        .select(
             *POT,
-            "min_ts AS first_ts_before",
-            "least(min_ts, first_added) AS first_ts_after",
-            "coalesce(runs_with_rows, 0) AS runs_with_rows",
-            "coalesce(rows_added, 0) AS rows_added",
-            "coalesce(values_added, 0) AS values_added",
+            F.col("min_ts").alias("first_ts_before"),
+            F.least("min_ts", "first_added").alias("first_ts_after"),
+            *counts,
         )
+        .fillna(0, counts)
     )
 
 
 def _ranges(loader: Loader) -> DataFrame:
     ranges = loader.table.pot_ranges()
-    report("Earliest loaded time per plant", backward_starts(ranges, loader.catalog.plants))
+    starts = backward_starts(plant_ranges(ranges), loader.catalog.plants)
+    report("Earliest loaded time per plant", starts)
     return ranges

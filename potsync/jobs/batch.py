@@ -6,34 +6,30 @@ A bucket of the interval gives its first recorded reading. Buckets count from th
 from dataclasses import replace
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from potsync.functions import clock
 from potsync.operators.extract import during
 from potsync.operators.ordering import first_rows
-from potsync.operators.sampling import SERIES, bucket_start, sampled_series
+from potsync.operators.sampling import SERIES, sampled_series
 from potsync.paths import StoragePath
 from potsync.plans.batches import Batches, distinct_tags
-from potsync.schemas import ARCHIVE, DATE_PARTS, SAMPLES
+from potsync.schemas import SAMPLES
+from potsync.sinks.archive_table import ArchiveTable
 from potsync.sinks.folder import write_folder
-from potsync.sinks.partitioned import PartitionedTable
 
 _BUCKET = ["bucket_start", "tag"]
 
 
-def archive_table(spark: SparkSession, location: str, name: str | None = None) -> PartitionedTable:
-    """A long table of uncompressed Parquet in folders by year, month and day."""
-    return PartitionedTable(spark, location, ARCHIVE, DATE_PARTS, compression="none", name=name)
-
-
 def extract_frame(readings: DataFrame, tag_list: DataFrame, batches: Batches) -> DataFrame:
     """Sample each listed tag at its own interval, in the batches that start after its creation."""
     assigned = batches.assign(readings, sampled_series(tag_list), created_only=True)
-    bucketed = assigned.selectExpr("*", _bucket_column(batches, "step"))
-    return first_rows(bucketed, ["bucket_start", *SERIES], "ts, seq").selectExpr(
+    bucketed = assigned.withColumn("bucket_start", batches.bucket_of("ts", F.col("step")))
+    return first_rows(bucketed, ["bucket_start", *SERIES], ["ts", "seq"]).select(
         *SERIES,
-        "concat(server, tag) AS path",
-        f"{clock.midnight('batch_start')} AS batch_start",
+        F.concat("server", "tag").alias("path"),
+        clock.midnight("batch_start").alias("batch_start"),
         "bucket_start",
         "ts",
         "numval",
@@ -60,7 +56,7 @@ def extract_to_table(
     tag_list: DataFrame,
     batches: Batches,
     step: int,
-    table: PartitionedTable,
+    table: ArchiveTable,
     batches_per_write: int = 52,
 ) -> None:
     """Sample the tags that exist every ``step`` seconds and append them to a dated table.
@@ -78,29 +74,28 @@ def extract_to_table(
     while start < batches.stop:
         end = min(start + timedelta(days=batches_per_write * batches.days), batches.stop)
         share = replace(batches, start=start, end=end)
-        stored = during(table.read(), start, end).selectExpr("tag", _bucket_column(share, step))
+        stored = during(table.read(), start, end)
+        stored = stored.withColumn("bucket_start", share.bucket_of("ts", step))
         samples = _sample(readings, tag_list, share, step, created_only=True)
-        missing = samples.join(stored, _BUCKET, "left_anti")
-        table.append(missing.selectExpr(*SAMPLES.names, *clock.date_parts("ts")))
+        table.append(samples.join(stored, _BUCKET, "left_anti").withColumns(clock.date_parts("ts")))
         (_progress(table, batches, step) / str(end - timedelta(days=1))).touch()
         start = end
 
 
-def last_finished_day(table: PartitionedTable, batches: Batches, step: int) -> date | None:
+def last_finished_day(table: ArchiveTable, batches: Batches, step: int) -> date | None:
     """Up to which day the extraction with this start, batch length and interval is complete."""
     return max(map(date.fromisoformat, _progress(table, batches, step).names()), default=None)
 
 
-def _progress(table: PartitionedTable, batches: Batches, step: int) -> StoragePath:
+def _progress(table: ArchiveTable, batches: Batches, step: int) -> StoragePath:
     return table.path / f"_finished/from-{batches.start}-by-{batches.days}d-every-{step}s"
 
 
-def _bucket_column(batches: Batches, step: int | str) -> str:
-    return f"{bucket_start(clock.midnight(batches.start_of('ts')), step)} AS bucket_start"
-
-
 def _sample(
     readings: DataFrame, tag_list: DataFrame, batches: Batches, step: int, *, created_only: bool
 ) -> DataFrame:
+    if step < 1:
+        raise ValueError("the interval lasts at least one second")
     assigned = batches.assign(readings, distinct_tags(tag_list), created_only=created_only)
-    return first_rows(assigned.selectExpr("*", _bucket_column(batches, step)), _BUCKET, "ts, seq")
+    bucketed = assigned.withColumn("bucket_start", batches.bucket_of("ts", step))
+    return first_rows(bucketed, _BUCKET, ["ts", "seq"])

@@ -10,7 +10,6 @@ from potsync.sinks.wide_table import WideTable
 
 def build_from_readings(readings: DataFrame, catalog: TagCatalog, table: WideTable) -> None:
     """Form every month of every pot that has readings anew, as a first load or a rebuild."""
-    table.recover()
     table.overwrite_partitions(to_wide_seconds(catalog.label(readings)))
 
 
@@ -18,5 +17,4 @@ def build_from_archive(
     archive: DataFrame, catalog: TagCatalog, table: WideTable, bucket_length: int = MINUTE
 ) -> None:
     """Give the long archive the wide layout, with one row per bucket of so many seconds."""
-    table.recover()
     table.overwrite_partitions(to_wide_buckets(catalog.label(archive), bucket_length))

@@ -6,11 +6,13 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from potsync.defaults import LOAD_START
-from potsync.functions import clock, exprs
+from potsync.functions import clock
 from potsync.jobs.loading import Loader, report
-from potsync.operators.progress import lagging_plants
+from potsync.operators.extract import PotWindows
+from potsync.operators.progress import lagging_plants, plant_ranges
 from potsync.plans import forward
 from potsync.plans.look_ahead import extend_empty
 from potsync.schemas import POT
@@ -34,9 +36,11 @@ def catch_up(loader: Loader, limit: datetime, default_start: datetime = LOAD_STA
     is due, and a second run changes nothing.
     """
     loader.publish()
-    starts = forward.pot_starts(_ranges(loader, limit), loader.catalog, limit, default_start)
-    windows = checkpoint(forward.catch_up_windows(starts, limit))
-    return CatchUp(windows, loader.load(windows, JOB))
+    ranges = _ranges(loader, limit, default_start)
+    starts = forward.pot_starts(ranges, loader.catalog, limit, default_start)
+    windows = PotWindows(forward.catch_up_windows(starts, limit))
+    loader.stage(windows, JOB)
+    return CatchUp(windows.frame, loader.publish())
 
 
 def stage_next_day(loader: Loader, limit: datetime, default_start: datetime = LOAD_START) -> None:
@@ -45,13 +49,14 @@ def stage_next_day(loader: Loader, limit: datetime, default_start: datetime = LO
     A day without readings is extended until it has some. Repeating the call stages nothing twice.
     """
     loader.table.recover()
-    ranges = _ranges(loader, limit)
+    ranges = _ranges(loader, limit, default_start)
     report("Latest loaded time per pot", ranges.select(*POT, "max_ts"))
     starts = forward.pot_starts(ranges, loader.catalog, limit, default_start, repeat_last_day=True)
     planned = checkpoint(forward.next_day_windows(starts, limit))
-    report("Earliest planned window end", planned.selectExpr("min(end_time) AS end_time"))
+    report("Earliest planned window end", planned.agg(F.min("end_time").alias("end_time")))
     windows = extend_empty(loader.readings, loader.catalog, planned, limit)
-    loader.staging.stage_changes(loader.wide_rows(windows), JOB)
+    if not windows.is_empty:
+        loader.staging.stage_changes(loader.wide_rows(windows), JOB)
 
 
 def replay_catch_ups(loader: Loader, limits: Sequence[datetime]) -> DataFrame:
@@ -59,26 +64,29 @@ def replay_catch_ups(loader: Loader, limits: Sequence[datetime]) -> DataFrame:
 
     Returns per run and pot how many seconds were added and how many were replaced.
     """
-    accounts = []
+    if not limits:
+        raise ValueError("a replay takes at least one limit")
+    changes, windows = [], []
     for limit in limits:
-        landed = loader.readings.where(f"landed_at < {clock.literal(limit)}")
+        run_limit = clock.literal(limit)
+        landed = loader.readings.where(F.col("landed_at") < run_limit)
         run = catch_up(replace(loader, readings=landed), limit)
-        account = run.changes.join(run.windows, POT)
-        accounts.append(account.selectExpr("*", f"{clock.literal(limit)} AS run_limit"))
+        changes.append(run.changes.withColumn("run_limit", run_limit))
+        windows.append(run.windows.withColumn("run_limit", run_limit))
     return (
-        reduce(DataFrame.unionByName, accounts)
+        reduce(DataFrame.unionByName, changes)
+        .join(reduce(DataFrame.unionByName, windows), ["run_limit", *POT])
         .groupBy("run_limit", *POT, "start_time")
         .agg(
-            *exprs(
-                "sum(rows_written - keys_replaced) AS seconds_added",
-                "sum(keys_replaced) AS seconds_replaced",
-                "max(latest) AS last_ts",
-            )
+            F.sum(F.col("rows_written") - F.col("keys_replaced")).alias("seconds_added"),
+            F.sum("keys_replaced").alias("seconds_replaced"),
+            F.max("latest").alias("last_ts"),
         )
     )
 
 
-def _ranges(loader: Loader, limit: datetime) -> DataFrame:
+def _ranges(loader: Loader, limit: datetime, default_start: datetime) -> DataFrame:
     ranges = loader.table.pot_ranges()
-    report("Plants a day or more behind", lagging_plants(ranges, loader.catalog.plants, limit))
+    lagging = lagging_plants(plant_ranges(ranges), loader.catalog.plants, limit, default_start)
+    report("Plants a day or more behind", lagging)
     return ranges

@@ -1,43 +1,46 @@
 """Landing exported text files as typed readings, with a quarantine for bad lines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from potsync.operators.exports import parse_export_lines
 from potsync.operators.sizing import broadcast_if_small
-from potsync.paths import StoragePath
+from potsync.paths import StoragePath, unique_name
 from potsync.schemas import DOUBLE, TEXT, TIME, empty_frame, struct_of
 from potsync.sinks.folder import parquet_writer
 
-_ACCEPTED = struct_of(file_name=TEXT, tag=TEXT, ts=TIME, numval=DOUBLE, strval=TEXT)
-_REJECTED = struct_of(file_name=TEXT, reject_reason=TEXT, raw_line=TEXT)
-_FILES = struct_of(file_name=TEXT)
+_ACCEPTED = struct_of(file_name=TEXT, tag=TEXT, ts=TIME, numval=DOUBLE, strval=TEXT, ingest=TEXT)
+_REJECTED = struct_of(file_name=TEXT, reject_reason=TEXT, raw_line=TEXT, ingest=TEXT)
+_FILES = struct_of(file_name=TEXT, ingest=TEXT)
 
 
 class ExportLanding:
-    """A folder with three tables, each partitioned by the number of the ingest.
+    """A folder with three tables, each partitioned by the ingest that wrote the rows.
 
     ``lines/outcome=accepted`` holds typed readings, ``lines/outcome=rejected`` is the quarantine,
-    and ``files`` lists the file names that are done.
+    and ``files`` lists the file names that are done. An ingest counts, in all three at once, from
+    the moment that ``_finished`` names it. One that stopped earlier is ignored and done again.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._path = StoragePath(spark, location)
+        self._finished = self._path / "_finished"
 
     def ingest(self, lines: DataFrame) -> None:
         """Land the ``(file_name, line)`` rows of all files whose name is new.
 
-        The names are written last. A run that stops before that has not used up its number, so
-        the next one writes the same partitions again instead of adding to them.
+        The lines are parsed once and written without a shuffle, however large one file is.
         """
-        done = [int(name.partition("=")[2]) for name in (self._path / "files").names()]
-        number = f"{max(done, default=0) + 1} AS ingest"
-        if done:
+        if self._finished.names():
             lines = lines.join(broadcast_if_small(self.files()), "file_name", "left_anti")
-        outcome = "IF(reject_reason IS NULL, 'accepted', 'rejected') AS outcome"
-        parsed = parse_export_lines(lines).selectExpr("*", outcome, number)
-        self._write(parsed, "lines", ["outcome", "ingest"])
-        self._write(lines.selectExpr("file_name", number).distinct(), "files", ["ingest"])
+        ingest = unique_name()
+        outcome = F.when(F.isnull("reject_reason"), "accepted").otherwise("rejected")
+        parsed = parse_export_lines(lines).withColumn("outcome", outcome)
+        self._append(parsed, "lines", ingest, "outcome")
+        self._append(lines.select("file_name").distinct(), "files", ingest)
+        (self._finished / ingest).touch()
 
     def readings(self) -> DataFrame:
         return self._read("lines/outcome=accepted", _ACCEPTED)
@@ -48,12 +51,13 @@ class ExportLanding:
     def files(self) -> DataFrame:
         return self._read("files", _FILES)
 
-    def _read(self, table: str, schema) -> DataFrame:
+    def _read(self, table: str, schema: StructType) -> DataFrame:
         folder = self._path / table
-        if not folder.names():
-            return empty_frame(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(str(folder)).select(*schema.names)
-
-    def _write(self, rows: DataFrame, table: str, partition_by: list[str]) -> None:
-        writer = parquet_writer(rows, "overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*partition_by).save(f"{self._path}/{table}")
+        rows = empty_frame(self._spark, schema)
+        if folder.names():
+            rows = self._spark.read.schema(schema).parquet(str(folder))
+        return rows.where(F.col("ingest").isin(self._finished.names())).drop("ingest")
+
+    def _append(self, rows: DataFrame, table: str, ingest: str, *split_by: str) -> None:
+        writer = parquet_writer(rows.withColumn("ingest", F.lit(ingest)), "append")
+        writer.partitionBy(*split_by, "ingest").save(f"{self._path}/{table}")

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from potsync.operators.catalog import TagCatalog
-from potsync.operators.extract import extract_windows
+from potsync.operators.extract import PotWindows
 from potsync.operators.reshape import to_wide_seconds
 from potsync.schemas import INT, LONG, POT_SECOND, TEXT, TIME, empty_frame, struct_of
+from potsync.session import checkpoint
 from potsync.sinks.staging import Staging
 from potsync.sinks.wide_table import WideTable
 
@@ -43,9 +44,13 @@ def publish(staging: Staging, table: WideTable) -> DataFrame:
     entries = staging.pending()
     if not entries:
         return empty_frame(table.spark, CHANGES)
-    changes = table.upsert(staging.read(entries), POT_SECOND)
+    rows = staging.read(entries)
+    if staging.may_repeat_keys(entries):
+        # Picking the latest rows takes a shuffle, which the upsert would repeat with each read.
+        rows = checkpoint(rows)
+    changes = table.upsert(rows, POT_SECOND)
     staging.retire(entries)
-    return changes
+    return changes.per_partition
 
 
 @dataclass(frozen=True)
@@ -61,15 +66,14 @@ class Loader:
     table: WideTable
     staging: Staging
 
-    def wide_rows(self, windows: DataFrame) -> DataFrame:
+    def wide_rows(self, windows: PotWindows) -> DataFrame:
         """The wide seconds of pot windows that do not overlap."""
-        return to_wide_seconds(extract_windows(self.readings, self.catalog, windows))
+        return to_wide_seconds(windows.extract(self.readings, self.catalog))
+
+    def stage(self, windows: PotWindows, job: str) -> None:
+        """Stage the wide seconds of all windows in one write; without windows, write nothing."""
+        if not windows.is_empty:
+            self.staging.stage(self.wide_rows(windows), job)
 
     def publish(self) -> DataFrame:
         return publish(self.staging, self.table)
-
-    def load(self, windows: DataFrame, job: str) -> DataFrame:
-        """Stage all windows, then publish them. Returns the changes per partition."""
-        if not windows.isEmpty():
-            self.staging.stage(self.wide_rows(windows), job)
-        return self.publish()

@@ -1,18 +1,26 @@
 """Repairs inside the loaded range, which neither the forward nor the backward load revisits."""
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from potsync.functions import clock, exprs
+from potsync.functions import clock
 from potsync.jobs.loading import Loader
 from potsync.operators.catalog import TagCatalog
-from potsync.operators.ordering import over
+from potsync.operators.counting import count_distinct
+from potsync.operators.extract import PotWindows, in_same_seconds
 from potsync.operators.reshape import fullest_rows, to_wide_seconds
 from potsync.operators.sizing import broadcast_if_small
+from potsync.plans.missing_days import missing_day_windows
 from potsync.schemas import POT, POT_MONTH, POT_SECOND, WIDE
 from potsync.session import checkpoint
 from potsync.sinks.partitioned import TARGET_FILE_BYTES
 from potsync.sinks.wide_table import WideTable
 
+# Noisy doubles hardly compress, so a wide row takes up to eight bytes per column.
+_ROWS_PER_FILE = TARGET_FILE_BYTES // (8 * len(WIDE))
+
 
 def repair_late_readings(
     readings: DataFrame, catalog: TagCatalog, table: WideTable, late_after: int = clock.HOUR
@@ -22,33 +30,16 @@ def repair_late_readings(
     Returns the repaired rows, with the number of stored rows that each replaced.
     """
     table.recover()
-    labelled = catalog.label(readings).selectExpr("*", f"{clock.second_number('ts')} AS second")
-    touched = (
-        labelled.where(f"landed_at - ts > {clock.seconds(late_after)}")
+    labelled = catalog.label(readings)
+    late = (
+        labelled.where(clock.micros_between("ts", "landed_at") > late_after * clock.MICROS)
         .join(broadcast_if_small(table.pot_ranges()), POT)
-        .where(f"{clock.from_second_number('second')} BETWEEN min_ts AND max_ts")
-        .select("second", *POT)
-        .distinct()
+        .where(clock.floor_to("ts", 1).between(F.col("min_ts"), F.col("max_ts")))
     )
-    affected = labelled.join(broadcast_if_small(touched), ["second", *POT], "left_semi")
-    rows = checkpoint(to_wide_seconds(affected.drop("second")))
-    repaired = checkpoint(table.count_matches(rows, POT_SECOND))
-    table.upsert(rows, POT_SECOND)
-    return repaired
-
-
-def missing_day_windows(wide: DataFrame) -> DataFrame:
-    """A window over each stretch of whole days without rows between two loaded days of a pot."""
-    loaded = wide.where("pot IS NOT NULL").selectExpr(*POT, f"{clock.day_of('ts')} AS day")
-    following = f"lead(day) {over(POT, 'day')}"
-    return (
-        loaded.distinct()
-        .selectExpr(
-            *POT,
-            f"{clock.midnight('date_add(day, 1)')} AS start_time",
-            f"{clock.midnight(following)} AS end_time",
-        )
-        .where("start_time < end_time")
+    rows = checkpoint(to_wide_seconds(in_same_seconds(labelled, late)))
+    changes = table.upsert(rows, POT_SECOND)
+    return rows.join(changes.per_key, POT_SECOND, "left").select(
+        *WIDE.names, F.zeroifnull("rows_replaced").alias("rows_replaced")
     )
 
 
@@ -59,28 +50,28 @@ def refill_missing_days(loader: Loader) -> DataFrame:
     would no longer count as missing.
     """
     loader.publish()
-    rows = checkpoint(loader.wide_rows(missing_day_windows(loader.table.read())))
+    rows = checkpoint(loader.wide_rows(PotWindows(missing_day_windows(loader.table.read()))))
     loader.staging.stage(rows, "refill")
     loader.publish()
     return rows
 
 
-def compact(table: WideTable) -> set[str]:
-    """Keep one row per second, and merge small files. Returns the partitions that needed it."""
+def compact(table: WideTable, partitions_per_step: int = 2_000) -> list[str]:
+    """Keep one row per second, and merge small files. Returns the partitions that needed it.
+
+    A rewrite holds a second copy of its partitions, so they are taken a step at a time.
+    """
     table.recover()
-    if table.is_empty():
-        return set()
-    files = table.spark.read.schema(WIDE).parquet(str(table.path))
-    small_file = f"IF(_metadata.file_size < {TARGET_FILE_BYTES // 2}, file_id, NULL)"
-    untidy = (
-        files.selectExpr(*POT_SECOND, "xxhash64(_metadata.file_name) AS file_id", "_metadata")
-        .groupBy(*POT_SECOND)
-        .agg(*exprs("count(*) AS copies", f"min({small_file}) AS low", f"max({small_file}) AS high"))
-        .groupBy(*POT_MONTH)
-        .agg(*exprs("max(copies) > 1 AS has_repeats", "min(low) < max(high) AS is_scattered"))
-        .where("has_repeats OR is_scattered")
+    stored = table.read()
+    files = table.file_counts(stored)
+    counts = count_distinct(stored, POT_MONTH, clock.epoch_seconds("ts"))
+    counts = counts.select(table.partition_id, "row_count", "distinct_count")
+    untidy = sorted(
+        partition
+        for partition, rows, seconds in counts.collect()
+        if rows > seconds or files[partition] > math.ceil(rows / _ROWS_PER_FILE)
     )
-    partitions = table.partitions_of(untidy)
-    if partitions:
-        table.rewrite_partitions(fullest_rows(table.only(table.read(), partitions)))
-    return partitions
+    for start in range(0, len(untidy), partitions_per_step):
+        step = untidy[start : start + partitions_per_step]
+        table.rewrite_partitions(fullest_rows(table.only(stored, step)))
+    return untidy

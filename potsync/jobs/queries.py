@@ -5,19 +5,22 @@ The inputs are never changed. Each job works on a stored copy in a new folder un
 """
 
 import uuid
-from datetime import timedelta
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from potsync.defaults import AS_OF, LOAD_START
+from potsync.defaults import AS_OF, BACKWARD_DAYS, LOAD_START
 from potsync.functions.clock import MINUTE
 from potsync.jobs import archive, backward, batch, build, forward, maintenance, requests, sync
 from potsync.jobs.ingest import ExportLanding
 from potsync.jobs.loading import Loader, publish
+from potsync.operators.progress import is_misfiled
 from potsync.plans.batches import Batches
-from potsync.schemas import ARCHIVE, SAMPLES
+from potsync.schemas import SAMPLES
 from potsync.session import scratch_folder
-from potsync.sinks.partitioned import PartitionedTable
+from potsync.sinks.archive_table import ArchiveTable
 from potsync.sinks.staging import Staging
 from potsync.sinks.wide_table import WideTable
 from potsync.sources.tables import read_catalog, read_table
@@ -25,8 +28,10 @@ from potsync.sources.tables import read_catalog, read_table
 
 def copy_of_wide_table(spark: SparkSession, data_dir: str) -> WideTable:
     """A stored, partitioned copy of the folder's wide table."""
-    table = WideTable(spark, scratch_folder(spark, "wide"))
-    table.append(read_table(spark, data_dir, "pot_seconds"))
+    wide = read_table(spark, data_dir, "pot_seconds")
+    has_misfiled = not wide.where(is_misfiled()).isEmpty()
+    table = WideTable(spark, scratch_folder(spark, "wide"), scan_all_months=has_misfiled)
+    table.append(wide)
     return table
 
 
@@ -39,13 +44,18 @@ def _loader(spark: SparkSession, data_dir: str) -> Loader:
     )
 
 
-def _empty_archive(spark: SparkSession) -> PartitionedTable:
+@contextmanager
+def _new_archive(spark: SparkSession) -> Iterator[ArchiveTable]:
+    """An empty archive that has a name in the catalog for the duration of the block."""
     name = f"rehearsal_archive_{uuid.uuid4().hex}"
-    return batch.archive_table(spark, scratch_folder(spark, "archive"), name)
+    try:
+        yield ArchiveTable(spark, scratch_folder(spark, "archive"), name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def _batches(days: int) -> Batches:
-    return Batches(LOAD_START.date(), AS_OF.date(), days)
+def _batches(days: int, limit: datetime) -> Batches:
+    return Batches(LOAD_START.date(), limit.date(), days)
 
 
 def wide_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,44 +74,56 @@ def archive_to_wide_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def forward_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide table after the plants that are behind have been brought up to today."""
+def forward_catch_up(spark: SparkSession, data_dir: str, limit: datetime = AS_OF) -> DataFrame:
+    """The wide table after the plants that are behind have been brought up to the limit."""
     loader = _loader(spark, data_dir)
-    forward.catch_up(loader, AS_OF)
+    forward.catch_up(loader, limit)
     return loader.table.read()
 
 
-def forward_round_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+def forward_round_staged(spark: SparkSession, data_dir: str, limit: datetime = AS_OF) -> DataFrame:
     """The staging after one scheduled step: a day per lagging pot, extended where it is empty."""
     loader = _loader(spark, data_dir)
-    forward.stage_next_day(loader, AS_OF)
+    forward.stage_next_day(loader, limit)
     return loader.staging.read()
 
 
-def forward_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def forward_daily_runs(spark: SparkSession, data_dir: str, limit: datetime = AS_OF) -> DataFrame:
     """What the catch-ups of the last four midnights added and replaced, per pot."""
-    limits = [AS_OF - timedelta(days=days_ago) for days_ago in (3, 2, 1, 0)]
+    limits = [limit - timedelta(days=days_ago) for days_ago in (3, 2, 1, 0)]
     return forward.replay_catch_ups(_loader(spark, data_dir), limits)
 
 
-def backward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def backward_fill(spark: SparkSession, data_dir: str, days: int = BACKWARD_DAYS) -> DataFrame:
     """The wide table after a week has been added before each pot's first day."""
     loader = _loader(spark, data_dir)
-    backward.fill(loader)
+    backward.fill(loader, days)
     return loader.table.read()
 
 
-def backward_fill_repeated(spark: SparkSession, data_dir: str) -> DataFrame:
+def backward_fill_least_filled(
+    spark: SparkSession, data_dir: str, days: int = BACKWARD_DAYS
+) -> DataFrame:
+    """The rows added per partition when only the pots with the shortest history are filled."""
+    changes = backward.fill(_loader(spark, data_dir), days, only_least_filled=True)
+    return changes.select("plant", "pot", "ym", "rows_written")
+
+
+def backward_fill_repeated(
+    spark: SparkSession, data_dir: str, days: int = BACKWARD_DAYS
+) -> DataFrame:
     """How far twenty backward runs take each pot."""
-    return backward.fill_repeatedly(_loader(spark, data_dir))
+    return backward.fill_repeatedly(_loader(spark, data_dir), days=days)
 
 
-def two_way_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def two_way_sync(spark: SparkSession, data_dir: str, limit: datetime = AS_OF) -> DataFrame:
     """Each partition's balance of rows over a catch-up followed by a backward run."""
-    return sync.sync_with_balance(_loader(spark, data_dir), AS_OF)
+    return sync.sync_with_balance(_loader(spark, data_dir), limit)
 
 
-def requested_windows_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+def requested_windows_to_staging(
+    spark: SparkSession, data_dir: str, limit: datetime = AS_OF
+) -> DataFrame:
     """The staged wide seconds of every requested window."""
     staging = requests.request_staging(spark, scratch_folder(spark, "staging"))
     requests.stage_requests(
@@ -109,7 +131,7 @@ def requested_windows_to_staging(spark: SparkSession, data_dir: str) -> DataFram
         read_catalog(spark, data_dir),
         read_table(spark, data_dir, "extract_requests"),
         staging,
-        AS_OF,
+        limit,
     )
     return staging.read()
 
@@ -144,36 +166,42 @@ def wide_table_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def batch_extract_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_extract_frame(spark: SparkSession, data_dir: str, limit: datetime = AS_OF) -> DataFrame:
     """The batch tags over whole weeks, each sampled at its own interval."""
     readings = read_table(spark, data_dir, "readings")
-    return batch.extract_frame(readings, read_table(spark, data_dir, "batch_tags"), _batches(7))
+    tag_list = read_table(spark, data_dir, "batch_tags")
+    return batch.extract_frame(readings, tag_list, _batches(7, limit))
 
 
-def batch_extract_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch tags over whole weeks, one reading per minute, read back by table name."""
-    table = _empty_archive(spark)
+def batch_extract_to_table(
+    spark: SparkSession, data_dir: str, limit: datetime = AS_OF
+) -> DataFrame:
+    """The batch tags over whole weeks, one reading per minute, from a dated table."""
     readings = read_table(spark, data_dir, "readings")
     tag_list = read_table(spark, data_dir, "batch_tags")
-    batch.extract_to_table(readings, tag_list, _batches(7), MINUTE, table)
-    return spark.table(table.name).select(*ARCHIVE.names)
+    with _new_archive(spark) as table:
+        batch.extract_to_table(readings, tag_list, _batches(7, limit), MINUTE, table)
+    return table.read()
 
 
-def batch_extract_to_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_extract_to_folder(
+    spark: SparkSession, data_dir: str, limit: datetime = AS_OF
+) -> DataFrame:
     """All batch tags over whole 30-day batches, one reading per ten seconds, from a folder."""
     folder = scratch_folder(spark, "extract")
     readings = read_table(spark, data_dir, "readings")
     tag_list = read_table(spark, data_dir, "batch_tags")
-    batch.extract_to_folder(readings, tag_list, _batches(30), 10, folder)
+    batch.extract_to_folder(readings, tag_list, _batches(30, limit), 10, folder)
     return spark.read.schema(SAMPLES).parquet(folder)
 
 
-def archive_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive after each batch tag has been topped up to today."""
-    table = _empty_archive(spark)
-    table.append(read_table(spark, data_dir, "tag_archive"))
+def archive_catch_up(spark: SparkSession, data_dir: str, limit: datetime = AS_OF) -> DataFrame:
+    """The archive after each batch tag has been topped up to the limit."""
     readings = read_table(spark, data_dir, "readings")
-    archive.catch_up_archive(readings, read_table(spark, data_dir, "batch_tags"), table, AS_OF)
+    tag_list = read_table(spark, data_dir, "batch_tags")
+    with _new_archive(spark) as table:
+        table.append(read_table(spark, data_dir, "tag_archive"))
+        archive.catch_up_archive(readings, tag_list, table, limit)
     return table.read()
 
 

@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from potsync.operators.catalog import TagCatalog
-from potsync.operators.extract import extract_windows
 from potsync.operators.reshape import to_wide_seconds
 from potsync.plans.look_ahead import extend_empty
 from potsync.schemas import REQUESTED_WIDE
@@ -25,5 +24,5 @@ def stage_requests(
     Overlapping requests each get their own rows. Repeating the call stages nothing twice.
     """
     windows = extend_empty(readings, catalog, requests, limit)
-    rows = to_wide_seconds(extract_windows(readings, catalog, windows), ["request_id"])
+    rows = to_wide_seconds(windows.extract(readings, catalog), ["request_id"])
     staging.stage_changes(rows, "requests")

@@ -26,6 +26,7 @@ progress AS (
 ), judged AS (
     SELECT *, run_limit > min(run_limit) OVER (PARTITION BY plant, pot, second) OR EXISTS (
         SELECT 1 FROM pot_seconds s WHERE s.plant = f.plant AND s.pot = f.pot AND s.ts = second
+            AND s.ym = year(second) * 100 + month(second)
     ) AS was_loaded
     FROM formed f
 )

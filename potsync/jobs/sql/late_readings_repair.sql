@@ -4,5 +4,6 @@ WITH picked AS (
     QUALIFY bool_or(landed_at > ts + INTERVAL 1 HOUR) OVER (PARTITION BY plant, pot, second)
 )
 SELECT *, (SELECT count(*) FROM pot_seconds s
-           WHERE s.plant = w.plant AND s.pot = w.pot AND s.ts = w.ts) AS rows_replaced
+           WHERE s.plant = w.plant AND s.pot = w.pot AND s.ym = w.ym AND s.ts = w.ts)
+       AS rows_replaced
 FROM {{picked_to_wide}} w

@@ -11,7 +11,7 @@ picked AS (
     UNION ALL SELECT plant, pot, ym, ts, 'between' FROM caught_up
     UNION ALL SELECT plant, pot, ym, ts, 'backward' FROM {{picked_to_wide}}
     UNION ALL SELECT plant, pot, ym, ts, 'replaced'
-              FROM pot_seconds SEMI JOIN formed USING (plant, pot, ts)
+              FROM pot_seconds SEMI JOIN formed USING (plant, pot, ym, ts)
 )
 SELECT plant, pot, ym, count(*) FILTER (step = 'before') AS rows_before,
        count(*) FILTER (step = 'forward') AS forward_rows,

@@ -3,4 +3,4 @@ SELECT * FROM formed
 UNION ALL BY NAME
 SELECT * FROM pot_seconds s WHERE NOT EXISTS (
     SELECT 1 FROM formed f
-    WHERE f.plant = s.plant AND f.pot IS NOT DISTINCT FROM s.pot AND f.ts = s.ts)
+    WHERE f.plant = s.plant AND f.pot IS NOT DISTINCT FROM s.pot AND f.ym = s.ym AND f.ts = s.ts)

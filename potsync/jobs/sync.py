@@ -4,9 +4,9 @@ from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from potsync.defaults import BACKWARD_DAYS
-from potsync.functions import exprs
 from potsync.jobs import backward, forward
 from potsync.jobs.loading import Loader
 from potsync.schemas import POT_MONTH
@@ -46,21 +46,20 @@ def sync_with_balance(
     days: int = BACKWARD_DAYS,
 ) -> DataFrame:
     """``sync``, and for every partition a balance of rows that is counted before and after."""
+    moves = ["forward_rows", "backward_rows", "rows_replaced"]
     loader.table.recover()
-    before = loader.table.read().groupBy(*POT_MONTH).agg(*exprs("count(*) AS rows_before"))
-    ledger = checkpoint(before).selectExpr(
-        "*", "0L AS forward_rows", "0L AS backward_rows", "0L AS rows_replaced"
-    )
+    before = loader.table.read().groupBy(*POT_MONTH).agg(F.count("*").alias("rows_before"))
+    ledger = checkpoint(before).withColumns(dict.fromkeys(moves, F.lit(0)))
+
     for direction, changes in sync(loader, limit, directions, days).items():
-        entry = changes.selectExpr(*POT_MONTH, f"rows_written AS {direction}_rows", "rows_replaced")
+        entry = changes.withColumnRenamed("rows_written", f"{direction}_rows")
         ledger = ledger.unionByName(entry, allowMissingColumns=True)
-    totals = exprs("count(*) AS rows_after", "min(ts) AS min_ts", "max(ts) AS max_ts")
-    after = loader.table.read().groupBy(*POT_MONTH).agg(*totals)
 
-    counts = ["rows_before", "forward_rows", "backward_rows", "rows_replaced", "rows_after"]
-    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in counts)
+    extremes = F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts")
+    after = loader.table.read().select(*POT_MONTH, "ts", F.lit(1).alias("rows_after"))
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ["rows_before", *moves, "rows_after"])
     return (
         ledger.unionByName(after, allowMissingColumns=True)
         .groupBy(*POT_MONTH)
-        .agg(*exprs(*sums, "min(min_ts) AS min_ts", "max(max_ts) AS max_ts"))
+        .agg(*sums, *extremes)
     )

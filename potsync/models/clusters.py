@@ -2,26 +2,36 @@
 
 Starting centres come from a weighted sample per plant (a lightweight coreset; Bachem, Lucic and
 Krause, 2018). Lloyd's iteration then refines them on all rows, which usually takes two passes.
+MLlib's k-means would take dozens of passes, and those again for every plant.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from potsync.functions import exprs
 from potsync.models.features import profiles
 from potsync.operators.sizing import broadcast_if_small
-from potsync.schemas import ANODE_KINDS
+from potsync.schemas import ANODE_KINDS, DOUBLE, DOUBLES, INT, LONG, POT, TEXT, TIME, struct_of
 from potsync.session import materialize
 
 Centres = Mapping[str, np.ndarray]
 
+_ASSIGNED = struct_of(plant=TEXT, pot=INT, ts=TIME, cluster_id=INT, distance=DOUBLE)
+_SEEDS = struct_of(plant=TEXT, centres=DOUBLES)
+_FLOWS = struct_of(
+    plant=TEXT, label=INT, origin=INT, n=LONG, total=DOUBLES, misfit=DOUBLE, worst=DOUBLES
+)
+
 _SEED_ROWS = 2_000
 _RESTARTS = 20
+_LOTS = 2**53
 
-# Profiles lie near 1, so a squared distance below this is only rounding.
+# Profiles lie near 1, so a squared distance below this is only floating-point error.
 _SAME_PROFILE = 1e-22
 
 
@@ -45,21 +55,22 @@ def pattern_clusters(
         for plant, rows, values in _by_plant(batches):
             labels = _squared_distances(values, centres[plant]).argmin(axis=1)
             distances = np.linalg.norm(values - means[plant][labels], axis=1)
-            yield rows[["plant", "pot", "ts"]].assign(cluster_id=labels, distance=distances)
+            yield rows[[*POT, "ts"]].assign(cluster_id=labels, distance=distances)
 
-    schema = "plant string, pot int, ts timestamp_ntz, cluster_id int, distance double"
-    return points.mapInPandas(assign, schema)
+    return points.mapInPandas(assign, _ASSIGNED)
 
 
 def _seed(points: DataFrame, k: int) -> Centres:
     """Centres from a sample in which uneven profiles, which matter most, are the likeliest."""
-    unevenness = " + ".join(f"coalesce(pow({kind} - 1, 2), 0D)" for kind in ANODE_KINDS)
-    scored = points.selectExpr("*", f"{unevenness} + {_SAME_PROFILE}D AS unevenness")
-    totals = scored.groupBy("plant").agg(*exprs("count(*) AS n", "sum(unevenness) AS total"))
+    squares = (F.zeroifnull((F.col(kind) - 1) ** 2) for kind in ANODE_KINDS)
+    scored = points.withColumn("unevenness", reduce(add, squares) + _SAME_PROFILE)
+    totals = scored.groupBy("plant").agg(F.count("*").alias("n"), F.sum("unevenness").alias("sum"))
+    chance = _SEED_ROWS * (1 / F.col("n") + F.col("unevenness") / F.col("sum")) / 2
+    lot = F.pmod(F.xxhash64(*POT, "ts"), F.lit(_LOTS)) / _LOTS
     sample = (
         scored.join(broadcast_if_small(totals), "plant")
-        .selectExpr("*", f"least(1D, {_SEED_ROWS} * (1 / n + unevenness / total) / 2) AS chance")
-        .where(f"pmod(xxhash64(plant, pot, ts), {2**53}) / {2**53} < chance")
+        .withColumn("chance", F.least(chance, F.lit(1.0)))
+        .where(lot < F.col("chance"))
     )
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
@@ -69,7 +80,7 @@ def _seed(points: DataFrame, k: int) -> Centres:
         _, best = min(tries, key=lambda outcome: outcome[0])
         return pd.DataFrame({"plant": [rows["plant"].iloc[0]], "centres": [best.ravel()]})
 
-    chosen = sample.groupBy("plant").applyInPandas(choose, "plant string, centres array<double>")
+    chosen = sample.groupBy("plant").applyInPandas(choose, _SEEDS)
     return {row.plant: np.reshape(row.centres, (k, -1)) for row in chosen.collect()}
 
 
@@ -86,7 +97,7 @@ def _weighted_k_means(
     while True:
         distances = _squared_distances(values, centres)
         previous, cost = cost, weights @ distances.min(axis=1)
-        if cost >= previous * (1 - 1e-4):
+        if not cost < previous * (1 - 1e-4):
             return cost, centres
         shares = (distances.argmin(axis=1) == np.arange(k)[:, None]) * weights
         used = shares.any(axis=1)
@@ -96,11 +107,18 @@ def _weighted_k_means(
 def _lloyd_pass(
     points: DataFrame, centres: Centres, earlier: Centres, tolerance: float
 ) -> tuple[Centres, bool]:
-    """The means of the clusters around ``centres``, and whether ``earlier`` was good enough.
+    """The means of the clusters around ``centres``, and whether ``earlier`` was good enough."""
+    flows = _flows(points, centres, earlier).collect()
+    means, all_settled = {}, True
+    for plant, own_centres in centres.items():
+        own_flows = [flow for flow in flows if flow.plant == plant]
+        means[plant], settled = _move_centres(own_centres, own_flows, tolerance)
+        all_settled &= settled
+    return means, all_settled
 
-    It was if few rows change their cluster and none enters a cluster that had been empty. An empty
-    cluster starts again from the plant's worst-fitting profile.
-    """
+
+def _flows(points: DataFrame, centres: Centres, earlier: Centres) -> DataFrame:
+    """Sums over the rows that go from cluster ``origin`` to ``label``: k * k per plant at most."""
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for plant, _, values in _by_plant(batches):
@@ -108,40 +126,47 @@ def _lloyd_pass(
             labels, misfits = distances.argmin(axis=1), distances.min(axis=1)
             origins = _squared_distances(values, earlier[plant]).argmin(axis=1)
             flows = []
-            for label, origin in np.unique([labels, origins], axis=1).T:
+            for label, origin in set(zip(labels.tolist(), origins.tolist())):
                 members = np.flatnonzero((labels == label) & (origins == origin))
                 worst = members[misfits[members].argmax()]
-                total = values[members].sum(axis=0)
-                flows.append((plant, label, origin, len(members), total, misfits[worst], values[worst]))
-            yield pd.DataFrame(flows)
-
-    schema = (
-        "plant string, label int, origin int, n long, total array<double>,"
-        " misfit double, worst array<double>"
+                sums = len(members), values[members].sum(axis=0)
+                flows.append((plant, label, origin, *sums, misfits[worst], values[worst]))
+            yield pd.DataFrame(flows, columns=_FLOWS.names)
+
+    total = F.array(*(F.sum(F.get("total", position)) for position in range(len(ANODE_KINDS))))
+    return (
+        points.select("plant", *ANODE_KINDS)
+        .mapInPandas(summarize, _FLOWS)
+        .groupBy("plant", "label", "origin")
+        .agg(
+            F.sum("n").alias("n"),
+            total.alias("total"),
+            F.max("misfit").alias("misfit"),
+            F.max_by("worst", "misfit").alias("worst"),
+        )
     )
-    total = ", ".join(f"sum(total[{n}])" for n in range(len(ANODE_KINDS)))
-    merged = exprs(
-        "sum(n) AS n", f"array({total}) AS total", "max(misfit) AS misfit", "max_by(worst, misfit) AS worst"
-    )
-    partials = points.select("plant", *ANODE_KINDS).mapInPandas(summarize, schema)
-    flows = partials.groupBy("plant", "label", "origin").agg(*merged).collect()
 
-    means, settled = {}, True
-    for plant, own in centres.items():
-        own_flows = [flow for flow in flows if flow.plant == plant]
-        counts, totals = np.zeros(len(own)), np.zeros_like(own)
-        for flow in own_flows:
-            counts[flow.label] += flow.n
-            totals[flow.label] += flow.total
-        means[plant] = np.where(counts[:, None] > 0, totals / np.maximum(counts, 1)[:, None], own)
-        outlier = max(own_flows, key=lambda flow: flow.misfit)
-        restart = not counts.all() and outlier.misfit > _SAME_PROFILE
-        if restart:
-            means[plant][counts.argmin()] = outlier.worst
-        moved = sum(flow.n for flow in own_flows if flow.label != flow.origin)
-        grew = np.count_nonzero(counts) > len({flow.origin for flow in own_flows})
-        settled &= moved <= tolerance * counts.sum() and not restart and not grew
-    return means, settled
+
+def _move_centres(
+    centres: np.ndarray, flows: Sequence[Row], tolerance: float
+) -> tuple[np.ndarray, bool]:
+    """One plant's new centres. An empty cluster starts again from the worst-fitting profile.
+
+    The plant is settled if few rows changed their cluster and none entered one that was empty.
+    """
+    counts, totals = np.zeros(len(centres)), np.zeros_like(centres)
+    for flow in flows:
+        counts[flow.label] += flow.n
+        totals[flow.label] += flow.total
+    means = np.where(counts[:, None] > 0, totals / np.maximum(counts, 1)[:, None], centres)
+
+    outlier = max(flows, key=lambda flow: flow.misfit)
+    if not counts.all() and outlier.misfit > _SAME_PROFILE:
+        means[counts.argmin()] = outlier.worst
+        return means, False
+    moved = sum(flow.n for flow in flows if flow.label != flow.origin)
+    grew = np.count_nonzero(counts) > len({flow.origin for flow in flows})
+    return means, moved <= tolerance * counts.sum() and not grew
 
 
 def _by_plant(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, pd.DataFrame, np.ndarray]]:

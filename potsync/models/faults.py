@@ -2,21 +2,24 @@
 
 An anode that has slipped down draws more than its neighbours, one that is set too high draws less,
 and a deformed one touches the metal now and then, which makes its current restless. There are no
-labelled faults to learn from, so "normal" is the robust level and scatter of the pot's own past.
+labelled faults to learn from, so "normal" is the robust level and scatter of the pot's own past,
+and a flag names the likely fault for someone to inspect.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from potsync.defaults import SURGE_VOLTS
-from potsync.functions import clock, exprs
-from potsync.models.features import per_anode
+from potsync.functions import clock
+from potsync.functions.values import anode_currents, clamp
 from potsync.operators.reshape import clean_seconds, with_anode_count
-from potsync.schemas import POT
+from potsync.schemas import ANODE_KINDS, POT
 from potsync.session import checkpoint
 
 _ANODE = [*POT, "anode"]
+_QUARTILES = [0.25, 0.5, 0.75]
 
 # The least scatter that is assumed, as a fraction of the current; also that of a pot with no past.
 _MIN_SCATTER = 0.02
@@ -32,24 +35,38 @@ def hourly_behaviour(wide: DataFrame, plants: DataFrame, min_seconds: int = 5) -
     Surges disturb the whole pot and are left out. So are each hour's highest and lowest second,
     because a lone spike is a fault of the sensor and not of the anode.
     """
-    calm = with_anode_count(clean_seconds(wide), plants).where(f"v IS NULL OR v <= {SURGE_VOLTS}D")
+    excess = F.col("excess")
+    least, greatest, kept = F.min(excess), F.max(excess), F.count("*") - 2
+    level = F.try_divide(F.sum(excess) - least - greatest, kept)
+    mean_square = F.try_divide(F.sum(excess * excess) - least * least - greatest * greatest, kept)
+    noise = F.sqrt(F.greatest(mean_square - level * level, F.lit(0.0)))
     return (
-        per_anode(calm.selectExpr("*", f"{clock.floor_to('ts', clock.HOUR)} AS hour_start").repartition(*POT, "hour_start"))
-        .where("amps IS NOT NULL AND nearby > 0")
-        .selectExpr("*", "position + 1 AS anode", "greatest(-1D, least(1D, amps / nearby - 1)) AS x")
-        .groupBy(*_ANODE, "hour_start")
-        .agg(
-            *exprs(
-                "count(*) AS second_count",
-                "try_divide(sum(x) - min(x) - max(x), count(*) - 2) AS level",
-                "try_divide(sum(x * x) - pow(min(x), 2) - pow(max(x), 2), count(*) - 2) AS square",
-            )
-        )
-        .where(f"second_count >= {max(min_seconds, 3)}")
-        .selectExpr("* EXCEPT (square)", "sqrt(greatest(0D, square - level * level)) AS noise")
+        with_anode_count(clean_seconds(wide, [*ANODE_KINDS, "v"]), plants)
+        .where(F.isnull("v") | (F.col("v") <= SURGE_VOLTS))
+        .withColumns({"hour_start": clock.floor_to("ts", clock.HOUR), "currents": anode_currents()})
+        # Arranged by hour while still wide, the rows per anode are summed without a shuffle.
+        .repartition(*POT, "hour_start")
+        .select(*POT, "hour_start", "currents", F.posexplode("currents").alias("position", "amps"))
+        .withColumn("nearby", _median_of_neighbours())
+        .where(F.isnotnull("amps") & (F.col("nearby") > 0))
+        .withColumn("excess", clamp(F.col("amps") / F.col("nearby") - 1, 1.0))
+        .groupBy(*POT, (F.col("position") + 1).alias("anode"), "hour_start")
+        .agg(F.count("*").alias("second_count"), level.alias("level"), noise.alias("noise"))
+        .where(F.col("second_count") >= max(min_seconds, 3))
     )
 
 
+def _median_of_neighbours() -> Column:
+    """The median of the four closest anodes, which a single broken sensor does not move."""
+    left, right, far_left, far_right = (
+        F.get("currents", F.pmod(F.col("position") + offset, F.size("currents")))
+        for offset in (-1, 1, -2, 2)
+    )
+    lower = F.greatest(F.least(left, right), F.least(far_left, far_right))
+    upper = F.least(F.greatest(left, right), F.greatest(far_left, far_right))
+    return lower / 2 + upper / 2
+
+
 def flag_anodes(
     wide: DataFrame, plants: DataFrame, train_until: datetime, threshold: float = 4
 ) -> DataFrame:
@@ -60,34 +77,44 @@ def flag_anodes(
     """
     hours = checkpoint(hourly_behaviour(wide, plants))
     cutoff = clock.literal(train_until)
-    past = hours.where(f"hour_start + {clock.seconds(clock.HOUR)} <= {cutoff}")
-    anode_norms = past.groupBy(*_ANODE).agg(
-        *exprs(f"percentile_approx(level, 0.5) * count(*) / (count(*) + {_TRUST_HOURS}) AS usual")
-    )
+    past = hours.where(F.col("hour_start") + clock.seconds(clock.HOUR) <= cutoff)
+    trust = F.count("*") / (F.count("*") + _TRUST_HOURS)
+    anode_norms = past.groupBy(*_ANODE).agg((_median("level") * trust).alias("usual_level"))
     pot_norms = past.groupBy(*POT).agg(
-        *exprs(*(f"percentile_approx({n}, array(0.25, 0.5, 0.75)) AS {n}_q" for n in ("level", "noise")))
+        _median("noise").alias("usual_noise"),
+        _scatter("level").alias("level_scatter"),
+        _scatter("noise").alias("noise_scatter"),
     )
 
-    def scatter(quartiles: str) -> str:
-        return f"greatest(({quartiles}[2] - {quartiles}[0]) / {_NORMAL_IQR}D, {_MIN_SCATTER}D)"
-
-    fault = (
-        f"CASE WHEN score <= {threshold}D THEN NULL WHEN score = noise_score THEN 'deformed'"
-        " WHEN level_score > 0 THEN 'slipped' ELSE 'badly_set' END"
+    level_score = (F.col("level") - F.col("usual_level")) / F.col("level_scatter")
+    noise_score = (F.col("noise") - F.col("usual_noise")) / F.col("noise_scatter")
+    score = F.greatest(F.abs(level_score), noise_score)
+    likely_fault = (
+        F.when(score == noise_score, "deformed")
+        .when(level_score > 0, "slipped")
+        .otherwise("badly_set")
     )
     return (
-        hours.where(f"hour_start >= {cutoff}")
+        hours.where(F.col("hour_start") >= cutoff)
         .join(anode_norms, _ANODE, "left")
         .join(pot_norms, POT, "left")
-        .selectExpr(
-            *_ANODE,
-            "hour_start",
-            "second_count",
-            "level",
-            "noise",
-            f"(level - coalesce(usual, 0D)) / {scatter('level_q')} AS level_score",
-            f"(noise - coalesce(noise_q[1], {_MIN_SCATTER}D)) / {scatter('noise_q')} AS noise_score",
+        .fillna(0.0, ["usual_level"])
+        .fillna(_MIN_SCATTER, ["usual_noise", "level_scatter", "noise_scatter"])
+        .select(
+            *hours.columns,
+            level_score.alias("level_score"),
+            noise_score.alias("noise_score"),
+            score.alias("score"),
+            (score > threshold).alias("is_flagged"),
+            F.when(score > threshold, likely_fault).alias("fault"),
         )
-        .selectExpr("*", "greatest(abs(level_score), noise_score) AS score")
-        .selectExpr("*", f"{fault} AS fault", f"score > {threshold}D AS is_flagged")
     )
+
+
+def _median(column: str) -> Column:
+    return F.percentile_approx(column, _QUARTILES)[1]
+
+
+def _scatter(column: str) -> Column:
+    quartiles = F.percentile_approx(column, _QUARTILES)
+    return F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(_MIN_SCATTER))

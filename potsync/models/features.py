@@ -1,8 +1,12 @@
 """Views of the wide table that several models share."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from potsync.functions.values import anode_currents, anode_total
+from potsync.functions.values import anode_total
 from potsync.operators.reshape import clean_seconds, with_anode_count
 from potsync.schemas import ANODE_KINDS, POT
 
@@ -12,35 +16,15 @@ def profiles(wide: DataFrame, plants: DataFrame) -> DataFrame:
 
     The columns beyond a plant's number of anodes are null.
     """
-    numbered = list(enumerate(ANODE_KINDS, start=1))
-    return (
-        with_anode_count(clean_seconds(wide, ANODE_KINDS), plants)
-        .where(" AND ".join(f"(anodes < {n} OR {kind} > 0)" for n, kind in numbered))
-        .selectExpr("*", f"{anode_total()} / anodes AS level")
-        .selectExpr(
-            *POT,
-            "ts",
-            *(f"IF(anodes < {n}, NULL, try_divide({kind}, level)) AS {kind}" for n, kind in numbered),
-        )
+    anodes = F.col("anodes")
+    fitted = {kind: anodes >= number for number, kind in enumerate(ANODE_KINDS, start=1)}
+    all_carry = reduce(and_, (~exists | (F.col(kind) > 0) for kind, exists in fitted.items()))
+    shares = (
+        F.when(exists, F.try_divide(kind, "level")).alias(kind) for kind, exists in fitted.items()
     )
-
-
-def neighbour(offset: int) -> str:
-    """On a row of ``per_anode``, the current ``offset`` places further round the pot."""
-    return f"currents[pmod(position + {offset}, anodes)]"
-
-
-def per_anode(seconds: DataFrame) -> DataFrame:
-    """One row per wide row and anode, with its ``position`` from 0, its ``amps`` and ``nearby``.
-
-    ``nearby`` is the median of the four closest anodes. It follows the waves that run through the
-    whole pot, and a single broken sensor does not move it.
-    """
-    left, right, far_left, far_right = (neighbour(offset) for offset in (-1, 1, -2, 2))
-    lower = f"greatest(least({left}, {right}), least({far_left}, {far_right}))"
-    upper = f"least(greatest({left}, {right}), greatest({far_left}, {far_right}))"
     return (
-        seconds.selectExpr("*", f"{anode_currents()} AS currents")
-        .selectExpr("*", "posexplode(currents) AS (position, amps)")
-        .selectExpr("*", f"{lower} / 2 + {upper} / 2 AS nearby")
+        with_anode_count(clean_seconds(wide, ANODE_KINDS), plants)
+        .where(all_carry)
+        .withColumn("level", anode_total() / anodes)
+        .select(*POT, "ts", *shares)
     )

@@ -1,77 +1,113 @@
 """Estimating an anode's current from the pot's other sensors in the same second.
 
-The estimate starts from the nearby anodes. A ridge regression corrects it by the shape of the
-neighbourhood and by the *balance*: the line current minus all other anodes. The balance is precise
-while every sensor works and far off otherwise, so it only counts where it is plausible.
+The estimate starts from the median of the four closest anodes, which follows the waves that run
+through a pot. A ridge regression corrects it by the shape of the neighbourhood and by the
+*balance*: the line current minus all other anodes. The balance is precise while every sensor works
+and far off otherwise, so it only counts where it is plausible.
+
+The features are a few shifts of the matrix of seconds by anodes, so tasks form them in numpy and
+never expand a second into a row per anode before they have to.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from potsync.functions import exprs
-from potsync.functions.values import finite
-from potsync.models.features import neighbour, per_anode
 from potsync.operators.reshape import clean_seconds, with_anode_count
-from potsync.schemas import ANODE_KINDS, POT
+from potsync.schemas import ANODE_KINDS, DOUBLE, INT, POT, TEXT, TIME, struct_of
+
+_ESTIMATES = struct_of(plant=TEXT, pot=INT, ts=TIME, anode=INT, measured=DOUBLE, estimate=DOUBLE)
 
 # Currents within this fraction of the nearby anodes are ordinary.
 _ORDINARY = 0.15
+# The balance gets a weight of its own in each of these ranges, as a fraction of the nearby anodes.
+_BALANCE_RANGES = [(-1 - _ORDINARY, -_ORDINARY), (-_ORDINARY, _ORDINARY), (_ORDINARY, 1.0)]
+_DISTANCES = [1, 2, 3]
+_FEATURE_COUNT = len(_BALANCE_RANGES) + len(_DISTANCES)
 _RIDGE = 1e-3
 
 
-def _relative(amps: str) -> str:
-    return f"IF(nearby > 0, ({amps}) / nearby - 1, 0D)"
+@dataclass(frozen=True)
+class _Examples:
+    """The cells of some wide rows whose other anodes are all known, one array entry each."""
 
+    row: np.ndarray
+    position: np.ndarray
+    measured: np.ndarray
+    nearby: np.ndarray
+    features: np.ndarray
 
-def _within(value: str, low: float, high: float) -> str:
-    return f"IF({value} > {low}D AND {value} <= {high}D, {value}, 0D)"
 
+def fit(wide: DataFrame, plants: DataFrame) -> np.ndarray:
+    """The weight of each feature, from normal equations summed over all rows; zeros without any."""
 
-_FEATURES = {
-    "balance_ordinary": _within("balance", -_ORDINARY, _ORDINARY),
-    "balance_low": _within("balance", -1 - _ORDINARY, -_ORDINARY),
-    "balance_high": _within("balance", _ORDINARY, 1),
-    **{
-        f"ring_{n}": _within(
-            _relative(f"{neighbour(-n)} / 2 + {neighbour(n)} / 2"), -_ORDINARY, _ORDINARY
-        )
-        for n in (1, 2, 3)
-    },
-}
+    def equations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros((_FEATURE_COUNT, _FEATURE_COUNT + 1))
+        for _, cells in _examples(batches):
+            known = ~np.isnan(cells.measured)
+            target = np.clip(_excess(cells.measured, cells.nearby), -1, 1)
+            sums += cells.features[known].T @ np.column_stack([cells.features, target])[known]
+        yield pd.DataFrame({"term": np.arange(sums.size), "part": sums.ravel()})
 
+    parts = _seconds(wide, plants).mapInPandas(equations, struct_of(term=INT, part=DOUBLE))
+    totals = np.zeros((_FEATURE_COUNT, _FEATURE_COUNT + 1))
+    for term, total in parts.groupBy("term").sum("part").collect():
+        totals.flat[term] = total
+    return np.linalg.solve(totals[:, :-1] + _RIDGE * np.eye(_FEATURE_COUNT), totals[:, -1])
 
-def _examples(wide: DataFrame, plants: DataFrame) -> DataFrame:
-    """A row for each second and anode whose line current and other anodes are all known."""
-    others = " + ".join(
-        f"IF(position = {n} OR anodes <= {n}, 0D, currents[{n}])" for n in range(len(ANODE_KINDS))
-    )
-    seconds = with_anode_count(clean_seconds(wide, [*ANODE_KINDS, "i"]), plants)
-    return (
-        per_anode(seconds.where("i IS NOT NULL"))
-        .selectExpr("*", f"i - ({others}) AS remainder")
-        .where("remainder IS NOT NULL")
-        .selectExpr("*", f"{_relative('remainder')} AS balance")
-        .selectExpr("*", *(f"{feature} AS {name}" for name, feature in _FEATURES.items()))
-    )
 
+def estimate(wide: DataFrame, plants: DataFrame, weights: np.ndarray) -> DataFrame:
+    """``(plant, pot, ts, anode, measured, estimate)``; the estimate never sees ``measured``."""
 
-def fit(wide: DataFrame, plants: DataFrame) -> dict[str, float]:
-    """The weight of each feature, from one aggregate over all rows; zeros if there are none."""
-    target = f"greatest(-1D, least(1D, {_relative('amps')})) AS target"
-    examples = _examples(wide, plants).where("amps IS NOT NULL").selectExpr(*_FEATURES, target)
-    products = (f"coalesce(sum({a} * {b}), 0D)" for a in _FEATURES for b in [*_FEATURES, "target"])
-    sums = np.array(examples.agg(*exprs(*products)).first()).reshape(len(_FEATURES), -1)
-    weights = np.linalg.solve(sums[:, :-1] + _RIDGE * np.eye(len(_FEATURES)), sums[:, -1])
-    return dict(zip(_FEATURES, weights.tolist()))
+    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, cells in _examples(batches):
+            with np.errstate(over="ignore"):
+                corrected = cells.nearby * (1 + cells.features @ weights)
+            yield rows[[*POT, "ts"]].take(cells.row).assign(
+                anode=cells.position + 1,
+                measured=cells.measured,
+                estimate=np.where(np.isfinite(corrected), corrected, cells.nearby),
+            )
 
+    return _seconds(wide, plants).mapInPandas(apply, _ESTIMATES)
 
-def estimate(wide: DataFrame, plants: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """``(plant, pot, ts, anode, measured, estimate)``; the estimate never sees ``measured``."""
-    correction = " + ".join(f"{weight!r}D * {name}" for name, weight in weights.items())
-    return _examples(wide, plants).selectExpr(
-        *POT,
-        "ts",
-        "position + 1 AS anode",
-        "amps AS measured",
-        f"coalesce({finite(f'nearby * (1 + {correction})')}, nearby) AS estimate",
-    )
+
+def _seconds(wide: DataFrame, plants: DataFrame) -> DataFrame:
+    seconds = clean_seconds(wide, [*ANODE_KINDS, "i"])
+    return with_anode_count(seconds.where(F.isnotnull("i")), plants)
+
+
+def _examples(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, _Examples]]:
+    for batch in batches:
+        for anodes, rows in batch.groupby("anodes"):
+            currents = rows[ANODE_KINDS[:anodes]].to_numpy(dtype=float)
+            with np.errstate(over="ignore", invalid="ignore"):
+                cells = _cells(currents, rows[["i"]].to_numpy())
+            yield rows, cells
+
+
+def _cells(currents: np.ndarray, line_current: np.ndarray) -> _Examples:
+    others = 1 - np.eye(currents.shape[1])
+    usable = np.isnan(currents) @ others == 0
+    balance = (line_current - np.nan_to_num(currents) @ others)[usable]
+    left, right = ([np.roll(currents, side * n, 1)[usable] for n in _DISTANCES] for side in (1, -1))
+    nearby = (np.sort([*left[:2], *right[:2]], axis=0)[1:3] / 2).sum(axis=0)
+
+    def within(amps: np.ndarray, low: float, high: float) -> np.ndarray:
+        excess = _excess(amps, nearby)
+        return np.where((low < excess) & (excess <= high), excess, 0.0)
+
+    features = [
+        *(within(balance, low, high) for low, high in _BALANCE_RANGES),
+        *(within(a / 2 + b / 2, -_ORDINARY, _ORDINARY) for a, b in zip(left, right)),
+    ]
+    return _Examples(*np.nonzero(usable), currents[usable], nearby, np.column_stack(features))
+
+
+def _excess(amps: np.ndarray, nearby: np.ndarray) -> np.ndarray:
+    """By what fraction currents exceed the nearby anodes; zero where those carry none."""
+    return np.divide(amps, nearby, out=np.ones_like(amps), where=nearby > 0) - 1

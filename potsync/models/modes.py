@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from potsync.models.features import profiles
 from potsync.operators.moments import pairwise_moments
@@ -10,7 +11,7 @@ from potsync.schemas import ANODE_KINDS, DOUBLE, INT, TEXT, struct_of
 
 _MODES = struct_of(plant=TEXT, component=INT, anode=INT, variance_share=DOUBLE, loading=DOUBLE)
 
-# Profiles lie near 1, so a variance below this is only the rounding of their division.
+# Profiles lie near 1, so a variance below this is only floating-point error.
 _NO_VARIANCE = 1e-26
 
 
@@ -45,7 +46,8 @@ def principal_modes(
         )
 
     moments = pairwise_moments(profiles(wide, plants), ["plant"], ANODE_KINDS)
-    return moments.where(f"n >= {min_seconds}").groupBy("plant").applyInPandas(decompose, _MODES)
+    well_covered = moments.where(F.col("n") >= min_seconds)
+    return well_covered.groupBy("plant").applyInPandas(decompose, _MODES)
 
 
 def _oriented(vector: np.ndarray) -> np.ndarray:

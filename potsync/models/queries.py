@@ -1,6 +1,9 @@
 """Ready-made models over a folder of input tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from potsync.defaults import TRAIN_UNTIL
 from potsync.functions import clock
@@ -12,12 +15,14 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "pot_seconds"), read_table(spark, data_dir, "plants")
 
 
-def anode_gap_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+def anode_gap_imputation(
+    spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL
+) -> DataFrame:
     """Each anode's current as estimated from the other sensors, beside the measured one."""
     wide, plants = _inputs(spark, data_dir)
-    is_past = f"ts < {clock.literal(TRAIN_UNTIL)}"
+    is_past = F.col("ts") < clock.literal(train_until)
     weights = imputation.fit(wide.where(is_past), plants)
-    return imputation.estimate(wide.where(f"NOT {is_past}"), plants, weights)
+    return imputation.estimate(wide.where(~is_past), plants, weights)
 
 
 def anode_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,11 +35,15 @@ def anode_principal_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return modes.principal_modes(*_inputs(spark, data_dir))
 
 
-def high_voltage_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_voltage_early_warning(
+    spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL
+) -> DataFrame:
     """For each second, the risk of a voltage surge within the next ten, and whether one came."""
-    return surge_warning.early_warnings(read_table(spark, data_dir, "pot_seconds"), TRAIN_UNTIL)
+    return surge_warning.early_warnings(read_table(spark, data_dir, "pot_seconds"), train_until)
 
 
-def anode_fault_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def anode_fault_detection(
+    spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL
+) -> DataFrame:
     """Each anode's hours, scored against its pot's past and flagged with the likely fault."""
-    return faults.flag_anodes(*_inputs(spark, data_dir), TRAIN_UNTIL)
+    return faults.flag_anodes(*_inputs(spark, data_dir), train_until)

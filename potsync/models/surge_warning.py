@@ -8,23 +8,22 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from potsync.defaults import SURGE_VOLTS
 from potsync.functions import clock
-from potsync.functions.values import finite
-from potsync.operators.ordering import in_blocks, over
+from potsync.functions.values import clamp, finite
+from potsync.operators.ordering import in_blocks
 from potsync.operators.reshape import clean_seconds
+from potsync.operators.sizing import measure
 from potsync.schemas import ANODE_KINDS, POT
-from potsync.session import materialize
 
-_SHORT_SECONDS = 5
-_LONG_SECONDS = 20
+_LOOK_BACK = {"short": 5, "long": 20}
 
 # Each sign with the largest size that it may take, so that a spike cannot dominate the fit.
 _SIGN_LIMITS = {
-    "voltage": SURGE_VOLTS,
+    "v": SURGE_VOLTS,
     "spread": 1.0,
     "v_short_rise": 0.2,
     "v_long_rise": 0.5,
@@ -35,32 +34,31 @@ _SIGN_LIMITS = {
 
 def surge_examples(wide: DataFrame, horizon: int = 10, threshold: float = SURGE_VOLTS) -> DataFrame:
     """Each second of normal voltage with its signs, and whether a surge follows in ``horizon``."""
-    anodes = ", ".join(ANODE_KINDS)
-    spread = finite(f"1 - try_divide(least({anodes}), greatest({anodes}))")
+    spread = finite(1 - F.try_divide(F.least(*ANODE_KINDS), F.greatest(*ANODE_KINDS)))
     seconds = (
         clean_seconds(wide, [*ANODE_KINDS, "v"])
-        .where("v IS NOT NULL")
-        .selectExpr(*POT, "ts", "v", f"{spread} AS spread", f"v > {threshold}D AS is_high")
+        .where(F.isnotnull("v"))
+        .select(*POT, "ts", "v", spread.alias("spread"))
     )
+    is_high = F.col("v") > threshold
+    in_block = Window.partitionBy("block", *POT).orderBy("second")
 
-    def within(first: int, last: int) -> str:
-        return over(["block", *POT], "second", f"RANGE BETWEEN {first} FOLLOWING AND {last} FOLLOWING")
+    def rise(sign: Column, length: int) -> Column:
+        return sign - F.avg(F.when(~is_high, sign)).over(in_block.rangeBetween(-length, -1))
 
-    rises = (
-        f"{name} - avg(IF(is_high, NULL, {name})) {within(-length, -1)} AS {name}_{term}_rise"
+    rises = {
+        f"{name}_{term}_rise": rise(F.col(name), length)
         for name in ("v", "spread")
-        for term, length in (("short", _SHORT_SECONDS), ("long", _LONG_SECONDS))
-    )
-    signs = (
-        f"greatest(-{limit}D, least({limit}D, coalesce({name}, 0D))) AS {name}"
-        for name, limit in _SIGN_LIMITS.items()
-    )
+        for term, length in _LOOK_BACK.items()
+    }
+    surge_follows = F.count_if(is_high).over(in_block.rangeBetween(1, horizon)) > 0
+    signs = (clamp(name, limit).alias(name) for name, limit in _SIGN_LIMITS.items())
     return (
-        in_blocks(seconds, clock.HOUR, before=_LONG_SECONDS, after=horizon)
-        .selectExpr("*", f"{clock.second_number('ts')} AS second", "v AS voltage")
-        .selectExpr("*", *rises, f"bool_or(is_high) {within(1, horizon)} AS surge_follows")
-        .where("NOT is_copy AND NOT is_high")
-        .selectExpr(*POT, "ts", "coalesce(surge_follows, false) AS surge_follows", *signs)
+        in_blocks(seconds, clock.HOUR, before=max(_LOOK_BACK.values()), after=horizon)
+        .withColumn("second", clock.epoch_seconds("ts"))
+        .withColumns({**rises, "surge_follows": surge_follows})
+        .where(~F.col("is_copy") & ~is_high)
+        .select(*POT, "ts", "surge_follows", *signs)
     )
 
 
@@ -69,19 +67,27 @@ def early_warnings(wide: DataFrame, train_until: datetime, horizon: int = 10) ->
 
     Without both outcomes to learn from, the score simply follows the rise of the voltage.
     """
-    examples = materialize(surge_examples(wide, horizon), "surge-examples")
     cutoff = clock.literal(train_until)
-    training = examples.where(f"ts < {cutoff} - {clock.seconds(horizon)}")
-    log_odds = "v_short_rise + v_long_rise"
-    if training.select("surge_follows").distinct().count() == 2:
-        model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(
-            training.select(
-                F.expr("DOUBLE(surge_follows) AS label"),
-                array_to_vector(F.array(*_SIGN_LIMITS)).alias("features"),
-            )
+    outcome_is_past = F.col("ts") < cutoff - clock.seconds(horizon)
+    examples = measure(
+        surge_examples(wide, horizon),
+        outcomes=F.collect_set(F.when(outcome_is_past, F.col("surge_follows"))),
+    )
+    if len(examples.figures["outcomes"]) == 2:
+        log_odds = _fit(examples.frame.where(outcome_is_past))
+    else:
+        log_odds = F.col("v_short_rise") + F.col("v_long_rise")
+    score = (1 / (1 + F.exp(-log_odds))).alias("score")
+    return examples.frame.where(F.col("ts") >= cutoff).select(*POT, "ts", "surge_follows", score)
+
+
+def _fit(training: DataFrame) -> Column:
+    """The log-odds of a surge as an expression over the signs."""
+    model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(
+        training.select(
+            F.col("surge_follows").cast("double").alias("label"),
+            array_to_vector(F.array(*_SIGN_LIMITS)).alias("features"),
         )
-        terms = (f"{w!r}D * {name}" for name, w in zip(_SIGN_LIMITS, model.coefficients.tolist()))
-        log_odds = " + ".join([f"{model.intercept!r}D", *terms])
-    return examples.where(f"ts >= {cutoff}").selectExpr(
-        *POT, "ts", "surge_follows", f"1 / (1 + exp(-({log_odds}))) AS score"
     )
+    weights = zip(_SIGN_LIMITS, model.coefficients.tolist())
+    return sum((F.col(name) * weight for name, weight in weights), F.lit(model.intercept))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from potsync.functions import tags
@@ -13,17 +13,18 @@ from potsync.operators.sizing import Measured, measure
 from potsync.schemas import ANODE_KINDS, KINDS, POT
 
 
-def _text_array(values: list[str]) -> str:
-    return "array(" + ", ".join(f"'{value}'" for value in values) + ")"
-
-
-def expected_kinds() -> str:
+def expected_kinds() -> Column:
     """The kinds that a pot should have, given the column ``anodes``, in text order."""
-    return f"concat(array('i'), slice({_text_array(ANODE_KINDS)}, 1, anodes), array('v'))"
+    anode_kinds = F.slice(F.lit(ANODE_KINDS), 1, F.col("anodes"))
+    return F.concat(F.lit(["i"]), anode_kinds, F.lit(["v"]))
 
 
 class TagCatalog:
-    """Listing lines ``(list_plant, path)``, read under the rules of a ``plants`` table."""
+    """Listing lines ``(list_plant, path)``, read under the rules of a ``plants`` table.
+
+    A line is valid if it spells the plant whose file it is in, a pot, and one of that plant's
+    kinds. The valid tags are computed once, so all steps of a job see the same ones.
+    """
 
     def __init__(self, listing: DataFrame, plants: DataFrame):
         self._listing = listing
@@ -40,19 +41,19 @@ class TagCatalog:
 
     def lines(self) -> DataFrame:
         """Every distinct line of a known plant, with what it spells and whether that is valid."""
-        return self._parse().distinct()
+        return self._parsed.distinct()
 
     def paths(self) -> DataFrame:
         """The distinct valid paths; a tag that is listed under two servers has two."""
-        return self._parse().where("is_valid").select(*POT, "tag", "path", "kind").distinct()
+        return self._parsed.where("is_valid").select(*POT, "tag", "path", "kind").distinct()
 
     def tags(self) -> DataFrame:
         """The distinct valid tags with their plant, pot and kind."""
-        return self._parse().where("is_valid").select(*POT, "tag", "kind").distinct()
+        return self._labels.frame.select(*POT, "tag", "kind")
 
     def pots(self) -> DataFrame:
         """The pots that have a valid tag."""
-        return self._parse().where("is_valid").select(*POT).distinct()
+        return self._labels.frame.select(*POT).distinct()
 
     def label(self, readings: DataFrame) -> DataFrame:
         """Keep the readings of valid tags and say where each belongs.
@@ -64,35 +65,35 @@ class TagCatalog:
 
     @cached_property
     def _labels(self) -> Measured:
-        valid = self._parse().where("is_valid").select(*POT, "tag", "kind")
+        rivals = Window.partitionBy(*POT, "kind").orderBy("tag")
+        valid = self._parsed.where("is_valid").select(*POT, "tag", "kind")
         return measure(
             valid.repartition(*POT, "kind")
             .distinct()
-            .selectExpr(
+            .select(
                 "*",
-                f"CAST(array_position({_text_array(KINDS)}, kind) - 1 AS INT) AS slot",
-                "row_number() OVER (PARTITION BY plant, pot, kind ORDER BY tag) AS tag_rank",
+                (F.array_position(F.lit(KINDS), F.col("kind")) - 1).cast("int").alias("slot"),
+                F.row_number().over(rivals).alias("tag_rank"),
             )
         )
 
-    def _parse(self) -> DataFrame:
-        rules = self.plants.selectExpr("plant AS list_plant", "tag_layout", "anodes")
-        known_kind = f"array_contains({expected_kinds()}, kind)"
+    @cached_property
+    def _parsed(self) -> DataFrame:
+        rules = self.plants.select(F.col("plant").alias("list_plant"), "tag_layout", "anodes")
+        tag, layout = tags.tag_of(F.col("path")), F.col("tag_layout")
+        spelled = {
+            "tag": tag,
+            "plant": tags.plant_of(tag),
+            "pot": tags.pot_of(tag, layout),
+            "kind": tags.kind_of(tag, layout),
+        }
+        is_valid = (
+            (F.col("plant") == F.col("list_plant"))
+            & F.isnotnull("pot")
+            & F.array_contains(expected_kinds(), F.col("kind"))
+        )
         return (
             self._listing.join(rules, "list_plant")
-            .selectExpr("*", f"substr(path, {tags.SERVER_PREFIX_LENGTH + 1}) AS tag")
-            .selectExpr(
-                "*",
-                f"left(tag, {tags.PLANT_CODE_LENGTH}) AS plant",
-                f"{tags.kind_of_tag()} AS kind",
-            )
-            .selectExpr("*", f"{tags.pot_of_tag()} AS pot")
-            .selectExpr(
-                "list_plant",
-                "path",
-                "tag",
-                *POT,
-                "kind",
-                f"plant = list_plant AND pot IS NOT NULL AND {known_kind} AS is_valid",
-            )
+            .withColumns(spelled)
+            .select("list_plant", "path", *spelled, is_valid.alias("is_valid"))
         )

@@ -1,11 +1,12 @@
 """Validating and typing the lines of files exported from the historian."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from potsync.functions.values import finite
 
 # The export format: a header, then four unquoted fields between tabs.
-_HEADER = r"tag\tts\tnumval\tstrval"
+_FIELDS = ["tag", "ts", "numval", "strval"]
 _TIME = (
     "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ]"
     "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]{1,6})?Z?"
@@ -13,8 +14,8 @@ _TIME = (
 _NUMBER = "[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?"
 
 
-def _typed(field: str, pattern: str, data_type: str) -> str:
-    return rf"IF({field} RLIKE r'\A{pattern}\z', try_cast({field} AS {data_type}), NULL)"
+def _typed(field: Column, pattern: str, data_type: str) -> Column:
+    return F.when(field.rlike(rf"\A{pattern}\z"), field.try_cast(data_type))
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
@@ -23,28 +24,29 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     A good line gives ``tag``, ``ts``, ``numval`` and ``strval``. A bad one gives its first fault
     as ``reject_reason`` and stays whole in ``raw_line``. Nothing is trimmed or guessed.
     """
-    fields = (
-        lines.where(f"line NOT IN ('', '{_HEADER}')")
-        .selectExpr("file_name", "line", r"split(line, '\t') AS fields")
-        .selectExpr(
-            "*",
-            "nullif(get(fields, 0), '') AS tag",
-            f"{_typed('get(fields, 1)', _TIME, 'TIMESTAMP_NTZ')} AS ts",
-            f"{_typed('get(fields, 2)', _NUMBER, 'DOUBLE')} AS numval",
-            "nullif(get(fields, 3), '') AS strval",
-        )
-    )
-    judged = fields.selectExpr(
-        "*",
-        "CASE WHEN size(fields) != 4 THEN 'field_count'"
-        " WHEN tag IS NULL THEN 'tag'"
-        " WHEN ts IS NULL THEN 'ts'"
-        f" WHEN fields[2] != '' AND {finite('numval')} IS NULL THEN 'numval'"
-        " END AS reject_reason",
+    tag, ts, numval, strval = (F.get("fields", position) for position in range(len(_FIELDS)))
+    typed = {
+        "tag": F.when(tag != "", tag),
+        "ts": _typed(ts, _TIME, "timestamp_ntz"),
+        "numval": _typed(numval, _NUMBER, "double"),
+        "strval": F.when(strval != "", strval),
+    }
+    fault = (
+        F.when(F.size("fields") != len(_FIELDS), "field_count")
+        .when(F.isnull("tag"), "tag")
+        .when(F.isnull("ts"), "ts")
+        .when((numval != "") & finite("numval").isNull(), "numval")
     )
-    return judged.selectExpr(
-        "file_name",
-        *(f"IF(reject_reason IS NULL, {c}, NULL) AS {c}" for c in ("tag", "ts", "numval", "strval")),
-        "reject_reason",
-        "IF(reject_reason IS NULL, NULL, line) AS raw_line",
+    accepted = F.isnull("reject_reason")
+    return (
+        lines.where(~F.col("line").isin("", "\t".join(_FIELDS)))
+        .withColumn("fields", F.split("line", "\t"))
+        .withColumns(typed)
+        .withColumn("reject_reason", fault)
+        .select(
+            "file_name",
+            *(F.when(accepted, F.col(name)).alias(name) for name in _FIELDS),
+            "reject_reason",
+            F.when(~accepted, F.col("line")).alias("raw_line"),
+        )
     )

@@ -1,62 +1,91 @@
 """Selecting readings by time window, for all pots and windows in one scan."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from potsync.functions import clock, exprs
+from potsync.functions import clock
+from potsync.functions.integers import order_key
 from potsync.operators.catalog import TagCatalog
-from potsync.operators.ordering import RUNNING, first_rows, over
-from potsync.operators.sizing import measure
+from potsync.operators.ordering import so_far
+from potsync.operators.sizing import broadcast_if_small, measure
 from potsync.schemas import DATE_PARTS, POT
 
 # Days are folded onto this many join keys, which bounds the copies of even an endless window.
 _DAY_SLOTS = 64
 
 
-def during(readings: DataFrame, start: date, end: date) -> DataFrame:
-    """The readings with ``start <= ts < end``; a date-partitioned source skips other folders."""
+def during(readings: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """The readings with ``start <= ts < end``; none if a bound is missing.
+
+    A source that is partitioned by date skips the other folders.
+    """
+    if start is None or end is None:
+        return readings.where(F.lit(False))
     lower, upper = clock.literal(start), clock.literal(end)
     if set(DATE_PARTS) <= set(readings.columns):
-        readings = readings.where(
-            f"make_date(year, month, day) BETWEEN {clock.day_of(lower)} AND {clock.day_of(upper)}"
-        )
-    return readings.where(f"ts >= {lower} AND ts < {upper}")
+        folder_day = F.make_date(*DATE_PARTS)
+        readings = readings.where(folder_day.between(clock.day_of(lower), clock.day_of(upper)))
+    return readings.where((F.col("ts") >= lower) & (F.col("ts") < upper))
 
 
 def well_formed(windows: DataFrame) -> DataFrame:
     """The windows that name a pot and end after they start."""
-    return windows.where("plant IS NOT NULL AND pot IS NOT NULL AND start_time < end_time")
+    names_pot = F.isnotnull("plant") & F.isnotnull("pot")
+    return windows.where(names_pot & (F.col("start_time") < F.col("end_time")))
 
 
-def extract_windows(readings: DataFrame, catalog: TagCatalog, windows: DataFrame) -> DataFrame:
-    """Pair each window ``(plant, pot, start_time, end_time, ...)`` with its pot's readings.
+class PotWindows:
+    """Windows ``(plant, pot, start_time, end_time, ...)``, computed once and ready for a join.
 
-    The end is excluded. Besides the pot, the join matches on the day, so a reading is only
-    compared with the few windows near it. The scan is limited to the span of all windows.
+    The end is excluded. Windows that are not well formed are left out.
     """
-    first_day = clock.bucket_number("start_time", clock.DAY)
-    last_day = clock.bucket_number("end_time", clock.DAY)
-    covered = f"sequence({first_day}, least({last_day}, {first_day} + {_DAY_SLOTS - 1}))"
-    slotted = measure(
-        well_formed(windows).selectExpr(
-            "*", f"explode(transform({covered}, d -> d % {_DAY_SLOTS})) AS day_slot"
-        ),
-        "CAST(min(start_time) AS STRING) AS earliest",
-        "CAST(max(end_time) AS STRING) AS latest",
-    )
-    if slotted.row_count:
-        span = (datetime.fromisoformat(slotted.figures[end]) for end in ("earliest", "latest"))
-        readings = during(readings, *span)
-    else:
-        readings = readings.where("false")
-    return (
-        catalog.label(readings)
-        .selectExpr("*", f"{clock.bucket_number('ts', clock.DAY)} % {_DAY_SLOTS} AS day_slot")
-        .join(slotted.join_side, [*POT, "day_slot"])
-        .where("ts >= start_time AND ts < end_time")
-        .drop("day_slot")
-    )
+
+    def __init__(self, windows: DataFrame):
+        last_offset = F.least(F.datediff("end_time", "start_time"), F.lit(_DAY_SLOTS - 1))
+        offsets = F.sequence(F.lit(0), last_offset)
+        self._days = measure(
+            well_formed(windows).withColumn("day_offset", F.explode(offsets)),
+            start=F.min("start_time"),
+            end=F.max("end_time"),
+        )
+
+    @property
+    def is_empty(self) -> bool:
+        return self._days.row_count == 0
+
+    @property
+    def frame(self) -> DataFrame:
+        return self._days.frame.where(F.col("day_offset") == 0).drop("day_offset")
+
+    def extract(self, readings: DataFrame, catalog: TagCatalog) -> DataFrame:
+        """Pair each window with the labelled readings of its pot that lie inside it.
+
+        Besides the pot, the join matches on the day, so a reading is only compared with the few
+        windows near it. The scan is limited to the span of all windows.
+        """
+        span = self._days.figures
+        window_day = F.date_add(clock.day_of("start_time"), "day_offset")
+        days = self._days.join_side.withColumn("day_slot", _day_slot(window_day))
+        return (
+            catalog.label(during(readings, span["start"], span["end"]))
+            .withColumn("day_slot", _day_slot(clock.day_of("ts")))
+            .join(days, [*POT, "day_slot"])
+            .where((F.col("ts") >= F.col("start_time")) & (F.col("ts") < F.col("end_time")))
+            .drop("day_slot", "day_offset")
+        )
+
+
+def _day_slot(day: Column) -> Column:
+    return F.pmod(F.unix_date(day), F.lit(_DAY_SLOTS))
+
+
+def in_same_seconds(labelled: DataFrame, others: DataFrame) -> DataFrame:
+    """The labelled readings that share their pot and second with one of ``others``."""
+    keys, second = ["_second", *POT], clock.epoch_seconds("ts")
+    touched = broadcast_if_small(others.withColumn("_second", second).select(*keys).distinct())
+    return labelled.withColumn("_second", second).join(touched, keys, "left_semi").drop("_second")
 
 
 def values_at(readings: DataFrame, catalog: TagCatalog, moments: DataFrame) -> DataFrame:
@@ -66,24 +95,26 @@ def values_at(readings: DataFrame, catalog: TagCatalog, moments: DataFrame) -> D
     so a reading is matched once, not once per later moment. Empty stretches inherit from the
     stretch before.
     """
-    moments = moments.where("moment IS NOT NULL")
-    distinct = moments.select(*POT, "moment").distinct()
-    tick = "INTERVAL 1 MICROSECOND"
-    previous = f"lag(moment) {over(POT, 'moment')}"
-    stretches = distinct.selectExpr(
-        "*",
-        f"coalesce({previous} + {tick}, {clock.literal(datetime.min)}) AS start_time",
-        f"least(moment + {tick}, {clock.literal(datetime.max)}) AS end_time",
+    moments = moments.where(F.isnotnull("moment"))
+    distinct = moments.select(*POT, "moment").repartition(*POT).distinct()
+    just_after = F.least(F.col("moment") + timedelta(microseconds=1), clock.literal(datetime.max))
+    previous_end = F.lag("end_time").over(Window.partitionBy(*POT).orderBy("moment"))
+    stretches = PotWindows(
+        distinct.withColumn("end_time", just_after).withColumn(
+            "start_time", F.coalesce(previous_end, clock.literal(datetime.min))
+        )
     )
-    matched = extract_windows(readings, catalog, stretches)
-    latest = first_rows(
-        matched.select("moment", "tag", "ts", "seq", "numval"), ["moment", "tag"], "ts DESC, seq"
-    ).selectExpr("moment", "tag", "struct(ts, numval) AS found")
+    newest_first = order_key(-clock.epoch_micros("ts"), "seq")
+    found = F.struct(
+        F.max("ts").alias("reading_ts"), F.min_by("numval", newest_first).alias("numval")
+    )
+    latest = stretches.extract(readings, catalog).groupBy("moment", "tag").agg(found.alias("found"))
+    up_to_moment = so_far(Window.partitionBy("tag").orderBy("moment"))
     held = (
         distinct.join(catalog.tags(), POT)
         .join(latest, ["moment", "tag"], "left")
-        .selectExpr("*", f"last(found, true) {over(['tag'], 'moment', RUNNING)} AS held")
-        .selectExpr(*POT, "moment", "tag", "kind", "held.ts AS reading_ts", "held.numval")
+        .withColumn("found", F.last("found", ignorenulls=True).over(up_to_moment))
+        .select(*POT, "moment", "tag", "kind", "found.*")
     )
     return moments.join(held, [*POT, "moment"])
 
@@ -96,10 +127,9 @@ def union_sources(readings: DataFrame, archive: DataFrame) -> DataFrame:
     both = readings.select("tag", "ts", "numval", "seq").unionByName(
         archive.select("tag", "ts", "numval"), allowMissingColumns=True
     )
+    has_landed = F.count("seq") > 0
     return both.groupBy("tag", "ts").agg(
-        *exprs(
-            "IF(count(seq) > 0, min_by(numval, seq), min(numval)) AS numval",
-            "IF(count(seq) > 0, 'readings', 'archive') AS source",
-            "count(*) AS copies",
-        )
+        F.when(has_landed, F.min_by("numval", "seq")).otherwise(F.min("numval")).alias("numval"),
+        F.when(has_landed, "readings").otherwise("archive").alias("source"),
+        F.count("*").alias("copies"),
     )

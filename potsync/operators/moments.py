@@ -4,10 +4,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from potsync.functions import exprs
 from potsync.schemas import DOUBLE, INT, LONG, struct_of
 
 _SIDE_FIGURES = ["mean", "moment", "min", "max"]
@@ -27,61 +27,84 @@ def pairwise_moments(rows: DataFrame, keys: Sequence[str], columns: Sequence[str
     products of their deviations, ``moment_a`` and ``moment_b`` the squares, and ``varies_a`` and
     ``varies_b`` tell exactly whether a column takes more than one value there.
 
-    Tasks reduce each Arrow batch with matrix products. The partial results are merged around
-    their common mean, which keeps the precision that plain sums of squares would lose.
+    Every task reduces its share of a group with matrix products. The partial results are merged
+    around their common mean, which keeps the precision that plain sums of squares would lose.
     """
     keys, columns = list(keys), list(columns)
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[tuple, _PairSums] = {}
         for batch in batches:
-            for key, group in batch.groupby(keys, sort=False):
-                partial = _partial_moments(group[columns].to_numpy(dtype=float))
-                yield partial.assign(**dict(zip(keys, key)))
-
-    schema = StructType([*_PARTIAL, *(rows.schema[key] for key in keys)])
-    ordered = rows.selectExpr(*keys, *columns).sortWithinPartitions(*keys)
-    pair = f"OVER (PARTITION BY {', '.join(keys)}, a, b)"
-    shifts = (f"mean_{s} - sum(n * mean_{s}) {pair} / sum(n) {pair} AS shift_{s}" for s in "ab")
+            for key, group in batch.groupby(keys, sort=False)[columns]:
+                if key not in sums:
+                    sums[key] = _PairSums(centre=np.nan_to_num(group.quantile(0.5).to_numpy()))
+                sums[key].add(group.to_numpy(dtype=float))
+        for key, group_sums in sums.items():
+            yield group_sums.moments().assign(**dict(zip(keys, key)))
+
+    n, pair = F.col("n"), Window.partitionBy(*keys, "a", "b")
+
+    def off_centre(mean: Column) -> Column:
+        return mean - F.sum(n * mean).over(pair) / F.sum(n).over(pair)
+
+    shift_a, shift_b = F.col("shift_a"), F.col("shift_b")
     return (
-        ordered.mapInPandas(summarize, schema)
-        .selectExpr("*", *shifts)
+        rows.select(*keys, *columns)
+        .sortWithinPartitions(*keys)
+        .mapInPandas(summarize, StructType([*_PARTIAL, *(rows.schema[key] for key in keys)]))
+        .withColumns({f"shift_{side}": off_centre(F.col(f"mean_{side}")) for side in "ab"})
         .groupBy(*keys, "a", "b")
         .agg(
-            *exprs(
-                "sum(n) AS n",
-                "sum(co_moment + n * shift_a * shift_b) AS co_moment",
-                *(f"sum(moment_{s} + n * shift_{s} * shift_{s}) AS moment_{s}" for s in "ab"),
-                *(f"min(min_{s}) < max(max_{s}) AS varies_{s}" for s in "ab"),
-            )
+            F.sum(n).alias("n"),
+            F.sum(F.col("co_moment") + n * shift_a * shift_b).alias("co_moment"),
+            F.sum(F.col("moment_a") + n * shift_a * shift_a).alias("moment_a"),
+            F.sum(F.col("moment_b") + n * shift_b * shift_b).alias("moment_b"),
+            (F.min("min_a") < F.max("max_a")).alias("varies_a"),
+            (F.min("min_b") < F.max("max_b")).alias("varies_b"),
         )
     )
 
 
-def _partial_moments(values: np.ndarray) -> pd.DataFrame:
-    """The moments of one batch. Entry ``[a, b]`` describes column a over the rows that have b."""
-    present = ~np.isnan(values)
-    weights = present.astype(float)
-    counts = weights.T @ weights
-    centre = np.nan_to_num(pd.DataFrame(values).median().to_numpy())
-    centred = np.where(present, values - centre, 0.0)
-    offsets = centred.T @ weights / np.maximum(counts, 1)
-    shared = [values[has_b] for has_b in present.T]
-    figures = {
-        "mean": centre[:, None] + offsets,
-        "moment": np.maximum((centred * centred).T @ weights - counts * offsets * offsets, 0.0),
-        "min": np.column_stack([np.fmin.reduce(part, initial=np.inf) for part in shared]),
-        "max": np.column_stack([np.fmax.reduce(part, initial=-np.inf) for part in shared]),
-    }
-    co_moments = centred.T @ centred - counts * offsets * offsets.T
-
-    a, b = np.nonzero(np.triu(counts))
-    return pd.DataFrame(
-        {
-            "a": a,
-            "b": b,
-            "n": counts[a, b].astype(np.int64),
-            "co_moment": co_moments[a, b],
-            **{f"{name}_a": matrix[a, b] for name, matrix in figures.items()},
-            **{f"{name}_b": matrix[b, a] for name, matrix in figures.items()},
+class _PairSums:
+    """Running sums around a fixed centre. Entry ``[a, b]`` covers column a where b is present."""
+
+    def __init__(self, centre: np.ndarray):
+        shape = (len(centre), len(centre))
+        self._centre = centre
+        self._counts, self._sums, self._squares, self._products = np.zeros((4, *shape))
+        self._least, self._greatest = np.full(shape, np.inf), np.full(shape, -np.inf)
+
+    def add(self, values: np.ndarray) -> None:
+        present = ~np.isnan(values)
+        weights = present.astype(float)
+        centred = np.where(present, values - self._centre, 0.0)
+        self._counts += weights.T @ weights
+        self._sums += centred.T @ weights
+        self._squares += (centred * centred).T @ weights
+        self._products += centred.T @ centred
+        for b, has_b in enumerate(present.T):
+            shared = values[has_b]
+            least = np.fmin.reduce(shared, initial=np.inf)
+            greatest = np.fmax.reduce(shared, initial=-np.inf)
+            self._least[:, b] = np.minimum(self._least[:, b], least)
+            self._greatest[:, b] = np.maximum(self._greatest[:, b], greatest)
+
+    def moments(self) -> pd.DataFrame:
+        offsets = self._sums / np.maximum(self._counts, 1)
+        figures = {
+            "mean": self._centre[:, None] + offsets,
+            "moment": np.maximum(self._squares - self._sums * offsets, 0.0),
+            "min": self._least,
+            "max": self._greatest,
         }
-    )
+        a, b = np.nonzero(np.triu(self._counts))
+        return pd.DataFrame(
+            {
+                "a": a,
+                "b": b,
+                "n": self._counts[a, b].astype(np.int64),
+                "co_moment": (self._products - self._sums * offsets.T)[a, b],
+                **{f"{name}_a": matrix[a, b] for name, matrix in figures.items()},
+                **{f"{name}_b": matrix[b, a] for name, matrix in figures.items()},
+            }
+        )

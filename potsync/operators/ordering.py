@@ -1,42 +1,45 @@
 """Order-dependent steps that stay parallel when one tag or pot holds most of the rows.
 
 A window over a whole series would put that series into one task. These operators cut time into
-blocks and work inside them. What crosses a border travels as a short overlap, or as one or two
-summary rows per block, whose number depends on the calendar and not on the volume of data.
+blocks and work inside them. What crosses a border travels as a short overlap, or as one summary
+row per block, whose number depends on the calendar and not on the volume of data.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from potsync.functions import clock, exprs
+from potsync.functions import ColumnOrName, clock
 
-RUNNING = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
+def so_far(window: WindowSpec) -> WindowSpec:
+    """The frame of all earlier rows and the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-def over(keys: Sequence[str], order: str, frame: str = "") -> str:
-    """A window clause."""
-    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {order} {frame})"
 
+def earlier(window: WindowSpec) -> WindowSpec:
+    """The frame of all earlier rows."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
-def first_rows(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+
+def first_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each group, whole.
 
     Spark applies the limit on both sides of the shuffle, so a group sends one row per input task
     however large it is. Name the most varied key first, as sorting is fastest on that one.
     """
-    ranked = frame.selectExpr("*", f"row_number() {over(keys, order)} AS _place")
-    return ranked.where("_place = 1").drop("_place")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def first_deliveries(readings: DataFrame, value: str = "numval") -> DataFrame:
+def first_deliveries(readings: DataFrame, value: ColumnOrName = "numval") -> DataFrame:
     """``(tag, ts, value)`` with one row per tag and time: the one that landed first."""
-    return readings.groupBy("ts", "tag").agg(*exprs(f"min_by({value}, seq) AS value"))
+    return readings.groupBy("ts", "tag").agg(F.min_by(value, "seq").alias("value"))
 
 
 def in_blocks(points: DataFrame, length: int, *, before: int = 0, after: int = 0) -> DataFrame:
-    """Add the ``block`` of ``length`` seconds that each ``ts`` falls in.
+    """Add the ``block`` of ``length`` seconds that each ``ts`` falls in, as its first epoch second.
 
     A block also receives copies of the rows up to ``before`` seconds ahead of its start and
     ``after`` seconds past its end, so that windows inside it see their neighbours. ``is_copy``
@@ -44,15 +47,17 @@ def in_blocks(points: DataFrame, length: int, *, before: int = 0, after: int = 0
     """
     if before + after > length:
         raise ValueError("the overlaps of a block must not be longer than the block")
-    neighbour = (
-        f"CASE WHEN _second % {length} >= {length - before} THEN array(0, 1)"
-        f" WHEN _second % {length} < {after} THEN array(0, -1) ELSE array(0) END"
+    into_block = F.pmod(clock.epoch_seconds("ts"), F.lit(length))
+    shifts = (
+        F.when(into_block >= length - before, F.lit([0, length]))
+        .when(into_block < after, F.lit([0, -length]))
+        .otherwise(F.lit([0]))
     )
+    shift = F.col("_shift")
     return (
-        points.selectExpr("*", f"{clock.second_number('ts')} AS _second")
-        .selectExpr("*", f"explode({neighbour}) AS _shift")
-        .selectExpr("*", f"_second DIV {length} + _shift AS block", "_shift != 0 AS is_copy")
-        .drop("_second", "_shift")
+        points.withColumn("_shift", F.explode(shifts))
+        .withColumns({"block": clock.bucket_second("ts", length) + shift, "is_copy": shift != 0})
+        .drop("_shift")
     )
 
 
@@ -61,123 +66,23 @@ def carry_forward(
 ) -> DataFrame:
     """Replace each null in ``columns`` by the series' latest earlier value, however old.
 
-    ``ts`` must be unique within a series. Each block gets a seed row with the values that all
-    earlier blocks leave behind.
+    ``ts`` must be unique within a series. Each block gets a seed row, without a time, that holds
+    the values which all earlier blocks leave behind.
     """
-    blocked = points.selectExpr("*", f"{clock.bucket_number('ts', block_length)} AS _block")
-    closing = (f"max_by({name}, IF({name} IS NULL, NULL, ts)) AS {name}" for name in columns)
-    inherited = (f"last({name}, true) {over(keys, '_block', EARLIER)} AS {name}" for name in columns)
-    seeds = blocked.groupBy("_block", *keys).agg(*exprs(*closing))
-    seeds = seeds.selectExpr("_block", *keys, *inherited)
-
-    in_block = over(["_block", *keys], "ts NULLS FIRST", RUNNING)
-    filled = (
-        f"last({name}, true) {in_block} AS {name}" if name in columns else name
-        for name in points.columns
-    )
-    seeded = blocked.unionByName(seeds, allowMissingColumns=True)
-    return seeded.selectExpr(*filled).where("ts IS NOT NULL")
-
-
-def find_runs(
-    points: DataFrame,
-    keys: Sequence[str],
-    *,
-    value: str = "true",
-    max_gap: int | None = None,
-    min_points: int = 1,
-    totals: Mapping[str, tuple[str, str]] | None = None,
-    block_length: int = 10 * clock.MINUTE,
-) -> DataFrame:
-    """Find the maximal runs of consecutive points with the same ``value``.
-
-    ``ts`` must be unique within a series. A point with a null value ends a run and belongs to
-    none, as does a pause of more than ``max_gap`` seconds. ``totals`` maps output names to
-    ``(function, expression)``, where the function is ``sum``, ``min`` or ``max``.
-
-    Returns the keys, ``value``, ``start_ts``, ``end_ts``, ``point_count``, the totals, and
-    ``next_ts``, the time of the point that follows the run.
-    """
-    totals = {
-        "start_ts": ("min", "ts"),
-        "end_ts": ("max", "ts"),
-        "point_count": ("sum", "1L"),
-        **(totals or {}),
-    }
-    blocked = points.withColumn("value", *exprs(value)).selectExpr(
-        "*", f"{clock.bucket_number('ts', block_length)} AS block"
-    )
-    pieces = _pieces_within_blocks(blocked, keys, max_gap, min_points, totals)
-    runs = _join_pieces(pieces, keys, max_gap, totals)
-    return runs.where(f"value IS NOT NULL AND point_count >= {min_points}")
-
-
-def _close_enough(earlier: str, later: str, max_gap: int | None) -> str:
-    return "true" if max_gap is None else f"{later} - {earlier} <= {clock.seconds(max_gap)}"
-
-
-def _pieces_within_blocks(
-    blocked: DataFrame,
-    keys: Sequence[str],
-    max_gap: int | None,
-    min_points: int,
-    totals: Mapping[str, tuple[str, str]],
-) -> DataFrame:
-    """Runs cut at block borders. A block's first and last piece are marked ``at_border``."""
-    block_keys = ["block", *keys]
-    in_block = over(block_keys, "ts")
-    near = _close_enough(f"lag(ts) {in_block}", "ts", max_gap)
-    linked = blocked.selectExpr(
-        "*",
-        f"lag(ts) {in_block} IS NULL AS opens_block",
-        f"lead(ts) {in_block} AS next_ts",
-        f"coalesce(value = lag(value) {in_block} AND {near}, false) AS continues",
-        f"coalesce(value = lead(value) {in_block}, false) AS repeats",
-    )
-    may_count = "true" if min_points == 1 else "(continues OR repeats OR next_ts IS NULL)"
-    return (
-        linked.where(f"opens_block OR (value IS NOT NULL AND {may_count})")
-        .selectExpr("*", f"count_if(NOT continues) {over(block_keys, 'ts', RUNNING)} AS piece")
-        .groupBy(*block_keys, "piece", "value")
-        .agg(
-            *exprs(
-                "bool_or(opens_block) AS opens_block",
-                "bool_or(opens_block OR next_ts IS NULL) AS at_border",
-                "max_by(next_ts, ts) AS next_ts",
-                *(f"{merge}({term}) AS {name}" for name, (merge, term) in totals.items()),
-            )
-        )
-        .where(f"at_border OR point_count >= {min_points}")
-    )
-
-
-def _join_pieces(
-    pieces: DataFrame,
-    keys: Sequence[str],
-    max_gap: int | None,
-    totals: Mapping[str, tuple[str, str]],
-) -> DataFrame:
-    """Join pieces across borders. Only border pieces meet; the others stay with their block."""
-    lane_keys = [*keys, "lane"]
-    in_lane = over(lane_keys, "start_ts")
-    continues = (
-        f"opens_block AND lag(next_ts) {in_lane} IS NULL AND value = lag(value) {in_lane}"
-        f" AND {_close_enough(f'lag(end_ts) {in_lane}', 'start_ts', max_gap)}"
+    last_known = {name: F.last(name, ignorenulls=True) for name in columns}
+    earlier_blocks = earlier(Window.partitionBy(*keys).orderBy("_block"))
+    in_block = so_far(Window.partitionBy("_block", *keys).orderBy(F.asc_nulls_first("ts")))
+
+    ts = F.col("ts")
+    blocked = points.withColumn("_block", clock.bucket_second(ts, block_length))
+    seeds = (
+        blocked.groupBy("_block", *keys)
+        .agg(*(F.max_by(name, F.when(F.isnotnull(name), ts)).alias(name) for name in columns))
+        .withColumns({name: last.over(earlier_blocks) for name, last in last_known.items()})
     )
     return (
-        pieces.selectExpr("*", "IF(at_border, NULL, block) AS lane")
-        .selectExpr(
-            "*",
-            f"coalesce({continues}, false) AS continues",
-            f"coalesce(next_ts, lead(start_ts) {in_lane}) AS following_ts",
-        )
-        .selectExpr("*", f"count_if(NOT continues) {over(lane_keys, 'start_ts', RUNNING)} AS run")
-        .groupBy(*lane_keys, "run", "value")
-        .agg(
-            *exprs(
-                *(f"{merge}({name}) AS {name}" for name, (merge, _) in totals.items()),
-                "max_by(following_ts, start_ts) AS next_ts",
-            )
-        )
-        .drop("lane", "run")
+        blocked.unionByName(seeds, allowMissingColumns=True)
+        .withColumns({name: last.over(in_block) for name, last in last_known.items()})
+        .where(ts.isNotNull())
+        .drop("_block")
     )

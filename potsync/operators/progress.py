@@ -1,87 +1,112 @@
 """How far the wide table and the archive are loaded.
 
-The wide table is scanned once, into ``pot_ranges``; all other figures derive from those. For a
-stored table, ``WideTable.pot_ranges`` does so from each pot's first and last month alone.
+All figures on the wide table depend only on each pot's first and last month, so of a stored table
+it is enough to pass ``WideTable.edge_months``.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from potsync.defaults import ARCHIVE_START, LOAD_START
-from potsync.functions import clock, exprs
+from potsync.functions import clock
 from potsync.schemas import POT
 
 
-def _a_day_behind(limit: datetime) -> str:
-    return f"max_ts <= {clock.literal(limit)} - {clock.days(1)}"
+def _a_day_behind(limit: datetime) -> Column:
+    return F.col("max_ts") <= clock.literal(limit - timedelta(days=1))
+
+
+def _ranges(wide: DataFrame, *keys: str) -> DataFrame:
+    return wide.groupBy(*keys).agg(F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts"))
+
+
+def is_misfiled() -> Column:
+    """Whether a wide row's ``ym`` is not the month of its ``ts``."""
+    return F.col("ym") != clock.month_key("ts")
 
 
 def pot_ranges(wide: DataFrame) -> DataFrame:
     """``(plant, pot, min_ts, max_ts)``. A plant's rows without a pot form a group of their own."""
-    return wide.groupBy(*POT).agg(*exprs("min(ts) AS min_ts", "max(ts) AS max_ts"))
+    return _ranges(wide, *POT)
 
 
 def plant_ranges(ranges: DataFrame) -> DataFrame:
-    """``(plant, min_ts, max_ts)`` of every loaded plant."""
-    return ranges.groupBy("plant").agg(*exprs("min(min_ts) AS min_ts", "max(max_ts) AS max_ts"))
+    """``(plant, min_ts, max_ts)`` over the ranges of a plant's pots."""
+    return ranges.groupBy("plant").agg(
+        F.min("min_ts").alias("min_ts"), F.max("max_ts").alias("max_ts")
+    )
+
+
+def plant_extents(wide: DataFrame) -> DataFrame:
+    """``(plant, min_ts, max_ts)``: where a plant's first month begins and its last month ends."""
+    return (
+        _ranges(wide, "plant", "ym")
+        .groupBy("plant")
+        .agg(F.min_by("min_ts", "ym").alias("min_ts"), F.max_by("max_ts", "ym").alias("max_ts"))
+    )
 
 
-def first_loaded(ranges: DataFrame) -> DataFrame:
-    """Each pot's first month and second; ``least_filled`` marks a plant's shortest histories."""
+def first_loaded(wide: DataFrame) -> DataFrame:
+    """Each pot's first month and where it begins; ``least_filled`` marks a plant's latest ones."""
+    latest_first_month = F.max("min_ym").over(Window.partitionBy("plant"))
     return (
-        ranges.where("pot IS NOT NULL")
-        .selectExpr(*POT, f"{clock.month_key('min_ts')} AS min_ym", "min_ts")
-        .selectExpr("*", "min_ym = max(min_ym) OVER (PARTITION BY plant) AS least_filled")
+        _ranges(wide.where(F.isnotnull("pot")), *POT, "ym")
+        .groupBy(*POT)
+        .agg(F.min("ym").alias("min_ym"), F.min_by("min_ts", "ym").alias("min_ts"))
+        .withColumn("least_filled", F.col("min_ym") == latest_first_month)
     )
 
 
 def last_loaded(wide: DataFrame, plants: DataFrame) -> DataFrame:
     """Each pot's last second, looking only at the months from its plant's ``min_ym`` on."""
-    floors = plants.select("plant", "min_ym")
-    recent = pot_ranges(wide).join(floors, "plant").where(f"{clock.month_key('max_ts')} >= min_ym")
-    return recent.select(*POT, "max_ts")
+    return (
+        _ranges(wide, *POT, "ym")
+        .join(plants, "plant")
+        .where(F.col("ym") >= F.col("min_ym"))
+        .groupBy(*POT)
+        .agg(F.max("max_ts").alias("max_ts"))
+    )
 
 
 def lagging_plants(
-    ranges: DataFrame, plants: DataFrame, limit: datetime, default_start: datetime = LOAD_START
+    extents: DataFrame, plants: DataFrame, limit: datetime, default_start: datetime = LOAD_START
 ) -> DataFrame:
     """The plants, loaded or only requested, that are a day or more behind ``limit``."""
     return (
-        plant_ranges(ranges)
-        .join(plants.selectExpr("plant", "true AS listed"), "plant", "full")
-        .withColumn("max_ts", F.expr(f"coalesce(max_ts, {clock.literal(default_start)})"))
+        extents.join(plants.select("plant", F.lit(True).alias("listed")), "plant", "full")
+        .withColumn("max_ts", F.coalesce("max_ts", clock.literal(default_start)))
         .where(_a_day_behind(limit))
-        .selectExpr(
+        .select(
             "plant",
             "min_ts",
             "max_ts",
-            f"CAST({clock.literal(limit)} - max_ts AS BIGINT) AS lag_seconds",
-            "listed IS NOT NULL AS requested",
+            (clock.literal(limit) - F.col("max_ts")).cast("long").alias("lag_seconds"),
+            F.isnotnull("listed").alias("requested"),
         )
     )
 
 
-def due_plants(ranges: DataFrame, plants: DataFrame, limit: datetime) -> DataFrame:
-    """The codes of the requested plants that have no row within a day of ``limit``."""
-    current = ranges.where(f"NOT ({_a_day_behind(limit)})").select("plant")
-    return plants.select("plant").join(current, "plant", "left_anti")
+def of_due_plants(rows: DataFrame, ranges: DataFrame, limit: datetime) -> DataFrame:
+    """Keep the rows whose ``plant`` has nothing loaded within a day of ``limit``."""
+    return rows.join(ranges.where(~_a_day_behind(limit)), "plant", "left_anti")
 
 
-def backward_starts(ranges: DataFrame, plants: DataFrame) -> DataFrame:
+def backward_starts(extents: DataFrame, plants: DataFrame) -> DataFrame:
     """Where each requested plant's history begins; its upper limit if nothing is loaded."""
-    return plants.join(plant_ranges(ranges), "plant", "left").selectExpr(
-        "plant", "coalesce(min_ts, default_to_ts) AS first_ts", "min_ts IS NOT NULL AS loaded"
+    return plants.join(extents, "plant", "left").select(
+        "plant",
+        F.coalesce("min_ts", "default_to_ts").alias("first_ts"),
+        F.isnotnull("min_ts").alias("loaded"),
     )
 
 
 def resume_points(ranges: DataFrame, limit: datetime) -> DataFrame:
     """The pots a day or more behind ``limit``, with their next second and its midnight."""
-    return (
-        ranges.where(f"pot IS NOT NULL AND {_a_day_behind(limit)}")
-        .selectExpr(*POT, f"max_ts + {clock.seconds(1)} AS resume_ts")
-        .selectExpr("*", f"{clock.midnight('resume_ts')} AS start_time")
+    resume = F.col("max_ts") + clock.seconds(1)
+    return ranges.where(F.isnotnull("pot") & _a_day_behind(limit)).select(
+        *POT, resume.alias("resume_ts"), clock.midnight(resume).alias("start_time")
     )
 
 
@@ -89,15 +114,15 @@ def archive_marks(
     archive: DataFrame, tags: DataFrame, default: datetime = ARCHIVE_START
 ) -> DataFrame:
     """``(tag, last_ts, archived)`` for each distinct tag of ``tags``."""
-    latest = archive.groupBy("tag").agg(*exprs("max(ts) AS max_ts"))
+    latest = archive.groupBy("tag").agg(F.max("ts").alias("max_ts"))
     return (
         tags.select("tag")
         .distinct()
         .join(latest, "tag", "left")
-        .selectExpr(
+        .select(
             "tag",
-            f"coalesce(max_ts, {clock.literal(default)}) AS last_ts",
-            "max_ts IS NOT NULL AS archived",
+            F.coalesce("max_ts", clock.literal(default)).alias("last_ts"),
+            F.isnotnull("max_ts").alias("archived"),
         )
     )
 

@@ -1,14 +1,12 @@
 """Ready-made catalog, progress and reshaping queries over a folder of input tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from potsync.defaults import AS_OF, LOAD_START
 from potsync.operators import extract, progress, reshape, sampling
-from potsync.sources.tables import read_catalog, read_table
-
-
-def _ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return progress.pot_ranges(read_table(spark, data_dir, "pot_seconds"))
+from potsync.sources.tables import read_catalog, read_edges, read_ranges, read_table
 
 
 def tag_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,35 +16,35 @@ def tag_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pot_first_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far back each pot is loaded, and which pots of a plant have the shortest history."""
-    return progress.first_loaded(_ranges(spark, data_dir))
+    return progress.first_loaded(read_edges(spark, data_dir))
 
 
 def pot_last_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pot's last loaded second, from its plant's month floor on."""
-    wide = read_table(spark, data_dir, "pot_seconds")
-    return progress.last_loaded(wide, read_table(spark, data_dir, "plants"))
+    plants = read_table(spark, data_dir, "plants")
+    return progress.last_loaded(read_edges(spark, data_dir), plants)
 
 
 def plant_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last loaded second of every plant."""
-    return progress.plant_ranges(_ranges(spark, data_dir))
+    return progress.plant_extents(read_edges(spark, data_dir))
 
 
-def plant_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_lag_report(spark: SparkSession, data_dir: str, limit: datetime = AS_OF) -> DataFrame:
     """The plants that are a day or more behind, those never loaded included."""
     plants = read_table(spark, data_dir, "plants")
-    return progress.lagging_plants(_ranges(spark, data_dir), plants, AS_OF)
+    return progress.lagging_plants(plant_extent(spark, data_dir), plants, limit)
 
 
 def plant_backward_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time from which each requested plant's history would be filled backward."""
     plants = read_table(spark, data_dir, "plants")
-    return progress.backward_starts(_ranges(spark, data_dir), plants)
+    return progress.backward_starts(plant_extent(spark, data_dir), plants)
 
 
-def pot_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def pot_resume_points(spark: SparkSession, data_dir: str, limit: datetime = AS_OF) -> DataFrame:
     """The pots that are a day or more behind, and where each would resume."""
-    return progress.resume_points(_ranges(spark, data_dir), AS_OF)
+    return progress.resume_points(read_ranges(spark, data_dir), limit)
 
 
 def tag_last_archived(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +55,8 @@ def tag_last_archived(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric readings inside each requested window, once each."""
-    found = extract.extract_windows(
-        read_table(spark, data_dir, "readings"),
-        read_catalog(spark, data_dir),
-        read_table(spark, data_dir, "extract_requests"),
-    )
+    windows = extract.PotWindows(read_table(spark, data_dir, "extract_requests"))
+    found = windows.extract(read_table(spark, data_dir, "readings"), read_catalog(spark, data_dir))
     columns = ["request_id", "seq", "plant", "pot", "kind", "tag", "ts", "numval"]
     return found.select(*columns).distinct()
 
@@ -72,7 +67,7 @@ def values_at_window_start(spark: SparkSession, data_dir: str) -> DataFrame:
     held = extract.values_at(
         read_table(spark, data_dir, "readings"),
         read_catalog(spark, data_dir),
-        requests.selectExpr("request_id", "plant", "pot", "start_time AS moment"),
+        requests.withColumnRenamed("start_time", "moment"),
     )
     return held.select("request_id", "tag", "kind", "reading_ts", "numval")
 
@@ -88,11 +83,13 @@ def first_value_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.first_per_second(read_table(spark, data_dir, "readings"))
 
 
-def source_sampled_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_sampled_extract(
+    spark: SparkSession, data_dir: str, limit: datetime = AS_OF
+) -> DataFrame:
     """The batch tags, each sampled at its own interval on one grid that later extracts continue."""
     readings = read_table(spark, data_dir, "readings")
     tag_list = read_table(spark, data_dir, "batch_tags")
-    return sampling.sample_in_sync(readings, tag_list, LOAD_START, AS_OF, sync_time=LOAD_START)
+    return sampling.sample_in_sync(readings, tag_list, LOAD_START, limit, sync_time=LOAD_START)
 
 
 def resample_interpolated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,51 +2,50 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from potsync.functions import clock, exprs
+from potsync.functions import ColumnOrName, clock
+from potsync.functions.integers import order_key
 from potsync.functions.values import count_present, finite
 from potsync.operators.ordering import carry_forward, first_rows
 from potsync.schemas import KINDS, POT, POT_SECOND
 
-# A positive long holds a microsecond of the second and the low bits of ``seq``.
-_MICRO_BITS = 20
-_LOW_BITS = 63 - _MICRO_BITS
-_HIGH_BITS = 64 - _LOW_BITS
 
+def reading_order() -> Column:
+    """Orders the labelled readings of one second by tag, then time, then landing."""
+    microsecond = F.pmod(clock.epoch_micros("ts"), F.lit(clock.MICROS))
+    return order_key(F.col("tag_rank").cast("long") * clock.MICROS + microsecond, "seq")
 
-def to_wide_seconds(labelled: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
-    """One wide row per pot and second, from readings that the catalog has labelled.
 
-    Each column holds the value of the second's first reading by tag, time and landing order, even
-    if that value is null. ``extra_keys`` keep apart rows that belong to different requests.
+def pivot_first(labelled: DataFrame, keys: Sequence[ColumnOrName], order: Column) -> DataFrame:
+    """Per group, a column for each kind with its first value by ``order``, even if that is null.
 
-    Ordering by a struct would make Spark sort every reading. The order is therefore packed into
-    a long, which a hash aggregate can handle, and what does not fit (the tag's rank and the high
-    bits of ``seq``) goes into the grouping key. Those rarely differ within a second, so readings
-    shrink to about one row per second before the shuffle; a second pass settles the rest.
+    This is a single aggregate, so the readings shrink to about one row per group before the only
+    shuffle, however many of them a group has. ``pivot`` would shuffle a row per cell, and is not
+    available on streams.
     """
-    keys = ["second", *POT, *extra_keys]
-    low_seq = f"(seq & {(1 << _LOW_BITS) - 1})"
-    cells = labelled.selectExpr(
-        "*",
-        f"{clock.second_number('ts')} AS second",
-        f"shiftright(seq, {_LOW_BITS}) + {1 << (_HIGH_BITS - 1)} AS high_seq",
-        f"shiftleft({clock.microsecond('ts')}, {_LOW_BITS}) | {low_seq} AS place",
+    firsts = (
+        F.expr(f"min_by(numval, place) FILTER (WHERE slot = {slot}) AS {kind}")
+        for slot, kind in enumerate(KINDS)
     )
-    first_pass, ranking, second_pass = [], [], []
-    for slot, kind in enumerate(KINDS):
-        of_kind = f"FILTER (WHERE slot = {slot})"
-        first_pass.append(f"min_by(numval, place) {of_kind} AS {kind}")
-        first_pass.append(f"min(place) {of_kind} AS {kind}_place")
-        ranking.append(
-            f"origin | shiftleft(shiftright({kind}_place, {_LOW_BITS}), {_HIGH_BITS}) AS {kind}_rank"
-        )
-        second_pass.append(f"min_by({kind}, {kind}_rank) AS {kind}")
-    origin = f"shiftleft(BIGINT(tag_rank), {_MICRO_BITS + _HIGH_BITS}) | high_seq AS origin"
-    candidates = cells.groupBy(*exprs(*keys, origin)).agg(*exprs(*first_pass))
-    ranked = candidates.selectExpr(*keys, *KINDS, *ranking)
-    return _lay_out(ranked.groupBy(*keys).agg(*exprs(*second_pass)), extra_keys)
+    return labelled.withColumn("place", order).groupBy(*keys).agg(*firsts)
+
+
+def wide_layout(rows: DataFrame, ts: Column, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Pivoted rows with the columns of the wide table, in its order."""
+    return rows.select(*extra_keys, ts.alias("ts"), *KINDS, *POT, clock.month_key(ts).alias("ym"))
+
+
+def to_wide_seconds(labelled: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """One wide row per pot and second, from readings that the catalog has labelled.
+
+    Each column holds the value of the second's first reading by tag, time and landing order.
+    ``extra_keys`` keep apart rows that belong to different requests.
+    """
+    keys = [clock.epoch_seconds("ts").alias("second"), *POT, *extra_keys]
+    rows = pivot_first(labelled, keys, reading_order())
+    return wide_layout(rows, clock.from_epoch_seconds("second"), extra_keys)
 
 
 def to_wide_buckets(labelled: DataFrame, bucket_length: int) -> DataFrame:
@@ -56,23 +55,16 @@ def to_wide_buckets(labelled: DataFrame, bucket_length: int) -> DataFrame:
     """
     if bucket_length < 1:
         raise ValueError("a bucket lasts at least one second")
-    start = f"{clock.bucket_number('ts', bucket_length)} * {bucket_length} AS second"
-    cells = labelled.selectExpr(start, *POT, "slot", "tag_rank", "ts", "numval")
-    firsts = first_rows(cells, ["second", *POT, "slot"], "tag_rank, ts, numval NULLS LAST")
-    columns = (f"max(IF(slot = {n}, numval, NULL)) AS {kind}" for n, kind in enumerate(KINDS))
-    return _lay_out(firsts.groupBy("second", *POT).agg(*exprs(*columns)))
-
-
-def _lay_out(rows: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
-    timed = rows.selectExpr(*extra_keys, f"{clock.from_second_number('second')} AS ts", *KINDS, *POT)
-    return timed.selectExpr("*", f"{clock.month_key('ts')} AS ym")
+    keys = [clock.bucket_second("ts", bucket_length).alias("second"), *POT]
+    rows = pivot_first(labelled, keys, F.struct("tag_rank", "ts", F.isnull("numval"), "numval"))
+    return wide_layout(rows, clock.from_epoch_seconds("second"))
 
 
 def to_long(wide: DataFrame, keys: Sequence[str] = tuple(POT_SECOND)) -> DataFrame:
     """One ``(keys, kind, val)`` row per non-null cell."""
-    cells = ", ".join(f"'{kind}', {kind}" for kind in KINDS)
-    stacked = wide.selectExpr(*keys, f"stack({len(KINDS)}, {cells}) AS (kind, val)")
-    return stacked.where("val IS NOT NULL")
+    cells = wide.select(*keys, F.posexplode(F.array(*KINDS)).alias("slot", "val"))
+    kind = F.get(F.lit(KINDS), "slot")
+    return cells.where(F.isnotnull("val")).select(*keys, kind.alias("kind"), "val")
 
 
 def clean_seconds(wide: DataFrame, kinds: Sequence[str] = tuple(KINDS)) -> DataFrame:
@@ -80,8 +72,8 @@ def clean_seconds(wide: DataFrame, kinds: Sequence[str] = tuple(KINDS)) -> DataF
 
     Where a second was loaded more than once, each column takes its largest finite value.
     """
-    values = exprs(*(f"max({finite(kind)}) AS {kind}" for kind in kinds))
-    return wide.where("pot IS NOT NULL").groupBy(*POT, "ts").agg(*values)
+    values = (F.max(finite(kind)).alias(kind) for kind in kinds)
+    return wide.where(F.isnotnull("pot")).groupBy(*POT, "ts").agg(*values)
 
 
 def with_anode_count(seconds: DataFrame, plants: DataFrame) -> DataFrame:
@@ -91,13 +83,14 @@ def with_anode_count(seconds: DataFrame, plants: DataFrame) -> DataFrame:
 
 def fullest_rows(wide: DataFrame) -> DataFrame:
     """One whole row per pot and second: that with the most values, and among those the least."""
-    order = [f"{count_present(KINDS)} DESC", *(f"{kind} NULLS LAST" for kind in KINDS)]
-    return first_rows(wide, ["ts", *POT, "ym"], ", ".join(order))
+    order = [count_present(KINDS).desc(), *(F.asc_nulls_last(kind) for kind in KINDS)]
+    return first_rows(wide, ["ts", *POT, "ym"], order)
 
 
 def fill_forward(wide: DataFrame) -> DataFrame:
     """Fill empty cells with the sensor's last known value, and count them in ``filled_count``."""
-    seconds = clean_seconds(wide).selectExpr("*", f"{count_present(KINDS)} AS measured_count")
-    return carry_forward(seconds, POT, KINDS).selectExpr(
-        *POT, "ts", *KINDS, f"{count_present(KINDS)} - measured_count AS filled_count"
+    present = count_present(KINDS)
+    seconds = clean_seconds(wide).withColumn("measured_count", present)
+    return carry_forward(seconds, POT, KINDS).select(
+        *POT, "ts", *KINDS, (present - F.col("measured_count")).alias("filled_count")
     )

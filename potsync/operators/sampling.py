@@ -2,13 +2,15 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from potsync.functions import clock, exprs
+from potsync.functions import clock
+from potsync.functions.integers import floor_multiple, order_key
 from potsync.functions.intervals import interval_seconds
 from potsync.functions.values import finite
 from potsync.operators.extract import during
-from potsync.operators.ordering import first_deliveries, first_rows, in_blocks, over
+from potsync.operators.ordering import first_deliveries, first_rows, in_blocks
 from potsync.operators.sizing import measure
 
 SERIES = ["server", "tag", "sample_interval"]
@@ -19,14 +21,18 @@ def first_per_second(readings: DataFrame) -> DataFrame:
     return (
         readings.select("seq", "tag", "ts", "numval")
         .distinct()
-        .groupBy(*exprs(f"{clock.second_number('ts')} AS second", "tag"))
-        .agg(*exprs("min(struct(ts, seq, numval)) AS head", "count(*) AS reading_count"))
-        .selectExpr(
+        .groupBy(clock.epoch_seconds("ts").alias("second"), "tag")
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.min_by("numval", order_key(clock.epoch_micros("ts"), "seq")).alias("numval"),
+            F.count("*").alias("reading_count"),
+        )
+        .select(
             "tag",
-            f"{clock.from_second_number('second')} AS ts",
-            f"{clock.month_key('head.ts')} AS ym",
-            "head.ts AS first_ts",
-            "head.numval",
+            clock.from_epoch_seconds("second").alias("ts"),
+            clock.month_key("first_ts").alias("ym"),
+            "first_ts",
+            "numval",
             "reading_count",
         )
     )
@@ -39,19 +45,12 @@ def sampled_series(tag_list: DataFrame) -> DataFrame:
     """
     return (
         tag_list.groupBy(*SERIES)
-        .agg(*exprs("min(creationdate) AS creationdate"))
-        .selectExpr("*", f"{interval_seconds('sample_interval')} AS step")
-        .where("step IS NOT NULL")
+        .agg(F.min("creationdate").alias("creationdate"))
+        .withColumn("step", interval_seconds("sample_interval"))
+        .where(F.isnotnull("step"))
     )
 
 
-def bucket_start(sync_time: str, step: int | str) -> str:
-    """The start of the bucket of ``ts``, on a grid through the whole second ``sync_time``."""
-    second = clock.second_number("ts")
-    into_bucket = f"pmod({second} - {clock.second_number(sync_time)}, {step})"
-    return clock.from_second_number(f"{second} - {into_bucket}")
-
-
 def sample_in_sync(
     readings: DataFrame, tag_list: DataFrame, start: datetime, end: datetime, sync_time: datetime
 ) -> DataFrame:
@@ -61,19 +60,20 @@ def sample_in_sync(
     Extracts over adjoining spans therefore add up to exactly the extract over both, wherever the
     cut falls.
     """
-    series = measure(sampled_series(tag_list).drop("creationdate"), "max(step) AS longest")
+    series = measure(sampled_series(tag_list).drop("creationdate"), longest=F.max("step"))
     reach = timedelta(seconds=series.figures["longest"] or 0)
-    closes = f"bucket_start + {clock.seconds('step')}"
+    step = F.col("step")
+    closes = F.col("bucket_start") + clock.seconds(step)
     bucketed = (
         during(readings, start - reach, end)
         .join(series.join_side, "tag")
-        .selectExpr("*", f"{bucket_start(clock.literal(sync_time), 'step')} AS bucket_start")
-        .where(f"{closes} > {clock.literal(start)} AND {closes} <= {clock.literal(end)}")
+        .withColumn("bucket_start", clock.floor_to_grid("ts", clock.literal(sync_time), step))
+        .where((closes > clock.literal(start)) & (closes <= clock.literal(end)))
     )
-    return first_rows(bucketed, ["bucket_start", *SERIES], "ts, seq").selectExpr(
+    return first_rows(bucketed, ["bucket_start", *SERIES], ["ts", "seq"]).select(
         *SERIES,
-        "concat(server, tag) AS path",
-        f"{clock.literal(sync_time)} AS sync_time",
+        F.concat("server", "tag").alias("path"),
+        clock.literal(sync_time).alias("sync_time"),
         "bucket_start",
         "ts",
         "numval",
@@ -87,29 +87,29 @@ def interpolate(readings: DataFrame, step: int = 5, max_gap: int = clock.MINUTE)
     Readings more than ``max_gap`` seconds apart are not bridged, and neither is a reading without
     a finite value, so outages stay visible.
     """
-    stride = f"{step * clock.MICROS}L"
-    in_block = over(["block", "tag"], "since")
-    points = first_deliveries(readings, finite("numval"))
+    if min(step, max_gap) < 1:
+        raise ValueError("the step and the longest gap last at least one second")
+    since, till, value, target, instant = map(F.col, ("since", "till", "value", "target", "instant"))
+    in_block = Window.partitionBy("block", "tag").orderBy(since)
     segments = (
-        in_blocks(points, 10 * max_gap, after=max_gap)
-        .selectExpr("block", "tag", "is_copy", "value", f"{clock.micro_number('ts')} AS since")
-        .selectExpr("*", f"lead(since) {in_block} AS till", f"lead(value) {in_block} AS target")
-        .where("NOT is_copy AND value IS NOT NULL")
+        in_blocks(first_deliveries(readings, finite("numval")), 10 * max_gap, after=max_gap)
+        .select("block", "tag", "is_copy", value, clock.epoch_micros("ts").alias("since"))
+        .withColumns({"till": F.lead(since).over(in_block), "target": F.lead(value).over(in_block)})
+        .where(~F.col("is_copy") & value.isNotNull())
     )
-    bridged = f"target IS NOT NULL AND till - since <= {max_gap * clock.MICROS}"
-    progress = f"(instant * {stride} - since) / (till - since)"
+
+    stride = step * clock.MICROS
+    is_bridged = target.isNotNull() & (till - since <= max_gap * clock.MICROS)
+    first_instant = floor_multiple(since + (stride - 1), stride)
+    last_instant = F.when(is_bridged, till - 1).otherwise(since)
+    on_line = value + (target - value) * F.try_divide(instant - since, till - since)
     return (
-        segments.selectExpr(
-            "*",
-            f"(since + {stride} - 1) DIV {stride} AS first_instant",
-            f"IF({bridged}, till - 1, since) DIV {stride} AS last_instant",
-        )
-        .where("first_instant <= last_instant")
-        .selectExpr("*", "explode(sequence(first_instant, last_instant)) AS instant")
-        .selectExpr(
+        segments.where(first_instant <= last_instant)
+        .withColumn("instant", F.explode(F.sequence(first_instant, last_instant, F.lit(stride))))
+        .select(
             "tag",
-            f"{clock.from_second_number(f'instant * {step}')} AS grid_ts",
-            f"IF(instant * {stride} = since, value, value + (target - value) * ({progress})) AS val",
+            clock.from_epoch_micros(instant).alias("grid_ts"),
+            F.when(instant == since, value).otherwise(on_line).alias("val"),
         )
     )
 
@@ -120,20 +120,23 @@ def time_weighted_means(readings: DataFrame, max_hold: int = 5 * clock.MINUTE) -
     A value holds until the tag's next reading, and for ``max_hold`` seconds at most. A reading
     without a finite value ends the previous hold and covers no time itself.
     """
-    hour = f"{clock.HOUR * clock.MICROS}L"
-    following = f"lead(since) {over(['block', 'tag'], 'since')}"
-    till = f"least({following}, since + {max_hold * clock.MICROS}, (block + 1) * {hour})"
+    since, value, held = F.col("since"), F.col("value"), F.col("held")
+    hour_start = F.col("block") * clock.MICROS
+    till = F.least(
+        F.lead(since).over(Window.partitionBy("block", "tag").orderBy(since)),
+        since + max_hold * clock.MICROS,
+        hour_start + clock.HOUR * clock.MICROS,
+    )
     return (
         in_blocks(first_deliveries(readings, finite("numval")), clock.HOUR, before=max_hold)
-        .selectExpr("block", "tag", "value", f"{clock.micro_number('ts')} AS since")
-        .selectExpr("*", f"{till} - greatest(since, block * {hour}) AS held")
-        .where("value IS NOT NULL AND held > 0")
+        .select("block", "tag", value, clock.epoch_micros("ts").alias("since"))
+        .withColumn("held", till - F.greatest(since, hour_start))
+        .where(value.isNotNull() & (held > 0))
         .groupBy("block", "tag")
-        .agg(*exprs("sum(held) AS covered", "sum(value * held) AS weighted"))
-        .selectExpr(
-            "tag",
-            f"{clock.from_second_number(f'block * {clock.HOUR}')} AS hour_start",
-            f"covered / {clock.MICROS} AS covered_seconds",
-            "weighted / covered AS mean_val",
+        .agg(
+            clock.from_epoch_seconds("block").alias("hour_start"),
+            (F.sum(held) / clock.MICROS).alias("covered_seconds"),
+            (F.sum(value * held) / F.sum(held)).alias("mean_val"),
         )
+        .drop("block")
     )

@@ -3,15 +3,15 @@
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from potsync.functions import exprs
 from potsync.session import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.potsync.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+_FIELD_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -34,12 +34,12 @@ class Measured:
         return F.broadcast(self.frame) if self.byte_count <= limit else self.frame.hint("merge")
 
 
-def measure(frame: DataFrame, *figures: str) -> Measured:
+def measure(frame: DataFrame, **figures: Column) -> Measured:
     """Checkpoint a frame, taking its size and any named aggregates in the same pass."""
-    row_bytes = " + ".join(_field_bytes(field) for field in frame.schema)
+    totals = {"row_count": F.count("*"), "byte_count": F.sum(_row_bytes(frame.schema)), **figures}
     observation = Observation()
-    totals = exprs("count(*) AS row_count", f"sum({row_bytes}) AS byte_count", *figures)
-    stored = checkpoint(frame.observe(observation, *totals))
+    observed = frame.observe(observation, *(total.alias(name) for name, total in totals.items()))
+    stored = checkpoint(observed)
     taken = observation.get
     return Measured(stored, taken.pop("row_count"), taken.pop("byte_count") or 0, taken)
 
@@ -49,9 +49,11 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return measure(frame).join_side
 
 
-def _field_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, StringType):
-        return f"8L + coalesce(octet_length({field.name}), 0)"
-    if isinstance(field.dataType, ArrayType):
-        return f"8L * (1 + coalesce(array_size({field.name}), 0))"
-    return "8L"
+def _row_bytes(schema: StructType) -> Column:
+    size = F.lit(_FIELD_BYTES * len(schema)).cast("long")
+    for field in schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.zeroifnull(F.octet_length(field.name))
+        elif isinstance(field.dataType, ArrayType | MapType | StructType):
+            size += F.zeroifnull(F.octet_length(F.to_json(field.name)))
+    return size

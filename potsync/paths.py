@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import SparkSession
 
 
+def unique_name() -> str:
+    """A new name that sorts by the time at which it was made."""
+    return f"{time.time_ns()}-{uuid.uuid4().hex[:12]}"
+
+
 class StoragePath:
     """A location on HDFS, an object store or the local disk."""
 
@@ -20,6 +28,10 @@ class StoragePath:
     def __truediv__(self, name: str) -> StoragePath:
         return StoragePath(self._spark, f"{self._location}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute location, with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

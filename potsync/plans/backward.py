@@ -1,12 +1,12 @@
 """Windows that extend each pot's history into the past."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from potsync.defaults import BACKWARD_DAYS
-from potsync.functions import clock, exprs
+from potsync.functions import clock
 from potsync.operators.catalog import TagCatalog
-from potsync.operators.extract import extract_windows
-from potsync.operators.progress import first_loaded
+from potsync.operators.extract import PotWindows, well_formed
 from potsync.schemas import POT
 
 
@@ -19,14 +19,17 @@ def frontiers(
     """
     pots = catalog.pots()
     if only_least_filled:
-        pots = pots.join(first_loaded(ranges).where("NOT least_filled"), POT, "left_anti")
+        first_month = clock.month_key("min_ts")
+        is_ahead = first_month < F.max(first_month).over(Window.partitionBy("plant"))
+        loaded = ranges.where(F.isnotnull("pot")).withColumn("is_ahead", is_ahead)
+        pots = pots.join(loaded.where("is_ahead"), POT, "left_anti")
     return (
-        pots.join(catalog.plants, "plant")
-        .join(ranges, POT, "left")
-        .selectExpr(
+        pots.join(ranges, POT, "left")
+        .join(catalog.plants, "plant")
+        .select(
             *POT,
-            f"{clock.midnight('coalesce(min_ts, default_to_ts)')} AS frontier",
-            "default_from_ts AS lower_limit",
+            clock.midnight(F.coalesce("min_ts", "default_to_ts")).alias("frontier"),
+            F.col("default_from_ts").alias("lower_limit"),
         )
     )
 
@@ -35,25 +38,19 @@ def fill_windows(pots: DataFrame, days: int = BACKWARD_DAYS) -> DataFrame:
     """One window per pot over the ``days`` before its frontier, cut at the lower limit."""
     if days < 1:
         raise ValueError("a backward run covers at least one day")
-    return pots.selectExpr(
-        *POT,
-        f"greatest(frontier - {clock.days(days)}, lower_limit) AS start_time",
-        "frontier AS end_time",
-    ).where("start_time < end_time")
+    frontier = F.col("frontier")
+    start = F.greatest(frontier - clock.days(days), "lower_limit")
+    return well_formed(pots.select(*POT, start.alias("start_time"), frontier.alias("end_time")))
 
 
 def daily_windows(pots: DataFrame, days: int = BACKWARD_DAYS) -> DataFrame:
     """The span of ``fill_windows`` day by day; period 1 is the day next to the frontier."""
-    return (
+    end = F.col("end_time") - clock.days(F.col("period") - 1)
+    start = F.greatest(end - clock.days(1), "start_time")
+    return well_formed(
         fill_windows(pots, days)
-        .selectExpr("*", f"explode(sequence(1, {days})) AS period")
-        .selectExpr(
-            *POT,
-            "period",
-            f"greatest(end_time - {clock.days('period')}, start_time) AS start_time",
-            f"end_time - {clock.days('period - 1')} AS end_time",
-        )
-        .where("start_time < end_time")
+        .withColumn("period", F.explode(F.sequence(F.lit(1), F.lit(days))))
+        .select(*POT, "period", start.alias("start_time"), end.alias("end_time"))
     )
 
 
@@ -63,30 +60,38 @@ def repeated_fill_windows(
     """One window per pot that covers what ``runs`` successive backward runs would load.
 
     A run moves the frontier to the earliest day with readings within its reach, and a pot without
-    such a day stays where it is. That depends only on which days have readings, so one scan
-    replaces a scan and a publish per run. ``runs_with_rows`` counts the moves.
+    such a day stays where it is. That depends only on which days have readings, at most ``runs``
+    times ``days`` numbers per pot, so one scan replaces a scan and a publish per run.
+    ``runs_with_rows`` counts the moves.
     """
     if runs < 1:
         raise ValueError("a launch has at least one run")
-    reachable = extract_windows(readings, catalog, fill_windows(pots, runs * days))
-    day_sets = (
-        reachable.selectExpr(*POT, "start_time", "end_time", "datediff(end_time, ts) AS days_back")
+    window = [*POT, "start_time", "end_time"]
+    calendars = (
+        PotWindows(fill_windows(pots, runs * days))
+        .extract(readings, catalog)
+        .select(*window, F.datediff("end_time", clock.day_of("ts")).alias("days_back"))
         .distinct()
-        .groupBy(*POT, "start_time", "end_time")
-        .agg(*exprs("collect_list(days_back) AS days_with_readings"))
-    )
-    farthest = f"array_max(filter(days_with_readings, d -> d <= done.depth + {days}))"
-    walk = (
-        f"aggregate(sequence(1, {runs}), named_struct('depth', 0, 'moves', 0), (done, run) ->"
-        f" IF({farthest} > done.depth, named_struct('depth', {farthest}, 'moves', run), done))"
+        .groupBy(*window)
+        .agg(F.collect_list("days_back").alias("days_with_readings"))
     )
+
+    def progress(days_back: Column, moves: Column) -> Column:
+        return F.struct(days_back.alias("days_back"), moves.alias("moves"))
+
+    def after_run(done: Column, run: Column) -> Column:
+        farthest = F.array_max(F.filter("days_with_readings", lambda n: n <= done.days_back + days))
+        return F.when(farthest > done.days_back, progress(farthest, run)).otherwise(done)
+
+    numbers = F.sequence(F.lit(1), F.lit(runs))
+    reached = F.col("end_time") - clock.days(F.col("final.days_back"))
     return (
-        day_sets.selectExpr("*", f"{walk} AS walk")
-        .selectExpr(
+        calendars.withColumn("final", F.aggregate(numbers, progress(F.lit(0), F.lit(0)), after_run))
+        .where(F.col("final.moves") > 0)
+        .select(
             *POT,
-            f"greatest(end_time - {clock.days('walk.depth')}, start_time) AS start_time",
+            F.greatest(reached, "start_time").alias("start_time"),
             "end_time",
-            "walk.moves AS runs_with_rows",
+            F.col("final.moves").alias("runs_with_rows"),
         )
-        .where("runs_with_rows > 0")
     )

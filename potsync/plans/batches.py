@@ -3,9 +3,11 @@
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from potsync.functions import clock, exprs
+from potsync.functions import ColumnOrName, clock
+from potsync.operators.counting import count_distinct
 from potsync.operators.extract import during
 from potsync.operators.sizing import broadcast_if_small
 
@@ -36,22 +38,28 @@ class Batches:
         """The first day after the last batch."""
         return min(self.start + timedelta(days=self.count * self.days), self.end)
 
-    def start_of(self, ts: str) -> str:
-        """An expression for the first day of the batch that holds a time or date."""
+    def first_day(self, number: Column) -> Column:
+        """The first day of a batch; they are numbered from 0."""
+        return F.date_add(_day(self.start), (number * self.days).cast("int"))
+
+    def start_of(self, ts: ColumnOrName) -> Column:
+        """The first day of the batch that holds a time or date."""
         day = clock.day_of(ts)
-        return f"date_sub({day}, pmod(datediff({day}, {self._day(self.start)}), {self.days}))"
+        return F.date_sub(day, F.pmod(F.datediff(day, _day(self.start)), F.lit(self.days)))
+
+    def bucket_of(self, ts: ColumnOrName, step: int | Column) -> Column:
+        """The start of a time's bucket of ``step`` seconds, counted from its batch's start."""
+        return clock.floor_to_grid(ts, clock.midnight(self.start_of(ts)), step)
 
     def windows(self, spark: SparkSession) -> DataFrame:
         """``(batch_start, batch_end, last_day, is_whole)`` of every batch."""
-        first_day = f"date_add({self._day(self.start)}, CAST(id * {self.days} AS INT))"
-        full_end = f"date_add(batch_start, {self.days})"
-        return (
-            spark.range(self.count)
-            .selectExpr(f"{first_day} AS batch_start")
-            .selectExpr("*", f"least({full_end}, {self._day(self.end)}) AS batch_end")
-            .selectExpr(
-                "*", "date_sub(batch_end, 1) AS last_day", f"batch_end = {full_end} AS is_whole"
-            )
+        full_end = self.first_day(F.col("id") + 1)
+        end = F.least(full_end, _day(self.end))
+        return spark.range(self.count).select(
+            self.first_day(F.col("id")).alias("batch_start"),
+            end.alias("batch_end"),
+            F.date_sub(end, 1).alias("last_day"),
+            (end == full_end).alias("is_whole"),
         )
 
     def assign(self, readings: DataFrame, tags: DataFrame, *, created_only: bool) -> DataFrame:
@@ -63,34 +71,36 @@ class Batches:
         assigned = (
             during(readings, self.start, self.stop)
             .join(broadcast_if_small(tags), "tag")
-            .selectExpr("*", f"{self.start_of('ts')} AS batch_start")
+            .withColumn("batch_start", self.start_of("ts"))
         )
-        return assigned.where("creationdate < batch_start") if created_only else assigned
+        return assigned.where(_tag_exists()) if created_only else assigned
+
 
-    @staticmethod
-    def _day(day: date) -> str:
-        return clock.day_of(clock.literal(day))
+def _day(day: date) -> Column:
+    return clock.day_of(clock.literal(day))
+
+
+def _tag_exists() -> Column:
+    return F.col("creationdate") < F.col("batch_start")
 
 
 def distinct_tags(tag_list: DataFrame) -> DataFrame:
     """Each listed tag once, with its earliest ``creationdate``."""
-    return tag_list.groupBy("tag").agg(*exprs("min(creationdate) AS creationdate"))
+    return tag_list.groupBy("tag").agg(F.min("creationdate").alias("creationdate"))
 
 
 def batch_volumes(readings: DataFrame, tag_list: DataFrame, batches: Batches) -> DataFrame:
     """Every batch with the number of tags it would take and of their distinct readings."""
     tags = distinct_tags(tag_list)
-    first_day = clock.day_of(clock.literal(batches.start))
-    starts = f"transform(sequence(0, {batches.count}), n -> date_add({first_day}, n * {batches.days}))"
     tag_counts = (
-        tags.selectExpr(f"explode(filter({starts}, day -> creationdate < day)) AS batch_start")
+        tags.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(batches.count))))
+        .withColumn("batch_start", batches.first_day(F.col("number")))
         .groupBy("batch_start")
-        .agg(*exprs("count(*) AS tag_count"))
+        .agg(F.count_if(_tag_exists()).alias("tag_count"))
     )
-    reading_counts = (
-        batches.assign(readings, tags, created_only=True)
-        .groupBy("batch_start")
-        .agg(*exprs("count(DISTINCT seq) AS reading_count"))
+    assigned = batches.assign(readings, tags, created_only=True)
+    reading_counts = count_distinct(assigned, ["batch_start"], "seq").select(
+        "batch_start", F.col("distinct_count").alias("reading_count")
     )
     return (
         batches.windows(readings.sparkSession)

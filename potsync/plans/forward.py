@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from potsync.defaults import LOAD_START
-from potsync.functions import clock, exprs
+from potsync.functions import clock
 from potsync.operators.catalog import TagCatalog
-from potsync.operators.progress import due_plants
+from potsync.operators.progress import of_due_plants
 from potsync.schemas import POT
 
 INTERVAL_COLUMNS = [*POT, "tag", "path", "kind", "period", "start_time", "end_time"]
@@ -17,7 +17,7 @@ INTERVAL_COLUMNS = [*POT, "tag", "path", "kind", "period", "start_time", "end_ti
 def per_path(windows: DataFrame, catalog: TagCatalog) -> DataFrame:
     """Spell out pot windows for every path of the pot, as a historian would be asked for them."""
     asked = windows.join(catalog.paths(), POT)
-    return asked.selectExpr(*INTERVAL_COLUMNS, "start_time AS sync_time")
+    return asked.select(*INTERVAL_COLUMNS, F.col("start_time").alias("sync_time"))
 
 
 def pot_starts(
@@ -33,13 +33,12 @@ def pot_starts(
     A partly loaded day is read again in full. A day loaded up to its last second is not, unless
     ``repeat_last_day`` is set.
     """
-    resume = "max_ts" if repeat_last_day else f"max_ts + {clock.seconds(1)}"
-    start = clock.midnight(f"coalesce({resume}, {clock.literal(default_start)})")
+    resume = F.col("max_ts") + clock.seconds(0 if repeat_last_day else 1)
+    start = clock.midnight(F.coalesce(resume, clock.literal(default_start)))
     return (
-        catalog.pots()
-        .join(due_plants(ranges, catalog.plants, limit), "plant", "left_semi")
+        of_due_plants(catalog.pots(), ranges, limit)
         .join(ranges, POT, "left")
-        .selectExpr(*POT, f"{start} AS start_time")
+        .select(*POT, start.alias("start_time"))
     )
 
 
@@ -48,45 +47,40 @@ def catch_up_windows(starts: DataFrame, limit: datetime) -> DataFrame:
 
     Seconds never straddle midnight, so this gives the same rows as loading day by day.
     """
-    windows = starts.selectExpr("*", f"{clock.literal(limit)} AS end_time")
-    return windows.where("start_time < end_time")
+    end = clock.literal(limit)
+    return starts.where(F.col("start_time") < end).withColumn("end_time", end)
 
 
 def periods(starts: DataFrame, limit: datetime, days_per_period: int = 1) -> DataFrame:
     """Consecutive windows, numbered from 1, from each start until the last that ends in time."""
     if days_per_period < 1:
         raise ValueError("a period lasts at least one day")
-    available = f"CAST({clock.literal(limit)} - start_time AS BIGINT)"
+    days_left = clock.whole_days_between("start_time", clock.literal(limit))
+    count = F.floor(days_left / days_per_period).cast("int")
+    end = F.col("start_time") + clock.days(F.col("period") * days_per_period)
     return (
-        starts.selectExpr(
-            *POT,
-            "start_time AS origin",
-            f"CAST({available} DIV {days_per_period * clock.DAY} AS INT) AS period_count",
-        )
-        .where("period_count > 0")
-        .selectExpr("*", "explode(sequence(1, period_count)) AS period")
-        .selectExpr(
+        starts.where(count > 0)
+        .withColumn("period", F.explode(F.sequence(F.lit(1), count)))
+        .select(
             *POT,
             "period",
-            f"origin + {clock.days(f'(period - 1) * {days_per_period}')} AS start_time",
-            f"origin + {clock.days(f'period * {days_per_period}')} AS end_time",
+            (end - clock.days(days_per_period)).alias("start_time"),
+            end.alias("end_time"),
         )
     )
 
 
 def next_day_windows(starts: DataFrame, limit: datetime) -> DataFrame:
     """Each pot's next day, if that is over by ``limit``."""
-    windows = starts.selectExpr("*", f"start_time + {clock.days(1)} AS end_time")
-    return windows.where(f"end_time <= {clock.literal(limit)}")
+    end = F.col("start_time") + clock.days(1)
+    return starts.where(end <= clock.literal(limit)).withColumn("end_time", end)
 
 
 def watermarks(windows: DataFrame, plants: DataFrame) -> DataFrame:
     """Up to when all pots are complete once ``windows`` are loaded, per plant and overall."""
-    planned = windows.groupBy("plant").agg(
-        *exprs("count(*) AS pot_count", "min(end_time) AS plant_watermark")
-    )
     return (
-        plants.join(planned, "plant", "left")
-        .selectExpr("plant", "coalesce(pot_count, 0) AS pots_planned", "plant_watermark")
+        plants.join(windows, "plant", "left")
+        .groupBy("plant")
+        .agg(F.count("pot").alias("pots_planned"), F.min("end_time").alias("plant_watermark"))
         .withColumn("overall_watermark", windows.agg(F.min("end_time")).scalar())
     )

@@ -2,34 +2,35 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from potsync.functions import clock, exprs
+from potsync.functions import clock
 from potsync.operators.catalog import TagCatalog
-from potsync.operators.extract import extract_windows, well_formed
-from potsync.operators.ordering import RUNNING, over
+from potsync.operators.counting import count_distinct
+from potsync.operators.extract import PotWindows, well_formed
+from potsync.operators.ordering import so_far
 from potsync.schemas import POT
-from potsync.session import checkpoint
 
 
 def extend_empty(
     readings: DataFrame, catalog: TagCatalog, windows: DataFrame, limit: datetime
-) -> DataFrame:
+) -> PotWindows:
     """Move each window's end by the fewest whole days that give it a reading.
 
     Adds ``days_added`` and ``first_ts``, and drops the windows that would end after ``limit``.
     The number of days follows from the pot's first reading at or after the start; nothing is
     tried day by day.
     """
-    in_time = f"end_time <= {clock.literal(limit)}"
-    windows = well_formed(windows).where(in_time)
-    overshoot = f"CAST(first_ts - end_time AS BIGINT) DIV {clock.DAY}"
-    return (
+    end, first_ts = F.col("end_time"), F.col("first_ts")
+    ends_in_time = end <= clock.literal(limit)
+    windows = well_formed(windows).where(ends_in_time)
+    days_added = F.when(first_ts < end, 0).otherwise(clock.whole_days_between(end, first_ts) + 1)
+    return PotWindows(
         windows.join(_first_readings(readings, catalog, windows, limit), [*POT, "start_time"])
-        .selectExpr("*", f"CAST(IF(first_ts < end_time, 0, {overshoot} + 1) AS INT) AS days_added")
-        .withColumn("end_time", F.expr(f"end_time + {clock.days('days_added')}"))
-        .where(in_time)
+        .withColumn("days_added", days_added)
+        .withColumn("end_time", end + clock.days(F.col("days_added")))
+        .where(ends_in_time)
     )
 
 
@@ -38,19 +39,22 @@ def _first_readings(
 ) -> DataFrame:
     """The first reading from each distinct start on.
 
-    A pot's starts cut time into stretches, so that each reading is matched only once.
+    A pot's starts cut time into stretches, so that each reading is matched only once. An empty
+    stretch takes the first reading of the later ones.
     """
     keys = [*POT, "start_time"]
-    next_start = f"lead(start_time, 1, {clock.literal(limit)}) {over(POT, 'start_time')}"
+    of_pot = Window.partitionBy(*POT)
+    next_start = F.lead("start_time").over(of_pot.orderBy("start_time"))
     starts = windows.select(*keys).repartition(*POT).distinct()
-    stretches = starts.selectExpr("*", f"{next_start} AS end_time")
+    stretches = PotWindows(starts.withColumn("end_time", F.coalesce(next_start, clock.literal(limit))))
+    from_here_on = so_far(of_pot.orderBy(F.desc("start_time")))
     return (
-        extract_windows(readings, catalog, stretches)
+        stretches.extract(readings, catalog)
         .select(*keys, "ts")
-        .unionByName(windows.select(*keys), allowMissingColumns=True)
+        .unionByName(stretches.frame.select(*keys), allowMissingColumns=True)
         .groupBy(*keys)
-        .agg(*exprs("min(ts) AS ts"))
-        .selectExpr(*keys, f"min(ts) {over(POT, 'start_time DESC', RUNNING)} AS first_ts")
+        .agg(F.min("ts").alias("ts"))
+        .select(*keys, F.min("ts").over(from_here_on).alias("first_ts"))
     )
 
 
@@ -58,23 +62,18 @@ def look_ahead_report(
     readings: DataFrame, catalog: TagCatalog, requests: DataFrame, limit: datetime
 ) -> DataFrame:
     """Per well-formed request: how far it has to be extended, and what it holds then."""
-    extended = checkpoint(extend_empty(readings, catalog, requests, limit))
-    windows = extended.select("request_id", *POT, "start_time", "end_time")
-    counts = (
-        extract_windows(readings, catalog, windows)
-        .groupBy("request_id")
-        .agg(*exprs("count(DISTINCT seq) AS found"))
-    )
+    extended = extend_empty(readings, catalog, requests, limit)
+    counts = count_distinct(extended.extract(readings, catalog), ["request_id"], "seq")
     return (
         well_formed(requests)
         .select("request_id")
-        .join(extended, "request_id", "left")
+        .join(extended.frame, "request_id", "left")
         .join(counts, "request_id", "left")
-        .selectExpr(
+        .select(
             "request_id",
             "days_added",
-            "end_time AS final_end",
+            F.col("end_time").alias("final_end"),
             "first_ts",
-            "coalesce(found, 0) AS reading_count",
+            F.zeroifnull("distinct_count").alias("reading_count"),
         )
     )

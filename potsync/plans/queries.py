@@ -1,55 +1,63 @@
 """Ready-made dry runs over a folder of input tables: what the jobs would extract."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from potsync.defaults import AS_OF, LOAD_START
-from potsync.operators.progress import due_plants, pot_ranges
+from potsync.defaults import AS_OF, BACKWARD_DAYS, LOAD_START
+from potsync.operators.progress import of_due_plants
 from potsync.plans import backward, forward
 from potsync.plans.batches import Batches, batch_volumes
 from potsync.plans.look_ahead import look_ahead_report
 from potsync.session import checkpoint
-from potsync.sources.tables import read_catalog, read_table
-
+from potsync.sources.tables import read_catalog, read_ranges, read_table
 
-def _ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkpoint(pot_ranges(read_table(spark, data_dir, "pot_seconds")))
 
-
-def forward_interval_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def forward_interval_plan(
+    spark: SparkSession,
+    data_dir: str,
+    limit: datetime = AS_OF,
+    default_start: datetime = LOAD_START,
+    days_per_period: int = 1,
+) -> DataFrame:
     """Every daily window of every path that a catch-up would cover."""
-    catalog = read_catalog(spark, data_dir)
-    starts = forward.pot_starts(_ranges(spark, data_dir), catalog, AS_OF)
-    return forward.per_path(forward.periods(starts, AS_OF), catalog)
+    catalog, ranges = read_catalog(spark, data_dir), checkpoint(read_ranges(spark, data_dir))
+    starts = forward.pot_starts(ranges, catalog, limit, default_start)
+    return forward.per_path(forward.periods(starts, limit, days_per_period), catalog)
 
 
-def next_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_watermark(spark: SparkSession, data_dir: str, limit: datetime = AS_OF) -> DataFrame:
     """Up to when the lagging plants would be complete after loading one more day per pot."""
-    catalog, ranges = read_catalog(spark, data_dir), _ranges(spark, data_dir)
-    windows = forward.next_day_windows(forward.pot_starts(ranges, catalog, AS_OF), AS_OF)
-    return forward.watermarks(checkpoint(windows), due_plants(ranges, catalog.plants, AS_OF))
+    catalog, ranges = read_catalog(spark, data_dir), checkpoint(read_ranges(spark, data_dir))
+    windows = forward.next_day_windows(forward.pot_starts(ranges, catalog, limit), limit)
+    return forward.watermarks(checkpoint(windows), of_due_plants(catalog.plants, ranges, limit))
 
 
-def backward_window_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def backward_window_plan(
+    spark: SparkSession, data_dir: str, days: int = BACKWARD_DAYS
+) -> DataFrame:
     """The daily windows of every path that one backward run would cover."""
     catalog = read_catalog(spark, data_dir)
-    pots = backward.frontiers(_ranges(spark, data_dir), catalog)
-    return forward.per_path(backward.daily_windows(pots), catalog)
+    pots = backward.frontiers(read_ranges(spark, data_dir), catalog)
+    return forward.per_path(backward.daily_windows(pots, days), catalog)
 
 
-def batch_window_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly batches up to today, with the tags and readings of each."""
+def batch_window_plan(spark: SparkSession, data_dir: str, limit: datetime = AS_OF) -> DataFrame:
+    """The weekly batches up to the limit, with the tags and readings of each."""
     return batch_volumes(
         read_table(spark, data_dir, "readings"),
         read_table(spark, data_dir, "batch_tags"),
-        Batches(LOAD_START.date(), AS_OF.date(), days=7, include_partial=True),
+        Batches(LOAD_START.date(), limit.date(), days=7, include_partial=True),
     )
 
 
-def empty_window_look_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
+def empty_window_look_ahead(
+    spark: SparkSession, data_dir: str, limit: datetime = AS_OF
+) -> DataFrame:
     """How many days each requested window must grow before it holds a reading."""
     return look_ahead_report(
         read_table(spark, data_dir, "readings"),
         read_catalog(spark, data_dir),
         read_table(spark, data_dir, "extract_requests"),
-        AS_OF,
+        limit,
     )

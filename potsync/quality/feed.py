@@ -1,52 +1,105 @@
 """Profiles of the feed of readings: volume, lateness, value ranges, and collisions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from potsync.functions import clock, exprs
+from potsync.functions import ColumnOrName, clock
 from potsync.functions.values import finite, is_finite
 from potsync.operators.catalog import TagCatalog
+from potsync.operators.reshape import reading_order
 from potsync.schemas import POT
 
 
+def _landing_delay() -> Column:
+    return clock.micros_between("ts", "landed_at") / clock.MICROS
+
+
+def _percentiles(value: ColumnOrName, accuracy: int, **ranks: float) -> list[Column]:
+    """Named percentiles, which Spark takes from one shared sketch."""
+    found = F.percentile_approx(value, list(ranks.values()), accuracy)
+    return [found[position].alias(name) for position, name in enumerate(ranks)]
+
+
 def second_collisions(readings: DataFrame, catalog: TagCatalog) -> DataFrame:
     """Per pot and kind, what is lost by keeping only the first reading of each second.
 
     A second is *masked* if its first reading has no value although a later one has.
     """
-    column = [*POT, "kind"]
+    column, number = [*POT, "kind"], finite("numval")
     return (
         catalog.label(readings)
         .select("seq", *column, "tag_rank", "ts", "numval")
         .distinct()
-        .groupBy(*exprs(f"{clock.second_number('ts')} AS second", *column))
+        .withColumn("place", reading_order())
+        .groupBy(clock.epoch_seconds("ts"), *column)
         .agg(
-            *exprs(
-                "count(*) AS readings",
-                "min_by(numval, struct(tag_rank, ts, seq)) IS NULL AND count(numval) > 0 AS masked",
-                f"max({finite('numval')}) - min({finite('numval')}) AS spread",
-            )
+            F.count("*").alias("readings"),
+            (F.min_by("numval", "place").isNull() & (F.count("numval") > 0)).alias("masked"),
+            (F.max(number) - F.min(number)).alias("spread"),
         )
         .groupBy(*column)
         .agg(
-            *exprs(
-                "count(*) AS second_count",
-                "count_if(readings > 1) AS collided_seconds",
-                "sum(readings - 1) AS dropped_readings",
-                "count_if(masked) AS masked_seconds",
-                "max(spread) AS max_spread",
-            )
+            F.count("*").alias("second_count"),
+            F.count_if(F.col("readings") > 1).alias("collided_seconds"),
+            F.sum(F.col("readings") - 1).alias("dropped_readings"),
+            F.count_if("masked").alias("masked_seconds"),
+            F.max("spread").alias("max_spread"),
+        )
+    )
+
+
+def resent_readings(readings: DataFrame) -> DataFrame:
+    """Per tag and month, the measurements that were sent again under a new landing number.
+
+    The loads keep the first delivery, so a *revised* measurement, whose last delivery has another
+    number, is a correction that never reaches their tables.
+    """
+    first, last = F.col("first_value"), F.col("last_value")
+    return (
+        readings.groupBy("ts", "tag")
+        .agg(
+            (F.min("seq") < F.max("seq")).alias("was_resent"),
+            F.min_by("numval", "seq").alias("first_value"),
+            F.max_by("numval", "seq").alias("last_value"),
+        )
+        .where("was_resent")
+        .groupBy("tag", clock.month_key("ts").alias("ym"))
+        .agg(
+            F.count("*").alias("resent_count"),
+            F.count_if(~first.eqNullSafe(last)).alias("revised_count"),
+            F.max(finite(F.abs(last - first))).alias("max_revision"),
+        )
+    )
+
+
+def clocks_ahead(readings: DataFrame, tolerance: int = 0) -> DataFrame:
+    """The tags with readings stamped more than ``tolerance`` seconds after they landed.
+
+    Such a clock makes a pot look further loaded than it is, and closes a stream's seconds early.
+    """
+    return (
+        readings.select("seq", "tag", "landed_at", (-_landing_delay()).alias("lead"))
+        .where(F.col("lead") > tolerance)
+        .distinct()
+        .groupBy("tag")
+        .agg(
+            F.count("*").alias("reading_count"),
+            F.max("lead").alias("max_lead_seconds"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
         )
     )
 
 
 def value_quantiles(readings: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Each tag's monthly 1st, 50th and 99th percentile, within ``1 / accuracy`` in rank."""
-    quantiles = f"percentile_approx(numval, array(0.01D, 0.5D, 0.99D), {accuracy})"
     return (
         readings.where(is_finite("numval"))
-        .groupBy(*exprs("tag", f"{clock.month_key('ts')} AS ym"))
-        .agg(*exprs("count(*) AS value_count", f"{quantiles} AS q"))
-        .selectExpr("tag", "ym", "value_count", "q[0] AS p01", "q[1] AS p50", "q[2] AS p99")
+        .groupBy("tag", clock.month_key("ts").alias("ym"))
+        .agg(
+            F.count("*").alias("value_count"),
+            *_percentiles("numval", accuracy, p01=0.01, p50=0.5, p99=0.99),
+        )
     )
 
 
@@ -55,19 +108,17 @@ def landing_delays(readings: DataFrame, catalog: TagCatalog, accuracy: int = 10_
 
     The counts are exact, and the percentiles are within ``1 / accuracy`` in rank.
     """
+    delay = F.col("delay")
     return (
         catalog.label(readings)
-        .selectExpr("plant", f"{clock.micros_between('ts', 'landed_at')} / {clock.MICROS} AS delay")
+        .withColumn("delay", _landing_delay())
         .groupBy("plant")
         .agg(
-            *exprs(
-                "count(*) AS reading_count",
-                f"count_if(delay > {clock.HOUR}) AS over_hour",
-                f"count_if(delay > {clock.DAY}) AS over_day",
-                f"percentile_approx(delay, array(0.5D, 0.95D, 0.999D), {accuracy}) AS q",
-            )
+            F.count("*").alias("reading_count"),
+            F.count_if(delay > clock.HOUR).alias("over_hour"),
+            F.count_if(delay > clock.DAY).alias("over_day"),
+            *_percentiles(delay, accuracy, p50=0.5, p95=0.95, p999=0.999),
         )
-        .selectExpr("* EXCEPT (q)", "q[0] AS p50", "q[1] AS p95", "q[2] AS p999")
     )
 
 
@@ -76,8 +127,8 @@ def heavy_tags(readings: DataFrame, min_percent: float = 1) -> DataFrame:
 
     Counts per tag are merged before the shuffle, so exact ones cost no more than a sketch.
     """
-    counts = readings.groupBy(*exprs(f"{clock.month_key('ts')} AS ym", "tag")).agg(
-        *exprs("count(*) AS tag_rows")
-    )
-    months = counts.groupBy("ym").agg(*exprs("sum(tag_rows) AS month_rows"))
-    return counts.join(months, "ym").where(f"tag_rows * 100 >= month_rows * {min_percent}")
+    month = clock.month_key("ts").alias("ym")
+    counts = readings.groupBy(month, "tag").agg(F.count("*").alias("tag_rows"))
+    months = counts.groupBy("ym").agg(F.sum("tag_rows").alias("month_rows"))
+    is_heavy = F.col("tag_rows") * 100 >= F.col("month_rows") * min_percent
+    return counts.join(months, "ym").where(is_heavy)

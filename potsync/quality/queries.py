@@ -1,13 +1,13 @@
 """Ready-made audits over a folder of input tables."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from potsync.defaults import AS_OF
 from potsync.operators.catalog import TagCatalog
 from potsync.quality import feed, sensors, table, tags
-from potsync.sources.tables import read_catalog, read_table
+from potsync.sources.tables import read_catalog, read_ranges, read_table
 
 
 def _both_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, TagCatalog]:
@@ -20,10 +20,18 @@ def tag_catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.audit_catalog(read_catalog(spark, data_dir))
 
 
-def unmapped_and_silent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_and_silent_tags(
+    spark: SparkSession, data_dir: str, limit: datetime = AS_OF
+) -> DataFrame:
     """Tags that never reach the wide table, and valid tags that sent nothing for a week."""
     readings = read_table(spark, data_dir, "readings")
-    return tags.stray_tags(readings, read_catalog(spark, data_dir), AS_OF - timedelta(days=7))
+    return tags.stray_tags(readings, read_catalog(spark, data_dir), limit - timedelta(days=7))
+
+
+def batch_tag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults in the batch tag list that make extractions skip or repeat a tag."""
+    tag_list = read_table(spark, data_dir, "batch_tags")
+    return tags.audit_tag_list(tag_list, read_table(spark, data_dir, "readings"))
 
 
 def repeated_seconds_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +39,12 @@ def repeated_seconds_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.repeated_seconds(read_table(spark, data_dir, "pot_seconds"))
 
 
+def unusable_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plant's wide rows that lie in the wrong month, lack a pot, or hold no value."""
+    wide = read_table(spark, data_dir, "pot_seconds")
+    return table.unusable_rows(wide, read_table(spark, data_dir, "plants"))
+
+
 def wide_source_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table against what the landed readings would give, per pot and day."""
     return table.reconcile(*_both_sides(spark, data_dir))
@@ -48,7 +62,8 @@ def load_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_pending_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many wide rows wait before and after each pot's loaded range."""
-    return table.backlog(*_both_sides(spark, data_dir))
+    readings = read_table(spark, data_dir, "readings")
+    return table.backlog(read_ranges(spark, data_dir), readings, read_catalog(spark, data_dir))
 
 
 def status_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +87,16 @@ def second_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.second_collisions(readings, read_catalog(spark, data_dir))
 
 
+def resent_readings_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag and month, the measurements that were sent again, and how many changed their value."""
+    return feed.resent_readings(read_table(spark, data_dir, "readings"))
+
+
+def clock_ahead_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tags whose readings are stamped later than they landed, and by how much."""
+    return feed.clocks_ahead(read_table(spark, data_dir, "readings"))
+
+
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tag's monthly range of values."""
     return feed.value_quantiles(read_table(spark, data_dir, "readings"))

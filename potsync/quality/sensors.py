@@ -1,24 +1,28 @@
 """What the readings reveal about the sensors: faults, frozen values and normal ranges."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from potsync.functions import clock, exprs
+from potsync.functions import clock
 from potsync.functions.values import finite, is_finite, status_text
-from potsync.operators.ordering import find_runs, first_deliveries
+from potsync.operators.ordering import first_deliveries
+from potsync.operators.runs import find_runs
 from potsync.operators.sizing import measure
 from potsync.session import materialize
 
 
 def status_episodes(readings: DataFrame) -> DataFrame:
     """Runs of readings that carry the same fault or state text in place of a number."""
-    statuses = first_deliveries(readings, f"IF(numval IS NULL, {status_text('strval')}, NULL)")
-    return find_runs(statuses, ["tag"], value="value").selectExpr(
+    statuses = first_deliveries(readings, F.when(F.isnull("numval"), status_text("strval")))
+    return find_runs(statuses, ["tag"]).select(
         "tag",
         "start_ts",
         "end_ts",
-        "value AS status",
-        "point_count AS reading_count",
-        "next_ts AS cleared_ts",
+        F.col("value").alias("status"),
+        F.col("point_count").alias("reading_count"),
+        F.col("next_ts").alias("cleared_ts"),
     )
 
 
@@ -28,9 +32,15 @@ def frozen_runs(
     """Runs in which a sensor repeats exactly the same number for ``min_length`` seconds or more."""
     numbers = first_deliveries(readings, finite("numval"))
     return (
-        find_runs(numbers, ["tag"], value="value", max_gap=max_gap, min_points=min_readings)
-        .where(f"end_ts - start_ts >= {clock.seconds(min_length)}")
-        .selectExpr("tag", "start_ts", "end_ts", "value AS numval", "point_count AS reading_count")
+        find_runs(numbers, ["tag"], max_gap=max_gap, min_points=min_readings)
+        .where(clock.micros_between("start_ts", "end_ts") >= min_length * clock.MICROS)
+        .select(
+            "tag",
+            "start_ts",
+            "end_ts",
+            F.col("value").alias("numval"),
+            F.col("point_count").alias("reading_count"),
+        )
     )
 
 
@@ -42,36 +52,38 @@ def clipped_baselines(readings: DataFrame, deviations: float = 3, max_clips: int
     """
     values = readings.where(is_finite("numval")).select("seq", "tag", "numval").distinct()
     values = materialize(values.drop("seq"), "finite-values")
-    reach = f"{float(deviations)}D * spread"
-    statistics = exprs(
-        "count(*) AS kept_count",
-        "avg(numval) AS mean_val",
-        "min(numval) AS min_val",
-        "max(numval) AS max_val",
-        "stddev_samp(numval) AS spread",
-    )
-    summary = values.groupBy("tag").agg(*exprs("count(*) AS value_count"), *statistics)
-    baselines = None
-    for clips in range(max_clips + 1):
-        state = measure(
-            summary.selectExpr(
-                "*",
-                f"greatest(min_val, mean_val - {reach}) AS low",
-                f"least(max_val, mean_val + {reach}) AS high",
-            ).selectExpr(
-                "*",
-                f"{clips < max_clips} AND min_val < max_val AND low <= high"
-                " AND (min_val < low OR max_val > high) AS drops_more",
-            ),
-            "count_if(drops_more) AS unsettled",
-        )
-        settled = state.frame.where("NOT drops_more").selectExpr(
-            "tag", "value_count", "kept_count", f"{clips} AS rounds", "mean_val", "min_val", "max_val"
-        )
-        baselines = settled if baselines is None else baselines.unionByName(settled)
+
+    mean, least, greatest = F.avg("numval"), F.min("numval"), F.max("numval")
+    reach = F.stddev_samp("numval") * deviations
+    low, high = F.greatest(least, mean - reach), F.least(greatest, mean + reach)
+    has_outliers = (least < greatest) & (low <= high) & ((least < low) | (greatest > high))
+    statistics = [
+        F.count("*").alias("kept_count"),
+        mean.alias("mean_val"),
+        least.alias("min_val"),
+        greatest.alias("max_val"),
+        F.when(has_outliers, low).alias("low"),
+        F.when(has_outliers, high).alias("high"),
+    ]
+
+    baselines = []
+    summary = values.groupBy("tag").agg(F.count("*").alias("value_count"), *statistics)
+    for clips in range(max_clips):
+        state = measure(summary, unsettled=F.count("low"))
+        baselines.append(_baselines(state.frame.where(F.isnull("low")), clips))
         if not state.figures["unsettled"]:
             break
-        bounds = state.join_side.where("drops_more").select("tag", "value_count", "low", "high")
-        kept = values.join(bounds, "tag").where("numval BETWEEN low AND high")
-        summary = kept.groupBy("tag", "value_count").agg(*statistics)
-    return baselines
+        summary = (
+            values.join(state.join_side.select("tag", "value_count", "low", "high"), "tag")
+            .where(F.col("numval").between(F.col("low"), F.col("high")))
+            .groupBy("tag", "value_count")
+            .agg(*statistics)
+        )
+    else:
+        baselines.append(_baselines(summary, max_clips))
+    return reduce(DataFrame.unionByName, baselines)
+
+
+def _baselines(summary: DataFrame, clips: int) -> DataFrame:
+    counts = ["value_count", "kept_count", F.lit(clips).alias("rounds")]
+    return summary.select("tag", *counts, "mean_val", "min_val", "max_val")

@@ -1,102 +1,109 @@
 """Repeats, holes and disagreements in the wide table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from potsync.functions import clock, exprs
+from potsync.functions import clock
+from potsync.functions.integers import bit_of, mask_of
 from potsync.operators.catalog import TagCatalog
-from potsync.operators.ordering import carry_forward, over
-from potsync.operators.progress import pot_ranges
+from potsync.operators.counting import count_distinct
+from potsync.operators.ordering import carry_forward
+from potsync.operators.progress import is_misfiled
 from potsync.operators.reshape import to_wide_seconds
 from potsync.operators.sizing import broadcast_if_small
 from potsync.schemas import ANODE_KINDS, KINDS, POT, POT_MONTH, POT_SECOND
 
 
-def _by_minute(rows: DataFrame) -> DataFrame:
-    """Add the ``second`` of ``ts``, its ``minute``, and its ``bit`` within that minute."""
-    return rows.selectExpr("*", f"{clock.second_number('ts')} AS second").selectExpr(
-        "*", f"second DIV {clock.MINUTE} AS minute", f"{clock.second_bit('second')} AS bit"
-    )
-
-
 def repeated_seconds(wide: DataFrame) -> DataFrame:
     """Per partition, how many seconds are stored more than once, and how many of those differ."""
     return (
-        wide.groupBy(*exprs(*POT_SECOND, *KINDS))
-        .agg(*exprs("count(*) AS copies"))
+        wide.groupBy(*POT_SECOND, *KINDS)
+        .count()
         .groupBy(*POT_SECOND)
-        .agg(*exprs("sum(copies) AS copies", "count(*) AS versions"))
+        .agg(F.sum("count").alias("copies"), F.count("*").alias("versions"))
         .groupBy(*POT_MONTH)
         .agg(
-            *exprs(
-                "sum(copies) AS row_count",
-                "count(*) AS second_count",
-                "count_if(copies > 1) AS repeated_seconds",
-                "count_if(versions > 1) AS conflicting_seconds",
-            )
+            F.sum("copies").alias("row_count"),
+            F.count("*").alias("second_count"),
+            F.count_if(F.col("copies") > 1).alias("repeated_seconds"),
+            F.count_if(F.col("versions") > 1).alias("conflicting_seconds"),
         )
     )
 
 
+def unusable_rows(wide: DataFrame, plants: DataFrame) -> DataFrame:
+    """Per plant, the rows that mislead the loads or that analyses leave out.
+
+    Misfiled rows hide from a search in the edge months. Rows without a pot or without values count
+    as loaded although they say nothing. Plants that are not ``requested`` are no longer kept up.
+    """
+    return (
+        wide.groupBy("plant")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(is_misfiled()).alias("misfiled_rows"),
+            F.count_if(F.isnull("pot")).alias("rows_without_pot"),
+            F.count_if(F.coalesce(*KINDS).isNull()).alias("rows_without_values"),
+        )
+        .join(plants.select("plant", F.lit(True).alias("requested")), "plant", "left")
+        .fillna(False, ["requested"])
+    )
+
+
 def reconcile(wide: DataFrame, readings: DataFrame, catalog: TagCatalog) -> DataFrame:
     """Per pot and day, how the stored seconds compare with those that the readings would give.
 
     Grouping by all values treats nulls and NaNs as equal. A second agrees if both sides together
     leave a single version of it.
     """
-    source = to_wide_seconds(catalog.label(readings)).selectExpr("*", "false AS stored")
-    table = wide.where("pot IS NOT NULL").selectExpr("*", "true AS stored")
+    source = to_wide_seconds(catalog.label(readings)).withColumn("stored", F.lit(False))
+    table = wide.where(F.isnotnull("pot")).withColumn("stored", F.lit(True))
+    stored, in_table, in_source = F.col("stored"), F.col("in_table"), F.col("in_source")
     return (
         source.unionByName(table)
-        .groupBy(*exprs(*POT, "ts", *KINDS))
-        .agg(*exprs("bool_or(stored) AS in_table", "bool_or(NOT stored) AS in_source"))
+        .groupBy(*POT, "ts", *KINDS)
+        .agg(F.bool_or(stored).alias("in_table"), F.bool_or(~stored).alias("in_source"))
         .groupBy(*POT, "ts")
         .agg(
-            *exprs(
-                "bool_or(in_table) AS in_table",
-                "bool_or(in_source) AS in_source",
-                "count(*) AS versions",
-            )
+            F.bool_or(in_table).alias("in_table"),
+            F.bool_or(in_source).alias("in_source"),
+            (F.count("*") == 1).alias("agrees"),
         )
-        .groupBy(*exprs(*POT, f"{clock.day_of('ts')} AS day"))
+        .groupBy(*POT, clock.day_of("ts").alias("day"))
         .agg(
-            *exprs(
-                "count_if(in_table AND in_source AND versions = 1) AS equal_seconds",
-                "count_if(in_table AND in_source AND versions > 1) AS differing_seconds",
-                "count_if(NOT in_table) AS source_only",
-                "count_if(NOT in_source) AS table_only",
-            )
+            F.count_if(in_table & in_source & F.col("agrees")).alias("equal_seconds"),
+            F.count_if(in_table & in_source & ~F.col("agrees")).alias("differing_seconds"),
+            F.count_if(~in_table).alias("source_only"),
+            F.count_if(~in_source).alias("table_only"),
         )
     )
 
 
 def day_coverage(wide: DataFrame) -> DataFrame:
     """A calendar of each pot's loaded range with the distinct seconds of each day, even if none."""
-    conditions = {
-        "loaded_seconds": "true",
-        "voltage_seconds": "v IS NOT NULL",
-        "current_seconds": "i IS NOT NULL",
-        "anode_seconds": f"coalesce({', '.join(ANODE_KINDS)}) IS NOT NULL",
+    by_kind = {
+        "voltage_seconds": F.isnotnull("v"),
+        "current_seconds": F.isnotnull("i"),
+        "anode_seconds": F.coalesce(*ANODE_KINDS).isNotNull(),
     }
-    masks = (f"bit_or(IF({test}, bit, 0L)) AS {name}" for name, test in conditions.items())
-    days = (
-        _by_minute(wide.where("pot IS NOT NULL"))
-        .groupBy(*exprs(*POT, f"{clock.day_of('ts')} AS loaded_day", "minute"))
-        .agg(*exprs(*masks))
-        .groupBy(*POT, "loaded_day")
-        .agg(*exprs(*(f"sum(bit_count({name})) AS {name}" for name in conditions)))
-    )
-    last_empty_day = f"date_sub(lead(loaded_day) {over(POT, 'loaded_day')}, 1)"
-    loaded, *by_kind = (f"IF(day = loaded_day, {name}, 0L) AS {name}" for name in conditions)
+    dated = wide.where(F.isnotnull("pot")).withColumn("loaded_day", clock.day_of("ts"))
+    days = count_distinct(dated, [*POT, "loaded_day"], clock.epoch_seconds("ts"), **by_kind)
+
+    # Each loaded day brings along the empty days up to the next loaded one.
+    following = F.lead("loaded_day").over(Window.partitionBy(*POT).orderBy("loaded_day"))
+
+    def unless_empty(count: str) -> Column:
+        return F.when(F.col("days_later") == 0, F.col(count)).otherwise(0)
+
     return (
-        days.selectExpr("*", f"coalesce({last_empty_day}, loaded_day) AS through")
-        .selectExpr("*", "explode(sequence(0, datediff(through, loaded_day))) AS days_later")
-        .selectExpr("*", "date_add(loaded_day, days_later) AS day")
-        .selectExpr(
+        days.withColumn("empty_days", F.zeroifnull(F.datediff(following, "loaded_day") - 1))
+        .withColumn("days_later", F.explode(F.sequence(F.lit(0), "empty_days")))
+        .select(
             *POT,
-            "day",
-            loaded,
-            f"IF(day = loaded_day, loaded_seconds / {clock.DAY}, 0D) AS coverage",
-            *by_kind,
+            F.date_add("loaded_day", "days_later").alias("day"),
+            unless_empty("distinct_count").alias("loaded_seconds"),
+            (unless_empty("distinct_count") / clock.DAY).alias("coverage"),
+            *(unless_empty(name).alias(name) for name in by_kind),
         )
     )
 
@@ -106,69 +113,79 @@ def gaps(
 ) -> DataFrame:
     """Holes of ``min_length`` seconds or more, and how many of their seconds have readings.
 
-    Both inputs shrink to one row per pot and minute, since no such hole fits inside a minute. A
-    minute's first loaded second closes a hole and its last opens one. Readings before, after and
-    in between are credited to the hole that was opened last, so no range join is needed.
+    Both inputs shrink to one row per pot and minute, since no such hole fits inside a minute. The
+    readings around the loaded seconds are credited to the hole that was opened last, so no range
+    join is needed.
     """
     if min_length < clock.MINUTE:
         raise ValueError("holes shorter than a minute are not tracked")
-    loaded = _by_minute(wide.where("pot IS NOT NULL")).select(*POT, "minute", "second")
-    landed = _by_minute(catalog.label(readings)).select(*POT, "minute", "bit")
+    second = clock.epoch_seconds("ts")
+    minute = mask_of(second).alias("minute")
+    loaded = wide.where(F.isnotnull("pot")).select(*POT, minute, second.alias("loaded"))
+    landed = catalog.label(readings).select(*POT, minute, bit_of(second).alias("landed"))
     minutes = (
         loaded.unionByName(landed, allowMissingColumns=True)
         .groupBy(*POT, "minute")
-        .agg(*exprs("min(second) AS head", "max(second) AS tail", "bit_or(bit) AS landed"))
-    )
-
-    def event(at: str, opens: str, closes: str, bits: str) -> str:
-        return (
-            f"named_struct('ts', {clock.from_second_number(at)}, 'gap_start', BIGINT({opens}),"
-            f" 'gap_end', BIGINT({closes}), 'recoverable', coalesce(bit_count(landed & {bits}), 0))"
+        .agg(
+            F.min("loaded").alias("head"),
+            F.max("loaded").alias("tail"),
+            F.zeroifnull(F.bit_or("landed")).alias("landed"),
         )
-
-    start = f"minute * {clock.MINUTE}"
-    inside = event(start, "NULL", "NULL", "-1L")
-    closing = event(start, "NULL", "head", f"({clock.second_bit('head')} - 1)")
-    opening = event(f"{start} + 1", "tail + 1", "NULL", f"(-2 * {clock.second_bit('tail')})")
-    events = minutes.selectExpr(
-        *POT, f"inline(IF(head IS NULL, array({inside}), array({closing}, {opening})))"
     )
     return (
-        carry_forward(events, POT, ["gap_start"])
-        .groupBy(*POT, "gap_start")
-        .agg(*exprs("max(gap_end) AS gap_end", "sum(recoverable) AS recoverable_seconds"))
-        .where(f"gap_end - gap_start >= {min_length}")
-        .selectExpr(
-            *POT,
-            f"{clock.from_second_number('gap_start')} AS gap_start",
-            f"{clock.from_second_number('gap_end')} AS gap_end",
-            "gap_end - gap_start AS missing_seconds",
-            "recoverable_seconds",
+        carry_forward(_parts_of_holes(minutes), POT, ["opened"])
+        .groupBy(*POT, "opened")
+        .agg(
+            clock.from_epoch_seconds("opened").alias("gap_start"),
+            clock.from_epoch_seconds(F.max("closed")).alias("gap_end"),
+            (F.max("closed") - F.col("opened")).alias("missing_seconds"),
+            F.sum(F.bit_count("landed")).alias("recoverable_seconds"),
         )
+        .where(F.col("missing_seconds") >= min_length)
+        .drop("opened")
     )
 
 
-def backlog(wide: DataFrame, readings: DataFrame, catalog: TagCatalog) -> DataFrame:
+def _parts_of_holes(minutes: DataFrame) -> DataFrame:
+    """The unloaded ends of each minute, with the bits of their seconds that have readings.
+
+    The part before the first loaded second closes a hole, and the part after the last opens one.
+    A minute without loaded seconds is a single part that does neither.
+    """
+    minute, head, tail, landed = map(F.col, ("minute", "head", "tail", "landed"))
+    never = F.lit(None).cast("long")
+
+    def part(place: Column, bits: Column, opened: Column = never, closed: Column = never) -> Column:
+        return F.struct(
+            clock.from_epoch_seconds(place).alias("ts"),
+            bits.alias("landed"),
+            opened.alias("opened"),
+            closed.alias("closed"),
+        )
+
+    before = part(minute, landed.bitwiseAND(bit_of(head) - 1), closed=head)
+    after = part(minute + 1, landed.bitwiseAND(bit_of(tail) * -2), opened=tail + 1)
+    parts = F.when(head.isNull(), F.array(part(minute, landed))).otherwise(F.array(before, after))
+    return minutes.select(*POT, F.inline(parts))
+
+
+def backlog(ranges: DataFrame, readings: DataFrame, catalog: TagCatalog) -> DataFrame:
     """The readings and distinct seconds that wait before and after each pot's loaded range.
 
     A bit per second is as cheap to merge as a sketch would be, and makes the count exact.
     """
-    ranges = pot_ranges(wide).selectExpr(
-        *POT,
-        f"{clock.second_number('min_ts')} AS first_loaded",
-        f"{clock.second_number('max_ts')} AS last_loaded",
-    )
+    second = clock.epoch_seconds("ts")
     direction = (
-        "CASE WHEN first_loaded IS NULL THEN 'unloaded' WHEN second < first_loaded THEN 'backward'"
-        " WHEN second > last_loaded THEN 'forward' END"
+        F.when(F.isnull("min_ts"), "unloaded")
+        .when(second < clock.epoch_seconds("min_ts"), "backward")
+        .when(second > clock.epoch_seconds("max_ts"), "forward")
     )
-    return (
-        _by_minute(catalog.label(readings))
+    waiting = (
+        catalog.label(readings)
         .join(broadcast_if_small(ranges), POT, "left")
-        .selectExpr("*", f"{direction} AS direction")
-        .where("direction IS NOT NULL")
-        .groupBy(*POT, "direction", "minute")
-        .agg(*exprs("count(*) AS readings", "bit_or(bit) AS landed"))
-        .groupBy(*POT, "direction")
-        .agg(*exprs("sum(readings) AS reading_count", "sum(bit_count(landed)) AS pending_seconds"))
+        .withColumn("direction", direction)
+        .where(F.isnotnull("direction"))
+    )
+    return count_distinct(waiting, [*POT, "direction"], second).withColumnsRenamed(
+        {"row_count": "reading_count", "distinct_count": "pending_seconds"}
     )

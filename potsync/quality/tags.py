@@ -1,37 +1,43 @@
-"""Whether the catalog is complete, and whether it agrees with what the historian sends."""
+"""Whether the hand-kept tag lists are complete, and agree with what the historian sends."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from potsync.functions import clock, exprs
+from potsync.functions import clock
+from potsync.functions.intervals import interval_seconds
 from potsync.operators.catalog import TagCatalog, expected_kinds
+from potsync.operators.counting import count_distinct
 from potsync.operators.sizing import measure
 from potsync.schemas import POT
 
 
+def _reporting_spans(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("tag").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+
+
 def audit_catalog(catalog: TagCatalog) -> DataFrame:
     """Per pot, the kinds that have no tag and those that have several."""
+    missing, doubled = F.array_except(expected_kinds(), "present"), F.sort_array("doubled")
     return (
         catalog.tags()
         .groupBy(*POT, "kind")
-        .agg(*exprs("count(*) AS tags"))
+        .count()
         .groupBy(*POT)
         .agg(
-            *exprs(
-                "sum(tags) AS tag_count",
-                "collect_list(kind) AS present",
-                "sort_array(collect_list(IF(tags > 1, kind, NULL))) AS doubled",
-            )
+            F.sum("count").alias("tag_count"),
+            F.collect_list("kind").alias("present"),
+            F.collect_list(F.when(F.col("count") > 1, F.col("kind"))).alias("doubled"),
         )
         .join(catalog.plants, "plant")
-        .selectExpr(
+        .select(
             *POT,
             "tag_count",
-            f"array_join(array_except({expected_kinds()}, present), ',') AS missing_kinds",
-            "array_join(doubled, ',') AS doubled_kinds",
+            F.array_join(missing, ",").alias("missing_kinds"),
+            F.array_join(doubled, ",").alias("doubled_kinds"),
+            (F.size(missing) + F.size(doubled) == 0).alias("is_complete"),
         )
-        .selectExpr("*", "missing_kinds = '' AND doubled_kinds = '' AS is_complete")
     )
 
 
@@ -41,21 +47,42 @@ def stray_tags(readings: DataFrame, catalog: TagCatalog, silent_before: datetime
     Counting distinct readings takes a shuffle of their numbers, so the findings come first and
     only the readings of those tags are counted.
     """
-    seen = readings.groupBy("tag").agg(*exprs("min(ts) AS first_ts", "max(ts) AS last_ts"))
     finding = (
-        "CASE WHEN kind IS NULL THEN 'unmapped' WHEN last_ts IS NULL THEN 'never_read'"
-        f" WHEN last_ts < {clock.literal(silent_before)} THEN 'silent' END"
+        F.when(F.isnull("kind"), "unmapped")
+        .when(F.isnull("last_ts"), "never_read")
+        .when(F.col("last_ts") < clock.literal(silent_before), "silent")
     )
     findings = measure(
-        seen.join(catalog.tags(), "tag", "full")
-        .selectExpr("tag", f"{finding} AS finding", "first_ts", "last_ts")
-        .where("finding IS NOT NULL")
+        _reporting_spans(readings)
+        .join(catalog.tags(), "tag", "full")
+        .select("tag", finding.alias("finding"), "first_ts", "last_ts")
+        .where(F.isnotnull("finding"))
     )
-    counts = (
-        readings.join(findings.join_side, "tag", "left_semi")
-        .groupBy("tag")
-        .agg(*exprs("count(DISTINCT seq) AS readings"))
+    counts = count_distinct(readings.join(findings.join_side, "tag", "left_semi"), ["tag"], "seq")
+    reading_count = F.zeroifnull("distinct_count").alias("reading_count")
+    return findings.frame.join(counts, "tag", "left").select(
+        "tag", "finding", reading_count, "first_ts", "last_ts"
     )
-    return findings.frame.join(counts, "tag", "left").selectExpr(
-        "tag", "finding", "coalesce(readings, 0) AS reading_count", "first_ts", "last_ts"
+
+
+def audit_tag_list(tag_list: DataFrame, readings: DataFrame) -> DataFrame:
+    """``(tag, finding)`` for everything that makes a batch extraction skip or repeat a tag."""
+    tests = {
+        "no_creation_date": F.isnull("creationdate"),
+        "unreadable_interval": F.col("has_unreadable"),
+        "conflicting_entries": F.col("entries") > 1,
+        "never_read": F.isnull("first_ts"),
+        "read_before_creation": clock.day_of("first_ts") < F.col("creationdate"),
+    }
+    findings = F.array_compact(F.array(*(F.when(test, name) for name, test in tests.items())))
+    return (
+        tag_list.distinct()
+        .groupBy("tag")
+        .agg(
+            F.count("*").alias("entries"),
+            F.min("creationdate").alias("creationdate"),
+            F.bool_or(interval_seconds("sample_interval").isNull()).alias("has_unreadable"),
+        )
+        .join(_reporting_spans(readings), "tag", "left")
+        .select("tag", F.explode(findings).alias("finding"))
     )

@@ -19,6 +19,7 @@ TEXTS = ArrayType(TEXT)
 INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()
+DOUBLES = ArrayType(DOUBLE)
 DATE = DateType()
 TIME = TimestampNTZType()
 

@@ -4,6 +4,8 @@ import secrets
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from potsync.paths import StoragePath
+
 
 def parquet_writer(rows: DataFrame, mode: str, compression: str = "snappy") -> DataFrameWriter:
     """A writer that commits only its own files.
@@ -18,5 +20,15 @@ def parquet_writer(rows: DataFrame, mode: str, compression: str = "snappy") -> D
 def write_folder(
     rows: DataFrame, location: str, *, replace: bool = False, compression: str = "none"
 ) -> None:
-    """Add rows to an unpartitioned folder, or on request put them in place of its content."""
-    parquet_writer(rows, "overwrite" if replace else "append", compression).save(str(location))
+    """Add rows to an unpartitioned folder, or on request put them in place of its rows.
+
+    A folder that holds anything but Parquet files with the same columns is refused, so a mistyped
+    location can neither wipe nor pollute another data set.
+    """
+    folder = StoragePath(rows.sparkSession, location)
+    if names := folder.names():
+        if not all(name.endswith(".parquet") for name in names) or folder.is_file():
+            raise ValueError(f"{folder} is not a plain folder of Parquet files")
+        if sorted(rows.sparkSession.read.parquet(str(folder)).dtypes) != sorted(rows.dtypes):
+            raise ValueError(f"{folder} holds rows with other columns")
+    parquet_writer(rows, "overwrite" if replace else "append", compression).save(str(folder))

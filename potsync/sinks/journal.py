@@ -1,22 +1,15 @@
 """Saving the input of a step first, so that the next run can finish the step after a stop."""
 
-import time
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from potsync.paths import StoragePath
+from potsync.paths import StoragePath, unique_name
 
 Step = Callable[[DataFrame], None]
 
 
-def unique_name() -> str:
-    """A new name that sorts by the time at which it was made."""
-    return f"{time.time_ns()}-{uuid.uuid4().hex[:12]}"
-
-
 class Journal:
     """A folder of saved frames, each marked ``ready`` for as long as its step is not done."""
 
@@ -28,7 +21,7 @@ class Journal:
     def run(self, rows: DataFrame, step: Step) -> None:
         """Save ``rows``, apply ``step`` to the saved copy, then remove that copy."""
         entry = self._folder / unique_name()
-        rows.write.parquet(f"{entry}/rows")
+        rows.to(self._schema).write.parquet(f"{entry}/rows")
         ready = entry / "ready"
         ready.touch()
         step(self._read(entry))

@@ -1,16 +1,21 @@
 """A Parquet table in partition folders, with appends and upserts that can be repeated."""
 
-from collections.abc import Collection, Sequence
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from potsync.functions import exprs
+from potsync.operators.matching import with_matches, without_matches
+from potsync.operators.sizing import measure
 from potsync.paths import StoragePath
 from potsync.schemas import empty_frame
-from potsync.session import checkpoint, scoped_settings
+from potsync.session import scoped_settings
 from potsync.sinks.folder import parquet_writer
 from potsync.sinks.journal import Journal
 
@@ -27,17 +32,24 @@ _MIN_WRITE_BUCKETS = 256
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
-def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys are not in ``others``; nulls match each other."""
-    same = " AND ".join(f"mine.{key} <=> theirs.{key}" for key in keys)
-    return rows.alias("mine").join(others.alias("theirs"), F.expr(same), "left_anti")
+@dataclass(frozen=True)
+class Changes:
+    """What an upsert did. Later writes to the table do not affect these frames.
+
+    ``per_partition`` has ``rows_written``, ``keys_replaced``, ``rows_replaced`` and the ``latest``
+    value of the sort column. ``per_key`` has ``rows_replaced`` for each key that was stored before.
+    """
+
+    per_partition: DataFrame
+    per_key: DataFrame
 
 
 class PartitionedTable:
     """A table at ``location``, whose files are sorted by the column ``sort_by``.
 
     With a ``name``, the table and its new partitions are registered in the catalog after each
-    write. A partition is identified by its values, joined by slashes.
+    write. A partition is identified by its values, joined by slashes. Those short strings, one per
+    folder, are all that is ever collected.
     """
 
     def __init__(
@@ -60,6 +72,11 @@ class PartitionedTable:
         self._compression = compression
         self._rewrites = Journal(spark, f"{self.path}/_rewrites", schema)
 
+    @cached_property
+    def partition_id(self) -> Column:
+        values = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.partition_by)
+        return F.concat_ws("/", *values)
+
     def is_empty(self) -> bool:
         return not self.path.names()
 
@@ -67,40 +84,44 @@ class PartitionedTable:
         """The table as it is now; empty if it has not been written yet."""
         if self.is_empty():
             return empty_frame(self.spark, self.schema)
-        stored = self.spark.read.schema(self.schema).parquet(str(self.path))
-        return stored.selectExpr(*self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(str(self.path))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that rows fall into: one short string per folder."""
-        return {row[0] for row in rows.select(self._partition_id()).distinct().collect()}
+        """The partitions that rows fall into."""
+        folders = rows.select(*self.partition_by).distinct()
+        return {row[0] for row in folders.select(self.partition_id).collect()}
 
-    def stored_partitions(self, stored: DataFrame) -> set[str]:
-        """The partitions behind a frame from ``read``, known from the file names alone."""
-        found = set()
+    def file_counts(self, stored: DataFrame) -> Counter[str]:
+        """The number of files in each partition of a frame from ``read``. None is opened."""
+        counts = Counter()
         for file in stored.inputFiles():
             folders = file.split("/")[-1 - len(self.partition_by) : -1]
             # A value is escaped once in the folder's name and once more in the file's URI.
             values = (unquote(unquote(folder.partition("=")[2])) for folder in folders)
-            found.add("/".join("" if value == _NULL_FOLDER else value for value in values))
-        return found
+            counts["/".join("" if value == _NULL_FOLDER else value for value in values)] += 1
+        return counts
 
     def only(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
         """The rows of some partitions. On a frame from ``read``, other folders are not opened."""
-        return rows.where(self._partition_id().isin(sorted(partitions)))
+        return rows.where(self.partition_id.isin(sorted(partitions)))
 
     def append(self, rows: DataFrame) -> None:
+        self.recover()
         self._write(rows, "append")
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows whose keys their partition does not hold yet."""
+        """Append the rows whose keys, which must determine ``sort_by``, are not stored yet."""
+        self.recover()
         if not self.is_empty():
-            rows = checkpoint(rows)
-            rows = without_matches(rows, self.only(self.read(), self.partitions_of(rows)), keys)
-        self.append(rows)
+            new = measure(rows, **self._footprint(self._sort_by, self._sort_by))
+            known = with_matches(self._within(self.read(), new.figures), new.join_side, keys)
+            rows = without_matches(new.frame, known.select(*keys).distinct(), keys)
+        self._write(rows, "append")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that have rows. For rows that a rerun can compute again."""
-        self._write(rows, "overwrite")
+        self.recover()
+        self._overwrite(rows)
 
     def rewrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that have rows, where those derive from the table itself.
@@ -108,46 +129,42 @@ class PartitionedTable:
         Spark drops a partition just before it moves the new one in. The rows are therefore saved
         beside the table first, from where ``recover`` completes a rewrite that was stopped.
         """
-        self._rewrites.run(rows, self.overwrite_partitions)
+        self._rewrites.run(rows, self._overwrite)
 
     def recover(self) -> None:
-        self._rewrites.replay(self.overwrite_partitions)
+        """Complete a stopped rewrite. A writer calls this before it plans from the table."""
+        self._rewrites.replay(self._overwrite)
 
-    def count_matches(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add ``rows_replaced``, the number of stored rows that share each row's keys."""
-        return self._count_matches(rows, self.read(), keys)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> Changes:
         """Let each row replace all stored rows with its keys, or add it if there are none.
 
-        ``rows`` must be unique in their keys, which include ``sort_by``, and are read several
-        times. Only partitions in which something is replaced are rewritten; the others are
-        appended to. Returns per partition ``rows_written``, ``keys_replaced``, ``rows_replaced``
-        and the ``latest`` value of ``sort_by``.
+        ``rows`` are read several times and must be unique in their keys, which include ``sort_by``
+        and the partition columns. Only partitions in which something is replaced are rewritten;
+        the others are appended to.
         """
         self.recover()
         stored = self.read()
-        changes = checkpoint(
-            self._count_matches(rows, stored, keys)
-            .groupBy(*self.partition_by)
-            .agg(
-                *exprs(
-                    "count(*) AS rows_written",
-                    "count_if(rows_replaced > 0) AS keys_replaced",
-                    "sum(rows_replaced) AS rows_replaced",
-                    f"max({self._sort_by}) AS latest",
-                )
-            )
+        written = measure(
+            rows.groupBy(*self.partition_by).agg(
+                F.count("*").alias("rows_written"),
+                F.min(self._sort_by).alias("earliest"),
+                F.max(self._sort_by).alias("latest"),
+            ),
+            **self._footprint("earliest", "latest"),
+        )
+        nearby = self._within(stored, written.figures)
+        copies = nearby.groupBy(*keys).agg(F.count("*").alias("rows_replaced"))
+        replaced = measure(
+            with_matches(copies, rows, keys), partitions=F.collect_set(self.partition_id)
         )
-        replaced = dict(changes.select(self._partition_id(), "rows_replaced").collect())
-        clashing = {partition for partition, count in replaced.items() if count}
+
+        clashing = set(replaced.figures["partitions"])
         if clashing:
-            winners = self.only(rows, clashing)
-            kept = without_matches(self.only(stored, clashing), winners, keys)
-            self.rewrite_partitions(kept.unionByName(winners))
-        if added := replaced.keys() - clashing:
-            self.append(self.only(rows, added))
-        return changes
+            kept = without_matches(self.only(stored, clashing), replaced.join_side, keys)
+            self.rewrite_partitions(kept.unionByName(self.only(rows, clashing)))
+        if growing := set(written.figures["partitions"]) - clashing:
+            self._write(self.only(rows, growing), "append")
+        return self._changes(written.frame, replaced.frame)
 
     def register(self) -> None:
         """Make readers see the current files, by location and, if there is one, by name."""
@@ -156,7 +173,7 @@ class PartitionedTable:
         if self.name is None:
             return
         if not catalog.tableExists(self.name):
-            location = str(self.path).replace("\\", "\\\\").replace("'", "\\'")
+            location = self.path.qualified().replace("\\", "\\\\").replace("'", "\\'")
             self.spark.sql(
                 f"CREATE TABLE IDENTIFIER(:name) ({self.schema.toDDL()}) USING parquet"
                 f" PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION '{location}'",
@@ -165,28 +182,40 @@ class PartitionedTable:
         if not self.is_empty():
             catalog.recoverPartitions(self.name)
 
-    def _partition_id(self) -> Column:
-        values = ", ".join(f"coalesce(CAST({name} AS STRING), '')" for name in self.partition_by)
-        return F.expr(f"concat_ws('/', {values})")
-
-    def _count_matches(self, rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-        extremes = F.min(self._sort_by), F.max(self._sort_by)
-        spans = rows.groupBy(self._partition_id()).agg(*extremes).collect()
-        if not spans:
-            return rows.selectExpr("*", "0L AS rows_replaced")
-        partitions, firsts, lasts = zip(*spans)
-        in_span = F.col(self._sort_by).between(str(min(firsts)), str(max(lasts)))
-        counts = self.only(stored, partitions).where(in_span).groupBy(*keys).count()
-        same = " AND ".join(f"mine.{key} <=> theirs.{key}" for key in keys)
-        matched = rows.alias("mine").join(counts.alias("theirs"), F.expr(same), "left")
-        return matched.selectExpr("mine.*", "coalesce(theirs.count, 0) AS rows_replaced")
+    def _footprint(self, earliest: str, latest: str) -> dict[str, Column]:
+        """Aggregates that tell where in the table new rows belong."""
+        return {
+            "partitions": F.collect_set(self.partition_id),
+            "earliest": F.min(earliest).cast("string"),
+            "latest": F.max(latest).cast("string"),
+        }
+
+    def _within(self, stored: DataFrame, footprint: Mapping[str, Any]) -> DataFrame:
+        in_span = F.col(self._sort_by).between(footprint["earliest"], footprint["latest"])
+        return self.only(stored, footprint["partitions"]).where(in_span)
+
+    def _changes(self, written: DataFrame, replaced: DataFrame) -> Changes:
+        per_partition = (
+            written.unionByName(replaced, allowMissingColumns=True)
+            .groupBy(*self.partition_by)
+            .agg(
+                F.sum("rows_written").alias("rows_written"),
+                F.count("rows_replaced").alias("keys_replaced"),
+                F.zeroifnull(F.sum("rows_replaced")).alias("rows_replaced"),
+                F.max("latest").alias("latest"),
+            )
+        )
+        return Changes(per_partition, replaced)
+
+    def _overwrite(self, rows: DataFrame) -> None:
+        self._write(rows, "overwrite")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         spark = rows.sparkSession
         buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _MIN_WRITE_BUCKETS)
         with scoped_settings(spark, _WRITE_SETTINGS):
             clustered = (
-                rows.selectExpr(*self.schema.names)
+                rows.to(self.schema)
                 .hint("rebalance", buckets, *self.partition_by)
                 .sortWithinPartitions(*self.partition_by, self._sort_by)
             )

@@ -2,21 +2,21 @@
 
 import time
 from collections.abc import Sequence
-from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from potsync.operators.matching import without_matches
 from potsync.operators.ordering import first_rows
-from potsync.paths import StoragePath
-from potsync.schemas import LONG, POT_MONTH, WIDE, empty_frame
+from potsync.paths import StoragePath, unique_name
+from potsync.schemas import LONG, POT_MONTH, TEXT, WIDE, empty_frame
 from potsync.sinks.folder import parquet_writer
-from potsync.sinks.journal import unique_name
-from potsync.sinks.partitioned import without_matches
 from potsync.sinks.wide_table import restore_plant
 
+_PLANT_FIELD = StructField("plant", TEXT)
+
 
 class StagingMismatch(ValueError):
     """Staged rows have other columns or types than the table they are meant for."""
@@ -30,7 +30,7 @@ class Staging:
 
     Publishing empties the staging. The entries that this object wrote are removed. Those of other
     runs are listed in a receipt under ``_published`` and never read again; deleting their files is
-    left to whoever owns the folder.
+    left to whoever owns the folder, for whom ``leftovers`` names them.
     """
 
     def __init__(
@@ -55,9 +55,9 @@ class Staging:
         """
         write = f"{unique_name()}-{job}"
         if "append_id" not in rows.columns:
-            rows = rows.selectExpr("*", f"{time.time_ns()}L AS append_id")
+            rows = rows.withColumn("append_id", F.lit(time.time_ns()))
             self._unique_writes.add(write)
-        self._require_fit(rows.schema, "the rows to stage")
+        self._require_fit(rows.schema.fields, "the rows to stage")
         unfinished = self.path / f"_unfinished/{write}"
         unfinished.touch()
         self._own_writes.add(write)
@@ -73,17 +73,12 @@ class Staging:
 
     def pending(self) -> list[str]:
         """The entries that are completely written and not yet published."""
-        unfinished = set((self.path / "_unfinished").names())
-        receipts = self.path / "_published"
-        published = {
-            entry for name in receipts.names() for entry in (receipts / name).read_text().split("\n")
-        }
-        entries = []
-        for plant in self.path.names():
-            if not plant.startswith("plant="):
-                raise StagingMismatch(f"{self.path}/{plant} is not a plant=<code> folder")
-            entries += [f"{plant}/{name}" for name in (self.path / plant).names()]
-        return [e for e in entries if e not in published and _write_of(e) not in unfinished]
+        return [entry for entry, is_pending in self._entries().items() if is_pending]
+
+    def leftovers(self) -> list[str]:
+        """The locations of the entries that are published or half written, and never read."""
+        entries = self._entries()
+        return [f"{self.path}/{entry}" for entry, is_pending in entries.items() if not is_pending]
 
     def read(self, entries: Sequence[str] | None = None) -> DataFrame:
         """The latest row of each key, by default among all pending entries.
@@ -93,15 +88,24 @@ class Staging:
         entries = self.pending() if entries is None else entries
         if not entries:
             return empty_frame(self._spark, self._schema)
+        for entry in entries:
+            if _write_of(entry) not in self._own_writes:
+                self._require_fit([*self._columns_of(entry), _PLANT_FIELD], entry)
+        reader = self._spark.read.schema(self._stored_schema).option("basePath", str(self.path))
+        rows = empty_frame(self._spark, self._stored_schema)
+        # Spark cannot read partition folders of different depths together.
+        for is_nested in (True, False):
+            if alike := [entry for entry in entries if ("/write=" in entry) == is_nested]:
+                files = reader.parquet(*(f"{self.path}/{entry}" for entry in alike))
+                rows = rows.unionByName(restore_plant(files).drop("write"))
+        if self.may_repeat_keys(entries):
+            rows = first_rows(rows, self._keys, [F.desc("append_id")])
+        return rows.drop("append_id")
+
+    def may_repeat_keys(self, entries: Sequence[str]) -> bool:
+        """False if the entries are a single write that is known to hold each key once."""
         writes = {_write_of(entry) for entry in entries}
-        own = [entry for entry in entries if _write_of(entry) in self._own_writes]
-        frames = [self._read_foreign(entry) for entry in entries if entry not in own]
-        if own:
-            frames.append(self._load(self._spark.read.schema(self._stored_schema), own))
-        rows = restore_plant(reduce(DataFrame.unionByName, frames))
-        if len(writes) > 1 or not writes <= self._unique_writes:
-            rows = first_rows(rows, self._keys, "append_id DESC")
-        return rows.selectExpr(*self._schema.names)
+        return len(writes) > 1 or not writes <= self._unique_writes
 
     def retire(self, entries: Sequence[str]) -> None:
         """Take published entries out of the staging, all at once."""
@@ -113,23 +117,31 @@ class Staging:
         if len(own) == len(entries):
             receipt.remove()
 
-    def _read_foreign(self, entry: str) -> DataFrame:
+    def _entries(self) -> dict[str, bool]:
+        """Every entry, and whether it waits to be published."""
+        entries = []
+        for plant in self.path.names():
+            if not plant.startswith("plant="):
+                raise StagingMismatch(f"{self.path}/{plant} is not a plant=<code> folder")
+            entries += [f"{plant}/{name}" for name in (self.path / plant).names()]
+        unfinished = set((self.path / "_unfinished").names())
+        receipts = self.path / "_published"
+        published = set()
+        for name in receipts.names():
+            published.update((receipts / name).read_text().split("\n"))
+        return {e: e not in published and _write_of(e) not in unfinished for e in entries}
+
+    def _columns_of(self, entry: str) -> StructType:
         try:
-            rows = self._load(self._spark.read.option("mergeSchema", True), [entry])
+            return self._spark.read.parquet(f"{self.path}/{entry}", mergeSchema=True).schema
         except Py4JJavaError as error:
             if "CANNOT_MERGE" not in str(error):
                 raise
             raise StagingMismatch(f"the files of {entry} disagree in their types") from error
-        self._require_fit(rows.schema, entry)
-        return rows
-
-    def _load(self, reader, entries: Sequence[str]) -> DataFrame:
-        locations = (f"{self.path}/{entry}" for entry in entries)
-        return reader.option("basePath", str(self.path)).parquet(*locations).drop("write")
 
-    def _require_fit(self, schema: StructType, origin: str) -> None:
+    def _require_fit(self, fields: Sequence[StructField], origin: str) -> None:
         expected = {field.simpleString() for field in self._stored_schema}
-        found = {field.simpleString() for field in schema}
+        found = {field.simpleString() for field in fields}
         if found != expected:
             raise StagingMismatch(
                 f"columns of {origin} do not fit:"

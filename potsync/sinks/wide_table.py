@@ -13,12 +13,26 @@ from potsync.sinks.partitioned import PartitionedTable
 
 def restore_plant(rows: DataFrame) -> DataFrame:
     """Spark reads the folder of an empty plant code back as null, which a plant never is."""
-    return rows.withColumn("plant", F.expr("coalesce(plant, '')"))
+    return rows.withColumn("plant", F.coalesce("plant", F.lit("")))
 
 
 class WideTable(PartitionedTable):
-    def __init__(self, spark: SparkSession, location: str, name: str | None = None):
+    """Snappy Parquet with the same 26 value columns for every plant.
+
+    A pot's loaded range is looked for in its first and last month. If another program has filed
+    rows under the wrong month, ``scan_all_months`` finds the true range at the cost of a full scan.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        name: str | None = None,
+        *,
+        scan_all_months: bool = False,
+    ):
         super().__init__(spark, location, WIDE, POT_MONTH, name=name)
+        self._scan_all_months = scan_all_months
 
     def read(self) -> DataFrame:
         return restore_plant(super().read())
@@ -27,7 +41,7 @@ class WideTable(PartitionedTable):
         """The rows of each pot's first and last month, however long its history is."""
         stored = self.read()
         months = defaultdict(list)
-        for partition in self.stored_partitions(stored):
+        for partition in self.file_counts(stored):
             pot, _, month = partition.rpartition("/")
             months[pot].append(int(month))
         edges = {f"{pot}/{edge(found)}" for pot, found in months.items() for edge in (min, max)}
@@ -35,4 +49,5 @@ class WideTable(PartitionedTable):
 
     def pot_ranges(self) -> DataFrame:
         """``(plant, pot, min_ts, max_ts)`` as of now, unaffected by later writes."""
-        return checkpoint(progress.pot_ranges(self.edge_months()))
+        rows = self.read() if self._scan_all_months else self.edge_months()
+        return checkpoint(progress.pot_ranges(rows))

@@ -1,9 +1,12 @@
-"""Parquet inputs, always read with a declared schema."""
+"""Input tables, always read with a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from potsync import schemas
 from potsync.operators.catalog import TagCatalog
+from potsync.operators.progress import pot_ranges
+from potsync.sinks.wide_table import WideTable
 
 INPUT_SCHEMAS = {
     "readings": schemas.READINGS,
@@ -18,17 +21,41 @@ INPUT_SCHEMAS = {
 }
 
 
+def read_input(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """A Parquet file or folder, or a hand-kept ``.csv`` file whose header names the columns.
+
+    Files are listed anew, so recent appends are seen. A CSV file that does not fit fails the job.
+    """
+    reader = spark.read.schema(schema)
+    if str(location).endswith(".csv"):
+        return reader.csv(str(location), header=True, enforceSchema=False, mode="FAILFAST")
+    return reader.parquet(str(location))
+
+
 def table_location(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, be it one file or a folder of files."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder. Its files are listed anew, so recent appends are seen."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_location(data_dir, name))
+    """One table of a data folder."""
+    return read_input(spark, table_location(data_dir, name), INPUT_SCHEMAS[name])
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> TagCatalog:
     """The tag catalog of all plants of a data folder."""
     listing = read_table(spark, data_dir, "tag_listing")
     return TagCatalog(listing, read_table(spark, data_dir, "plants"))
+
+
+def read_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide rows that tell how far pots are loaded: all, unless the table is partitioned."""
+    table = WideTable(spark, table_location(data_dir, "pot_seconds"))
+    if any(name.startswith("plant=") for name in table.path.names()):
+        return table.edge_months()
+    return read_table(spark, data_dir, "pot_seconds")
+
+
+def read_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded range of each pot in the wide table of a data folder."""
+    return pot_ranges(read_edges(spark, data_dir))

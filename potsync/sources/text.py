@@ -23,5 +23,6 @@ def read_listing_files(spark: SparkSession, files: Mapping[str, str]) -> DataFra
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_name, line)`` for every line of every file in a folder."""
     # Spark reports the name as part of a URI, in which a plus sign stands for itself.
-    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return spark.read.text(str(folder)).selectExpr(f"{name} AS file_name", "value AS line")
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(str(folder))
+    return lines.select(name.alias("file_name"), F.col("value").alias("line"))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from potsync.defaults import SURGE_VOLTS
-from potsync.functions import clock, exprs
+from potsync.functions import clock
+from potsync.functions.integers import bit_of
 from potsync.functions.values import is_finite
 from potsync.operators.catalog import TagCatalog
 from potsync.schemas import DOUBLE, INT, LONG, POT, TEXT, TIME, struct_of
@@ -43,30 +44,34 @@ def voltage_alerts(
     are the bits of one. Windows stay open for late readings unless ``forget_after`` gives a limit
     in seconds.
     """
-    high = catalog.label(readings.where(f"numval > {threshold}D AND {is_finite('numval')}"))
-    timed = high.where("kind = 'v'").selectExpr("*", f"{clock.to_instant('ts')} AS event_time")
+    high = (
+        catalog.label(readings.where((F.col("numval") > threshold) & is_finite("numval")))
+        .where(F.col("kind") == "v")
+        .withColumn("event_time", clock.to_instant("ts"))
+    )
     if forget_after is not None:
-        timed = timed.withWatermark("event_time", f"{forget_after} seconds")
-    bit = clock.second_bit(clock.second_number("ts"))
+        high = high.withWatermark("event_time", f"{forget_after} seconds")
+    seconds = F.bit_or(bit_of(clock.epoch_seconds("ts")))
     return (
-        timed.groupBy(*POT, F.window("event_time", "60 seconds", "20 seconds"))
+        high.groupBy(*POT, F.window("event_time", "60 seconds", "20 seconds"))
         .agg(
-            *exprs(
-                f"BIGINT(bit_count(bit_or({bit}))) AS high_seconds",
-                "min(ts) AS first_high_ts",
-                "max(numval) AS peak_v",
-            )
+            F.bit_count(seconds).cast("long").alias("high_seconds"),
+            F.min("ts").alias("first_high_ts"),
+            F.max("numval").alias("peak_v"),
         )
-        .where(f"high_seconds >= {min_seconds}")
-        .selectExpr("* EXCEPT (window)", f"{clock.from_instant('window.start')} AS window_start")
+        .where(F.col("high_seconds") >= min_seconds)
+        .withColumn("window_start", clock.from_instant("window.start"))
+        .drop("window")
     )
 
 
-def write_alerts(alerts: DataFrame, table: PartitionedTable, runner: StreamRunner) -> StreamingQuery:
+def write_alerts(
+    alerts: DataFrame, table: PartitionedTable, runner: StreamRunner
+) -> StreamingQuery:
     """Write each alert as soon as it is raised, and revise it when more readings arrive."""
 
     def revise(batch: DataFrame) -> None:
-        rows = checkpoint(batch.selectExpr("*", f"{clock.month_key('window_start')} AS ym"))
-        table.upsert(rows, [*POT, "window_start"])
+        rows = checkpoint(batch.withColumn("ym", clock.month_key("window_start")))
+        table.upsert(rows, [*POT, "ym", "window_start"])
 
     return runner.for_each_batch(alerts, "alerts", revise, mode="update")

@@ -25,6 +25,6 @@ def archive_readings(
 
     def store(batch: DataFrame) -> None:
         once = batch.select("seq", *SAMPLES.names).distinct()
-        table.append_missing(once.selectExpr("*", *clock.date_parts("ts")), ["seq"])
+        table.append_missing(once.withColumns(clock.date_parts("ts")), ["seq"])
 
     return runner.for_each_batch(readings, "archive", store)

@@ -1,9 +1,9 @@
 """The current value of every tag."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from potsync.functions import exprs
 from potsync.functions.values import is_finite
 from potsync.schemas import DOUBLE, INT, TEXT, TIME, struct_of
 from potsync.sinks.partitioned import PartitionedTable
@@ -22,19 +22,19 @@ def latest_table(spark: SparkSession, location: str, name: str | None = None) ->
 
 def latest_values(readings: DataFrame) -> DataFrame:
     """Each tag's latest reading and latest finite number; at equal times, the first that landed."""
-    reading = "named_struct('ts', ts, 'priority', ~seq, 'numval', numval, 'strval', strval)"
-    number = "named_struct('ts', ts, 'priority', ~seq, 'numval', numval)"
-    good = f"IF({is_finite('numval')}, {number}, NULL)"
+    precedence = ["ts", F.bitwise_not("seq").alias("priority")]
+    reading = F.struct(*precedence, "numval", "strval")
+    number = F.when(is_finite("numval"), F.struct(*precedence, "numval"))
     return (
         readings.groupBy("tag")
-        .agg(*exprs(f"max({reading}) AS latest", f"max({good}) AS good"))
-        .selectExpr(
+        .agg(F.max(reading).alias("latest"), F.max(number).alias("good"))
+        .select(
             "tag",
-            "latest.ts AS last_ts",
+            F.col("latest.ts").alias("last_ts"),
             "latest.numval",
             "latest.strval",
-            "good.ts AS good_ts",
-            "good.numval AS good_val",
+            F.col("good.ts").alias("good_ts"),
+            F.col("good.numval").alias("good_val"),
         )
     )
 
@@ -42,6 +42,6 @@ def latest_values(readings: DataFrame) -> DataFrame:
 def track_latest(
     readings: DataFrame, table: PartitionedTable, runner: StreamRunner
 ) -> StreamingQuery:
-    """Keep ``table`` current. The state has one row per tag, and is written out after each batch."""
-    current = latest_values(readings).selectExpr("*", f"pmod(hash(tag), {_SHARDS}) AS shard")
+    """Keep ``table`` current. The state has one row per tag and is written out after each batch."""
+    current = latest_values(readings).withColumn("shard", F.pmod(F.hash("tag"), F.lit(_SHARDS)))
     return runner.for_each_batch(current, "latest", table.overwrite_partitions, mode="complete")

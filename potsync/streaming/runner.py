@@ -20,7 +20,9 @@ _STATE_SETTINGS = {
 }
 
 
-def read_landing(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:
+def read_landing(
+    spark: SparkSession, location: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet readings at ``location`` as a stream, oldest file first."""
     reader = spark.readStream.schema(READINGS)
     if files_per_batch is not None:
@@ -45,7 +47,11 @@ class StreamRunner:
     state_partitions: int | None = None
 
     def for_each_batch(
-        self, stream: DataFrame, name: str, action: Callable[[DataFrame], object], mode: str = "append"
+        self,
+        stream: DataFrame,
+        name: str,
+        action: Callable[[DataFrame], object],
+        mode: str = "append",
     ) -> StreamingQuery:
         """Apply ``action`` to every batch. It sees a batch again after a stop."""
 

@@ -5,12 +5,13 @@ allow that by keeping, and emitting with every batch, all sessions ever seen, ea
 task. The sessions are therefore kept in a table, cut at midnight, into which batches are merged.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from potsync.functions import clock, exprs
+from potsync.functions import clock
 from potsync.operators.catalog import TagCatalog
-from potsync.operators.ordering import EARLIER, over
+from potsync.operators.ordering import earlier
 from potsync.schemas import INT, POT, TEXT, TEXTS, TIME, struct_of
 from potsync.session import checkpoint
 from potsync.sinks.partitioned import PartitionedTable
@@ -32,19 +33,25 @@ def track_sessions(
     readings: DataFrame, catalog: TagCatalog, table: PartitionedTable, runner: StreamRunner
 ) -> StreamingQuery:
     """Merge each batch into the months that it touches. Merging one twice changes nothing."""
+    month = clock.month_key("start_ts")
 
     def merge(batch: DataFrame) -> None:
         table.recover()
         # Readings within one bucket are never far enough apart to split a session.
         arrived = checkpoint(
             catalog.label(batch)
-            .groupBy(*exprs(*POT, "tag", f"{clock.bucket_number('ts', MAX_SILENCE)} AS bucket"))
-            .agg(*exprs("min(ts) AS start_ts", "max(ts) AS end_ts", "max(landed_at) AS last_landed_at"))
-            .selectExpr("* EXCEPT (bucket)", f"{clock.month_key('start_ts')} AS ym")
+            .groupBy(*POT, "tag", clock.bucket_second("ts", MAX_SILENCE).alias("bucket"))
+            .agg(
+                F.min("ts").alias("start_ts"),
+                F.max("ts").alias("end_ts"),
+                F.max("landed_at").alias("last_landed_at"),
+            )
+            .drop("bucket")
+            .withColumn("ym", month)
         )
         stored = _per_tag(table.only(table.read(), table.partitions_of(arrived)))
         spells = _join_spans(arrived.unionByName(stored), lane=clock.day_of("start_ts"))
-        table.rewrite_partitions(spells.selectExpr("*", f"{clock.month_key('start_ts')} AS ym"))
+        table.rewrite_partitions(spells.withColumn("ym", month))
 
     return runner.for_each_batch(readings, "sessions", merge)
 
@@ -52,33 +59,34 @@ def track_sessions(
 def read_sessions(table: PartitionedTable) -> DataFrame:
     """One row per session. Only the spells next to a midnight are compared across days."""
     silence = clock.seconds(MAX_SILENCE)
-    day_before, day_after = clock.day_of(f"start_ts - {silence}"), clock.day_of(f"end_ts + {silence}")
-    lane = f"IF({day_before} = {day_after}, {day_after}, NULL)"
-    return _join_spans(_per_tag(table.read()), lane).selectExpr(
-        *POT, "start_ts", "end_ts", "BIGINT(size(tags)) AS tag_count", "last_landed_at"
-    )
+    day_before = clock.day_of(F.col("start_ts") - silence)
+    day_after = clock.day_of(F.col("end_ts") + silence)
+    sessions = _join_spans(_per_tag(table.read()), lane=F.when(day_before == day_after, day_after))
+    tag_count = F.size("tags").cast("long").alias("tag_count")
+    return sessions.select(*POT, "start_ts", "end_ts", tag_count, "last_landed_at")
 
 
 def _per_tag(spells: DataFrame) -> DataFrame:
-    return spells.selectExpr("* EXCEPT (tags)", "explode(tags) AS tag")
+    return spells.withColumn("tag", F.explode("tags")).drop("tags")
 
 
-def _join_spans(spans: DataFrame, lane: str) -> DataFrame:
-    """Join the spans of a pot and lane that overlap, or have at most the allowed silence between."""
-    keys = ["lane", *POT]
-    order = "start_ts, end_ts, tag"
-    reach = f"max(end_ts) {over(keys, order, EARLIER)} + {clock.seconds(MAX_SILENCE)}"
+def _join_spans(spans: DataFrame, lane: Column) -> DataFrame:
+    """Join the spans of a pot and lane that have at most the allowed silence between them.
+
+    The collected ``tags`` are catalog tags of one pot, so there are a few dozen at most.
+    """
+    in_lane = Window.partitionBy("lane", *POT).orderBy("start_ts", "end_ts", "tag")
+    silence = clock.micros_between(F.max("end_ts").over(earlier(in_lane)), "start_ts")
+    opening = F.when(silence <= MAX_SILENCE * clock.MICROS, None).otherwise(F.col("start_ts"))
     return (
-        spans.selectExpr("*", f"{lane} AS lane")
-        .selectExpr("*", f"IF(start_ts <= {reach}, NULL, start_ts) AS opening")
-        .selectExpr("*", f"max(opening) {over(keys, order)} AS session_start")
-        .groupBy(*keys, "session_start")
+        spans.withColumn("lane", lane)
+        .withColumn("opening", opening)
+        .withColumn("start_ts", F.max("opening").over(in_lane))
+        .groupBy("lane", *POT, "start_ts")
         .agg(
-            *exprs(
-                "max(end_ts) AS end_ts",
-                "collect_set(tag) AS tags",
-                "max(last_landed_at) AS last_landed_at",
-            )
+            F.max("end_ts").alias("end_ts"),
+            F.collect_set("tag").alias("tags"),
+            F.max("last_landed_at").alias("last_landed_at"),
         )
-        .selectExpr(*POT, "session_start AS start_ts", "end_ts", "tags", "last_landed_at")
+        .drop("lane")
     )

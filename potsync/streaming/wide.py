@@ -1,20 +1,22 @@
 """Keeping wide tables in step with the stream of readings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from potsync.functions import clock, exprs
+from potsync.functions import clock
 from potsync.operators.catalog import TagCatalog
-from potsync.operators.reshape import to_wide_seconds
-from potsync.operators.sizing import broadcast_if_small
-from potsync.schemas import DOUBLE, INT, KINDS, LONG, POT, POT_SECOND, READINGS, TEXT, TIME, struct_of
+from potsync.operators.extract import in_same_seconds
+from potsync.operators.reshape import pivot_first, reading_order, to_wide_seconds, wide_layout
+from potsync.schemas import DATE, DOUBLE, LONG, POT, POT_SECOND, READINGS, TEXT, TIME, struct_of
 from potsync.session import checkpoint
 from potsync.sinks.partitioned import PartitionedTable
 from potsync.sinks.wide_table import WideTable
 from potsync.streaming.runner import StreamRunner
 
-_HISTORY = struct_of(seq=LONG, tag=TEXT, ts=TIME, numval=DOUBLE, week=INT)
+_HISTORY = struct_of(seq=LONG, tag=TEXT, ts=TIME, numval=DOUBLE, week=DATE)
 
 
 def closed_seconds(labelled: DataFrame, close_after: int) -> DataFrame:
@@ -23,16 +25,10 @@ def closed_seconds(labelled: DataFrame, close_after: int) -> DataFrame:
     A second is emitted, and leaves the state, once the stream has moved ``close_after`` seconds
     past its end.
     """
-    cell = "struct(tag_rank, ts, seq, numval) AS cell"
-    firsts = (f"min(IF(slot = {n}, cell, NULL)).numval AS {kind}" for n, kind in enumerate(KINDS))
-    return (
-        labelled.selectExpr(*POT, "slot", cell, f"{clock.to_instant('ts')} AS event_time")
-        .withWatermark("event_time", f"{close_after} seconds")
-        .groupBy(F.window("event_time", "1 second"), *POT)
-        .agg(*exprs(*firsts))
-        .selectExpr(f"{clock.from_instant('window.start')} AS ts", *KINDS, *POT)
-        .selectExpr("*", f"{clock.month_key('ts')} AS ym")
-    )
+    timed = labelled.withColumn("event_time", clock.to_instant("ts"))
+    timed = timed.withWatermark("event_time", f"{close_after} seconds")
+    rows = pivot_first(timed, [F.window("event_time", "1 second"), *POT], reading_order())
+    return wide_layout(rows, clock.from_instant("window.start"))
 
 
 def append_closed_seconds(
@@ -54,14 +50,15 @@ def append_closed_seconds(
     """
     if close_after < max_delay:
         raise ValueError("seconds must stay open for as long as their readings may be delayed")
-    timely = f"landed_at - ts <= {clock.seconds(max_delay)}"
+    delay = clock.micros_between("ts", "landed_at")
+    timely = delay <= max_delay * clock.MICROS
     if guard_clock:
-        timely += f" AND ts - landed_at <= {clock.seconds(close_after - max_delay)}"
+        timely &= delay >= (max_delay - close_after) * clock.MICROS
     labelled = catalog.label(readings)
     seconds = closed_seconds(labelled.where(timely), close_after)
-    set_aside = labelled.where(f"NOT ({timely})").select(*READINGS.names)
+    set_aside = labelled.where(~timely).select(*READINGS.names)
     return [
-        runner.for_each_batch(seconds, "seconds", lambda rows: table.append_missing(rows, POT_SECOND)),
+        runner.for_each_batch(seconds, "seconds", partial(table.append_missing, keys=POT_SECOND)),
         runner.to_folder(set_aside, "set-aside", set_aside_location),
     ]
 
@@ -77,17 +74,13 @@ def upsert_seconds(
     """
     location = f"{runner.checkpoint_location}/history"
     history = PartitionedTable(readings.sparkSession, location, _HISTORY, ["week"])
-    week = f"CAST({clock.bucket_number('ts', 7 * clock.DAY)} AS INT) AS week"
-    second = f"{clock.second_number('ts')} AS second"
+    week = F.trunc(clock.day_of("ts"), "week")
 
     def revise(batch: DataFrame) -> None:
-        arrived = catalog.label(batch.selectExpr("seq", "tag", "ts", "numval", week))
-        known = arrived
+        known = arrived = catalog.label(batch.withColumn("week", week).select(*_HISTORY.names))
         if not history.is_empty():
-            touched = broadcast_if_small(arrived.selectExpr(second, *POT).distinct())
-            earlier = catalog.label(history.only(history.read(), history.partitions_of(arrived)))
-            earlier = earlier.selectExpr("*", second).join(touched, ["second", *POT], "left_semi")
-            known = arrived.unionByName(earlier.drop("second"))
+            stored = catalog.label(history.only(history.read(), history.partitions_of(arrived)))
+            known = arrived.unionByName(in_same_seconds(stored, arrived))
         table.upsert(checkpoint(to_wide_seconds(known)), POT_SECOND)
         history.append(arrived)
 
