@@ -4,9 +4,6 @@ The inputs are never changed. Each job works on a stored copy in a new folder un
 ``spark.checkpoint.dir``, which lasts as long as the application, and its outcome is returned.
 """
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,45 +12,16 @@ from potsync.defaults import AS_OF, BACKWARD_DAYS, LOAD_START
 from potsync.functions.clock import MINUTE
 from potsync.jobs import archive, backward, batch, build, forward, maintenance, requests, sync
 from potsync.jobs.ingest import ExportLanding
-from potsync.jobs.loading import Loader, publish
-from potsync.operators.progress import is_misfiled
+from potsync.jobs.loading import publish
+from potsync.jobs.rehearsal import copy_of_wide_table, loader_on_copy, new_archive
 from potsync.plans.batches import Batches
 from potsync.schemas import SAMPLES
 from potsync.session import scratch_folder
-from potsync.sinks.archive_table import ArchiveTable
 from potsync.sinks.staging import Staging
 from potsync.sinks.wide_table import WideTable
 from potsync.sources.tables import read_catalog, read_table
 
 
-def copy_of_wide_table(spark: SparkSession, data_dir: str) -> WideTable:
-    """A stored, partitioned copy of the folder's wide table."""
-    wide = read_table(spark, data_dir, "pot_seconds")
-    has_misfiled = not wide.where(is_misfiled()).isEmpty()
-    table = WideTable(spark, scratch_folder(spark, "wide"), scan_all_months=has_misfiled)
-    table.append(wide)
-    return table
-
-
-def _loader(spark: SparkSession, data_dir: str) -> Loader:
-    return Loader(
-        read_table(spark, data_dir, "readings"),
-        read_catalog(spark, data_dir),
-        copy_of_wide_table(spark, data_dir),
-        Staging(spark, scratch_folder(spark, "staging")),
-    )
-
-
-@contextmanager
-def _new_archive(spark: SparkSession) -> Iterator[ArchiveTable]:
-    """An empty archive that has a name in the catalog for the duration of the block."""
-    name = f"rehearsal_archive_{uuid.uuid4().hex}"
-    try:
-        yield ArchiveTable(spark, scratch_folder(spark, "archive"), name)
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
 def _batches(days: int, limit: datetime) -> Batches:
     return Batches(LOAD_START.date(), limit.date(), days)
 
@@ -76,14 +44,14 @@ def archive_to_wide_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forward_catch_up(spark: SparkSession, data_dir: str, limit: datetime = AS_OF) -> DataFrame:
     """The wide table after the plants that are behind have been brought up to the limit."""
-    loader = _loader(spark, data_dir)
+    loader = loader_on_copy(spark, data_dir)
     forward.catch_up(loader, limit)
     return loader.table.read()
 
 
 def forward_round_staged(spark: SparkSession, data_dir: str, limit: datetime = AS_OF) -> DataFrame:
     """The staging after one scheduled step: a day per lagging pot, extended where it is empty."""
-    loader = _loader(spark, data_dir)
+    loader = loader_on_copy(spark, data_dir)
     forward.stage_next_day(loader, limit)
     return loader.staging.read()
 
@@ -91,12 +59,12 @@ def forward_round_staged(spark: SparkSession, data_dir: str, limit: datetime = A
 def forward_daily_runs(spark: SparkSession, data_dir: str, limit: datetime = AS_OF) -> DataFrame:
     """What the catch-ups of the last four midnights added and replaced, per pot."""
     limits = [limit - timedelta(days=days_ago) for days_ago in (3, 2, 1, 0)]
-    return forward.replay_catch_ups(_loader(spark, data_dir), limits)
+    return forward.replay_catch_ups(loader_on_copy(spark, data_dir), limits)
 
 
 def backward_fill(spark: SparkSession, data_dir: str, days: int = BACKWARD_DAYS) -> DataFrame:
     """The wide table after a week has been added before each pot's first day."""
-    loader = _loader(spark, data_dir)
+    loader = loader_on_copy(spark, data_dir)
     backward.fill(loader, days)
     return loader.table.read()
 
@@ -105,7 +73,7 @@ def backward_fill_least_filled(
     spark: SparkSession, data_dir: str, days: int = BACKWARD_DAYS
 ) -> DataFrame:
     """The rows added per partition when only the pots with the shortest history are filled."""
-    changes = backward.fill(_loader(spark, data_dir), days, only_least_filled=True)
+    changes = backward.fill(loader_on_copy(spark, data_dir), days, only_least_filled=True)
     return changes.select("plant", "pot", "ym", "rows_written")
 
 
@@ -113,12 +81,12 @@ def backward_fill_repeated(
     spark: SparkSession, data_dir: str, days: int = BACKWARD_DAYS
 ) -> DataFrame:
     """How far twenty backward runs take each pot."""
-    return backward.fill_repeatedly(_loader(spark, data_dir), days=days)
+    return backward.fill_repeatedly(loader_on_copy(spark, data_dir), days=days)
 
 
 def two_way_sync(spark: SparkSession, data_dir: str, limit: datetime = AS_OF) -> DataFrame:
     """Each partition's balance of rows over a catch-up followed by a backward run."""
-    return sync.sync_with_balance(_loader(spark, data_dir), limit)
+    return sync.sync_with_balance(loader_on_copy(spark, data_dir), limit)
 
 
 def requested_windows_to_staging(
@@ -156,7 +124,7 @@ def late_readings_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_days_refill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that were added for whole days missing inside the loaded ranges."""
-    return maintenance.refill_missing_days(_loader(spark, data_dir))
+    return maintenance.refill_missing_days(loader_on_copy(spark, data_dir))
 
 
 def wide_table_compact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +147,7 @@ def batch_extract_to_table(
     """The batch tags over whole weeks, one reading per minute, from a dated table."""
     readings = read_table(spark, data_dir, "readings")
     tag_list = read_table(spark, data_dir, "batch_tags")
-    with _new_archive(spark) as table:
+    with new_archive(spark) as table:
         batch.extract_to_table(readings, tag_list, _batches(7, limit), MINUTE, table)
     return table.read()
 
@@ -199,7 +167,7 @@ def archive_catch_up(spark: SparkSession, data_dir: str, limit: datetime = AS_OF
     """The archive after each batch tag has been topped up to the limit."""
     readings = read_table(spark, data_dir, "readings")
     tag_list = read_table(spark, data_dir, "batch_tags")
-    with _new_archive(spark) as table:
+    with new_archive(spark) as table:
         table.append(read_table(spark, data_dir, "tag_archive"))
         archive.catch_up_archive(readings, tag_list, table, limit)
     return table.read()

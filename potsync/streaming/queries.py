@@ -6,7 +6,7 @@ and returns what those hold at the end.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from potsync.jobs.queries import copy_of_wide_table
+from potsync.jobs.rehearsal import copy_of_wide_table
 from potsync.session import scratch_folder
 from potsync.sinks.wide_table import WideTable
 from potsync.sources.tables import read_catalog, table_location
