@@ -23,8 +23,8 @@ def time_rollups(wide: DataFrame) -> DataFrame:
         .repartition(*keys)
     )
     buckets = (
-        F.struct(F.lit(grain).alias("grain"), clock.floor_to("minute", length).alias("bucket_start"))
-        for grain, length in _GRAIN_LENGTHS.items()
+        F.struct(F.lit(name).alias("grain"), clock.floor_to("minute", length).alias("bucket_start"))
+        for name, length in _GRAIN_LENGTHS.items()
     )
     return (
         to_long(seconds, [*keys, "minute"])
@@ -54,7 +54,9 @@ def energy_totals(wide: DataFrame) -> DataFrame:
     """
     grains = [[*POT, "month", "day"], [*POT, "month"], ["plant", "month"]]
     grain = (
-        F.when(F.isnull("pot"), "plant_month").when(F.isnull("day"), "pot_month").otherwise("pot_day")
+        F.when(F.isnull("pot"), "plant_month")
+        .when(F.isnull("day"), "pot_month")
+        .otherwise("pot_day")
     )
     kilojoules = F.col("kilojoules")
     return (

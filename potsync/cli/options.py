@@ -82,7 +82,7 @@ OPTIONS = {
     # Streams
     "--checkpoint": _required("shared folder from which the stream resumes"),
     "--set-aside": _required("folder for the readings that come too late"),
-    "--every": _optional("keep running, with a batch every '1 minute', say (default: end when done)"),
+    "--every": _optional("keep running with this pause, such as '1 minute' (default: run once)"),
     "--files-per-batch": _optional("most files that one batch takes", int),
     # Reports
     "name": {"choices": sorted(REPORTS), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -115,8 +115,9 @@ class Launch:
         return catalog.only(self.args.plants) if self.args.plants else catalog
 
     def wide_table(self) -> WideTable:
-        scan_all = getattr(self.args, "scan_all_months", False)
-        return WideTable(self.spark, self.args.table, self.args.table_name, scan_all_months=scan_all)
+        args = self.args
+        scan_all = getattr(args, "scan_all_months", False)
+        return WideTable(self.spark, args.table, args.table_name, scan_all_months=scan_all)
 
     def archive(self, name: str | None = None) -> ArchiveTable:
         return ArchiveTable(self.spark, self.args.archive, name)

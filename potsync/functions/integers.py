@@ -17,8 +17,8 @@ def floor_multiple(number: ColumnOrName, step: int) -> Column:
 
 
 def mask_of(number: ColumnOrName) -> Column:
-    """Which bit mask a number belongs to, named by the first number in it."""
-    return floor_multiple(number, MASK_WIDTH)
+    """Which bit mask a number belongs to: the first number in it, or null for the lowest mask."""
+    return F.try_subtract(number, F.pmod(number, F.lit(MASK_WIDTH)))
 
 
 def bit_of(number: ColumnOrName) -> Column:

@@ -15,7 +15,7 @@ def count_distinct(
     """``row_count`` and ``distinct_count`` per group, and a distinct count per named condition.
 
     Every number sets one bit of a mask, and the masks are merged before the shuffle. That moves up
-    to sixty times fewer rows than ``count(DISTINCT ...)``, and spreads a large group over its masks.
+    to sixty times fewer rows than ``count(DISTINCT ...)``, and still spreads out a large group.
     """
     bit = bit_of(number)
     bits = {"distinct_count": bit, **{name: F.when(test, bit) for name, test in subsets.items()}}

@@ -66,19 +66,19 @@ class PotWindows:
         windows near it. The scan is limited to the span of all windows.
         """
         span = self._days.figures
-        window_day = F.date_add(clock.day_of("start_time"), "day_offset")
+        window_day = F.col("start_time") + clock.days(F.col("day_offset"))
         days = self._days.join_side.withColumn("day_slot", _day_slot(window_day))
         return (
             catalog.label(during(readings, span["start"], span["end"]))
-            .withColumn("day_slot", _day_slot(clock.day_of("ts")))
+            .withColumn("day_slot", _day_slot(F.col("ts")))
             .join(days, [*POT, "day_slot"])
             .where((F.col("ts") >= F.col("start_time")) & (F.col("ts") < F.col("end_time")))
             .drop("day_slot", "day_offset")
         )
 
 
-def _day_slot(day: Column) -> Column:
-    return F.pmod(F.unix_date(day), F.lit(_DAY_SLOTS))
+def _day_slot(ts: Column) -> Column:
+    return F.pmod(clock.bucket_second(ts, clock.DAY), F.lit(_DAY_SLOTS * clock.DAY))
 
 
 def in_same_seconds(labelled: DataFrame, others: DataFrame) -> DataFrame:

@@ -89,7 +89,8 @@ def interpolate(readings: DataFrame, step: int = 5, max_gap: int = clock.MINUTE)
     """
     if min(step, max_gap) < 1:
         raise ValueError("the step and the longest gap last at least one second")
-    since, till, value, target, instant = map(F.col, ("since", "till", "value", "target", "instant"))
+    since, till, instant = F.col("since"), F.col("till"), F.col("instant")
+    value, target = F.col("value"), F.col("target")
     in_block = Window.partitionBy("block", "tag").orderBy(since)
     segments = (
         in_blocks(first_deliveries(readings, finite("numval")), 10 * max_gap, after=max_gap)

@@ -45,8 +45,9 @@ def _first_readings(
     keys = [*POT, "start_time"]
     of_pot = Window.partitionBy(*POT)
     next_start = F.lead("start_time").over(of_pot.orderBy("start_time"))
+    end = F.coalesce(next_start, clock.literal(limit))
     starts = windows.select(*keys).repartition(*POT).distinct()
-    stretches = PotWindows(starts.withColumn("end_time", F.coalesce(next_start, clock.literal(limit))))
+    stretches = PotWindows(starts.withColumn("end_time", end))
     from_here_on = so_far(of_pot.orderBy(F.desc("start_time")))
     return (
         stretches.extract(readings, catalog)

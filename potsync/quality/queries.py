@@ -88,7 +88,7 @@ def second_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resent_readings_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per tag and month, the measurements that were sent again, and how many changed their value."""
+    """Per tag and month, the measurements that were sent again, and how many were revised."""
     return feed.resent_readings(read_table(spark, data_dir, "readings"))
 
 

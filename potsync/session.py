@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.sql.parquet.compression.codec": "snappy",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    # Recording a call site for every column expression slows down building the wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load compiles more classes than the default cache holds, and streams repeat it every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

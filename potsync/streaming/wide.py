@@ -25,10 +25,14 @@ def closed_seconds(labelled: DataFrame, close_after: int) -> DataFrame:
     A second is emitted, and leaves the state, once the stream has moved ``close_after`` seconds
     past its end.
     """
-    timed = labelled.withColumn("event_time", clock.to_instant("ts"))
-    timed = timed.withWatermark("event_time", f"{close_after} seconds")
-    rows = pivot_first(timed, [F.window("event_time", "1 second"), *POT], reading_order())
-    return wide_layout(rows, clock.from_instant("window.start"))
+    # A watermark starts at 1970 and would silently drop earlier seconds, so they close with the
+    # first second of 1970.
+    end = F.timestamp_seconds(F.greatest("second", F.lit(0)) + 1)
+    timed = labelled.withColumn("second", clock.epoch_seconds("ts")).withColumn("end", end)
+    # The watermark follows the end of the newest second, which is one ahead of its start.
+    timed = timed.withWatermark("end", f"{close_after + 1} seconds")
+    rows = pivot_first(timed, ["end", "second", *POT], reading_order())
+    return wide_layout(rows, clock.from_epoch_seconds("second"))
 
 
 def append_closed_seconds(

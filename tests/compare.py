@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from potsync.crosscheck import statement
 from potsync.sources.tables import INPUT_SCHEMAS, table_location
 
 
@@ -41,11 +42,23 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             assert left.equals(right), f"values differ in {field.name}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: pa.Table, name: str, data_dir: str) -> None:
+    """Compare with the library's SQL statement of that name."""
     with duckdb_over(data_dir) as connection:
-        expected = connection.sql(sql).to_arrow_table()
-    assert_same_table(frame.toArrow(), expected)
+        assert_same_table(actual, connection.sql(statement(name)).to_arrow_table())
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     assert_same_table(actual.toArrow(), expected.toArrow())
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; after an action on the frame, the one that was really run."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def data_files(folder: object) -> set[str]:
+    """The Parquet files that a reader of the folder would see."""
+    root = Path(str(folder))
+    files = (file.relative_to(root) for file in root.rglob("*.parquet"))
+    return {str(file) for file in files if not any(part.startswith("_") for part in file.parts)}
