@@ -66,7 +66,16 @@ def catch_up(launch: Launch) -> None:
 @command("stage-next-day", *_LOAD, "--limit", "--default-start")
 def stage_next_day(launch: Launch) -> None:
     """Stage one day per lagging pot, without publishing it."""
-    forward.stage_next_day(launch.loader(), launch.limit(), launch.args.default_start)
+    table = launch.wide_table()
+    table.recover()
+    forward.stage_next_day(
+        launch.readings(),
+        launch.catalog(),
+        table.pot_ranges(),
+        launch.staging(),
+        launch.limit(),
+        launch.args.default_start,
+    )
 
 
 @command("replay", *_LOAD, "--limits")

@@ -1,16 +1,18 @@
-"""Expressions on sensor values."""
+"""Expressions on sensor values.
+
+Those that repeat for all 26 value columns are written as SQL text. Text reaches the JVM in one
+call, where column objects take several per operator, which adds up to a second per wide plan.
+"""
 
 import math
 import string
 from collections.abc import Iterable
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from potsync.functions import ColumnOrName, as_column
-from potsync.schemas import ANODE_KINDS
+from potsync.schemas import ANODE_KINDS, KINDS
 
 
 def is_finite(value: ColumnOrName) -> Column:
@@ -23,6 +25,11 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
+def largest_finite(column: str) -> Column:
+    """An aggregate that keeps the column's name."""
+    return F.expr(f"max(IF(abs({column}) < double('Infinity'), {column}, NULL)) AS {column}")
+
+
 def clamp(value: ColumnOrName, limit: float) -> Column:
     """The value, kept between ``-limit`` and ``limit``; zero if it is null."""
     return F.greatest(F.lit(-limit), F.least(F.lit(limit), F.coalesce(value, F.lit(0.0))))
@@ -30,19 +37,22 @@ def clamp(value: ColumnOrName, limit: float) -> Column:
 
 def count_present(columns: Iterable[str]) -> Column:
     """How many of the columns are not null."""
-    return reduce(add, (F.isnotnull(column).cast("int") for column in columns))
+    return F.expr(" + ".join(f"int({column} IS NOT NULL)" for column in columns))
+
+
+def kind_names(kinds: Iterable[str] = tuple(KINDS)) -> Column:
+    """The names of value columns as a constant array."""
+    return F.expr(f"array({', '.join(map(repr, kinds))})")
 
 
 def anode_currents() -> Column:
     """A wide row's anode currents as an array, as long as its ``anodes`` column says."""
-    return F.slice(F.array(*ANODE_KINDS), 1, F.col("anodes"))
+    return F.expr(f"slice(array({', '.join(ANODE_KINDS)}), 1, anodes)")
 
 
 def anode_total() -> Column:
     """The sum of a wide row's first ``anodes`` currents; null if one of them is missing."""
-    anodes = F.col("anodes")
-    numbered = enumerate(ANODE_KINDS, start=1)
-    return reduce(add, (F.when(anodes < n, 0.0).otherwise(F.col(kind)) for n, kind in numbered))
+    return F.aggregate(anode_currents(), F.lit(0.0), lambda total, amps: total + amps)
 
 
 def status_text(text: ColumnOrName) -> Column:

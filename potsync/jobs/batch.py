@@ -75,7 +75,7 @@ def extract_to_table(
         end = min(start + timedelta(days=batches_per_write * batches.days), batches.stop)
         share = replace(batches, start=start, end=end)
         stored = during(table.read(), start, end)
-        stored = stored.withColumn("bucket_start", share.bucket_of("ts", step))
+        stored = stored.select(share.bucket_of("ts", step).alias("bucket_start"), "tag").distinct()
         samples = _sample(readings, tag_list, share, step, created_only=True)
         table.append(samples.join(stored, _BUCKET, "left_anti").withColumns(clock.date_parts("ts")))
         (_progress(table, batches, step) / str(end - timedelta(days=1))).touch()

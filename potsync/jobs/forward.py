@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from potsync.defaults import LOAD_START
 from potsync.functions import clock
 from potsync.jobs.loading import Loader, report
+from potsync.operators.catalog import TagCatalog
 from potsync.operators.extract import PotWindows
 from potsync.operators.progress import lagging_plants, plant_ranges
+from potsync.operators.reshape import to_wide_seconds
 from potsync.plans import forward
 from potsync.plans.look_ahead import extend_empty
 from potsync.schemas import POT
 from potsync.session import checkpoint
+from potsync.sinks.staging import Staging
 
 JOB = "forward"
 
@@ -36,27 +39,34 @@ def catch_up(loader: Loader, limit: datetime, default_start: datetime = LOAD_STA
     is due, and a second run changes nothing.
     """
     loader.publish()
-    ranges = _ranges(loader, limit, default_start)
+    ranges = loader.table.pot_ranges()
+    _report_lag(ranges, loader.catalog, limit, default_start)
     starts = forward.pot_starts(ranges, loader.catalog, limit, default_start)
     windows = PotWindows(forward.catch_up_windows(starts, limit))
     loader.stage(windows, JOB)
     return CatchUp(windows.frame, loader.publish())
 
 
-def stage_next_day(loader: Loader, limit: datetime, default_start: datetime = LOAD_START) -> None:
-    """Stage one day per pot of the due plants, from the last day it has. Publishes nothing.
+def stage_next_day(
+    readings: DataFrame,
+    catalog: TagCatalog,
+    ranges: DataFrame,
+    staging: Staging,
+    limit: datetime,
+    default_start: datetime = LOAD_START,
+) -> None:
+    """Stage one day per pot of the due plants, from the last day of its range. Publishes nothing.
 
     A day without readings is extended until it has some. Repeating the call stages nothing twice.
     """
-    loader.table.recover()
-    ranges = _ranges(loader, limit, default_start)
+    _report_lag(ranges, catalog, limit, default_start)
     report("Latest loaded time per pot", ranges.select(*POT, "max_ts"))
-    starts = forward.pot_starts(ranges, loader.catalog, limit, default_start, repeat_last_day=True)
+    starts = forward.pot_starts(ranges, catalog, limit, default_start, repeat_last_day=True)
     planned = checkpoint(forward.next_day_windows(starts, limit))
     report("Earliest planned window end", planned.agg(F.min("end_time").alias("end_time")))
-    windows = extend_empty(loader.readings, loader.catalog, planned, limit)
+    windows = extend_empty(readings, catalog, planned, limit)
     if not windows.is_empty:
-        loader.staging.stage_changes(loader.wide_rows(windows), JOB)
+        staging.stage_changes(to_wide_seconds(windows.extract(readings, catalog)), JOB)
 
 
 def replay_catch_ups(loader: Loader, limits: Sequence[datetime]) -> DataFrame:
@@ -85,8 +95,8 @@ def replay_catch_ups(loader: Loader, limits: Sequence[datetime]) -> DataFrame:
     )
 
 
-def _ranges(loader: Loader, limit: datetime, default_start: datetime) -> DataFrame:
-    ranges = loader.table.pot_ranges()
-    lagging = lagging_plants(plant_ranges(ranges), loader.catalog.plants, limit, default_start)
+def _report_lag(
+    ranges: DataFrame, catalog: TagCatalog, limit: datetime, default_start: datetime
+) -> None:
+    lagging = lagging_plants(plant_ranges(ranges), catalog.plants, limit, default_start)
     report("Plants a day or more behind", lagging)
-    return ranges

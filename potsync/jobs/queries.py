@@ -16,10 +16,10 @@ from potsync.jobs.loading import publish
 from potsync.jobs.rehearsal import copy_of_wide_table, loader_on_copy, new_archive
 from potsync.plans.batches import Batches
 from potsync.schemas import SAMPLES
-from potsync.session import scratch_folder
+from potsync.session import checkpoint, scratch_folder
 from potsync.sinks.staging import Staging
 from potsync.sinks.wide_table import WideTable
-from potsync.sources.tables import read_catalog, read_table
+from potsync.sources.tables import read_catalog, read_ranges, read_table
 
 
 def _batches(days: int, limit: datetime) -> Batches:
@@ -51,9 +51,15 @@ def forward_catch_up(spark: SparkSession, data_dir: str, limit: datetime = AS_OF
 
 def forward_round_staged(spark: SparkSession, data_dir: str, limit: datetime = AS_OF) -> DataFrame:
     """The staging after one scheduled step: a day per lagging pot, extended where it is empty."""
-    loader = loader_on_copy(spark, data_dir)
-    forward.stage_next_day(loader, limit)
-    return loader.staging.read()
+    staging = Staging(spark, scratch_folder(spark, "staging"))
+    forward.stage_next_day(
+        read_table(spark, data_dir, "readings"),
+        read_catalog(spark, data_dir),
+        checkpoint(read_ranges(spark, data_dir)),
+        staging,
+        limit,
+    )
+    return staging.read()
 
 
 def forward_daily_runs(spark: SparkSession, data_dir: str, limit: datetime = AS_OF) -> DataFrame:

@@ -6,8 +6,6 @@ MLlib's k-means would take dozens of passes, and those again for every plant.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from functools import reduce
-from operator import add
 
 import numpy as np
 import pandas as pd
@@ -62,8 +60,8 @@ def pattern_clusters(
 
 def _seed(points: DataFrame, k: int) -> Centres:
     """Centres from a sample in which uneven profiles, which matter most, are the likeliest."""
-    squares = (F.zeroifnull((F.col(kind) - 1) ** 2) for kind in ANODE_KINDS)
-    scored = points.withColumn("unevenness", reduce(add, squares) + _SAME_PROFILE)
+    squares = F.expr(" + ".join(f"coalesce(pow({kind} - 1, 2), 0)" for kind in ANODE_KINDS))
+    scored = points.withColumn("unevenness", squares + _SAME_PROFILE)
     totals = scored.groupBy("plant").agg(F.count("*").alias("n"), F.sum("unevenness").alias("sum"))
     chance = _SEED_ROWS * (1 / F.col("n") + F.col("unevenness") / F.col("sum")) / 2
     lot = F.pmod(F.xxhash64(*POT, "ts"), F.lit(_LOTS)) / _LOTS

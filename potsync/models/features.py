@@ -1,12 +1,9 @@
 """Views of the wide table that several models share."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from potsync.functions.values import anode_total
+from potsync.functions.values import anode_currents, anode_total
 from potsync.operators.reshape import clean_seconds, with_anode_count
 from potsync.schemas import ANODE_KINDS, POT
 
@@ -16,15 +13,10 @@ def profiles(wide: DataFrame, plants: DataFrame) -> DataFrame:
 
     The columns beyond a plant's number of anodes are null.
     """
-    anodes = F.col("anodes")
-    fitted = {kind: anodes >= number for number, kind in enumerate(ANODE_KINDS, start=1)}
-    all_carry = reduce(and_, (~exists | (F.col(kind) > 0) for kind, exists in fitted.items()))
-    shares = (
-        F.when(exists, F.try_divide(kind, "level")).alias(kind) for kind, exists in fitted.items()
-    )
+    shares = (f"get(currents, {n}) / level AS {kind}" for n, kind in enumerate(ANODE_KINDS))
     return (
         with_anode_count(clean_seconds(wide, ANODE_KINDS), plants)
-        .where(all_carry)
-        .withColumn("level", anode_total() / anodes)
-        .select(*POT, "ts", *shares)
+        .withColumns({"currents": anode_currents(), "level": anode_total() / F.col("anodes")})
+        .where((F.array_min("currents") > 0) & F.isnotnull("level"))
+        .selectExpr(*POT, "ts", *shares)
     )

@@ -9,14 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from potsync.functions import tags
+from potsync.functions.values import kind_names
 from potsync.operators.sizing import Measured, measure
-from potsync.schemas import ANODE_KINDS, KINDS, POT
+from potsync.schemas import ANODE_KINDS, POT
 
 
 def expected_kinds() -> Column:
     """The kinds that a pot should have, given the column ``anodes``, in text order."""
-    anode_kinds = F.slice(F.lit(ANODE_KINDS), 1, F.col("anodes"))
-    return F.concat(F.lit(["i"]), anode_kinds, F.lit(["v"]))
+    anode_kinds = F.slice(kind_names(ANODE_KINDS), 1, F.col("anodes"))
+    return F.concat(kind_names(["i"]), anode_kinds, kind_names(["v"]))
 
 
 class TagCatalog:
@@ -72,7 +73,7 @@ class TagCatalog:
             .distinct()
             .select(
                 "*",
-                (F.array_position(F.lit(KINDS), F.col("kind")) - 1).cast("int").alias("slot"),
+                (F.array_position(kind_names(), F.col("kind")) - 1).cast("int").alias("slot"),
                 F.row_number().over(rivals).alias("tag_rank"),
             )
         )

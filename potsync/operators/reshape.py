@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from potsync.functions import ColumnOrName, clock
 from potsync.functions.integers import order_key
-from potsync.functions.values import count_present, finite
+from potsync.functions.values import count_present, kind_names, largest_finite
 from potsync.operators.ordering import carry_forward, first_rows
 from potsync.schemas import KINDS, POT, POT_SECOND
 
@@ -61,9 +61,9 @@ def to_wide_buckets(labelled: DataFrame, bucket_length: int) -> DataFrame:
 
 
 def to_long(wide: DataFrame, keys: Sequence[str] = tuple(POT_SECOND)) -> DataFrame:
-    """One ``(keys, kind, val)`` row per non-null cell."""
+    """One ``(keys, kind, val)`` row per non-null cell. Unlike ``unpivot``, keeps partitioning."""
     cells = wide.select(*keys, F.posexplode(F.array(*KINDS)).alias("slot", "val"))
-    kind = F.get(F.lit(KINDS), "slot")
+    kind = F.get(kind_names(), "slot")
     return cells.where(F.isnotnull("val")).select(*keys, kind.alias("kind"), "val")
 
 
@@ -72,8 +72,7 @@ def clean_seconds(wide: DataFrame, kinds: Sequence[str] = tuple(KINDS)) -> DataF
 
     Where a second was loaded more than once, each column takes its largest finite value.
     """
-    values = (F.max(finite(kind)).alias(kind) for kind in kinds)
-    return wide.where(F.isnotnull("pot")).groupBy(*POT, "ts").agg(*values)
+    return wide.where(F.isnotnull("pot")).groupBy(*POT, "ts").agg(*map(largest_finite, kinds))
 
 
 def with_anode_count(seconds: DataFrame, plants: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from potsync.operators.extract import in_same_seconds
 from potsync.operators.reshape import pivot_first, reading_order, to_wide_seconds, wide_layout
 from potsync.schemas import DATE, DOUBLE, LONG, POT, POT_SECOND, READINGS, TEXT, TIME, struct_of
 from potsync.session import checkpoint
+from potsync.sinks.folder import parquet_writer
 from potsync.sinks.partitioned import PartitionedTable
 from potsync.sinks.wide_table import WideTable
 from potsync.streaming.runner import StreamRunner
@@ -86,6 +87,7 @@ def upsert_seconds(
             stored = catalog.label(history.only(history.read(), history.partitions_of(arrived)))
             known = arrived.unionByName(in_same_seconds(stored, arrived))
         table.upsert(checkpoint(to_wide_seconds(known)), POT_SECOND)
-        history.append(arrived)
+        # A task's readings span few weeks, so they are written as they lie, without a shuffle.
+        parquet_writer(arrived.to(_HISTORY), "append").partitionBy("week").save(location)
 
     return runner.for_each_batch(readings, "upsert", revise)

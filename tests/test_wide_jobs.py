@@ -74,8 +74,9 @@ def test_a_catch_up_that_stopped_after_its_last_month_leaves_no_hole(loader):
 
 
 def test_staging_the_next_day_twice_stores_its_rows_once(spark, loader):
+    inputs = loader.readings, loader.catalog, loader.table.pot_ranges()
     for _ in range(2):
-        forward.stage_next_day(restarted(loader), LIMIT)
+        forward.stage_next_day(*inputs, restarted(loader).staging, LIMIT)
     assert_holds(spark.read.parquet(str(loader.staging.path)), {"05-01": 4.0})
     assert_holds(loader.table.read(), LOADED)
 
