@@ -65,7 +65,12 @@ def low_current_episodes(
     )
     totals = {"min_current": Total(F.min, "amps"), "total_current": Total(F.sum, "amps")}
     episodes = find_runs(
-        low, [*POT, "anode"], max_gap=max_gap, min_points=min_seconds, totals=totals
+        low,
+        [*POT, "anode"],
+        max_gap=max_gap,
+        min_points=min_seconds,
+        totals=totals,
+        max_block_points=None,
     )
     return episodes.select(
         *POT,

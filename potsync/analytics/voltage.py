@@ -25,7 +25,9 @@ def surges(
     measured = wide.where(is_finite("v"))
     high = clean_seconds(measured.where(F.col("v") > threshold), ["v"])
     peak = Total(F.min, F.struct(F.negative("v").alias("depth"), "ts"))
-    episodes = checkpoint(find_runs(high, POT, max_gap=max_gap, totals={"peak": peak}))
+    episodes = checkpoint(
+        find_runs(high, POT, max_gap=max_gap, totals={"peak": peak}, max_block_points=None)
+    )
     before = _means_before(measured, episodes, lead_in)
     return episodes.join(before, [*POT, "start_ts"], "left").select(
         *POT,

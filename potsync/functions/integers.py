@@ -11,7 +11,7 @@ from potsync.functions import ColumnOrName, as_column
 MASK_WIDTH = 60
 
 
-def floor_multiple(number: ColumnOrName, step: int) -> Column:
+def floor_multiple(number: ColumnOrName, step: int | Column) -> Column:
     """The greatest multiple of ``step`` that is not above the number."""
     return as_column(number) - F.pmod(number, F.lit(step))
 

@@ -11,6 +11,14 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from potsync.functions import ColumnOrName, clock
+from potsync.functions.integers import floor_multiple
+from potsync.operators.sizing import measure
+
+BLOCK_LENGTH = 10 * clock.MINUTE
+MAX_BLOCK_POINTS = 50_000
+
+# Of a block with the most points allowed, this many are looked at to estimate its density.
+_PROBES_PER_BLOCK = 200
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -61,6 +69,42 @@ def in_blocks(points: DataFrame, length: int, *, before: int = 0, after: int = 0
     )
 
 
+def in_bounded_blocks(
+    points: DataFrame,
+    keys: Sequence[str],
+    length: int = BLOCK_LENGTH,
+    max_points: int | None = MAX_BLOCK_POINTS,
+) -> DataFrame:
+    """Add the ``block`` that each ``ts`` falls in, as its first epoch microsecond.
+
+    Blocks are the clock buckets of ``length`` seconds. One in which a series has more than about
+    ``max_points`` points is cut into parts that are short enough for its busiest second. The
+    density is estimated from a few points, which decides where work is cut but never its result.
+    Pass ``None`` to skip that step for points that are at least a second apart.
+    """
+    micros, block = clock.epoch_micros("ts"), F.col("block")
+    blocked = points.withColumn("block", floor_multiple(micros, length * clock.MICROS))
+    if max_points is None:
+        return blocked
+    weight = max(max_points // _PROBES_PER_BLOCK, 1)
+    crowded = measure(
+        blocked.where(F.xxhash64("ts") % weight == 0)
+        .groupBy(*keys, block, clock.epoch_seconds("ts"))
+        .agg((F.count("*") * weight).alias("per_second"))
+        .groupBy(*keys, block)
+        .agg(F.sum("per_second").alias("total"), F.max("per_second").alias("peak"))
+        .where(F.col("total") > max_points)
+        .select(*keys, block, F.ceil(max_points * clock.MICROS / F.col("peak")).alias("_part"))
+    )
+    if not crowded.row_count:
+        return blocked
+    return (
+        blocked.join(crowded.join_side, [*keys, "block"], "left")
+        .withColumn("block", block + F.zeroifnull(floor_multiple(micros - block, F.col("_part"))))
+        .drop("_part")
+    )
+
+
 def carry_forward(
     points: DataFrame, keys: Sequence[str], columns: Sequence[str], block_length: int = clock.DAY
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from potsync.functions import ColumnOrName, clock
-from potsync.operators.ordering import so_far
+from potsync.operators.ordering import BLOCK_LENGTH, MAX_BLOCK_POINTS, in_bounded_blocks, so_far
 
 
 @dataclass(frozen=True)
@@ -29,13 +29,14 @@ def find_runs(
     max_gap: int | None = None,
     min_points: int = 1,
     totals: Mapping[str, Total] | None = None,
-    block_length: int = 10 * clock.MINUTE,
+    block_length: int = BLOCK_LENGTH,
+    max_block_points: int | None = MAX_BLOCK_POINTS,
 ) -> DataFrame:
     """Find the maximal runs of consecutive points with the same ``value``.
 
     ``ts`` must be unique within a series. A point with a null value ends a run and belongs to
     none. A pause of more than ``max_gap`` seconds ends a run too, and is all that does if the
-    points have no ``value`` column.
+    points have no ``value`` column. The last two arguments are those of ``in_bounded_blocks``.
 
     Returns the keys, ``value``, ``start_ts``, ``end_ts``, ``point_count``, the ``totals``, and
     ``next_ts``, the time of the point that follows the run.
@@ -48,7 +49,7 @@ def find_runs(
     }
     if "value" not in points.columns:
         points = points.withColumn("value", F.lit(True))
-    blocked = points.withColumn("block", clock.bucket_second("ts", block_length))
+    blocked = in_bounded_blocks(points, keys, block_length, max_block_points)
     pieces = _pieces_within_blocks(blocked, keys, max_gap, min_points, totals)
     runs = _join_pieces(pieces, keys, max_gap, totals)
     return runs.where(F.isnotnull("value") & (F.col("point_count") >= min_points))

@@ -2,15 +2,15 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from potsync.functions import clock
-from potsync.functions.integers import floor_multiple, order_key
+from potsync.functions.integers import order_key
 from potsync.functions.intervals import interval_seconds
 from potsync.functions.values import finite
 from potsync.operators.extract import during
-from potsync.operators.ordering import first_deliveries, first_rows, in_blocks
+from potsync.operators.ordering import first_deliveries, first_rows, in_blocks, in_bounded_blocks
 from potsync.operators.sizing import measure
 
 SERIES = ["server", "tag", "sample_interval"]
@@ -85,33 +85,42 @@ def interpolate(readings: DataFrame, step: int = 5, max_gap: int = clock.MINUTE)
     """``(tag, grid_ts, val)`` every ``step`` seconds, on the line between neighbouring readings.
 
     Readings more than ``max_gap`` seconds apart are not bridged, and neither is a reading without
-    a finite value, so outages stay visible.
+    a finite value, so outages stay visible. Of equal times, the first delivery counts.
     """
     if min(step, max_gap) < 1:
         raise ValueError("the step and the longest gap last at least one second")
-    since, till, instant = F.col("since"), F.col("till"), F.col("instant")
-    value, target = F.col("value"), F.col("target")
-    in_block = Window.partitionBy("block", "tag").orderBy(since)
-    segments = (
-        in_blocks(first_deliveries(readings, finite("numval")), 10 * max_gap, after=max_gap)
-        .select("block", "tag", "is_copy", value, clock.epoch_micros("ts").alias("since"))
-        .withColumns({"till": F.lead(since).over(in_block), "target": F.lead(value).over(in_block)})
-        .where(~F.col("is_copy") & value.isNotNull())
+    reach = max_gap + step
+    in_block = Window.partitionBy("block", "tag").orderBy("second")
+    before, head, second, instant = map(F.col, ("before", "head", "second", "instant"))
+    gap = head.micros - before.micros
+    is_bridged = before.value.isNotNull() & (gap <= max_gap * clock.MICROS)
+    first_instant = F.when(is_bridged, before.second + step).otherwise(second)
+    progress = F.try_divide(instant * clock.MICROS - before.micros, gap)
+    on_line = F.when(is_bridged, before.value + (head.value - before.value) * progress)
+    val = F.when(instant * clock.MICROS == head.micros, head.value).otherwise(on_line)
+    return (
+        in_blocks(_ends_of_steps(readings, step), 100 * reach, before=reach)
+        .withColumn("before", F.lag(F.struct(second, "tail.*")).over(in_block))
+        .where(~F.col("is_copy"))
+        .withColumn("instant", F.explode(F.sequence(first_instant, second, F.lit(step))))
+        .select("tag", clock.from_epoch_seconds(instant).alias("grid_ts"), val.alias("val"))
+        .where(F.isnotnull("val"))
     )
 
-    stride = step * clock.MICROS
-    is_bridged = target.isNotNull() & (till - since <= max_gap * clock.MICROS)
-    first_instant = floor_multiple(since + (stride - 1), stride)
-    last_instant = F.when(is_bridged, till - 1).otherwise(since)
-    on_line = value + (target - value) * F.try_divide(instant - since, till - since)
+
+def _ends_of_steps(readings: DataFrame, step: int) -> DataFrame:
+    """A tag's first and last point from each grid instant to the next; no other can matter."""
+    micros, value = F.col("micros"), finite("numval")
+    first_value = F.min_by(value, order_key(micros, "seq")).alias("value")
+    last_value = F.min_by(value, order_key(-micros, "seq")).alias("value")
     return (
-        segments.where(first_instant <= last_instant)
-        .withColumn("instant", F.explode(F.sequence(first_instant, last_instant, F.lit(stride))))
-        .select(
-            "tag",
-            clock.from_epoch_micros(instant).alias("grid_ts"),
-            F.when(instant == since, value).otherwise(on_line).alias("val"),
+        readings.withColumn("micros", clock.epoch_micros("ts"))
+        .groupBy(clock.bucket_second("ts", step).alias("second"), "tag")
+        .agg(
+            F.struct(F.min(micros).alias("micros"), first_value).alias("head"),
+            F.struct(F.max(micros).alias("micros"), last_value).alias("tail"),
         )
+        .withColumn("ts", clock.from_epoch_seconds("second"))
     )
 
 
@@ -120,24 +129,55 @@ def time_weighted_means(readings: DataFrame, max_hold: int = 5 * clock.MINUTE) -
 
     A value holds until the tag's next reading, and for ``max_hold`` seconds at most. A reading
     without a finite value ends the previous hold and covers no time itself.
+
+    Holds are summed inside blocks. Only each block's last one is then matched with the next block,
+    and it is the only one that can reach into another hour.
     """
-    since, value, held = F.col("since"), F.col("value"), F.col("held")
+    since, value = clock.epoch_micros("ts"), F.col("value")
     hour_start = F.col("block") * clock.MICROS
+    next_opening = F.lead("opening").over(Window.partitionBy("block", "tag").orderBy("ts"))
     till = F.least(
-        F.lead(since).over(Window.partitionBy("block", "tag").orderBy(since)),
+        clock.epoch_micros(next_opening),
         since + max_hold * clock.MICROS,
         hour_start + clock.HOUR * clock.MICROS,
     )
+    time_in_hour = F.greatest(till - F.greatest(since, hour_start), F.lit(0))
+
+    def total(inside_blocks: str, of_last_hold: Column) -> Column:
+        own = F.when(~F.col("is_copy"), F.col(inside_blocks))
+        return F.sum(F.zeroifnull(own) + F.zeroifnull(of_last_hold))
+
+    covered = total("covered", F.col("last_hold"))
+    weighted = total("weighted", F.col("last_hold") * value)
     return (
-        in_blocks(first_deliveries(readings, finite("numval")), clock.HOUR, before=max_hold)
-        .select("block", "tag", value, clock.epoch_micros("ts").alias("since"))
-        .withColumn("held", till - F.greatest(since, hour_start))
-        .where(value.isNotNull() & (held > 0))
+        in_blocks(_holds_within_blocks(readings, max_hold), clock.HOUR, before=max_hold)
+        .withColumn("last_hold", F.when(value.isNotNull(), time_in_hour))
         .groupBy("block", "tag")
         .agg(
             clock.from_epoch_seconds("block").alias("hour_start"),
-            (F.sum(held) / clock.MICROS).alias("covered_seconds"),
-            (F.sum(value * held) / F.sum(held)).alias("mean_val"),
+            (covered / clock.MICROS).alias("covered_seconds"),
+            F.try_divide(weighted, covered).alias("mean_val"),
+        )
+        .where(F.col("covered_seconds") > 0)
+        .drop("block")
+    )
+
+
+def _holds_within_blocks(readings: DataFrame, max_hold: int) -> DataFrame:
+    """Per block, its ``opening`` time, its last point, and the sums over all earlier holds."""
+    points = in_bounded_blocks(first_deliveries(readings, finite("numval")), ["tag"])
+    following = F.lead("ts").over(Window.partitionBy("block", "tag").orderBy("ts"))
+    pause = F.zeroifnull(clock.micros_between("ts", following))
+    value, held = F.col("value"), F.col("held")
+    return (
+        points.withColumn("held", F.least(pause, F.lit(max_hold * clock.MICROS)))
+        .groupBy("block", "tag")
+        .agg(
+            F.min("ts").alias("opening"),
+            F.max("ts").alias("ts"),
+            F.max_by(value, "ts").alias("value"),
+            F.sum(F.when(value.isNotNull(), held)).alias("covered"),
+            F.sum(value * held).alias("weighted"),
         )
         .drop("block")
     )

@@ -49,9 +49,21 @@ def test_a_flooded_second_shuffles_one_row_per_task(spark, catalog):
     assert metric(wide, "Exchange", "shuffleRecordsWritten") == [4]
 
 
+def test_interpolation_shuffles_one_row_per_step_and_task(spark):
+    grid = sampling.interpolate(flood(spark, F.col("id")))
+    assert max(metric(grid, "Exchange", "shuffleRecordsWritten")) == 4
+
+
 def test_copies_of_a_measurement_are_merged_before_any_window_sees_them(spark):
-    grid = sampling.interpolate(flood(spark, F.col("id") % 2))
-    assert max(metric(grid, "Exchange", "shuffleRecordsWritten")) == 8
+    means = sampling.time_weighted_means(flood(spark, F.col("id") % 2))
+    assert max(metric(means, "Exchange", "shuffleRecordsWritten")) == 8
+
+
+def test_a_burst_that_is_cut_into_parts_keeps_its_exact_weight(spark):
+    (hour,) = sampling.time_weighted_means(flood(spark, F.col("id") * 5)).collect()
+    held = [5] * 199_999 + [300 * clock.MICROS]
+    assert hour.covered_seconds == sum(held) / clock.MICROS
+    assert hour.mean_val == sum(value * micros for value, micros in enumerate(held)) / sum(held)
 
 
 def test_copies_of_a_loaded_second_shuffle_one_row_per_task(spark):

@@ -8,9 +8,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from potsync.functions import clock
 from potsync.operators.counting import count_distinct
 from potsync.operators.moments import pairwise_moments
-from potsync.operators.ordering import carry_forward, in_blocks
+from potsync.operators.ordering import carry_forward, in_blocks, in_bounded_blocks
 from potsync.operators.runs import Total, find_runs
 from potsync.schemas import DOUBLE, INT, LONG, TIME, struct_of
 from tests.rows import at, frame, values
@@ -44,9 +45,10 @@ def runs_by_loop(points, max_gap, min_points):
     return runs
 
 
-@pytest.mark.parametrize("block_length", [1, 7, 3_600])
+@pytest.mark.parametrize("blocks", [(1, None), (7, None), (3_600, None), (60, 3)], ids=str)
 @pytest.mark.parametrize(("max_gap", "min_points"), [(None, 1), (None, 2), (3, 1), (3, 4)])
-def test_runs_do_not_depend_on_where_blocks_are_cut(spark, block_length, max_gap, min_points):
+def test_runs_do_not_depend_on_where_blocks_are_cut(spark, blocks, max_gap, min_points):
+    block_length, max_block_points = blocks
     points = random_points(block_length)
     runs = find_runs(
         frame(spark, POINTS, points),
@@ -55,6 +57,7 @@ def test_runs_do_not_depend_on_where_blocks_are_cut(spark, block_length, max_gap
         min_points=min_points,
         totals={"total": Total(F.sum, "value")},
         block_length=block_length,
+        max_block_points=max_block_points,
     )
     expected = runs_by_loop(points, max_gap, min_points)
     assert expected
@@ -80,6 +83,16 @@ def test_blocks_receive_copies_of_their_neighbours_edges(spark):
         in_blocks(points, 10, before=6, after=5)
 
 
+def test_a_burst_is_spread_over_blocks_that_keep_the_order_of_time(spark):
+    burst, calm = spark.range(10**8, 10**8 + 10**6, 10), spark.range(1, 10**9, 10**6)
+    points = burst.union(calm).select(clock.from_epoch_micros("id").alias("ts"))
+    blocked = in_bounded_blocks(points.withColumn("key", F.lit(1)), ["key"], max_points=2_000)
+    blocks = sorted(blocked.groupBy("block").agg(F.min("ts"), F.max("ts"), F.count("*")).collect())
+    _, firsts, lasts, sizes = zip(*blocks)
+    assert sum(sizes) == 101_000 and max(sizes) < 2_500
+    assert all(last < first for last, first in zip(lasts, firsts[1:]))
+
+
 def test_distinct_counts_are_exact_for_all_longs(spark):
     numbers = [*range(-130, 130), *range(-5, 70), *range(-(2**63), -(2**63) + 70), 2**63 - 1]
     rows = frame(spark, struct_of(key=INT, n=LONG), [{"key": None, "n": n} for n in numbers])
