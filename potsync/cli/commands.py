@@ -25,7 +25,8 @@ _TABLE = ["--table", "--table-name"]
 _LOAD = ["--readings", *_CATALOG, *_TABLE, "--staging", "--scan-all-months"]
 _SPAN = ["--start", "--end", "--batch-days", "--include-partial"]
 _BATCH = ["--readings", "--tags", *_SPAN, "--interval"]
-_STREAM = ["--readings", *_TABLE, "--checkpoint", "--every", "--files-per-batch"]
+_PACE = ["--every", "--files-per-batch", "--state-partitions"]
+_STREAM = ["--readings", *_TABLE, "--checkpoint", *_PACE]
 
 
 @dataclass(frozen=True)
@@ -234,11 +235,12 @@ def stream_sessions(launch: Launch) -> None:
     wait_for(sessions.track_sessions(launch.stream(), launch.catalog(), table, launch.runner()))
 
 
-@command("stream-alerts", *_STREAM, *_CATALOG)
+@command("stream-alerts", *_STREAM, *_CATALOG, "--forget-after")
 def stream_alerts(launch: Launch) -> None:
     """Keep a table of the sliding minutes with high pot voltage."""
     table = alerts.alert_table(launch.spark, launch.args.table, launch.args.table_name)
-    raised = alerts.voltage_alerts(launch.stream(), launch.catalog())
+    forget_after = launch.args.forget_after
+    raised = alerts.voltage_alerts(launch.stream(), launch.catalog(), forget_after=forget_after)
     wait_for(alerts.write_alerts(raised, table, launch.runner()))
 
 

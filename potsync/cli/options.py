@@ -84,6 +84,8 @@ OPTIONS = {
     "--set-aside": _required("folder for the readings that come too late"),
     "--every": _optional("keep running with this pause, such as '1 minute' (default: run once)"),
     "--files-per-batch": _optional("most files that one batch takes", int),
+    "--state-partitions": _optional("fixed at the first start (default: number of cores)", int),
+    "--forget-after": _optional("ignore readings this late (default: never)", parse_interval),
     # Reports
     "name": {"choices": sorted(REPORTS), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--train-until": _optional("end of the models' training", time, default=defaults.TRAIN_UNTIL),
@@ -136,7 +138,7 @@ class Launch:
         return read_landing(self.spark, self.args.readings, self.args.files_per_batch)
 
     def runner(self) -> StreamRunner:
-        return StreamRunner(self.args.checkpoint, self.args.every)
+        return StreamRunner(self.args.checkpoint, self.args.every, self.args.state_partitions)
 
     def _listing(self) -> DataFrame:
         given = self.args.listing

@@ -44,6 +44,7 @@ def publish(staging: Staging, table: WideTable) -> DataFrame:
     entries = staging.pending()
     if not entries:
         return empty_frame(table.spark, CHANGES)
+    log.info("Publishing %d staged entries into %s", len(entries), table.path)
     rows = staging.read(entries)
     if staging.may_repeat_keys(entries):
         # Picking the latest rows takes a shuffle, which the upsert would repeat with each read.

@@ -73,5 +73,5 @@ def compact(table: WideTable, partitions_per_step: int = 2_000) -> list[str]:
     )
     for start in range(0, len(untidy), partitions_per_step):
         step = untidy[start : start + partitions_per_step]
-        table.rewrite_partitions(fullest_rows(table.only(stored, step)))
+        table.rewrite_partitions(fullest_rows(table.only(stored, step)), len(step))
     return untidy

@@ -27,6 +27,7 @@ _FLOWS = struct_of(
 
 _SEED_ROWS = 2_000
 _RESTARTS = 20
+_DRAWS = 4
 _LOTS = 2**53
 
 # Profiles lie near 1, so a squared distance below this is only floating-point error.
@@ -85,13 +86,8 @@ def _seed(points: DataFrame, k: int) -> Centres:
 def _weighted_k_means(
     values: np.ndarray, weights: np.ndarray, k: int, seed: int
 ) -> tuple[float, np.ndarray]:
-    """The cost and centres of one k-means++ run on a sample."""
-    random = np.random.default_rng(seed)
-    chosen, odds = [], weights
-    for _ in range(k):
-        chosen.append(random.choice(len(values), p=odds / odds.sum()))
-        odds = weights * (_squared_distances(values, values[chosen]).min(axis=1) + _SAME_PROFILE)
-    centres, cost = values[chosen], np.inf
+    """The cost and centres of one k-means run on a sample."""
+    centres, cost = _spread_out(values, weights, k, np.random.default_rng(seed)), np.inf
     while True:
         distances = _squared_distances(values, centres)
         previous, cost = cost, weights @ distances.min(axis=1)
@@ -102,6 +98,21 @@ def _weighted_k_means(
         centres[used] = shares[used] @ values / shares[used].sum(axis=1, keepdims=True)
 
 
+def _spread_out(
+    values: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    """Greedy k-means++: of a few rows drawn by their misfit, add the one that helps most."""
+    chosen, odds, misfits = [], weights, np.full(len(values), np.inf)
+    for _ in range(k):
+        drawn = random.choice(len(values), _DRAWS if chosen else 1, p=odds / odds.sum())
+        remaining = np.minimum(misfits[:, None], _squared_distances(values, values[drawn]))
+        best = (weights @ remaining).argmin()
+        chosen.append(drawn[best])
+        misfits = remaining[:, best]
+        odds = weights * (misfits + _SAME_PROFILE)
+    return values[chosen]
+
+
 def _lloyd_pass(
     points: DataFrame, centres: Centres, earlier: Centres, tolerance: float
 ) -> tuple[Centres, bool]:

@@ -110,15 +110,12 @@ def interpolate(readings: DataFrame, step: int = 5, max_gap: int = clock.MINUTE)
 
 def _ends_of_steps(readings: DataFrame, step: int) -> DataFrame:
     """A tag's first and last point from each grid instant to the next; no other can matter."""
-    micros, value = F.col("micros"), finite("numval")
-    first_value = F.min_by(value, order_key(micros, "seq")).alias("value")
-    last_value = F.min_by(value, order_key(-micros, "seq")).alias("value")
+    micros, value = clock.epoch_micros("ts").alias("micros"), finite("numval").alias("value")
     return (
-        readings.withColumn("micros", clock.epoch_micros("ts"))
-        .groupBy(clock.bucket_second("ts", step).alias("second"), "tag")
+        readings.groupBy(clock.bucket_second("ts", step).alias("second"), "tag")
         .agg(
-            F.struct(F.min(micros).alias("micros"), first_value).alias("head"),
-            F.struct(F.max(micros).alias("micros"), last_value).alias("tail"),
+            F.min(F.struct(micros, "seq", value)).alias("head"),
+            F.max(F.struct(micros, F.bitwise_not("seq"), value)).alias("tail"),
         )
         .withColumn("ts", clock.from_epoch_seconds("second"))
     )

@@ -68,6 +68,12 @@ class StoragePath:
         finally:
             stream.close()
 
+    def move_into(self, folder: StoragePath) -> None:
+        """Move the path into a folder, which is created if need be."""
+        self._files.mkdirs(folder._path)
+        if not self._files.rename(self._path, (folder / self._path.getName())._path):
+            raise OSError(f"could not move {self._location} into {folder}")
+
     def make_temporary(self) -> None:
         """Create a folder that must be new, and have it removed when the application ends."""
         if self.exists():

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from potsync.functions import ColumnOrName, clock
 from potsync.functions.values import finite, is_finite
 from potsync.operators.catalog import TagCatalog
+from potsync.operators.counting import count_distinct
 from potsync.operators.reshape import reading_order
 from potsync.schemas import POT
 
@@ -26,26 +27,27 @@ def second_collisions(readings: DataFrame, catalog: TagCatalog) -> DataFrame:
     A second is *masked* if its first reading has no value although a later one has.
     """
     column, number = [*POT, "kind"], finite("numval")
-    return (
-        catalog.label(readings)
-        .select("seq", *column, "tag_rank", "ts", "numval")
-        .distinct()
-        .withColumn("place", reading_order())
+    labelled = catalog.label(readings)
+    seconds = (
+        labelled.withColumn("place", reading_order())
         .groupBy(clock.epoch_seconds("ts"), *column)
         .agg(
-            F.count("*").alias("readings"),
+            (F.min("seq") < F.max("seq")).alias("collided"),
             (F.min_by("numval", "place").isNull() & (F.count("numval") > 0)).alias("masked"),
             (F.max(number) - F.min(number)).alias("spread"),
         )
         .groupBy(*column)
         .agg(
             F.count("*").alias("second_count"),
-            F.count_if(F.col("readings") > 1).alias("collided_seconds"),
-            F.sum(F.col("readings") - 1).alias("dropped_readings"),
+            F.count_if("collided").alias("collided_seconds"),
             F.count_if("masked").alias("masked_seconds"),
             F.max("spread").alias("max_spread"),
         )
     )
+    dropped = (F.col("distinct_count") - F.col("second_count")).alias("dropped_readings")
+    return seconds.join(count_distinct(labelled, column, "seq"), column).select(
+        *column, "second_count", "collided_seconds", dropped, "masked_seconds", "max_spread"
+    )
 
 
 def resent_readings(readings: DataFrame) -> DataFrame:

@@ -40,7 +40,10 @@ def open_session(
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the duration of a block, then give the caller's back."""
+    """Apply SQL settings for the duration of a block, then give the caller's back.
+
+    Settings belong to the session, so threads that run jobs side by side each need their own.
+    """
     previous = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():

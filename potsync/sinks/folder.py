@@ -4,7 +4,7 @@ import secrets
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from potsync.paths import StoragePath
+from potsync.paths import StoragePath, unique_name
 
 
 def parquet_writer(rows: DataFrame, mode: str, compression: str = "snappy") -> DataFrameWriter:
@@ -22,8 +22,9 @@ def write_folder(
 ) -> None:
     """Add rows to an unpartitioned folder, or on request put them in place of its rows.
 
-    A folder that holds anything but Parquet files with the same columns is refused, so a mistyped
-    location can neither wipe nor pollute another data set.
+    Replaced files are kept under ``_replaced``, which readers skip, and only go there once the new
+    ones are complete. A folder that holds anything but Parquet files with the same columns is
+    refused, so a mistyped location does not spoil another data set.
     """
     folder = StoragePath(rows.sparkSession, location)
     if names := folder.names():
@@ -31,4 +32,8 @@ def write_folder(
             raise ValueError(f"{folder} is not a plain folder of Parquet files")
         if sorted(rows.sparkSession.read.parquet(str(folder)).dtypes) != sorted(rows.dtypes):
             raise ValueError(f"{folder} holds rows with other columns")
-    parquet_writer(rows, "overwrite" if replace else "append", compression).save(str(folder))
+    parquet_writer(rows, "append", compression).save(str(folder))
+    if replace:
+        backup = folder / f"_replaced/{unique_name()}"
+        for name in names:
+            (folder / name).move_into(backup)

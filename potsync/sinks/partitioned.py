@@ -3,7 +3,7 @@
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 from urllib.parse import unquote
 
@@ -28,7 +28,11 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_FILE_BYTES),
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4KB",
 }
-_MIN_WRITE_BUCKETS = 256
+# Partitions that share a hash bucket are split together, into needlessly small files.
+_MIN_BUCKETS = 256
+_BUCKETS_PER_PARTITION = 8
+_MAX_BUCKETS = 32_768
+
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -123,13 +127,14 @@ class PartitionedTable:
         self.recover()
         self._overwrite(rows)
 
-    def rewrite_partitions(self, rows: DataFrame) -> None:
+    def rewrite_partitions(self, rows: DataFrame, partition_count: int = 0) -> None:
         """Replace the partitions that have rows, where those derive from the table itself.
 
         Spark drops a partition just before it moves the new one in. The rows are therefore saved
-        beside the table first, from where ``recover`` completes a rewrite that was stopped.
+        beside the table first, from where ``recover`` completes a rewrite that was stopped. Giving
+        the ``partition_count`` of a large rewrite leads to fewer files.
         """
-        self._rewrites.run(rows, self._overwrite)
+        self._rewrites.run(rows, partial(self._overwrite, partition_count=partition_count))
 
     def recover(self) -> None:
         """Complete a stopped rewrite. A writer calls this before it plans from the table."""
@@ -161,9 +166,9 @@ class PartitionedTable:
         clashing = set(replaced.figures["partitions"])
         if clashing:
             kept = without_matches(self.only(stored, clashing), replaced.join_side, keys)
-            self.rewrite_partitions(kept.unionByName(self.only(rows, clashing)))
+            self.rewrite_partitions(kept.unionByName(self.only(rows, clashing)), len(clashing))
         if growing := set(written.figures["partitions"]) - clashing:
-            self._write(self.only(rows, growing), "append")
+            self._write(self.only(rows, growing), "append", len(growing))
         return self._changes(written.frame, replaced.frame)
 
     def register(self) -> None:
@@ -207,12 +212,13 @@ class PartitionedTable:
         )
         return Changes(per_partition, replaced)
 
-    def _overwrite(self, rows: DataFrame) -> None:
-        self._write(rows, "overwrite")
+    def _overwrite(self, rows: DataFrame, partition_count: int = 0) -> None:
+        self._write(rows, "overwrite", partition_count)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, partition_count: int = 0) -> None:
         spark = rows.sparkSession
-        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _MIN_WRITE_BUCKETS)
+        wanted = min(_BUCKETS_PER_PARTITION * partition_count, _MAX_BUCKETS)
+        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), wanted, _MIN_BUCKETS)
         with scoped_settings(spark, _WRITE_SETTINGS):
             clustered = (
                 rows.to(self.schema)

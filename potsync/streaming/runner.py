@@ -11,7 +11,7 @@ from potsync.schemas import READINGS
 from potsync.session import scoped_settings
 
 # RocksDB keeps state off the heap; with a changelog, a batch uploads only what it changed.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -71,7 +71,8 @@ class StreamRunner:
         writer = writer.trigger(**trigger)
         writer = writer.option("checkpointLocation", f"{self.checkpoint_location}/{name}")
         partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
         with scoped_settings(spark, settings):
             return writer.start()
 

@@ -19,11 +19,11 @@ class Stopped(Exception):
         return "stopped by the test"
 
 
-def before_write(table, rows, mode):
+def before_write(table, rows, mode, *_):
     raise Stopped
 
 
-def halfway(table, rows, mode):
+def halfway(table, rows, mode, *_):
     """Only the first and last partition arrive, and an overwrite has dropped the others."""
     partitions = sorted(table.partitions_of(rows))
     if mode == "overwrite":
@@ -35,7 +35,7 @@ def halfway(table, rows, mode):
     raise Stopped
 
 
-def after_write(table, rows, mode):
+def after_write(table, rows, mode, *_):
     _write(table, rows, mode)
     raise Stopped
 

@@ -44,7 +44,7 @@ def codecs(folder):
     return {file.row_group(0).column(0).compression for file in files if file.num_rows}
 
 
-def stage_from_outside(staging, tmp_path, name, records, change=lambda columns: columns):
+def stage_from_outside(tmp_path, name, records, change=lambda columns: columns):
     file = tmp_path / "staging" / "plant=AAA" / name
     file.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(change(rows.arrow(schemas.STAGED_WIDE, records)), file)
@@ -103,8 +103,8 @@ def test_entries_of_other_programs_are_matched_by_column_name(spark, table, stag
         return columns.select(columns.column_names[::-1]).drop_columns("plant")
 
     old, new = (second("2024-05-01", append_id=n, v=float(n)) for n in (1, 2))
-    stage_from_outside(staging, tmp_path, "a.parquet", [new, new], reversed_without_plant)
-    stage_from_outside(staging, tmp_path, "b/part-0.parquet", [old | {"i": 300.0}])
+    stage_from_outside(tmp_path, "a.parquet", [new, new], reversed_without_plant)
+    stage_from_outside(tmp_path, "b/part-0.parquet", [old | {"i": 300.0}])
     staging.stage(seconds(spark, second("2024-05-02", v=3.0)), "test")
     publish(staging, table)
     assert values(table.read().where("ym = 202405"), "v", "i") == [(2.0, None), (3.0, None)]
@@ -122,8 +122,8 @@ def test_entries_of_other_programs_are_matched_by_column_name(spark, table, stag
 )
 def test_a_staging_that_does_not_fit_is_refused(table, staging, tmp_path, damage):
     records = [second("2024-05-01", append_id=1)]
-    stage_from_outside(staging, tmp_path, "good.parquet", records)
-    stage_from_outside(staging, tmp_path, "odd.parquet", records, damage)
+    stage_from_outside(tmp_path, "good.parquet", records)
+    stage_from_outside(tmp_path, "odd.parquet", records, damage)
     before = data_files(table.path)
     with pytest.raises(StagingMismatch, match="odd.parquet"):
         publish(staging, table)
@@ -168,6 +168,7 @@ def test_a_folder_is_appended_to_unless_the_caller_replaces_it(spark, tmp_path):
     for replace, count in ((False, 1), (False, 2), (True, 1)):
         write_folder(samples, tmp_path, replace=replace)
         assert spark.read.parquet(str(tmp_path)).count() == count
+    assert pq.read_table(list(tmp_path.glob("_replaced/*/*.parquet"))).num_rows == 2
     assert codecs(tmp_path) == {"UNCOMPRESSED"}
 
 

@@ -42,7 +42,8 @@ def test_a_catch_up_reports_first_and_a_second_one_changes_nothing(loader, caplo
     with caplog.at_level(logging.INFO, "potsync"):
         forward.catch_up(loader, LIMIT)
     assert caplog.messages[0] == "Plants a day or more behind"
-    assert [message.split()[0] for message in caplog.messages[1:]] == ["plant=AAA", "plant=BBB"]
+    later = [message.split()[0] for message in caplog.messages[1:]]
+    assert later == ["plant=AAA", "plant=BBB", "Publishing"]
     assert_holds(loader.table.read(), CAUGHT_UP)
     assert data_files(loader.staging.path) == set()
 
