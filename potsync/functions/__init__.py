@@ -1,5 +1,7 @@
 """Row-level building blocks on Spark columns. None of them leaves the JVM."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,3 +10,9 @@ ColumnOrName = Column | str
 
 def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
+
+
+def sql_string(text: str) -> str:
+    """A SQL string literal. Every character that could mean something to the parser is escaped."""
+    escaped = re.sub("[^A-Za-z0-9_/.:-]", lambda found: rf"\U{ord(found[0]):08X}", text)
+    return f"'{escaped}'"

@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from potsync.functions import ColumnOrName, as_column
+from potsync.functions import ColumnOrName, as_column, sql_string
 from potsync.schemas import ANODE_KINDS, KINDS
 
 
@@ -42,7 +42,7 @@ def count_present(columns: Iterable[str]) -> Column:
 
 def kind_names(kinds: Iterable[str] = tuple(KINDS)) -> Column:
     """The names of value columns as a constant array."""
-    return F.expr(f"array({', '.join(map(repr, kinds))})")
+    return F.expr(f"array({', '.join(map(sql_string, kinds))})")
 
 
 def anode_currents() -> Column:

@@ -3,7 +3,7 @@
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from potsync.functions import sql_string
 from potsync.operators.matching import with_matches, without_matches
 from potsync.operators.sizing import measure
 from potsync.paths import StoragePath
@@ -75,11 +76,12 @@ class PartitionedTable:
         self._sort_by = sort_by
         self._compression = compression
         self._rewrites = Journal(spark, f"{self.path}/_rewrites", schema)
+        values = ", ".join(f"coalesce(string({column}), '')" for column in partition_by)
+        self._partition_id = f"concat_ws('/', {values})"
 
-    @cached_property
+    @property
     def partition_id(self) -> Column:
-        values = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in self.partition_by)
-        return F.concat_ws("/", *values)
+        return F.expr(self._partition_id)
 
     def is_empty(self) -> bool:
         return not self.path.names()
@@ -107,7 +109,9 @@ class PartitionedTable:
 
     def only(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
         """The rows of some partitions. On a frame from ``read``, other folders are not opened."""
-        return rows.where(self.partition_id.isin(sorted(partitions)))
+        # ``isin`` would call the JVM several times for each of possibly thousands of partitions.
+        wanted = ", ".join(map(sql_string, sorted(partitions)))
+        return rows.where(f"{self._partition_id} IN ({wanted})" if wanted else "false")
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
@@ -178,10 +182,10 @@ class PartitionedTable:
         if self.name is None:
             return
         if not catalog.tableExists(self.name):
-            location = self.path.qualified().replace("\\", "\\\\").replace("'", "\\'")
+            location = sql_string(self.path.qualified())
             self.spark.sql(
                 f"CREATE TABLE IDENTIFIER(:name) ({self.schema.toDDL()}) USING parquet"
-                f" PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION '{location}'",
+                f" PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION {location}",
                 args={"name": self.name},
             )
         if not self.is_empty():

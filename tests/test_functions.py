@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from potsync.functions import clock
+from potsync.functions import clock, sql_string
 from potsync.functions.integers import floor_multiple, order_key
 from potsync.functions.intervals import interval_seconds, parse_interval
 from potsync.functions.values import clamp, finite, status_text
@@ -70,3 +70,8 @@ def test_only_finite_values_count(spark):
 def test_status_text_changes_only_spaces_and_ascii_letters(spark):
     texts = ["  I/O Timeout ", "\tÉCHEC", None]
     assert evaluate(spark, status_text("x"), TEXT, texts) == ["i/o timeout", "\tÉchec", ""]
+
+
+@pytest.mark.parametrize("text", ["", "AAA/1101", "') OR ('\\", "${env:HOME}\n", "É\U0001f525"])
+def test_any_text_survives_as_a_sql_literal(spark, text):
+    assert spark.sql(f"SELECT {sql_string(text)}").first()[0] == text

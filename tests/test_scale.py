@@ -3,22 +3,25 @@
 import re
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from potsync import schemas
 from potsync.functions import clock
 from potsync.operators import reshape, sampling
-from potsync.operators.extract import PotWindows, during
+from potsync.operators.extract import PotWindows
 from potsync.operators.sizing import BROADCAST_LIMIT_SETTING, measure
 from potsync.reports import REPORTS
 from potsync.session import checkpoint, scoped_settings, scratch_folder, shared_folder
+from potsync.sinks import partitioned
 from potsync.sinks.archive_table import ArchiveTable
 from potsync.sinks.wide_table import WideTable
-from potsync.sources.tables import read_catalog, read_table, table_location
+from potsync.sources.tables import read_catalog, read_input, read_table, table_location
+from potsync.streaming.archive import reading_table
 from tests import rows
-from tests.compare import assert_matches_sql, plan_of
-from tests.rows import archived, at, frame, requests, second, seconds, tag
+from tests.compare import assert_matches_sql, data_files, plan_of
+from tests.rows import at, requests, second, seconds, tag
 
 
 def metric(result, node_name, metric_name):
@@ -72,6 +75,26 @@ def test_copies_of_a_loaded_second_shuffle_one_row_per_task(spark):
     assert metric(compacted, "Exchange", "shuffleRecordsWritten") == [4]
 
 
+def test_a_partition_beyond_the_target_size_is_written_by_several_tasks(spark, tmp_path):
+    samples = flood(spark, 200_000 - F.col("id")).withColumns(clock.date_parts("ts"))
+    ArchiveTable(spark, tmp_path / "whole").append(samples)
+    small_target = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100KB"}
+    with mock.patch.dict(partitioned._WRITE_SETTINGS, small_target):
+        ArchiveTable(spark, tmp_path / "split").append(samples)
+    assert [len(data_files(tmp_path / name)) for name in ("whole", "split")] == [1, 4]
+    for file in data_files(tmp_path):
+        assert pq.ParquetFile(tmp_path / file).read()["ts"].to_pandas().is_monotonic_increasing
+
+
+def test_a_load_opens_only_the_days_of_its_windows_in_archived_readings(spark, catalog, tmp_path):
+    landed = rows.readings(spark, *(rows.reading(tag("v"), f"2024-03-1{n}") for n in range(10)))
+    reading_table(spark, tmp_path).append(landed.withColumns(clock.date_parts("ts")))
+    windows = PotWindows(requests(spark, ("2024-03-12", "2024-03-13 12:00")))
+    found = windows.extract(read_input(spark, tmp_path, schemas.READINGS), catalog)
+    wide = reshape.to_wide_seconds(found)
+    assert metric(wide, "Scan parquet", "numFiles") == [2] and wide.count() == 2
+
+
 def test_a_side_is_broadcast_only_below_the_limit(spark):
     texts = spark.range(10).select("id", F.repeat(F.lit("x"), 1_000).alias("text"))
     side = measure(texts.withColumn("nested", F.array("text")))
@@ -93,7 +116,7 @@ def test_results_are_the_same_if_nothing_may_be_broadcast(spark, odd_dir, name):
     assert "Broadcast" not in plan_of(result)
 
 
-def test_an_extraction_scans_only_its_span_and_never_the_texts(spark, odd_dir):
+def test_an_extraction_filters_at_the_scan_and_never_reads_the_texts(spark, odd_dir):
     windows = PotWindows(requests(spark, ("2024-03-01", "2024-03-02")))
     found = windows.extract(read_table(spark, odd_dir, "readings"), read_catalog(spark, odd_dir))
     with scoped_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
@@ -102,13 +125,6 @@ def test_an_extraction_scans_only_its_span_and_never_the_texts(spark, odd_dir):
     assert "strval" not in scan and "landed_at" not in scan
 
 
-def test_a_span_opens_only_the_folders_of_its_days(spark, tmp_path):
-    table = ArchiveTable(spark, tmp_path)
-    table.append(frame(spark, schemas.ARCHIVE, [archived("T", f"2024-03-1{n}") for n in range(10)]))
-    span = during(table.read(), at("2024-03-12"), at("2024-03-13 12:00"))
-    assert metric(span, "Scan parquet", "numFiles") == [2]
-
-
 def test_progress_opens_only_the_edge_months_of_a_partitioned_table(spark, tmp_path):
     table = WideTable(spark, table_location(str(tmp_path), "pot_seconds"))
     table.append(seconds(spark, *(second(f"2024-0{month}-01") for month in range(1, 9))))

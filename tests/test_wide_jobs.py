@@ -155,3 +155,9 @@ def test_compaction_merges_files_and_survives_a_stop(spark, loader, stop):
     assert_holds(loader.table.read(), LOADED | {"05-09": 1.0, "06-01": 2.0})
     assert len(data_files(loader.table.path)) == 3 and tidy <= data_files(loader.table.path)
     assert maintenance.compact(loader.table) == []
+
+
+def test_compaction_in_steps_reaches_every_partition(loader):
+    loader.table.append(loader.table.read())
+    assert len(maintenance.compact(loader.table, partitions_per_step=1)) == 2
+    assert_holds(loader.table.read(), LOADED)
