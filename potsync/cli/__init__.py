@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 import potsync
 from potsync.cli.commands import COMMANDS
 from potsync.cli.options import OPTIONS, Launch
+from potsync.reports import REPORTS
 from potsync.session import open_session
 
 
@@ -22,9 +23,16 @@ def parse(argv: Sequence[str] | None) -> argparse.Namespace:
         subparser = subparsers.add_parser(name, help=summary, description=summary)
         for option in command.options:
             subparser.add_argument(option, **OPTIONS[option])
+    _list_reports(subparsers.choices["report"])
     return parser.parse_args(argv)
 
 
+def _list_reports(parser: argparse.ArgumentParser) -> None:
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    entries = (f"  {name}\n      {query.__doc__}" for name, query in REPORTS.items())
+    parser.epilog = "\n".join(["queries:", *entries])
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a parsed command in an existing session."""
     COMMANDS[args.command].action(Launch(spark, args))

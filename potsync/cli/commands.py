@@ -13,6 +13,7 @@ from potsync.jobs.ingest import ExportLanding
 from potsync.jobs.loading import log, publish, report
 from potsync.operators.progress import archive_mark
 from potsync.reports import REPORTS
+from potsync.sinks.folder import write_folder
 from potsync.sources.text import read_export_files
 from potsync.streaming import alerts, latest, sessions, wide
 from potsync.streaming.archive import archive_readings, reading_table
@@ -171,6 +172,13 @@ def extract_to_folder(launch: Launch) -> None:
     )
 
 
+@command("extract-series", "--readings", "--tags", *_SPAN, "--folder", "--replace")
+def extract_series(launch: Launch) -> None:
+    """Sample each listed tag at its own interval, in fixed batches, into a plain folder."""
+    samples = batch.extract_frame(launch.readings(), launch.tag_list(), launch.batches())
+    write_folder(samples, launch.args.folder, replace=launch.args.replace)
+
+
 @command("archive", "--readings", "--tags", "--archive", "--table-name", "--limit")
 def catch_up_archive(launch: Launch) -> None:
     """Top up the archive, each listed tag from its own last archived time."""

@@ -87,7 +87,7 @@ OPTIONS = {
     "--state-partitions": _optional("fixed at the first start (default: number of cores)", int),
     "--forget-after": _optional("ignore readings this late (default: never)", parse_interval),
     # Reports
-    "name": {"choices": sorted(REPORTS), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(REPORTS), "metavar": "NAME", "help": "one of the queries below"},
     "--train-until": _optional("end of the models' training", time, default=defaults.TRAIN_UNTIL),
 }
 

@@ -108,6 +108,8 @@ def test_extracting_and_archiving(potsync, days_in, capsys):
     span = "--start 2024-03-01 --end 2024-03-05 --batch-days 3"
     potsync(f"extract-to-folder {span} --include-partial --interval 10s --folder ~/extract")
     assert days_in("extract") == ["03-02", "03-04"]
+    potsync(f"extract-series {span} --folder ~/series")
+    assert days_in("series") == ["03-02"]
     potsync(f"extract-to-table {span}")
     potsync(f"last-archived --tag {tag('v')}")
     assert capsys.readouterr().out == "2024-03-02 12:00:00\n"
