@@ -82,8 +82,10 @@ class _PairSums:
         self._sums += centred.T @ weights
         self._squares += (centred * centred).T @ weights
         self._products += centred.T @ centred
-        for b, has_b in enumerate(present.T):
-            shared = values[has_b]
+        # The extremes only serve to tell whether a column varies, so they rest once that is known.
+        undecided = (self._counts > 0) & (self._least >= self._greatest)
+        for b in np.flatnonzero(undecided.any(axis=0)):
+            shared = values[present[:, b]]
             least = np.fmin.reduce(shared, initial=np.inf)
             greatest = np.fmax.reduce(shared, initial=-np.inf)
             self._least[:, b] = np.minimum(self._least[:, b], least)

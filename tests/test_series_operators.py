@@ -14,6 +14,7 @@ from potsync.operators.moments import pairwise_moments
 from potsync.operators.ordering import carry_forward, in_blocks, in_bounded_blocks
 from potsync.operators.runs import Total, find_runs
 from potsync.schemas import DOUBLE, INT, LONG, TIME, struct_of
+from potsync.session import scoped_settings
 from tests.rows import at, frame, values
 
 POINTS = struct_of(key=INT, ts=TIME, value=INT)
@@ -114,3 +115,12 @@ def test_moments_stay_precise_far_from_zero_and_use_the_rows_of_each_pair(spark)
     assert moments.n == len(both)
     np.testing.assert_allclose(matrix, (both - 1e8).cov() * (len(both) - 1), rtol=1e-7)
     assert (found[1, 2].varies_a, found[1, 2].varies_b, found[0, 2].varies_b) == (True, False, True)
+
+
+@pytest.mark.parametrize("tasks", [1, 3])
+def test_a_column_that_changes_only_in_the_last_batch_still_varies(spark, tasks):
+    step = F.when(F.col("id") < 20, 0.1).otherwise(0.2).alias("step")
+    rows = spark.range(30, numPartitions=tasks).select(F.lit(1).alias("key"), "id", step)
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        pair = pairwise_moments(rows, ["key"], ["id", "step"]).where("a < b").first()
+    assert pair.varies_b and pair.co_moment == pytest.approx(10.0)
