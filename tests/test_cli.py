@@ -1,7 +1,11 @@
 """Every command once, on a few rows, in the order in which a team would use them."""
 
+import os
 import shlex
 import shutil
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -66,6 +70,16 @@ def test_every_command_has_help(name, capsys):
     assert leaving.value.code == 0 and "usage: potsync" in capsys.readouterr().out
 
 
+def test_the_package_runs_as_a_program(tmp_path):
+    line = "-m potsync --database default last-archived --archive absent --tag T"
+    search_path = [str(Path(cli.__file__).parents[2]), *sys.path]
+    environment = os.environ | {"PYTHONPATH": os.pathsep.join(search_path)}
+    printed = subprocess.check_output(
+        [sys.executable, *line.split()], cwd=tmp_path, env=environment, text=True, timeout=300
+    )
+    assert "2020-09-21 00:00:00" in printed.splitlines()
+
+
 def test_loading_the_wide_table(spark, potsync, days_in, tmp_path, capsys):
     potsync("stage-next-day --limit 2024-03-05 --default-start 2024-03-03")
     potsync("publish")
