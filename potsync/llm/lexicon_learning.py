@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,14 @@ from potsync.llm.labelled import collect_sample, training_sample
 from potsync.llm.toxicity import CLEAN_LOG_ODDS, STARTER_LEXICON, Lexicon, Matcher, fold_term
 
 _STEM_LENGTHS = range(3, 8)
+_MAX_MENTIONS_PER_TEXT = 3
 _MIN_TOXIC_SHARE = 0.5
-_MIN_LOG_LIKELIHOOD_RATIO = 6.0
-_SPARSITY = 0.05
-_PULL_TO_START = 0.002
-_STEPS = 1500
+_MIN_LOG_LIKELIHOOD_RATIO = 4.0
+# Toxic examples are fitted at this strength, so that they stay toxic with half their evidence.
+_TOXIC_DILUTION = 0.5
+_SPARSITY = 0.01
+_PULL_TO_START = 0.1
+_STEPS = 600
 
 
 def learn_lexicon(
@@ -54,40 +58,54 @@ def learn_lexicon(
 
 
 def _candidate_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """The terms whose documents are most significantly more toxic than the sample."""
+    """The terms that toxic documents mention most significantly more often than their share."""
     rate = sample.agg(F.avg("label")).first()[0]
     if rate in (None, 0, 1):
         return []
+    mentions, toxic = F.col("mentions"), F.col("toxic")
 
     def surprise(count: Column, expected_share: float) -> Column:
-        return F.zeroifnull(count * F.log(count / F.col("docs") / expected_share))
+        return F.zeroifnull(count * F.log(count / mentions / expected_share))
 
     limit_arrow_batches(sample.sparkSession)
-    evidence = surprise(F.col("toxic"), rate) + surprise(F.col("docs") - F.col("toxic"), 1 - rate)
+    evidence = surprise(toxic, rate) + surprise(mentions - toxic, 1 - rate)
     ranked = (
         sample.select(text_bytes().alias("text"), "label")
-        .mapInArrow(_count_terms, "term string, docs long, toxic long")
+        .mapInArrow(_count_terms, "term string, mentions long, toxic long")
         .groupBy("term")
-        .agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
-        .where(F.col("toxic") >= max(_MIN_TOXIC_SHARE, rate) * F.col("docs"))
+        .agg(F.sum(mentions).alias("mentions"), F.sum(toxic).alias("toxic"))
+        .where(toxic >= max(_MIN_TOXIC_SHARE, rate) * mentions)
         .where(evidence >= _MIN_LOG_LIKELIHOOD_RATIO)
         .orderBy(evidence.desc(), "term")
     )
-    return [row.term for row in ranked.limit(max_terms).collect()]
+    found = {row.term: row.toxic for row in ranked.limit(max_terms).collect()}
+    # A beginning that catches no more than one of its longer forms could only catch the innocent.
+    too_short = {
+        stem
+        for term, count in found.items()
+        for stem in _stems(term.rstrip("*"))
+        if stem != term and found.get(stem) == count
+    }
+    return [term for term in found if term not in too_short]
+
+
+def _stems(word: str) -> list[str]:
+    return [word[:length] + "*" for length in _STEM_LENGTHS if length <= len(word)]
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch, how many documents and how many toxic ones have each word and word beginning."""
+    """Per batch, how often all texts and the toxic ones mention each word and word beginning."""
+    schema = pa.schema({"term": pa.string(), "mentions": pa.int64(), "toxic": pa.int64()})
     for batch in batches:
-        docs, toxic = Counter(), Counter()
+        texts = []
         for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
-            words = set(folded_words(text.decode(errors="replace")))
-            terms = words | {f"{w[:n]}*" for n in _STEM_LENGTHS for w in words if len(w) >= n}
-            docs.update(terms)
-            toxic.update(terms if label else ())
-        columns = [list(docs), list(docs.values()), [toxic.get(term, 0) for term in docs]]
-        schema = pa.schema({"term": pa.string(), "docs": pa.int64(), "toxic": pa.int64()})
-        yield pa.record_batch(columns, schema=schema)
+            words = folded_words(text.decode(errors="replace"))
+            counts = Counter(chain(words, chain.from_iterable(map(_stems, words))))
+            mentions = np.minimum(np.fromiter(counts.values(), np.int64), _MAX_MENTIONS_PER_TEXT)
+            texts.append(pa.record_batch([list(counts), mentions, mentions * label], schema=schema))
+        grouped = pa.Table.from_batches(texts, schema).group_by("term", use_threads=False)
+        sums = grouped.aggregate([("mentions", "sum"), ("toxic", "sum")])
+        yield from sums.rename_columns(schema.names).to_batches()
 
 
 def _fit_weights(
@@ -99,6 +117,7 @@ def _fit_weights(
 ) -> np.ndarray:
     """Non-negative logistic regression by resilient backpropagation, which needs no step size."""
     row = np.repeat(np.arange(len(labels)), terms_per_row)
+    exposure = exposure * np.where(labels[row] == 1, _TOXIC_DILUTION, 1)
     weights, step, previous = initial, np.full(len(initial), 0.01), np.zeros(len(initial))
     for _ in range(_STEPS):
         margins = CLEAN_LOG_ODDS + np.bincount(row, exposure * weights[term], len(labels))
