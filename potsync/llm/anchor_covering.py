@@ -10,7 +10,6 @@ data. So the fingerprint is cut into slices whose thresholds are such that any c
 the threshold in some slice, and each slice has a code of its own.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -50,7 +49,7 @@ class SliceCode:
         ]
 
     def flips_by_syndrome(self) -> list[list[int]]:
-        """For each pattern of failed checks, the flips that lead to anchors in reach, home first."""
+        """Per pattern of failed checks, the flips that lead to anchors in reach, home first."""
         checks = self.parity_checks
         flips = [[] for _ in range(1 << len(checks))]
         for weight in range(self.radius + self.threshold + 1):
@@ -95,8 +94,9 @@ def close_links(fingerprints: DataFrame, max_distance: int, tile_size: int = 409
     """
     codes = slice_codes(max_distance)
     fingerprint = F.col("fingerprint")
+    slices = F.array(*(code.anchors(fingerprint) for code in codes))
     copies = (
-        fingerprints.select(fingerprint, F.inline(F.array(*(c.anchors(fingerprint) for c in codes))))
+        fingerprints.select(fingerprint, F.inline(slices))
         .select(fingerprint, "value", F.posexplode("flips").alias("place", "flip"))
         .select(
             fingerprint,

@@ -50,7 +50,7 @@ def format_conversations(turns: DataFrame, loss_roles: Sequence[str] = ("assista
     page_starts = F.aggregate(
         F.slice("pages.text", 1, F.size("pages") - 1),
         F.array(F.lit(0)),
-        lambda starts, page: F.array_append(starts, F.element_at(starts, -1) + F.octet_length(page)),
+        lambda sums, page: F.array_append(sums, F.element_at(sums, -1) + F.octet_length(page)),
     )
     spans = F.zip_with(
         "pages.spans",
@@ -112,7 +112,7 @@ def read_back_digests(conversations: DataFrame) -> DataFrame:
 
 
 def _fold_page(turns: Column, first: Column, loss_roles: Sequence[str]) -> Column:
-    """The ``text`` and ``spans`` of a page, which carries on the block that the last one left open."""
+    """The ``text`` and ``spans`` of a page, which carries on the last page's open block."""
 
     def add_turn(page: Column, turn: Column) -> Column:
         closing = F.when(page["role"].isNotNull(), CLOSE).otherwise("")

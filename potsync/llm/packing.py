@@ -146,7 +146,8 @@ def place(
             continue
         yield begin, end, sequence, capacity[0] - room[0]
         room = room - demand(begin, end)
-        waiting[best], begins[best], demands[:, best] = end < ends[best], end, demand(end, ends[best])
+        waiting[best] = end < ends[best]
+        begins[best], demands[:, best] = end, demand(end, ends[best])
 
 
 def _bounded_pools(

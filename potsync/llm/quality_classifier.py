@@ -11,7 +11,13 @@ from potsync.llm.labelled import collect_sample, training_sample
 from potsync.llm.ragged import begins_run, lengths_of, offsets_of, to_binaries
 
 # A word's shape is the class of its first, second and last byte, and how it repeats earlier words.
-_BYTE_CLASSES = (string.ascii_uppercase, string.digits, ".,;:'\"()-", "!?", "#$%&*+/<=>@[\\]^_`{|}~")
+_BYTE_CLASSES = (
+    string.ascii_uppercase,
+    string.digits,
+    ".,;:'\"()-",
+    "!?",
+    "#$%&*+/<=>@[\\]^_`{|}~",
+)
 _CLASS_OF = np.array(
     [sum(k * (chr(b) in members) for k, members in enumerate(_BYTE_CLASSES, 1)) for b in range(256)]
 )
@@ -125,7 +131,7 @@ def term_counts(texts: list[bytes]) -> np.ndarray:
 
 
 def _repetition(words: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """2 for a word equal to the one before, 1 if the text had the same two words earlier, else 0."""
+    """2 for a word equal to the one before, 1 if the text had these two earlier, else 0."""
     before = np.where(begins_run(text), -1, np.roll(words, 1))
     pairs = (before << 32) + words
     order = np.argsort(pairs, kind="stable")

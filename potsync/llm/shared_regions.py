@@ -30,7 +30,7 @@ _REGIONS = "row long, start array<int>, length array<int>, route array<int>"
 
 
 def shared_regions(texts: DataFrame, window: int) -> DataFrame:
-    """For texts (``row``, ``content``), arrays of the ``start``, ``length`` and ``route`` of regions.
+    """For texts (``row``, ``content``), their regions' ``start``, ``length`` and ``route`` arrays.
 
     Every window that occurs under two row keys lies whole in a region of each, and these regions
     have the same route. Rows without a region are left out.

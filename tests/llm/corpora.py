@@ -24,8 +24,9 @@ AWKWARD_TEXTS = [
 def prose(seed: int, words: int) -> str:
     """Sentences of invented words."""
     draw = random.Random(seed)
-    syllables = "an ble ea ed en er es ha he in ing ly nd nt on or ou re sh st th ti tion wh".split()
-    made = ("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(words))
+    syllables = "an ble ea ed en er es ha he in ing ly nd nt on or ou re sh st th ti tion wh"
+    parts = syllables.split()
+    made = ("".join(draw.choices(parts, k=draw.randint(1, 4))) for _ in range(words))
     return "".join(word + draw.choice([" "] * 20 + [", ", ". ", ".\n"]) for word in made).strip()
 
 

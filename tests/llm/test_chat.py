@@ -13,7 +13,7 @@ def read_back(spark, rows):
     formatted = format_conversations(spark.createDataFrame(rows, SCHEMA).repartition(3))
     turns = read_turns(F.col("formatted"))
     losses = read_loss_texts(F.col("formatted"), F.col("loss_spans"))
-    return {row[0]: (row[1], row[2]) for row in formatted.select("conv_id", turns, losses).collect()}
+    return {row[0]: row[1:] for row in formatted.select("conv_id", turns, losses).collect()}
 
 
 def test_adjacent_turns_of_one_role_share_a_block(spark):

@@ -39,7 +39,10 @@ def test_counts_equal_the_library(spark, byte_bpe_json, texts):
 
 def test_the_count_query_equals_the_library(spark, byte_bpe_json, sample_dir, sample_texts):
     counts = map(len, library_ids(byte_bpe_json, sample_texts.values()))
-    expected = {(n, len(t.encode()), c, c > 1024) for (n, t), c in zip(sample_texts.items(), counts)}
+    expected = {
+        (doc_id, len(text.encode()), count, count > 1024)
+        for (doc_id, text), count in zip(sample_texts.items(), counts)
+    }
     assert set(map(tuple, queries.token_counts(spark, sample_dir).collect())) == expected
 
 
