@@ -22,7 +22,7 @@ def parse(argv: Sequence[str] | None) -> argparse.Namespace:
         summary = command.action.__doc__
         subparser = subparsers.add_parser(name, help=summary, description=summary)
         for option in command.options:
-            subparser.add_argument(option, **OPTIONS[option])
+            subparser.add_argument(option.split()[-1], **OPTIONS[option])
     _list_reports(subparsers.choices["report"])
     return parser.parse_args(argv)
 

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from potsync.cli.options import Launch
 from potsync.jobs import archive, backward, batch, build, forward, maintenance, requests, sync
+from potsync.jobs.grid import extend_grid, grid_table
 from potsync.jobs.ingest import ExportLanding
 from potsync.jobs.loading import log, publish, report
+from potsync.jobs.named import load_named_tables
 from potsync.operators.progress import archive_mark
 from potsync.reports import REPORTS
 from potsync.sinks.folder import write_folder
@@ -23,11 +25,16 @@ Action = Callable[[Launch], None]
 
 _CATALOG = ["--listing", "--plant-rules", "--plants"]
 _TABLE = ["--table", "--table-name"]
+_ARCHIVE = ["--archive", "--archive-name"]
+_NAMES = ["--table-name", "--archive-name"]
 _LOAD = ["--readings", *_CATALOG, *_TABLE, "--staging", "--scan-all-months"]
 _SPAN = ["--start", "--end", "--batch-days", "--include-partial"]
 _BATCH = ["--readings", "--tags", *_SPAN, "--interval"]
+_OPEN_SPAN = ["grid --start", "grid --end"]
+_LATE = ["--late-after", "--landed-since"]
 _PACE = ["--every", "--files-per-batch", "--state-partitions"]
 _STREAM = ["--readings", *_TABLE, "--checkpoint", *_PACE]
+_QUERY_ARGUMENTS = ["--limit", "--days", "--train-until", *_OPEN_SPAN, "--sync-time"]
 
 
 @dataclass(frozen=True)
@@ -54,7 +61,7 @@ def _report_changes(changes: DataFrame, title: str = "Published") -> None:
 
 @command("build", "--readings", *_CATALOG, *_TABLE)
 def build_table(launch: Launch) -> None:
-    """Build the wide table from all landed readings."""
+    """Build the wide table from all landed readings, in an empty location."""
     build.build_from_readings(launch.readings(), launch.catalog(), launch.wide_table())
 
 
@@ -128,11 +135,12 @@ def list_leftovers(launch: Launch) -> None:
         print(location)
 
 
-@command("repair-late", "--readings", *_CATALOG, *_TABLE, "--scan-all-months", "--late-after")
+@command("repair-late", "--readings", *_CATALOG, *_TABLE, "--scan-all-months", *_LATE)
 def repair_late(launch: Launch) -> None:
     """Form anew the loaded seconds for which a reading landed late."""
+    args = launch.args
     repaired = maintenance.repair_late_readings(
-        launch.readings(), launch.catalog(), launch.wide_table(), launch.args.late_after
+        launch.readings(), launch.catalog(), launch.wide_table(), args.late_after, args.landed_since
     )
     report("Repaired seconds", repaired.groupBy("plant").count())
 
@@ -154,9 +162,9 @@ def compact(launch: Launch) -> None:
 def extract_to_table(launch: Launch) -> None:
     """Sample listed tags in fixed batches into a date-partitioned table."""
     table, batches = launch.archive(launch.args.table_name), launch.batches()
-    step = launch.args.interval
-    batch.extract_to_table(launch.readings(), launch.tag_list(), batches, step, table)
-    log.info("Last finished day: %s", batch.last_finished_day(table, batches, step))
+    step, tag_list = launch.args.interval, launch.tag_list()
+    batch.extract_to_table(launch.readings(), tag_list, batches, step, table)
+    log.info("Last finished day: %s", batch.last_finished_day(table, tag_list, batches, step))
 
 
 @command("extract-to-folder", *_BATCH, "--folder", "--replace")
@@ -179,6 +187,13 @@ def extract_series(launch: Launch) -> None:
     write_folder(samples, launch.args.folder, replace=launch.args.replace)
 
 
+@command("sample", "--readings", "--tags", *_OPEN_SPAN, "grid --sync-time", *_TABLE)
+def sample_on_grid(launch: Launch) -> None:
+    """Continue an extract that samples each listed tag on a grid through the sync time."""
+    args, table = launch.args, grid_table(launch.spark, *launch.table())
+    extend_grid(launch.readings(), launch.tag_list(), table, args.sync_time, args.start, args.end)
+
+
 @command("archive", "--readings", "--tags", "--archive", "--table-name", "--limit")
 def catch_up_archive(launch: Launch) -> None:
     """Top up the archive, each listed tag from its own last archived time."""
@@ -186,16 +201,25 @@ def catch_up_archive(launch: Launch) -> None:
     archive.catch_up_archive(launch.readings(), launch.tag_list(), table, launch.limit())
 
 
-@command("last-archived", "--archive", "--tag")
+@command("load-named", *_NAMES, "--staging", "--readings", "--tags", "--limit")
+def load_named(launch: Launch) -> None:
+    """Publish into the wide table and top up the archive, both known only by name."""
+    names = launch.args.table_name or "pot_seconds", launch.args.archive_name or "tag_archive"
+    inputs = launch.staging(), launch.readings(), launch.tag_list(), launch.limit()
+    partitions = load_named_tables(*names, *inputs)
+    report("Rows", partitions.groupBy("table_name").sum("rows_before", "rows_after"))
+
+
+@command("last-archived", *_ARCHIVE, "--tag")
 def last_archived(launch: Launch) -> None:
     """Print the last archived time of one tag."""
-    print(archive_mark(launch.archive().read(), launch.args.tag))
+    print(archive_mark(launch.archive(launch.args.archive_name).read(), launch.args.tag))
 
 
-@command("reshape-archive", "--archive", *_CATALOG, *_TABLE, "--interval")
+@command("reshape-archive", *_ARCHIVE, *_CATALOG, *_TABLE, "--interval")
 def reshape_archive(launch: Launch) -> None:
     """Build a wide table with one row per pot and bucket from the archive."""
-    archived, table = launch.archive().read(), launch.wide_table()
+    archived, table = launch.archive(launch.args.archive_name).read(), launch.wide_table()
     build.build_from_archive(archived, launch.catalog(), table, launch.args.interval)
 
 
@@ -207,12 +231,20 @@ def ingest(launch: Launch) -> None:
     report("Lines in quarantine", landing.quarantine().groupBy("reject_reason").count())
 
 
+@command("merge-exports", "--exports", "--folder", *_CATALOG, *_TABLE)
+def merge_exports(launch: Launch) -> None:
+    """Ingest new export files and merge them into the wide table without erasing any value."""
+    table, catalog = launch.wide_table(), launch.catalog()
+    ingest(launch)
+    ExportLanding(launch.spark, launch.args.folder).merge_into(table, catalog)
+
+
 @command("stream-seconds", *_STREAM, *_CATALOG, "--set-aside")
 def stream_seconds(launch: Launch) -> None:
     """Append each wide second once, when it has closed."""
     stream, catalog, table = launch.stream(), launch.catalog(), launch.wide_table()
-    set_aside = launch.args.set_aside
-    wait_for(*wide.append_closed_seconds(stream, catalog, table, set_aside, launch.runner()))
+    set_aside = wide.set_aside_table(launch.spark, launch.args.set_aside)
+    wait_for(wide.append_closed_seconds(stream, catalog, table, set_aside, launch.runner()))
 
 
 @command("stream-upsert", *_STREAM, *_CATALOG)
@@ -225,38 +257,37 @@ def stream_upsert(launch: Launch) -> None:
 @command("stream-archive", *_STREAM)
 def stream_archive(launch: Launch) -> None:
     """Store every arriving reading once, in folders by date."""
-    table = reading_table(launch.spark, launch.args.table, launch.args.table_name)
+    table = reading_table(launch.spark, *launch.table())
     wait_for(archive_readings(launch.stream(), table, launch.runner()))
 
 
 @command("stream-latest", *_STREAM)
 def stream_latest(launch: Launch) -> None:
     """Keep a table of each tag's latest reading and last good number."""
-    table = latest.latest_table(launch.spark, launch.args.table, launch.args.table_name)
+    table = latest.latest_table(launch.spark, *launch.table())
     wait_for(latest.track_latest(launch.stream(), table, launch.runner()))
 
 
 @command("stream-sessions", *_STREAM, *_CATALOG)
 def stream_sessions(launch: Launch) -> None:
     """Keep a table of the spells in which each pot is reporting."""
-    table = sessions.spell_table(launch.spark, launch.args.table, launch.args.table_name)
+    table = sessions.spell_table(launch.spark, *launch.table())
     wait_for(sessions.track_sessions(launch.stream(), launch.catalog(), table, launch.runner()))
 
 
-@command("stream-alerts", *_STREAM, *_CATALOG, "--forget-after")
+@command("stream-alerts", *_STREAM, *_CATALOG)
 def stream_alerts(launch: Launch) -> None:
     """Keep a table of the sliding minutes with high pot voltage."""
-    table = alerts.alert_table(launch.spark, launch.args.table, launch.args.table_name)
-    forget_after = launch.args.forget_after
-    raised = alerts.voltage_alerts(launch.stream(), launch.catalog(), forget_after=forget_after)
-    wait_for(alerts.write_alerts(raised, table, launch.runner()))
+    table = alerts.alert_table(launch.spark, *launch.table())
+    wait_for(alerts.track_alerts(launch.stream(), launch.catalog(), table, launch.runner()))
 
 
-@command("report", "name", "--data", "--output", "--limit", "--days", "--train-until")
+@command("report", "name", "--data", "--output", *_QUERY_ARGUMENTS)
 def run_report(launch: Launch) -> None:
     """Run a ready-made query on a folder of input tables, which it does not change."""
     args, query = launch.args, REPORTS[launch.args.name]
-    offered = {"limit": launch.limit(), "days": args.days, "train_until": args.train_until}
+    offered = {name: value for name, value in vars(args).items() if value is not None}
+    offered["limit"] = launch.limit()
     taken = offered.keys() & inspect.signature(query).parameters.keys()
     result = query(launch.spark, args.data, **{name: offered[name] for name in taken})
     if args.output:

@@ -11,15 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from potsync import defaults, schemas
 from potsync.functions import clock
 from potsync.functions.intervals import parse_interval
+from potsync.jobs.ingest import ExportLanding
 from potsync.jobs.loading import Loader
 from potsync.jobs.sync import DIRECTIONS
 from potsync.operators.catalog import TagCatalog
 from potsync.plans.batches import Batches
 from potsync.reports import REPORTS
 from potsync.sinks.archive_table import ArchiveTable
+from potsync.sinks.names import locate
 from potsync.sinks.staging import Staging
 from potsync.sinks.wide_table import WideTable
-from potsync.sources.tables import read_input
+from potsync.sources.tables import read_input, read_readings
 from potsync.sources.text import read_listing_files
 from potsync.streaming.runner import StreamRunner, read_landing
 
@@ -44,7 +46,7 @@ def _flag(text: str) -> dict[str, Any]:
 
 OPTIONS = {
     # Inputs
-    "--readings": _required("Parquet file or folder of landed readings"),
+    "--readings": _required("Parquet file or folder of landed readings, or of ingested exports"),
     "--listing": _required(
         "a table of listing lines, or one CODE=FILE text listing per plant", nargs="+"
     ),
@@ -56,9 +58,10 @@ OPTIONS = {
     "--exports": _required("folder of text files exported from the historian"),
     "--data": _required("folder that holds the input tables as <name>.parquet"),
     # Outputs
-    "--table": _required("location of the table"),
-    "--archive": _required("location of the date-partitioned archive"),
-    "--table-name": _optional("name under which the written table is registered"),
+    "--table": _optional("location of the table (default: that of --table-name)"),
+    "--archive": _optional("location of the dated archive (default: that of its name)"),
+    "--table-name": _optional("name under which the table is found or registered"),
+    "--archive-name": _optional("name under which the archive is found"),
     "--staging": _required("location of the staging, which has a folder per plant"),
     "--folder": _required("location of the output folder"),
     "--replace": _flag("replace the rows that the folder holds, instead of adding to them"),
@@ -73,21 +76,26 @@ OPTIONS = {
     "--directions": _optional("which loads", nargs="+", choices=DIRECTIONS, default=DIRECTIONS),
     "--scan-all-months": _flag("find the loaded ranges even if rows lie in the wrong month"),
     "--late-after": _optional("delay from which a reading is late", parse_interval, default="1h"),
+    "--landed-since": _optional("only what landed from this time on (default: all)", time),
     # Batch extractions
     "--start": _required("first day", date.fromisoformat),
     "--end": _required("first day that is left out", date.fromisoformat),
     "--batch-days": _optional("days per batch", int, default=7),
     "--include-partial": _flag("also take a last batch that the end cuts short"),
     "--interval": _optional("bucket length, such as 10s, 5m or 1h", parse_interval, default="1m"),
+    # Sampling on a grid. The word before an option tells it from another of that name.
+    "grid --start": _optional("first time (default: open)", time),
+    "grid --end": _optional("first time that is left out (default: open)", time),
+    "grid --sync-time": _required("an instant of the grid", time),
     # Streams
     "--checkpoint": _required("shared folder from which the stream resumes"),
     "--set-aside": _required("folder for the readings that come too late"),
     "--every": _optional("keep running with this pause, such as '1 minute' (default: run once)"),
     "--files-per-batch": _optional("most files that one batch takes", int),
-    "--state-partitions": _optional("fixed at the first start (default: number of cores)", int),
-    "--forget-after": _optional("ignore readings this late (default: never)", parse_interval),
+    "--state-partitions": _optional("fixed at the first start (default: as the session)", int),
     # Reports
     "name": {"choices": sorted(REPORTS), "metavar": "NAME", "help": "one of the queries below"},
+    "--sync-time": _optional("an instant of the sampling grid (default: the query's own)", time),
     "--train-until": _optional("end of the models' training", time, default=defaults.TRAIN_UNTIL),
 }
 
@@ -103,7 +111,9 @@ class Launch:
         return self.args.limit or clock.as_datetime(datetime.now(timezone.utc).date())
 
     def readings(self) -> DataFrame:
-        return read_input(self.spark, self.args.readings, schemas.READINGS)
+        if (landing := ExportLanding(self.spark, self.args.readings)).exists():
+            return landing.landed_readings()
+        return read_readings(self.spark, self.args.readings)
 
     def tag_list(self) -> DataFrame:
         return read_input(self.spark, self.args.tags, schemas.BATCH_TAGS)
@@ -116,13 +126,16 @@ class Launch:
         catalog = TagCatalog(self._listing(), rules)
         return catalog.only(self.args.plants) if self.args.plants else catalog
 
+    def table(self) -> tuple[str, str | None]:
+        """The location and name of the table, of which either may have been given."""
+        return self._location(self.args.table, self.args.table_name), self.args.table_name
+
     def wide_table(self) -> WideTable:
-        args = self.args
-        scan_all = getattr(args, "scan_all_months", False)
-        return WideTable(self.spark, args.table, args.table_name, scan_all_months=scan_all)
+        scan_all = getattr(self.args, "scan_all_months", False)
+        return WideTable(self.spark, *self.table(), scan_all_months=scan_all)
 
-    def archive(self, name: str | None = None) -> ArchiveTable:
-        return ArchiveTable(self.spark, self.args.archive, name)
+    def archive(self, name: str | None) -> ArchiveTable:
+        return ArchiveTable(self.spark, self._location(self.args.archive, name), name)
 
     def staging(self) -> Staging:
         return Staging(self.spark, self.args.staging)
@@ -140,6 +153,11 @@ class Launch:
     def runner(self) -> StreamRunner:
         return StreamRunner(self.args.checkpoint, self.args.every, self.args.state_partitions)
 
+    def _location(self, location: str | None, name: str | None) -> str:
+        if not location and not name:
+            raise ValueError("give the table's location or its name")
+        return location or locate(self.spark, name)
+
     def _listing(self) -> DataFrame:
         given = self.args.listing
         files = dict(item.split("=", 1) for item in given if "=" in item.partition("/")[0])

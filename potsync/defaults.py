@@ -20,3 +20,7 @@ AS_OF = datetime(2024, 8, 15)
 
 # The ready-made models learn from the seconds before this time and score the rest.
 TRAIN_UNTIL = datetime(2024, 6, 1)
+
+# The ready-made grid extract runs through this instant, and is made in runs that meet at these.
+GRID_SYNC_TIME = datetime(2024, 4, 10, 6, 30, 7)
+GRID_RUN_ENDS = (datetime(2024, 3, 1), datetime(2024, 8, 1))

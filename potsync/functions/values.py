@@ -15,6 +15,16 @@ from potsync.functions import ColumnOrName, as_column, sql_string
 from potsync.schemas import ANODE_KINDS, KINDS
 
 
+def required(value: ColumnOrName, complaint: str) -> Column:
+    """The value; a null one fails the job with the given message."""
+    return F.coalesce(value, F.raise_error(complaint))
+
+
+def landing_time() -> Column:
+    """A reading's ``landed_at``, for filters that would silently drop a reading without one."""
+    return required("landed_at", "a reading has no landed_at")
+
+
 def is_finite(value: ColumnOrName) -> Column:
     """False for NaN, which Spark orders above infinity, and for both infinities."""
     return F.abs(value) < math.inf

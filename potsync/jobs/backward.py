@@ -1,5 +1,7 @@
 """Extending the wide table into the past."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,30 +13,33 @@ from potsync.operators.progress import backward_starts, plant_ranges
 from potsync.plans import backward
 from potsync.schemas import KINDS, POT
 from potsync.session import checkpoint
-from potsync.sinks.staging import job_of
+from potsync.sinks.staging import job_of, plant_of
 
 JOB = "backward"
 
 
-def was_stopped(loader: Loader) -> bool:
-    """Whether an earlier backward run staged its days but did not finish publishing them."""
-    return any(job_of(entry) == JOB for entry in loader.staging.pending())
+def stopped_plants(loader: Loader) -> set[str]:
+    """The plants for which a backward run staged its days but did not finish publishing them."""
+    return {plant_of(entry) for entry in loader.staging.pending() if job_of(entry) == JOB}
 
 
 def fill(
-    loader: Loader, days: int = BACKWARD_DAYS, *, only_least_filled: bool = False
+    loader: Loader,
+    days: int = BACKWARD_DAYS,
+    *,
+    only_least_filled: bool = False,
+    skip_plants: Collection[str] = (),
 ) -> DataFrame:
     """Load the ``days`` before each pot's first loaded day. Returns the changes per partition.
 
-    Every run goes further back, except one that follows a stopped run: it only finishes that.
+    Every run goes further back, except for a plant whose last run stopped: that is only finished.
     """
-    resuming = was_stopped(loader)
+    resting = [*stopped_plants(loader), *skip_plants]
     finished = loader.publish()
-    if resuming:
-        return finished
     pots = backward.frontiers(_ranges(loader), loader.catalog, only_least_filled=only_least_filled)
-    loader.stage(PotWindows(backward.fill_windows(pots, days)), JOB)
-    return loader.publish()
+    windows = backward.fill_windows(pots.where(~F.col("plant").isin(resting)), days)
+    loader.stage(PotWindows(windows), JOB)
+    return loader.publish().unionByName(finished.where(F.col("plant").isin(resting)))
 
 
 def fill_repeatedly(

@@ -62,13 +62,12 @@ def extract_to_table(
     """Sample the tags that exist every ``step`` seconds and append them to a dated table.
 
     The last finished day is kept beside the table after each write, and a restart goes on from
-    there. Buckets that a stopped write had already stored are not stored again.
+    there. Another tag list starts over. Buckets that are already stored are not stored again.
     """
     if batches_per_write < 1:
         raise ValueError("a write takes at least one batch")
-    finished = last_finished_day(table, batches, step)
-    start = batches.start
-    if finished is not None:
+    progress, start = _progress(table, tag_list, batches, step), batches.start
+    if finished := _last_day(progress):
         whole_batches = ((finished - start).days + 1) // batches.days
         start += timedelta(days=whole_batches * batches.days)
     while start < batches.stop:
@@ -78,17 +77,25 @@ def extract_to_table(
         stored = stored.select(share.bucket_of("ts", step).alias("bucket_start"), "tag").distinct()
         samples = _sample(readings, tag_list, share, step, created_only=True)
         table.append(samples.join(stored, _BUCKET, "left_anti").withColumns(clock.date_parts("ts")))
-        (_progress(table, batches, step) / str(end - timedelta(days=1))).touch()
+        (progress / str(end - timedelta(days=1))).touch()
         start = end
 
 
-def last_finished_day(table: ArchiveTable, batches: Batches, step: int) -> date | None:
-    """Up to which day the extraction with this start, batch length and interval is complete."""
-    return max(map(date.fromisoformat, _progress(table, batches, step).names()), default=None)
+def last_finished_day(
+    table: ArchiveTable, tag_list: DataFrame, batches: Batches, step: int
+) -> date | None:
+    """Up to which day these tags are extracted with this start, batch length and interval."""
+    return _last_day(_progress(table, tag_list, batches, step))
 
 
-def _progress(table: ArchiveTable, batches: Batches, step: int) -> StoragePath:
-    return table.path / f"_finished/from-{batches.start}-by-{batches.days}d-every-{step}s"
+def _progress(table: ArchiveTable, tag_list: DataFrame, batches: Batches, step: int) -> StoragePath:
+    digest = F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("tag", "creationdate"))))
+    (tags,) = distinct_tags(tag_list).agg(digest).first()
+    return table.path / f"_finished/from-{batches.start}-by-{batches.days}d-every-{step}s-of-{tags}"
+
+
+def _last_day(progress: StoragePath) -> date | None:
+    return max(map(date.fromisoformat, progress.names()), default=None)
 
 
 def _sample(

@@ -9,12 +9,19 @@ from potsync.sinks.wide_table import WideTable
 
 
 def build_from_readings(readings: DataFrame, catalog: TagCatalog, table: WideTable) -> None:
-    """Form every month of every pot that has readings anew, as a first load or a rebuild."""
-    table.overwrite_partitions(to_wide_seconds(catalog.label(readings)))
+    """Fill an empty table with a row for every pot and second that has a reading."""
+    _fill_empty(table, to_wide_seconds(catalog.label(readings)))
 
 
 def build_from_archive(
     archive: DataFrame, catalog: TagCatalog, table: WideTable, bucket_length: int = MINUTE
 ) -> None:
     """Give the long archive the wide layout, with one row per bucket of so many seconds."""
-    table.overwrite_partitions(to_wide_buckets(catalog.label(archive), bucket_length))
+    _fill_empty(table, to_wide_buckets(catalog.label(archive), bucket_length))
+
+
+def _fill_empty(table: WideTable, rows: DataFrame) -> None:
+    """A loaded table may hold seconds whose readings are gone, so it is never built over."""
+    if not table.is_empty():
+        raise ValueError(f"{table.path} is not empty; rebuild into a new location")
+    table.append(rows)

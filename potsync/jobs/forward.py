@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from potsync.defaults import LOAD_START
 from potsync.functions import clock
+from potsync.functions.values import landing_time
 from potsync.jobs.loading import Loader, report
 from potsync.operators.catalog import TagCatalog
 from potsync.operators.extract import PotWindows
@@ -79,7 +80,7 @@ def replay_catch_ups(loader: Loader, limits: Sequence[datetime]) -> DataFrame:
     changes, windows = [], []
     for limit in limits:
         run_limit = clock.literal(limit)
-        landed = loader.readings.where(F.col("landed_at") < run_limit)
+        landed = loader.readings.where(landing_time() < run_limit)
         run = catch_up(replace(loader, readings=landed), limit)
         changes.append(run.changes.withColumn("run_limit", run_limit))
         windows.append(run.windows.withColumn("run_limit", run_limit))

@@ -1,14 +1,32 @@
 """Landing exported text files as typed readings, with a quarantine for bad lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from potsync.functions import clock
+from potsync.operators.catalog import TagCatalog
 from potsync.operators.exports import parse_export_lines
+from potsync.operators.extract import in_same_seconds
+from potsync.operators.reshape import to_wide_buckets
 from potsync.operators.sizing import broadcast_if_small
 from potsync.paths import StoragePath, unique_name
-from potsync.schemas import DOUBLE, TEXT, TIME, empty_frame, struct_of
+from potsync.schemas import (
+    DOUBLE,
+    POT_SECOND,
+    READINGS,
+    SAMPLES,
+    TEXT,
+    TIME,
+    empty_frame,
+    struct_of,
+)
+from potsync.session import checkpoint
 from potsync.sinks.folder import parquet_writer
+from potsync.sinks.mark import Mark
+from potsync.sinks.wide_table import WideTable
 
 _ACCEPTED = struct_of(file_name=TEXT, tag=TEXT, ts=TIME, numval=DOUBLE, strval=TEXT, ingest=TEXT)
 _REJECTED = struct_of(file_name=TEXT, reject_reason=TEXT, raw_line=TEXT, ingest=TEXT)
@@ -42,22 +60,60 @@ class ExportLanding:
         self._append(lines.select("file_name").distinct(), "files", ingest)
         (self._finished / ingest).touch()
 
+    def exists(self) -> bool:
+        return self._finished.exists() and (self._path / "files").exists()
+
     def readings(self) -> DataFrame:
-        return self._read("lines/outcome=accepted", _ACCEPTED)
+        return self._accepted().drop("ingest")
+
+    def landed_readings(self) -> DataFrame:
+        """The accepted lines with all columns of ``readings``, so that any load can take them.
+
+        They count as landed at their ingest. ``seq`` orders them by it, and then by their content.
+        """
+        second = (_ingest_time() / 10**9).cast("long")
+        content = F.pmod(F.xxhash64(*SAMPLES.names), F.lit(2**30))
+        landing = {"seq": second * 2**30 + content, "landed_at": clock.from_epoch_seconds(second)}
+        return self._accepted().withColumns(landing).select(*READINGS.names)
 
     def quarantine(self) -> DataFrame:
-        return self._read("lines/outcome=rejected", _REJECTED)
+        return self._read("lines/outcome=rejected", _REJECTED).drop("ingest")
 
     def files(self) -> DataFrame:
-        return self._read("files", _FILES)
+        return self._read("files", _FILES).drop("ingest")
+
+    def merge_into(self, table: WideTable, catalog: TagCatalog) -> None:
+        """Merge the seconds that new ingests touch into the table, never erasing a loaded value.
+
+        A cell takes the first of all exported lines by tag, time and value, unless that is null.
+        Merging twice changes nothing, so a run that stopped is finished by the next.
+        """
+        target = hashlib.sha256(table.path.qualified().encode()).hexdigest()
+        merged = Mark(self._path / f"_merged/{target}")
+        newest = max((int(name.partition("-")[0]) for name in self._finished.names()), default=0)
+        exported = catalog.label(self._accepted())
+        if done := merged.read():
+            exported = in_same_seconds(exported, exported.where(_ingest_time() > done))
+        table.upsert(checkpoint(to_wide_buckets(exported, 1)), POT_SECOND, by_cell=True)
+        merged.advance(newest)
+
+    def _accepted(self) -> DataFrame:
+        return self._read("lines/outcome=accepted", _ACCEPTED)
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
         folder = self._path / table
-        rows = empty_frame(self._spark, schema)
-        if folder.names():
-            rows = self._spark.read.schema(schema).parquet(str(folder))
-        return rows.where(F.col("ingest").isin(self._finished.names())).drop("ingest")
+        written = {name.removeprefix("ingest=") for name in folder.names()}
+        if not written:
+            return empty_frame(self._spark, schema)
+        stopped = sorted(written - set(self._finished.names()))
+        rows = self._spark.read.schema(schema).parquet(str(folder))
+        return rows.where(~F.col("ingest").isin(stopped))
 
     def _append(self, rows: DataFrame, table: str, ingest: str, *split_by: str) -> None:
         writer = parquet_writer(rows.withColumn("ingest", F.lit(ingest)), "append")
         writer.partitionBy(*split_by, "ingest").save(f"{self._path}/{table}")
+
+
+def _ingest_time() -> Column:
+    """The nanoseconds since 1970 with which an ingest's name begins."""
+    return F.substring_index("ingest", "-", 1).cast("long")

@@ -1,11 +1,13 @@
 """Repairs inside the loaded range, which neither the forward nor the backward load revisits."""
 
 import math
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from potsync.functions import clock
+from potsync.functions.values import landing_time
 from potsync.jobs.loading import Loader
 from potsync.operators.catalog import TagCatalog
 from potsync.operators.counting import count_distinct
@@ -23,19 +25,27 @@ _ROWS_PER_FILE = TARGET_FILE_BYTES // (8 * len(WIDE))
 
 
 def repair_late_readings(
-    readings: DataFrame, catalog: TagCatalog, table: WideTable, late_after: int = clock.HOUR
+    readings: DataFrame,
+    catalog: TagCatalog,
+    table: WideTable,
+    late_after: int = clock.HOUR,
+    landed_since: datetime | None = None,
 ) -> DataFrame:
     """Form anew the loaded seconds with a reading that landed over ``late_after`` seconds late.
 
-    Returns the repaired rows, with the number of stored rows that each replaced.
+    A scheduled repair passes the start of its previous run as ``landed_since``, and then only looks
+    at what landed from then on. Returns the repaired rows, with the number of stored rows that each
+    replaced. Partitions in which they equal the stored ones are not written.
     """
     table.recover()
     labelled = catalog.label(readings)
     late = (
-        labelled.where(clock.micros_between("ts", "landed_at") > late_after * clock.MICROS)
+        labelled.where(clock.micros_between("ts", landing_time()) > late_after * clock.MICROS)
         .join(broadcast_if_small(table.pot_ranges()), POT)
         .where(clock.floor_to("ts", 1).between(F.col("min_ts"), F.col("max_ts")))
     )
+    if landed_since is not None:
+        late = late.where(F.col("landed_at") >= clock.literal(landed_since))
     rows = checkpoint(to_wide_seconds(in_same_seconds(labelled, late)))
     changes = table.upsert(rows, POT_SECOND)
     return rows.join(changes.per_key, POT_SECOND, "left").select(
@@ -73,5 +83,5 @@ def compact(table: WideTable, partitions_per_step: int = 2_000) -> list[str]:
     )
     for start in range(0, len(untidy), partitions_per_step):
         step = untidy[start : start + partitions_per_step]
-        table.rewrite_partitions(fullest_rows(table.only(stored, step)), len(step))
+        table.rewrite_partitions(fullest_rows(table.only(stored, step)), step)
     return untidy

@@ -5,18 +5,28 @@ The inputs are never changed. Each job works on a stored copy in a new folder un
 """
 
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from potsync.defaults import AS_OF, BACKWARD_DAYS, LOAD_START
+from potsync.defaults import AS_OF, BACKWARD_DAYS, GRID_RUN_ENDS, GRID_SYNC_TIME, LOAD_START
 from potsync.functions.clock import MINUTE
 from potsync.jobs import archive, backward, batch, build, forward, maintenance, requests, sync
+from potsync.jobs.grid import extend_grid, grid_table
 from potsync.jobs.ingest import ExportLanding
 from potsync.jobs.loading import publish
-from potsync.jobs.rehearsal import copy_of_wide_table, loader_on_copy, new_archive
+from potsync.jobs.named import load_named_tables
+from potsync.jobs.rehearsal import (
+    copy_of_staging,
+    copy_of_wide_table,
+    loader_on_copy,
+    new_archive,
+    new_database,
+)
 from potsync.plans.batches import Batches
 from potsync.schemas import SAMPLES
 from potsync.session import checkpoint, scratch_folder
+from potsync.sinks.archive_table import ArchiveTable
 from potsync.sinks.staging import Staging
 from potsync.sinks.wide_table import WideTable
 from potsync.sources.tables import read_catalog, read_ranges, read_table
@@ -113,12 +123,27 @@ def requested_windows_to_staging(
 def staging_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table after the rows that wait in staging have been published."""
     table = copy_of_wide_table(spark, data_dir)
-    staging = Staging(spark, scratch_folder(spark, "staging"))
-    staging.stage(read_table(spark, data_dir, "staged_seconds"), "copy")
-    publish(staging, table)
+    publish(copy_of_staging(spark, data_dir), table)
     return table.read()
 
 
+def named_tables_load(spark: SparkSession, data_dir: str, limit: datetime = AS_OF) -> DataFrame:
+    """The partitions of the wide table and the archive after both were loaded by their names."""
+    with new_database(spark) as database:
+        wide_name, archive_name = f"{database}.pot_seconds", f"{database}.tag_archive"
+        copy_of_wide_table(spark, data_dir, wide_name)
+        stored = ArchiveTable(spark, scratch_folder(spark, "archive"), archive_name)
+        stored.append(read_table(spark, data_dir, "tag_archive"))
+        return load_named_tables(
+            wide_name,
+            archive_name,
+            copy_of_staging(spark, data_dir),
+            read_table(spark, data_dir, "readings"),
+            read_table(spark, data_dir, "batch_tags"),
+            limit,
+        )
+
+
 def late_readings_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded seconds that were formed anew because a reading landed late."""
     return maintenance.repair_late_readings(
@@ -169,6 +194,18 @@ def batch_extract_to_folder(
     return spark.read.schema(SAMPLES).parquet(folder)
 
 
+def sync_grid_runs(
+    spark: SparkSession, data_dir: str, sync_time: datetime = GRID_SYNC_TIME
+) -> DataFrame:
+    """The batch tags on a grid through the sync time, from an extract that three runs continued."""
+    readings = read_table(spark, data_dir, "readings")
+    tag_list = read_table(spark, data_dir, "batch_tags")
+    table = grid_table(spark, scratch_folder(spark, "grid"))
+    for start, end in pairwise([None, *GRID_RUN_ENDS, None]):
+        extend_grid(readings, tag_list, table, sync_time, start, end)
+    return table.read().drop("seq", "day")
+
+
 def archive_catch_up(spark: SparkSession, data_dir: str, limit: datetime = AS_OF) -> DataFrame:
     """The archive after each batch tag has been topped up to the limit."""
     readings = read_table(spark, data_dir, "readings")
@@ -184,3 +221,12 @@ def export_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = ExportLanding(spark, scratch_folder(spark, "exports"))
     landing.ingest(read_table(spark, data_dir, "export_lines"))
     return landing.readings().unionByName(landing.quarantine(), allowMissingColumns=True)
+
+
+def export_files_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide table after the exported files have been merged in, without erasing any value."""
+    landing = ExportLanding(spark, scratch_folder(spark, "exports"))
+    landing.ingest(read_table(spark, data_dir, "export_lines"))
+    table = copy_of_wide_table(spark, data_dir)
+    landing.merge_into(table, read_catalog(spark, data_dir))
+    return table.read()

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from potsync.functions import sql_string
 from potsync.jobs.loading import Loader
 from potsync.operators.progress import is_misfiled
 from potsync.session import scratch_folder
@@ -18,15 +19,22 @@ from potsync.sinks.wide_table import WideTable
 from potsync.sources.tables import read_catalog, read_table
 
 
-def copy_of_wide_table(spark: SparkSession, data_dir: str) -> WideTable:
+def copy_of_wide_table(spark: SparkSession, data_dir: str, name: str | None = None) -> WideTable:
     """A stored, partitioned copy of the folder's wide table."""
     wide = read_table(spark, data_dir, "pot_seconds")
     has_misfiled = not wide.where(is_misfiled()).isEmpty()
-    table = WideTable(spark, scratch_folder(spark, "wide"), scan_all_months=has_misfiled)
+    table = WideTable(spark, scratch_folder(spark, "wide"), name, scan_all_months=has_misfiled)
     table.append(wide)
     return table
 
 
+def copy_of_staging(spark: SparkSession, data_dir: str) -> Staging:
+    """A staging in which the folder's staged rows wait."""
+    staging = Staging(spark, scratch_folder(spark, "staging"))
+    staging.stage(read_table(spark, data_dir, "staged_seconds"), "copy")
+    return staging
+
+
 def loader_on_copy(spark: SparkSession, data_dir: str) -> Loader:
     """A loader of the folder's readings into a copy of its wide table, with an empty staging."""
     return Loader(
@@ -45,3 +53,14 @@ def new_archive(spark: SparkSession) -> Iterator[ArchiveTable]:
         yield ArchiveTable(spark, scratch_folder(spark, "archive"), name)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+@contextmanager
+def new_database(spark: SparkSession) -> Iterator[str]:
+    """The name of an empty database that is in the catalog for the duration of the block."""
+    name = f"rehearsal_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION {sql_string(scratch_folder(spark, 'database'))}")
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")

@@ -24,18 +24,18 @@ def sync(
     """Run the chosen directions, forward first, and return the changes of each.
 
     A pot that the catch-up loads for the first time is then filled backward from its new first
-    day. After a stop, launch again: repeating the catch-up changes nothing, and a backward run
-    that was already staged is finished instead of being followed by another.
+    day. After a stop, launch again: repeating the catch-up changes nothing, and a plant's backward
+    run that was already staged is finished instead of being followed by another.
     """
     if unknown := set(directions) - set(DIRECTIONS):
         raise ValueError(f"unknown directions: {sorted(unknown)}")
-    changes = {}
-    if backward.was_stopped(loader):
-        changes[backward.JOB] = loader.publish()
+    stopped = backward.stopped_plants(loader)
+    changes = {backward.JOB: loader.publish()} if stopped else {}
     if forward.JOB in directions:
         changes[forward.JOB] = forward.catch_up(loader, limit).changes
-    if backward.JOB in directions and backward.JOB not in changes:
-        changes[backward.JOB] = backward.fill(loader, days)
+    if backward.JOB in directions:
+        filled = backward.fill(loader, days, skip_plants=stopped)
+        changes[backward.JOB] = changes[backward.JOB].unionByName(filled) if stopped else filled
     return changes
 
 

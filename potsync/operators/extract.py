@@ -1,19 +1,23 @@
 """Selecting readings by time window, for all pots and windows in one scan."""
 
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from potsync.functions import clock
+from potsync.functions import clock, sql_string
 from potsync.functions.integers import order_key
 from potsync.operators.catalog import TagCatalog
 from potsync.operators.ordering import so_far
-from potsync.operators.sizing import broadcast_if_small, measure
+from potsync.operators.sizing import measure
 from potsync.schemas import DATE_PARTS, POT
 
 # Days are folded onto this many join keys, which bounds the copies of even an endless window.
 _DAY_SLOTS = 64
+# A window of more days is read by its pot's tags, so that it does not drag all other pots along.
+_LONG_WINDOW_DAYS = 14
+_MAX_FILTER_TAGS = 10_000
 
 
 def during(readings: DataFrame, start: date | None, end: date | None) -> DataFrame:
@@ -24,12 +28,23 @@ def during(readings: DataFrame, start: date | None, end: date | None) -> DataFra
     if start is None or end is None:
         return readings.where(F.lit(False))
     lower, upper = clock.literal(start), clock.literal(end)
-    if set(DATE_PARTS) <= set(readings.columns):
+    if _is_dated(readings):
         folder_day = F.make_date(*DATE_PARTS)
         readings = readings.where(folder_day.between(clock.day_of(lower), clock.day_of(upper)))
     return readings.where((F.col("ts") >= lower) & (F.col("ts") < upper))
 
 
+def on_days(readings: DataFrame, days: Collection[date]) -> Column:
+    """Whether a reading lies on one of the days; a source in date folders skips the others."""
+    day = "make_date(year, month, day)" if _is_dated(readings) else "date(ts)"
+    listed = ", ".join(f"DATE '{wanted}'" for wanted in sorted(days))
+    return F.expr(f"{day} IN ({listed})" if listed else "false")
+
+
+def _is_dated(readings: DataFrame) -> bool:
+    return set(DATE_PARTS) <= set(readings.columns)
+
+
 def well_formed(windows: DataFrame) -> DataFrame:
     """The windows that name a pot and end after they start."""
     names_pot = F.isnotnull("plant") & F.isnotnull("pot")
@@ -45,10 +60,16 @@ class PotWindows:
     def __init__(self, windows: DataFrame):
         last_offset = F.least(F.datediff("end_time", "start_time"), F.lit(_DAY_SLOTS - 1))
         offsets = F.sequence(F.lit(0), last_offset)
+        is_long = F.datediff("end_time", "start_time") > _LONG_WINDOW_DAYS
+        day = F.date_add(clock.day_of("start_time"), F.col("day_offset"))
         self._days = measure(
             well_formed(windows).withColumn("day_offset", F.explode(offsets)),
             start=F.min("start_time"),
             end=F.max("end_time"),
+            days=F.collect_set(F.when(~is_long & (clock.midnight(day) < F.col("end_time")), day)),
+            long_start=F.min(F.when(is_long, F.col("start_time"))),
+            long_end=F.max(F.when(is_long, F.col("end_time"))),
+            long_pots=F.collect_set(F.when(is_long, F.concat_ws("/", *POT))),
         )
 
     @property
@@ -63,19 +84,42 @@ class PotWindows:
         """Pair each window with the labelled readings of its pot that lie inside it.
 
         Besides the pot, the join matches on the day, so a reading is only compared with the few
-        windows near it. The scan is limited to the span of all windows.
+        windows near it.
         """
-        span = self._days.figures
         window_day = F.col("start_time") + clock.days(F.col("day_offset"))
         days = self._days.join_side.withColumn("day_slot", _day_slot(window_day))
         return (
-            catalog.label(during(readings, span["start"], span["end"]))
+            catalog.label(self._scan(readings, catalog))
             .withColumn("day_slot", _day_slot(F.col("ts")))
             .join(days, [*POT, "day_slot"])
             .where((F.col("ts") >= F.col("start_time")) & (F.col("ts") < F.col("end_time")))
             .drop("day_slot", "day_offset")
         )
 
+    def _scan(self, readings: DataFrame, catalog: TagCatalog) -> DataFrame:
+        """The days of the short windows whole, and the span of the long ones by their tags."""
+        figures = self._days.figures
+        readings = during(readings, figures["start"], figures["end"])
+        by_day = on_days(readings, figures["days"])
+        if not figures["long_pots"]:
+            return readings.where(by_day)
+        by_tag = _has_tag_of(figures["long_pots"], catalog)
+        if not _is_dated(readings):
+            return readings.where(by_day | by_tag)
+        # In a scan of its own, the tag filter reaches Parquet and skips other pots' row groups.
+        other_days = during(readings, figures["long_start"], figures["long_end"]).where(~by_day)
+        return readings.where(by_day).unionByName(other_days.where(by_tag))
+
+
+def _has_tag_of(pots: Collection[str], catalog: TagCatalog) -> Column:
+    """A filter that passes at least the tags of these pots; too many to list pass all tags."""
+    listed = ", ".join(map(sql_string, pots))
+    own = catalog.tags().where(f"concat_ws('/', plant, pot) IN ({listed})")
+    tags = [row.tag for row in own.select("tag").limit(_MAX_FILTER_TAGS + 1).collect()]
+    if not 0 < len(tags) <= _MAX_FILTER_TAGS:
+        return F.lit(bool(tags))
+    return F.expr(f"tag IN ({', '.join(map(sql_string, tags))})")
+
 
 def _day_slot(ts: Column) -> Column:
     return F.pmod(clock.bucket_second(ts, clock.DAY), F.lit(_DAY_SLOTS * clock.DAY))
@@ -84,8 +128,13 @@ def _day_slot(ts: Column) -> Column:
 def in_same_seconds(labelled: DataFrame, others: DataFrame) -> DataFrame:
     """The labelled readings that share their pot and second with one of ``others``."""
     keys, second = ["_second", *POT], clock.epoch_seconds("ts")
-    touched = broadcast_if_small(others.withColumn("_second", second).select(*keys).distinct())
-    return labelled.withColumn("_second", second).join(touched, keys, "left_semi").drop("_second")
+    touched = measure(
+        others.withColumn("_second", second).select(*keys).distinct(),
+        days=F.collect_set(clock.day_of(clock.from_epoch_seconds("_second"))),
+    )
+    nearby = labelled.where(on_days(labelled, touched.figures["days"]))
+    nearby = nearby.withColumn("_second", second)
+    return nearby.join(touched.join_side, keys, "left_semi").drop("_second")
 
 
 def values_at(readings: DataFrame, catalog: TagCatalog, moments: DataFrame) -> DataFrame:

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 def with_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys are in ``others``; nulls match each other."""
-    return _join(rows, others, keys, "left_semi")
+    return join_matches(rows, others, keys, "left_semi")
 
 
 def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys are not in ``others``; nulls match each other."""
-    return _join(rows, others, keys, "left_anti")
+    return join_matches(rows, others, keys, "left_anti")
 
 
-def _join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A join in which nulls match each other, of the sides ``mine`` and ``theirs``."""
     same = [F.equal_null(f"mine.{key}", f"theirs.{key}") for key in keys]
     return rows.alias("mine").join(others.alias("theirs"), same, how)

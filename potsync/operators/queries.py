@@ -84,12 +84,16 @@ def first_value_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_sampled_extract(
-    spark: SparkSession, data_dir: str, limit: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    sync_time: datetime = LOAD_START,
 ) -> DataFrame:
     """The batch tags, each sampled at its own interval on one grid that later extracts continue."""
     readings = read_table(spark, data_dir, "readings")
     tag_list = read_table(spark, data_dir, "batch_tags")
-    return sampling.sample_in_sync(readings, tag_list, LOAD_START, limit, sync_time=LOAD_START)
+    return sampling.sample_in_sync(readings, tag_list, start, end, sync_time)
 
 
 def resample_interpolated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from potsync.functions import ColumnOrName, clock
 from potsync.functions.integers import order_key
-from potsync.functions.values import count_present, kind_names, largest_finite
+from potsync.functions.values import count_present, kind_names, largest_finite, required
 from potsync.operators.ordering import carry_forward, first_rows
 from potsync.schemas import KINDS, POT, POT_SECOND
 
 
 def reading_order() -> Column:
-    """Orders the labelled readings of one second by tag, then time, then landing."""
+    """Orders the labelled readings of one second by tag, then time, then landing.
+
+    A reading that cannot be ordered fails the job, as its value would silently turn into null.
+    """
     microsecond = F.pmod(clock.epoch_micros("ts"), F.lit(clock.MICROS))
-    return order_key(F.col("tag_rank").cast("long") * clock.MICROS + microsecond, "seq")
+    key = order_key(F.col("tag_rank").cast("long") * clock.MICROS + microsecond, "seq")
+    return required(key, "a reading has no seq or no ts")
 
 
 def pivot_first(labelled: DataFrame, keys: Sequence[ColumnOrName], order: Column) -> DataFrame:

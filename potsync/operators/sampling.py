@@ -1,5 +1,6 @@
 """Thinning irregular readings and putting them on regular grids."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,26 +52,45 @@ def sampled_series(tag_list: DataFrame) -> DataFrame:
     )
 
 
+def first_on_grid(
+    readings: DataFrame, series: DataFrame, sync_time: datetime, keys: Sequence[str]
+) -> DataFrame:
+    """The first reading of each series and bucket, with its ``bucket_start``.
+
+    ``series`` has a ``tag`` and a ``step`` in seconds, and is unique in ``keys``. Its grid runs
+    through ``sync_time`` in both directions.
+    """
+    if sync_time.microsecond:
+        raise ValueError("the sync time must be a whole second")
+    bucket_start = clock.floor_to_grid("ts", clock.literal(sync_time), F.col("step"))
+    bucketed = readings.join(series, "tag").withColumn("bucket_start", bucket_start)
+    return first_rows(bucketed, ["bucket_start", *keys], ["ts", "seq"])
+
+
 def sample_in_sync(
-    readings: DataFrame, tag_list: DataFrame, start: datetime, end: datetime, sync_time: datetime
+    readings: DataFrame,
+    tag_list: DataFrame,
+    start: datetime | None,
+    end: datetime | None,
+    sync_time: datetime,
 ) -> DataFrame:
     """Sample each listed tag at its own interval, on a grid that runs through ``sync_time``.
 
     A bucket gives its first recorded reading, and belongs to the extract in whose span it closes.
     Extracts over adjoining spans therefore add up to exactly the extract over both, wherever the
-    cut falls.
+    cut falls. A missing bound leaves that side open.
     """
     series = measure(sampled_series(tag_list).drop("creationdate"), longest=F.max("step"))
-    reach = timedelta(seconds=series.figures["longest"] or 0)
-    step = F.col("step")
-    closes = F.col("bucket_start") + clock.seconds(step)
-    bucketed = (
-        during(readings, start - reach, end)
-        .join(series.join_side, "tag")
-        .withColumn("bucket_start", clock.floor_to_grid("ts", clock.literal(sync_time), step))
-        .where((closes > clock.literal(start)) & (closes <= clock.literal(end)))
-    )
-    return first_rows(bucketed, ["bucket_start", *SERIES], ["ts", "seq"]).select(
+    closes, in_span = F.col("bucket_start") + clock.seconds(F.col("step")), F.lit(True)
+    if start is not None:
+        reach = timedelta(seconds=series.figures["longest"] or 0)
+        readings = during(readings, start - reach, datetime.max)
+        in_span &= closes > clock.literal(start)
+    if end is not None:
+        readings = during(readings, datetime.min, end)
+        in_span &= closes <= clock.literal(end)
+    samples = first_on_grid(readings, series.join_side, sync_time, SERIES)
+    return samples.where(in_span).select(
         *SERIES,
         F.concat("server", "tag").alias("path"),
         clock.literal(sync_time).alias("sync_time"),

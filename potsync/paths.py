@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +47,27 @@ class StoragePath:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def descendants(self, patterns: Sequence[str]) -> list[str]:
+        """The relative paths that match one glob pattern per level. Nothing deeper is listed."""
+        if not self.exists():
+            return []
+        jvm, level = self._spark._jvm, self._path
+        for pattern in patterns:
+            matching = getattr(jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+            statuses = self._files.listStatus(level, matching)
+            level = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        # Joined in the JVM, since fetching the paths one by one takes several calls for each.
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(level).mkString("\n")
+        return ["/".join(path.split("/")[-len(patterns) :]) for path in joined.split("\n") if path]
+
+    def version(self) -> str:
+        """A digest of the names, sizes and times of all files at the path."""
+        listing, files = self._files.listFiles(self._path, True), []
+        while listing.hasNext():
+            file = listing.next()
+            files.append((file.getPath().getName(), file.getLen(), file.getModificationTime()))
+        return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
+
     def touch(self) -> None:
         """Create an empty marker file, and its parents."""
         self._files.createNewFile(self._path)

@@ -30,6 +30,7 @@ KINDS = [*ANODE_KINDS, "i", "v"]
 POT = ["plant", "pot"]
 POT_MONTH = [*POT, "ym"]
 POT_SECOND = [*POT_MONTH, "ts"]
+PLANT_DAY = ["day", "plant"]
 DATE_PARTS = ["year", "month", "day"]
 
 
@@ -62,3 +63,6 @@ PLANTS = struct_of(
 TAG_LISTING = struct_of(list_plant=TEXT, path=TEXT)
 BATCH_TAGS = struct_of(tag=TEXT, server=TEXT, creationdate=DATE, sample_interval=TEXT)
 REQUESTS = struct_of(request_id=LONG, plant=TEXT, pot=INT, start_time=TIME, end_time=TIME)
+INSPECTIONS = struct_of(
+    inspection_id=LONG, plant=TEXT, pot=INT, anode=INT, start_ts=TIME, end_ts=TIME, finding=TEXT
+)

@@ -1,5 +1,6 @@
 """A Parquet table in partition folders, with appends and upserts that can be repeated."""
 
+import re
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from potsync.functions import sql_string
-from potsync.operators.matching import with_matches, without_matches
+from potsync.operators.matching import join_matches, with_matches, without_matches
 from potsync.operators.sizing import measure
 from potsync.paths import StoragePath
 from potsync.schemas import empty_frame
 from potsync.session import scoped_settings
 from potsync.sinks.folder import parquet_writer
 from potsync.sinks.journal import Journal
+from potsync.sinks.names import locate
 
 TARGET_FILE_BYTES = 256_000_000
 
@@ -35,6 +37,7 @@ _BUCKETS_PER_PARTITION = 8
 _MAX_BUCKETS = 32_768
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -50,11 +53,11 @@ class Changes:
 
 
 class PartitionedTable:
-    """A table at ``location``, whose files are sorted by the column ``sort_by``.
+    """A table at ``location``, whose files are sorted by ``cluster_by`` and then by ``sort_by``.
 
     With a ``name``, the table and its new partitions are registered in the catalog after each
-    write. A partition is identified by its values, joined by slashes. Those short strings, one per
-    folder, are all that is ever collected.
+    write; a name that belongs to another location is refused. A partition is identified by its
+    values, joined by slashes. Writes list and read only the folders that they touch.
     """
 
     def __init__(
@@ -65,15 +68,19 @@ class PartitionedTable:
         partition_by: Sequence[str],
         *,
         sort_by: str = "ts",
+        cluster_by: Sequence[str] = (),
         compression: str = "snappy",
         name: str | None = None,
     ):
+        if name is not None and spark.catalog.tableExists(name):
+            locate(spark, name, expected=location)
         self.spark = spark
         self.path = StoragePath(spark, location)
         self.schema = schema
         self.partition_by = list(partition_by)
         self.name = name
         self._sort_by = sort_by
+        self._file_order = [*partition_by, *cluster_by, sort_by]
         self._compression = compression
         self._rewrites = Journal(spark, f"{self.path}/_rewrites", schema)
         values = ", ".join(f"coalesce(string({column}), '')" for column in partition_by)
@@ -86,11 +93,31 @@ class PartitionedTable:
     def is_empty(self) -> bool:
         return not self.path.names()
 
-    def read(self) -> DataFrame:
-        """The table as it is now; empty if it has not been written yet."""
-        if self.is_empty():
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table as it is now, or some of its partitions; empty if they are not written yet."""
+        if partitions is None:
+            folders = [] if self.is_empty() else [str(self.path)]
+        else:
+            folders = [f"{self.path}/{folder}" for folder in self.folders(partitions).values()]
+        if not folders:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(str(self.path))
+        reader = self.spark.read.schema(self.schema).option("basePath", str(self.path))
+        cores = self.spark.sparkContext.defaultParallelism
+        with scoped_settings(self.spark, {_LISTING_TASKS_SETTING: str(cores)}):
+            return reader.parquet(*folders)
+
+    def folders(self, partitions: Collection[str] | None = None) -> dict[str, str]:
+        """The folder of each stored partition, of all or of the given ones. No file is listed."""
+        if partitions is not None and not partitions:
+            return {}
+        depth = len(self.partition_by)
+        wanted = [partition.rsplit("/", depth - 1) for partition in partitions or ()]
+        patterns = [
+            f"{column}={_any_of({values[level] for values in wanted})}"
+            for level, column in enumerate(self.partition_by)
+        ]
+        found = {_partition_in(folder): folder for folder in self.path.descendants(patterns)}
+        return found if partitions is None else {p: found[p] for p in partitions if p in found}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that rows fall into."""
@@ -99,97 +126,124 @@ class PartitionedTable:
 
     def file_counts(self, stored: DataFrame) -> Counter[str]:
         """The number of files in each partition of a frame from ``read``. None is opened."""
-        counts = Counter()
-        for file in stored.inputFiles():
-            folders = file.split("/")[-1 - len(self.partition_by) : -1]
-            # A value is escaped once in the folder's name and once more in the file's URI.
-            values = (unquote(unquote(folder.partition("=")[2])) for folder in folders)
-            counts["/".join("" if value == _NULL_FOLDER else value for value in values)] += 1
-        return counts
+        depth = len(self.partition_by)
+        folders = ("/".join(file.split("/")[-1 - depth : -1]) for file in stored.inputFiles())
+        return Counter(_partition_in(unquote(folder)) for folder in folders)
 
     def only(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
-        """The rows of some partitions. On a frame from ``read``, other folders are not opened."""
+        """The rows that fall into some partitions."""
         # ``isin`` would call the JVM several times for each of possibly thousands of partitions.
         wanted = ", ".join(map(sql_string, sorted(partitions)))
         return rows.where(f"{self._partition_id} IN ({wanted})" if wanted else "false")
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Add rows. Naming the ``partitions`` that they fall into spares a search of the table."""
         self.recover()
-        self._write(rows, "append")
+        self._write(rows, "append", partitions)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys, which must determine ``sort_by``, are not stored yet."""
         self.recover()
+        partitions = None
         if not self.is_empty():
             new = measure(rows, **self._footprint(self._sort_by, self._sort_by))
-            known = with_matches(self._within(self.read(), new.figures), new.join_side, keys)
+            known = with_matches(self._within(new.figures), new.join_side, keys)
             rows = without_matches(new.frame, known.select(*keys).distinct(), keys)
-        self._write(rows, "append")
+            partitions = new.figures["partitions"]
+        self._write(rows, "append", partitions)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that have rows. For rows that a rerun can compute again."""
         self.recover()
         self._overwrite(rows)
 
-    def rewrite_partitions(self, rows: DataFrame, partition_count: int = 0) -> None:
-        """Replace the partitions that have rows, where those derive from the table itself.
+    def rewrite_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Replace the given partitions by rows that derive from the table itself.
 
         Spark drops a partition just before it moves the new one in. The rows are therefore saved
-        beside the table first, from where ``recover`` completes a rewrite that was stopped. Giving
-        the ``partition_count`` of a large rewrite leads to fewer files.
+        beside the table first, from where ``recover`` completes a rewrite that was stopped.
         """
-        self._rewrites.run(rows, partial(self._overwrite, partition_count=partition_count))
+        if partitions:
+            self._rewrites.run(rows, partial(self._overwrite, partitions=partitions))
 
     def recover(self) -> None:
         """Complete a stopped rewrite. A writer calls this before it plans from the table."""
         self._rewrites.replay(self._overwrite)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> Changes:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], *, by_cell: bool = False) -> Changes:
         """Let each row replace all stored rows with its keys, or add it if there are none.
 
+        With ``by_cell``, matching stored rows all stay, and take only the new row's non-null cells.
+
         ``rows`` are read several times and must be unique in their keys, which include ``sort_by``
-        and the partition columns. Only partitions in which something is replaced are rewritten;
-        the others are appended to.
+        and the partition columns. Only partitions in which a stored row changes are rewritten. The
+        others are appended to, so repeating an upsert writes nothing.
         """
         self.recover()
-        stored = self.read()
         written = measure(
             rows.groupBy(*self.partition_by).agg(
                 F.count("*").alias("rows_written"),
                 F.min(self._sort_by).alias("earliest"),
                 F.max(self._sort_by).alias("latest"),
             ),
+            total=F.zeroifnull(F.sum("rows_written")),
             **self._footprint("earliest", "latest"),
         )
-        nearby = self._within(stored, written.figures)
-        copies = nearby.groupBy(*keys).agg(F.count("*").alias("rows_replaced"))
+        rule = "coalesce(theirs.{0}, mine.{0})" if by_cell else "theirs.{0}"
+        cells = {name: rule.format(name) for name in self.schema.names if name not in keys}
+        stays = " AND ".join(f"mine.{name} <=> {cell}" for name, cell in cells.items())
+        changes = f"NOT bool_and({stays})" + ("" if by_cell else " OR count(*) > 1")
+        own_keys = [f"mine.{key}" for key in keys]
         replaced = measure(
-            with_matches(copies, rows, keys), partitions=F.collect_set(self.partition_id)
+            join_matches(self._within(written.figures), rows, keys, "inner")
+            .groupBy(*own_keys)
+            .agg(F.count("*").alias("rows_replaced"), F.expr(changes).alias("changes")),
+            partitions=F.collect_set(F.when(F.col("changes"), self.partition_id)),
         )
 
-        clashing = set(replaced.figures["partitions"])
-        if clashing:
-            kept = without_matches(self.only(stored, clashing), replaced.join_side, keys)
-            self.rewrite_partitions(kept.unionByName(self.only(rows, clashing)), len(clashing))
-        if growing := set(written.figures["partitions"]) - clashing:
-            self._write(self.only(rows, growing), "append", len(growing))
-        return self._changes(written.frame, replaced.frame)
-
-    def register(self) -> None:
-        """Make readers see the current files, by location and, if there is one, by name."""
+        added = without_matches(rows, replaced.join_side, keys) if replaced.row_count else rows
+        if clashing := set(replaced.figures["partitions"]):
+            stored = self.read(clashing)
+            if by_cell:
+                merged = (f"{cell} AS {name}" for name, cell in cells.items())
+                kept = join_matches(stored, rows, keys, "left").selectExpr(*own_keys, *merged)
+            else:
+                kept = without_matches(stored, replaced.join_side, keys)
+            fresh = self.only(added if by_cell else rows, clashing)
+            self.rewrite_partitions(kept.unionByName(fresh), clashing)
+        growing = set(written.figures["partitions"]) - clashing
+        if growing and written.figures["total"] > replaced.row_count:
+            self._write(self.only(added, growing), "append", growing)
+        return self._changes(written.frame, replaced.frame.drop("changes"))
+
+    def register(self, partitions: Collection[str] | None = None) -> None:
+        """Make readers see the current files, by location and, if there is one, by name.
+
+        Unless the changed ``partitions`` are given, the catalog searches the whole table for them.
+        """
         catalog = self.spark.catalog
         catalog.refreshByPath(str(self.path))
         if self.name is None:
             return
         if not catalog.tableExists(self.name):
-            location = sql_string(self.path.qualified())
             self.spark.sql(
                 f"CREATE TABLE IDENTIFIER(:name) ({self.schema.toDDL()}) USING parquet"
-                f" PARTITIONED BY ({', '.join(self.partition_by)}) LOCATION {location}",
+                f" PARTITIONED BY ({', '.join(self.partition_by)})"
+                f" LOCATION {sql_string(self.path.qualified())}",
                 args={"name": self.name},
             )
-        if not self.is_empty():
-            catalog.recoverPartitions(self.name)
+            partitions = None
+        if partitions is None:
+            if not self.is_empty():
+                catalog.recoverPartitions(self.name)
+        elif clauses := " ".join(map(self._partition_clause, self.folders(partitions))):
+            statement = f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {clauses}"
+            self.spark.sql(statement, args={"name": self.name})
+
+    def _partition_clause(self, partition: str) -> str:
+        values = partition.rsplit("/", len(self.partition_by) - 1)
+        literals = (sql_string(value) if value else "NULL" for value in values)
+        return f"PARTITION ({', '.join(map(' = '.join, zip(self.partition_by, literals)))})"
 
     def _footprint(self, earliest: str, latest: str) -> dict[str, Column]:
         """Aggregates that tell where in the table new rows belong."""
@@ -199,9 +253,9 @@ class PartitionedTable:
             "latest": F.max(latest).cast("string"),
         }
 
-    def _within(self, stored: DataFrame, footprint: Mapping[str, Any]) -> DataFrame:
+    def _within(self, footprint: Mapping[str, Any]) -> DataFrame:
         in_span = F.col(self._sort_by).between(footprint["earliest"], footprint["latest"])
-        return self.only(stored, footprint["partitions"]).where(in_span)
+        return self.read(footprint["partitions"]).where(in_span)
 
     def _changes(self, written: DataFrame, replaced: DataFrame) -> Changes:
         per_partition = (
@@ -216,20 +270,32 @@ class PartitionedTable:
         )
         return Changes(per_partition, replaced)
 
-    def _overwrite(self, rows: DataFrame, partition_count: int = 0) -> None:
-        self._write(rows, "overwrite", partition_count)
+    def _overwrite(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        self._write(rows, "overwrite", partitions)
 
-    def _write(self, rows: DataFrame, mode: str, partition_count: int = 0) -> None:
+    def _write(self, rows: DataFrame, mode: str, partitions: Collection[str] | None = None) -> None:
         spark = rows.sparkSession
-        wanted = min(_BUCKETS_PER_PARTITION * partition_count, _MAX_BUCKETS)
+        wanted = min(_BUCKETS_PER_PARTITION * len(partitions or ()), _MAX_BUCKETS)
         buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), wanted, _MIN_BUCKETS)
         with scoped_settings(spark, _WRITE_SETTINGS):
             clustered = (
                 rows.to(self.schema)
                 .hint("rebalance", buckets, *self.partition_by)
-                .sortWithinPartitions(*self.partition_by, self._sort_by)
+                .sortWithinPartitions(*self._file_order)
             )
             writer = parquet_writer(clustered, mode, self._compression)
             writer.option("partitionOverwriteMode", "dynamic")
             writer.partitionBy(*self.partition_by).save(str(self.path))
-        self.register()
+        self.register(partitions)
+
+
+def _partition_in(folder: str) -> str:
+    values = (unquote(level.partition("=")[2]) for level in folder.split("/"))
+    return "/".join("" if value == _NULL_FOLDER else value for value in values)
+
+
+def _any_of(values: Collection[str]) -> str:
+    """A glob pattern that matches at least the folder names of these partition values."""
+    if values and all(re.fullmatch("[A-Za-z0-9_-]*", value) for value in values):
+        return "{" + ",".join(value or _NULL_FOLDER for value in values) + "}"
+    return "*"

@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +27,12 @@ class Staging:
     """A folder with a subfolder ``plant=<code>`` for each plant.
 
     Each file or folder in there is an *entry*: rows with an ``append_id`` that is higher for later
-    writes. Entries have unique names and never change. Other programs may add their own.
+    writes. Other programs may add their own, and may use a name again once it is published.
 
     Publishing empties the staging. The entries that this object wrote are removed. Those of other
-    runs are listed in a receipt under ``_published`` and never read again; deleting their files is
-    left to whoever owns the folder, for whom ``leftovers`` names them.
+    runs are listed, with the sizes and times of their files, in a receipt under ``_published``, and
+    are not read again unless they change. Deleting them is left to whoever owns the folder, for
+    whom ``leftovers`` names them.
     """
 
     def __init__(
@@ -47,6 +49,7 @@ class Staging:
         self._keys = keys
         self._own_writes: set[str] = set()
         self._unique_writes: set[str] = set()
+        self._receipt_lines: dict[str, str] = {}
 
     def stage(self, rows: DataFrame, job: str) -> None:
         """Add rows, all or none, on behalf of the named job.
@@ -108,9 +111,9 @@ class Staging:
         return len(writes) > 1 or not writes <= self._unique_writes
 
     def retire(self, entries: Sequence[str]) -> None:
-        """Take published entries out of the staging, all at once."""
+        """Take published entries out of the staging, all at once, as ``pending`` last saw them."""
         receipt = self.path / f"_published/{unique_name()}"
-        receipt.write_text("\n".join(entries))
+        receipt.write_text("\n".join(self._receipt_lines.get(entry, entry) for entry in entries))
         own = [entry for entry in entries if _write_of(entry) in self._own_writes]
         for entry in own:
             (self.path / entry).remove()
@@ -125,11 +128,22 @@ class Staging:
                 raise StagingMismatch(f"{self.path}/{plant} is not a plant=<code> folder")
             entries += [f"{plant}/{name}" for name in (self.path / plant).names()]
         unfinished = set((self.path / "_unfinished").names())
-        receipts = self.path / "_published"
-        published = set()
-        for name in receipts.names():
-            published.update((receipts / name).read_text().split("\n"))
-        return {e: e not in published and _write_of(e) not in unfinished for e in entries}
+        waiting = {entry for entry in entries if _write_of(entry) not in unfinished}
+        waiting -= self._published([e for e in waiting if _write_of(e) not in self._own_writes])
+        return {entry: entry in waiting for entry in entries}
+
+    def _published(self, entries: Sequence[str]) -> set[str]:
+        """Those entries of other runs that a receipt names as they are now.
+
+        A run names its own writes without a version, since those never change.
+        """
+        self._receipt_lines = {e: f"{e}\t{(self.path / e).version()}" for e in entries}
+        receipts, unknown = self.path / "_published", set(entries)
+        names = receipts.names() if unknown else []
+        while unknown and names:
+            lines = set((receipts / names.pop()).read_text().split("\n"))
+            unknown = {e for e in unknown if lines.isdisjoint((e, self._receipt_lines[e]))}
+        return set(entries) - unknown
 
     def _columns_of(self, entry: str) -> StructType:
         try:
@@ -156,3 +170,8 @@ def _write_of(entry: str) -> str:
 def job_of(entry: str) -> str:
     """The name of the job that staged an entry."""
     return entry.rpartition("-")[2]
+
+
+def plant_of(entry: str) -> str:
+    """The code of the plant whose rows an entry holds."""
+    return unquote(entry.partition("/")[0].removeprefix("plant="))

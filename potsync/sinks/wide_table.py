@@ -1,6 +1,7 @@
 """The stored wide table: one row per pot and second, in folders by plant, pot and month."""
 
 from collections import defaultdict
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,20 +35,29 @@ class WideTable(PartitionedTable):
         super().__init__(spark, location, WIDE, POT_MONTH, name=name)
         self._scan_all_months = scan_all_months
 
-    def read(self) -> DataFrame:
-        return restore_plant(super().read())
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        return restore_plant(super().read(partitions))
 
     def edge_months(self) -> DataFrame:
-        """The rows of each pot's first and last month, however long its history is."""
-        stored = self.read()
-        months = defaultdict(list)
-        for partition in self.file_counts(stored):
-            pot, _, month = partition.rpartition("/")
-            months[pot].append(int(month))
-        edges = {f"{pot}/{edge(found)}" for pot, found in months.items() for edge in (min, max)}
-        return self.only(stored, edges)
+        """The rows of each pot's first and last month. Only those folders' files are listed."""
+        candidates = set(self.folders())
+        while True:
+            edges = _first_and_last(candidates)
+            rows = self.read(edges)
+            hollow = edges - set(self.file_counts(rows))
+            if not hollow:
+                return rows
+            candidates -= hollow
 
     def pot_ranges(self) -> DataFrame:
         """``(plant, pot, min_ts, max_ts)`` as of now, unaffected by later writes."""
         rows = self.read() if self._scan_all_months else self.edge_months()
         return checkpoint(progress.pot_ranges(rows))
+
+
+def _first_and_last(partitions: Collection[str]) -> set[str]:
+    months = defaultdict(list)
+    for partition in partitions:
+        pot, _, month = partition.rpartition("/")
+        months[pot].append(month)
+    return {f"{pot}/{edge(found, key=int)}" for pot, found in months.items() for edge in (min, max)}

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from potsync import schemas
+from potsync.functions.values import required
 from potsync.operators.catalog import TagCatalog
 from potsync.operators.progress import pot_ranges
+from potsync.paths import StoragePath
 from potsync.sinks.wide_table import WideTable
 
 INPUT_SCHEMAS = {
@@ -18,6 +20,8 @@ INPUT_SCHEMAS = {
     "tag_listing": schemas.TAG_LISTING,
     "batch_tags": schemas.BATCH_TAGS,
     "extract_requests": schemas.REQUESTS,
+    "trial_seconds": schemas.WIDE,
+    "anode_inspections": schemas.INSPECTIONS,
 }
 
 
@@ -32,6 +36,21 @@ def read_input(spark: SparkSession, location: str, schema: StructType) -> DataFr
     return reader.parquet(str(location))
 
 
+def read_readings(spark: SparkSession, location: str) -> DataFrame:
+    """Readings for a load. A table that lacks one of their columns is refused at once."""
+    if not str(location).endswith(".csv") and StoragePath(spark, location).names():
+        missing = set(schemas.READINGS.names) - set(spark.read.parquet(str(location)).columns)
+        # Only replays and repairs need the landing time, and they fail where it is missing.
+        if missing := missing - {"landed_at", "strval"}:
+            raise ValueError(f"the readings at {location} lack the columns {sorted(missing)}")
+    return require_seq(read_input(spark, location, schemas.READINGS))
+
+
+def require_seq(readings: DataFrame) -> DataFrame:
+    """Make a job fail where it uses a null ``seq``, instead of ordering readings by it."""
+    return readings.withColumn("seq", required("seq", "a reading has no seq"))
+
+
 def table_location(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, be it one file or a folder of files."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -39,7 +58,8 @@ def table_location(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
-    return read_input(spark, table_location(data_dir, name), INPUT_SCHEMAS[name])
+    rows = read_input(spark, table_location(data_dir, name), INPUT_SCHEMAS[name])
+    return require_seq(rows) if name == "readings" else rows
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> TagCatalog:

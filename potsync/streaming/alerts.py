@@ -1,4 +1,9 @@
-"""Alerts for sliding minutes of high pot voltage."""
+"""Alerts for sliding minutes of high pot voltage.
+
+A reading may be any amount late and still raise an alert, so no window can ever be forgotten.
+The windows are therefore kept in a table beside the checkpoint and not in a state store, and a
+batch merges into only the days that it touches.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,69 +14,77 @@ from potsync.functions import clock
 from potsync.functions.integers import bit_of
 from potsync.functions.values import is_finite
 from potsync.operators.catalog import TagCatalog
-from potsync.schemas import DOUBLE, INT, LONG, POT, TEXT, TIME, struct_of
+from potsync.operators.matching import with_matches
+from potsync.schemas import DATE, DOUBLE, INT, LONG, PLANT_DAY, POT, TEXT, TIME, struct_of
 from potsync.session import checkpoint
 from potsync.sinks.partitioned import PartitionedTable
 from potsync.streaming.runner import StreamRunner
 
-_ALERTS = struct_of(
-    plant=TEXT,
-    pot=INT,
-    window_start=TIME,
-    high_seconds=LONG,
-    first_high_ts=TIME,
-    peak_v=DOUBLE,
-    ym=INT,
-)
+_WINDOW = ["window_start", *POT, "day"]
+_COLUMNS = {"pot": INT, "window_start": TIME, "first_high_ts": TIME, "peak_v": DOUBLE}
+# The distinct seconds of a window are the bits of one number.
+_WINDOWS = struct_of(**_COLUMNS, seconds=LONG, day=DATE, plant=TEXT)
+_ALERTS = struct_of(**_COLUMNS, high_seconds=LONG, day=DATE, plant=TEXT)
 
 
 def alert_table(spark: SparkSession, location: str, name: str | None = None) -> PartitionedTable:
-    """One row per pot and alerting window, in folders by month."""
-    return PartitionedTable(spark, location, _ALERTS, ["ym"], sort_by="window_start", name=name)
+    """One row per pot and alerting window, in folders by day and plant."""
+    return PartitionedTable(spark, location, _ALERTS, PLANT_DAY, sort_by="window_start", name=name)
+
 
+def read_alerts(table: PartitionedTable) -> DataFrame:
+    return table.read().select(*POT, "window_start", "high_seconds", "first_high_ts", "peak_v")
 
-def voltage_alerts(
+
+def track_alerts(
     readings: DataFrame,
     catalog: TagCatalog,
+    table: PartitionedTable,
+    runner: StreamRunner,
     *,
     threshold: float = SURGE_VOLTS,
     min_seconds: int = 3,
-    forget_after: int | None = None,
-) -> DataFrame:
-    """The minutes, starting every 20 seconds, with high voltage in ``min_seconds`` seconds.
+) -> StreamingQuery:
+    """Keep the minutes, starting every 20 seconds, with high voltage in ``min_seconds`` seconds.
 
-    Only high readings reach the state, where a window takes three numbers: its distinct seconds
-    are the bits of one. Windows stay open for late readings unless ``forget_after`` gives a limit
-    in seconds.
+    An alert is written as soon as it is raised, and revised when more readings arrive. Merging a
+    batch twice changes nothing.
     """
-    high = (
-        catalog.label(readings.where((F.col("numval") > threshold) & is_finite("numval")))
-        .where(F.col("kind") == "v")
-        .withColumn("event_time", clock.to_instant("ts"))
-    )
-    if forget_after is not None:
-        high = high.withWatermark("event_time", f"{forget_after} seconds")
-    seconds = F.bit_or(bit_of(clock.epoch_seconds("ts")))
-    return (
-        high.groupBy(*POT, F.window("event_time", "60 seconds", "20 seconds"))
-        .agg(
-            F.bit_count(seconds).cast("long").alias("high_seconds"),
-            F.min("ts").alias("first_high_ts"),
-            F.max("numval").alias("peak_v"),
-        )
-        .where(F.col("high_seconds") >= min_seconds)
-        .withColumn("window_start", clock.from_instant("window.start"))
-        .drop("window")
-    )
+    location = f"{runner.checkpoint_location}/windows"
+    windows = PartitionedTable(table.spark, location, _WINDOWS, PLANT_DAY, sort_by="window_start")
 
+    def revise(batch: DataFrame) -> None:
+        windows.recover()
+        high = batch.where((F.col("numval") > threshold) & is_finite("numval"))
+        touched = _merged(_in_windows(catalog.label(high).where(F.col("kind") == "v")))
+        if continued := windows.folders(windows.partitions_of(touched)):
+            stored = with_matches(windows.read(continued), touched, _WINDOW)
+            touched = _merged(touched.unionByName(stored))
+        windows.upsert(touched, _WINDOW)
+        counted = touched.withColumn("high_seconds", F.bit_count("seconds")).to(_ALERTS)
+        table.upsert(counted.where(F.col("high_seconds") >= min_seconds), _WINDOW)
 
-def write_alerts(
-    alerts: DataFrame, table: PartitionedTable, runner: StreamRunner
-) -> StreamingQuery:
-    """Write each alert as soon as it is raised, and revise it when more readings arrive."""
+    return runner.for_each_batch(readings, "high-minutes", revise)
 
-    def revise(batch: DataFrame) -> None:
-        rows = checkpoint(batch.withColumn("ym", clock.month_key("window_start")))
-        table.upsert(rows, [*POT, "ym", "window_start"])
 
-    return runner.for_each_batch(alerts, "alerts", revise, mode="update")
+def _in_windows(high: DataFrame) -> DataFrame:
+    window = F.window(clock.to_instant("ts"), "60 seconds", "20 seconds")
+    start = clock.from_instant("window.start")
+    return high.withColumn("window", window).select(
+        *POT,
+        start.alias("window_start"),
+        clock.day_of(start).alias("day"),
+        bit_of(clock.epoch_seconds("ts")).alias("seconds"),
+        F.col("ts").alias("first_high_ts"),
+        F.col("numval").alias("peak_v"),
+    )
+
+
+def _merged(parts: DataFrame) -> DataFrame:
+    return checkpoint(
+        parts.groupBy(*_WINDOW).agg(
+            F.bit_or("seconds").alias("seconds"),
+            F.min("first_high_ts").alias("first_high_ts"),
+            F.max("peak_v").alias("peak_v"),
+        )
+    )

@@ -10,8 +10,13 @@ from potsync.streaming.runner import StreamRunner
 
 
 def reading_table(spark: SparkSession, location: str, name: str | None = None) -> PartitionedTable:
-    """Readings with their landing number, in folders by the year, month and day of ``ts``."""
-    return PartitionedTable(spark, location, DATED_READINGS, DATE_PARTS, name=name)
+    """Readings with their landing number, in folders by the year, month and day of ``ts``.
+
+    Files are ordered by tag, so that a load of a few pots skips the row groups of the others.
+    """
+    return PartitionedTable(
+        spark, location, DATED_READINGS, DATE_PARTS, cluster_by=["tag"], name=name
+    )
 
 
 def archive_readings(

@@ -25,16 +25,9 @@ def _runner(spark: SparkSession) -> StreamRunner:
 def stream_wide_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide seconds that have closed, formed from the readings that landed within a day."""
     table = WideTable(spark, scratch_folder(spark, "wide"))
-    queries = wide.append_closed_seconds(
-        _readings(spark, data_dir),
-        read_catalog(spark, data_dir),
-        table,
-        scratch_folder(spark, "set-aside"),
-        _runner(spark),
-        # All readings have landed before the first second closes, so none can be shut out.
-        guard_clock=False,
-    )
-    wait_for(*queries)
+    set_aside = wide.set_aside_table(spark, scratch_folder(spark, "set-aside"))
+    readings, catalog = _readings(spark, data_dir), read_catalog(spark, data_dir)
+    wait_for(wide.append_closed_seconds(readings, catalog, table, set_aside, _runner(spark)))
     return table.read()
 
 
@@ -70,6 +63,6 @@ def stream_pot_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_voltage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding minutes in which a pot's voltage was high in three or more seconds."""
     table = alerts.alert_table(spark, scratch_folder(spark, "alerts"))
-    raised = alerts.voltage_alerts(_readings(spark, data_dir), read_catalog(spark, data_dir))
-    wait_for(alerts.write_alerts(raised, table, _runner(spark)))
-    return table.read().drop("ym")
+    catalog = read_catalog(spark, data_dir)
+    wait_for(alerts.track_alerts(_readings(spark, data_dir), catalog, table, _runner(spark)))
+    return alerts.read_alerts(table)

@@ -4,11 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from potsync.paths import StoragePath
 from potsync.schemas import READINGS
 from potsync.session import scoped_settings
+from potsync.sources.tables import require_seq
 
 # RocksDB keeps state off the heap; with a changelog, a batch uploads only what it changed.
 _STATE_DEFAULTS = {
@@ -31,7 +32,7 @@ def read_landing(
     if StoragePath(spark, location).is_file():
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
         location = f"{location[:-1]}[{location[-1]}]"
-    return reader.parquet(location)
+    return require_seq(reader.parquet(location))
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,8 @@ class StreamRunner:
     """How a job's queries run. The same ``checkpoint_location`` resumes them after a stop.
 
     Without an ``interval`` such as ``"1 minute"``, a query works off what has landed and ends.
-    ``state_partitions`` is fixed at the first start, and by default is the number of cores.
+    ``state_partitions`` takes the place of the session's number of shuffle partitions. Spark keeps
+    the number of a query's first start.
     """
 
     checkpoint_location: str
@@ -58,23 +60,14 @@ class StreamRunner:
         def apply(batch: DataFrame, _batch_id: int) -> None:
             action(batch)
 
-        writer = stream.writeStream.outputMode(mode).foreachBatch(apply)
-        return self._start(stream.sparkSession, writer, name)
-
-    def to_folder(self, stream: DataFrame, name: str, location: str) -> StreamingQuery:
-        """Append every row exactly once to a Parquet folder."""
-        writer = stream.writeStream.format("parquet").option("path", str(location))
-        return self._start(stream.sparkSession, writer, name)
-
-    def _start(self, spark: SparkSession, writer: DataStreamWriter, name: str) -> StreamingQuery:
+        spark = stream.sparkSession
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.trigger(**trigger)
-        writer = writer.option("checkpointLocation", f"{self.checkpoint_location}/{name}")
-        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        writer = stream.writeStream.outputMode(mode).foreachBatch(apply).trigger(**trigger)
         settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
-        settings["spark.sql.shuffle.partitions"] = str(partitions)
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         with scoped_settings(spark, settings):
-            return writer.start()
+            return writer.start(checkpointLocation=f"{self.checkpoint_location}/{name}")
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from potsync.functions import clock
 from potsync.operators.catalog import TagCatalog
 from potsync.operators.ordering import earlier
-from potsync.schemas import INT, POT, TEXT, TEXTS, TIME, struct_of
+from potsync.schemas import DATE, INT, PLANT_DAY, POT, TEXT, TEXTS, TIME, struct_of
 from potsync.session import checkpoint
 from potsync.sinks.partitioned import PartitionedTable
 from potsync.streaming.runner import StreamRunner
@@ -20,20 +20,20 @@ from potsync.streaming.runner import StreamRunner
 MAX_SILENCE = clock.MINUTE
 
 _SPELLS = struct_of(
-    plant=TEXT, pot=INT, start_ts=TIME, end_ts=TIME, tags=TEXTS, last_landed_at=TIME, ym=INT
+    pot=INT, start_ts=TIME, end_ts=TIME, tags=TEXTS, last_landed_at=TIME, day=DATE, plant=TEXT
 )
 
 
 def spell_table(spark: SparkSession, location: str, name: str | None = None) -> PartitionedTable:
-    """Sessions cut at midnight, in folders by month. ``read_sessions`` joins them up."""
-    return PartitionedTable(spark, location, _SPELLS, ["ym"], sort_by="start_ts", name=name)
+    """Sessions cut at midnight, in folders by day and plant. ``read_sessions`` joins them up."""
+    return PartitionedTable(spark, location, _SPELLS, PLANT_DAY, sort_by="start_ts", name=name)
 
 
 def track_sessions(
     readings: DataFrame, catalog: TagCatalog, table: PartitionedTable, runner: StreamRunner
 ) -> StreamingQuery:
-    """Merge each batch into the months that it touches. Merging one twice changes nothing."""
-    month = clock.month_key("start_ts")
+    """Merge each batch into the days that it touches. Merging one twice changes nothing."""
+    day = clock.day_of("start_ts")
 
     def merge(batch: DataFrame) -> None:
         table.recover()
@@ -47,11 +47,11 @@ def track_sessions(
                 F.max("landed_at").alias("last_landed_at"),
             )
             .drop("bucket")
-            .withColumn("ym", month)
+            .withColumn("day", day)
         )
-        stored = _per_tag(table.only(table.read(), table.partitions_of(arrived)))
-        spells = _join_spans(arrived.unionByName(stored), lane=clock.day_of("start_ts"))
-        table.rewrite_partitions(spells.withColumn("ym", month))
+        touched = table.partitions_of(arrived)
+        spells = _join_spans(arrived.unionByName(_per_tag(table.read(touched))), lane=day)
+        table.rewrite_partitions(spells.withColumn("day", day), touched)
 
     return runner.for_each_batch(readings, "sessions", merge)
 

@@ -1,93 +1,128 @@
 """Keeping wide tables in step with the stream of readings."""
 
-from functools import partial
+from collections.abc import Collection
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from potsync.functions import clock
+from potsync.functions.values import landing_time
 from potsync.operators.catalog import TagCatalog
 from potsync.operators.extract import in_same_seconds
-from potsync.operators.reshape import pivot_first, reading_order, to_wide_seconds, wide_layout
-from potsync.schemas import DATE, DOUBLE, LONG, POT, POT_SECOND, READINGS, TEXT, TIME, struct_of
+from potsync.operators.ordering import first_rows
+from potsync.operators.reshape import reading_order, to_wide_seconds
+from potsync.schemas import (
+    DATE,
+    DOUBLE,
+    LONG,
+    PLANT_DAY,
+    POT,
+    POT_SECOND,
+    READINGS,
+    TEXT,
+    TIME,
+    struct_of,
+)
 from potsync.session import checkpoint
-from potsync.sinks.folder import parquet_writer
+from potsync.sinks.mark import Mark
 from potsync.sinks.partitioned import PartitionedTable
 from potsync.sinks.wide_table import WideTable
 from potsync.streaming.runner import StreamRunner
 
-_HISTORY = struct_of(seq=LONG, tag=TEXT, ts=TIME, numval=DOUBLE, week=DATE)
+_FIRSTS = struct_of(seq=LONG, tag=TEXT, ts=TIME, numval=DOUBLE, day=DATE, plant=TEXT)
+_SET_ASIDE = StructType([*READINGS, StructField("landed_on", DATE)])
+_EPOCH = datetime(1970, 1, 1)
 
 
-def closed_seconds(labelled: DataFrame, close_after: int) -> DataFrame:
-    """Wide rows from a labelled stream, for append mode.
+class FirstReadings:
+    """The first reading of every cell so far, in folders by day and plant beside a checkpoint.
 
-    A second is emitted, and leaves the state, once the stream has moved ``close_after`` seconds
-    past its end.
+    A reading may change a second at any time, so a state store would have to hold all seconds for
+    ever. Here a batch reads only the days that it touches, and appends only the readings that open
+    a cell or take one over. Seeing a reading twice changes nothing, so replays are harmless.
     """
-    # A watermark starts at 1970 and would silently drop earlier seconds, so they close with the
-    # first second of 1970.
-    end = F.timestamp_seconds(F.greatest("second", F.lit(0)) + 1)
-    timed = labelled.withColumn("second", clock.epoch_seconds("ts")).withColumn("end", end)
-    # The watermark follows the end of the newest second, which is one ahead of its start.
-    timed = timed.withWatermark("end", f"{close_after + 1} seconds")
-    rows = pivot_first(timed, ["end", "second", *POT], reading_order())
-    return wide_layout(rows, clock.from_epoch_seconds("second"))
+
+    def __init__(self, spark: SparkSession, catalog: TagCatalog, runner: StreamRunner):
+        self._catalog = catalog
+        location = f"{runner.checkpoint_location}/first-readings"
+        self.table = PartitionedTable(spark, location, _FIRSTS, PLANT_DAY)
+
+    def absorb(self, labelled: DataFrame) -> DataFrame:
+        """Take in a batch, and return readings that decide every cell of the seconds it touches."""
+        arrived = labelled.drop("strval", "landed_at").withColumn("day", clock.day_of("ts"))
+        partitions = self.table.partitions_of(arrived)
+        known = arrived.withColumn("is_new", F.lit(True))
+        if continued := self.table.folders(partitions):
+            stored = in_same_seconds(self._labelled(continued), arrived)
+            known = known.unionByName(checkpoint(stored).withColumn("is_new", F.lit(False)))
+        cells = known.withColumns({"second": clock.epoch_seconds("ts"), "place": reading_order()})
+        firsts = first_rows(cells, ["second", "slot", *POT], ["place", "is_new"])
+        self.table.append(firsts.where("is_new"), partitions)
+        return known.drop("is_new")
+
+    def between(self, start: int, end: int) -> DataFrame:
+        """The stored readings of a span of epoch seconds, both ends included."""
+        first, last = (str((_EPOCH + timedelta(seconds=second)).date()) for second in (start, end))
+        days = [p for p in self.table.folders() if first <= p.partition("/")[0] <= last]
+        return self._labelled(days).where(clock.epoch_seconds("ts").between(start, end))
+
+    def _labelled(self, partitions: Collection[str]) -> DataFrame:
+        return self._catalog.label(self.table.read(partitions).drop("plant"))
+
+
+def set_aside_table(spark: SparkSession, location: str) -> PartitionedTable:
+    """Each reading that came too late once, in folders by the day on which it landed."""
+    return PartitionedTable(spark, location, _SET_ASIDE, ["landed_on"], sort_by="landed_at")
 
 
 def append_closed_seconds(
     readings: DataFrame,
     catalog: TagCatalog,
     table: WideTable,
-    set_aside_location: str,
+    set_aside: PartitionedTable,
     runner: StreamRunner,
     *,
     max_delay: int = clock.DAY,
     close_after: int = 2 * clock.DAY,
-    guard_clock: bool = True,
-) -> list[StreamingQuery]:
-    """Append each second once, when it has closed. The readings must arrive in landing order.
+) -> StreamingQuery:
+    """Store each second once the newest timely reading is ``close_after`` seconds past its end.
 
-    Readings that land more than ``max_delay`` seconds late go to ``set_aside_location``. With
-    ``guard_clock``, so do those stamped so far ahead of their landing that they would close
-    seconds whose readings are still due.
+    Readings that land more than ``max_delay`` seconds late go to ``set_aside``. All others count:
+    a stored second is formed anew if one still arrives for it, as happens after a fast clock. The
+    result therefore depends neither on the order of arrival nor on the cut into batches.
     """
-    if close_after < max_delay:
-        raise ValueError("seconds must stay open for as long as their readings may be delayed")
-    delay = clock.micros_between("ts", "landed_at")
-    timely = delay <= max_delay * clock.MICROS
-    if guard_clock:
-        timely &= delay >= (max_delay - close_after) * clock.MICROS
-    labelled = catalog.label(readings)
-    seconds = closed_seconds(labelled.where(timely), close_after)
-    set_aside = labelled.where(~timely).select(*READINGS.names)
-    return [
-        runner.for_each_batch(seconds, "seconds", partial(table.append_missing, keys=POT_SECOND)),
-        runner.to_folder(set_aside, "set-aside", set_aside_location),
-    ]
+    firsts = FirstReadings(readings.sparkSession, catalog, runner)
+    first_open = Mark(firsts.table.path / "_first_open_second")
+    is_timely = clock.micros_between("ts", landing_time()) <= max_delay * clock.MICROS
+    second = clock.epoch_seconds("ts")
+
+    def close(batch: DataFrame) -> None:
+        labelled = catalog.label(batch)
+        late = labelled.where(~is_timely).select(*READINGS.names).distinct()
+        set_aside.append_missing(late.withColumn("landed_on", clock.day_of("landed_at")), ["seq"])
+        timely = labelled.where(is_timely)
+        if (newest := timely.agg(F.max(second)).first()[0]) is None:
+            return
+        due, border = firsts.absorb(timely), newest - close_after
+        if (previous := first_open.read()) is not None:
+            border = max(border, previous)
+            due = due.unionByName(firsts.between(previous, border - 1))
+        table.upsert(checkpoint(to_wide_seconds(due.where(second < border))), POT_SECOND)
+        first_open.advance(border)
+
+    return runner.for_each_batch(readings, "closed-seconds", close)
 
 
 def upsert_seconds(
     readings: DataFrame, catalog: TagCatalog, table: WideTable, runner: StreamRunner
 ) -> StreamingQuery:
-    """Revise a second in the table whenever one of its readings arrives, however late.
-
-    No second ever closes, so a state store would have to hold them all. Earlier readings are kept
-    in a Parquet history beside the checkpoint instead, of which a batch reads the weeks that it
-    touches. Seeing a reading twice never changes which one is first, so replays are harmless.
-    """
-    location = f"{runner.checkpoint_location}/history"
-    history = PartitionedTable(readings.sparkSession, location, _HISTORY, ["week"])
-    week = F.trunc(clock.day_of("ts"), "week")
+    """Revise a second in the table whenever one of its readings arrives, however late."""
+    firsts = FirstReadings(readings.sparkSession, catalog, runner)
 
     def revise(batch: DataFrame) -> None:
-        known = arrived = catalog.label(batch.withColumn("week", week).select(*_HISTORY.names))
-        if not history.is_empty():
-            stored = catalog.label(history.only(history.read(), history.partitions_of(arrived)))
-            known = arrived.unionByName(in_same_seconds(stored, arrived))
-        table.upsert(checkpoint(to_wide_seconds(known)), POT_SECOND)
-        # A task's readings span few weeks, so they are written as they lie, without a shuffle.
-        parquet_writer(arrived.to(_HISTORY), "append").partitionBy("week").save(location)
-
-    return runner.for_each_batch(readings, "upsert", revise)
+        table.upsert(checkpoint(to_wide_seconds(firsts.absorb(catalog.label(batch)))), POT_SECOND)
+
+    return runner.for_each_batch(readings, "revised-seconds", revise)

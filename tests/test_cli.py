@@ -7,12 +7,14 @@ import subprocess
 import sys
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from potsync import cli
 from potsync.cli.commands import COMMANDS
 from potsync.jobs.ingest import ExportLanding
 from tests import rows
+from tests.compare import assert_same_rows, data_files
 from tests.rows import SERVER, at, reading, tag, values
 
 DAYS = ["02-20", "02-26", "03-02", "03-04", "03-06", "03-08", "03-10"]
@@ -154,3 +156,54 @@ def test_a_report_is_printed_or_written(potsync, days_in, capsys):
     assert tag("i") in capsys.readouterr().out
     potsync("report first_value_per_second --data ~ --output ~/thinned")
     assert days_in("thinned") == DAYS
+
+
+def test_ingested_exports_can_be_loaded_or_merged(spark, potsync, tmp_path):
+    def voltage_at(ts):
+        return values(spark.read.parquet(str(tmp_path / "table")).where(f"ts = '{ts}'"), "v")
+
+    potsync("build")
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports/a.txt").write_text(f"{tag('v')}\t2024-03-10 12:00:01\t4.5\t\n")
+    potsync("ingest --exports ~/exports --folder ~/landed")
+    potsync("forward --readings ~/landed --limit 2024-03-15")
+    assert voltage_at("2024-03-10 12:00:01") == [4.5]
+    (tmp_path / "exports/b.txt").write_text(f"{tag('v')}\t2024-02-20 12:00:01\t4.6\t\n")
+    potsync("merge-exports --exports ~/exports --folder ~/landed")
+    assert voltage_at("2024-02-20 12:00:01") == [4.6]
+
+
+def test_readings_without_landing_numbers_are_refused(potsync, tmp_path):
+    unordered = pq.read_table(tmp_path / "readings.parquet").drop_columns("seq")
+    pq.write_table(unordered, tmp_path / "unordered.parquet")
+    with pytest.raises(ValueError, match="lack the columns .'seq'"):
+        potsync("forward --readings ~/unordered.parquet")
+    assert not (tmp_path / "table").exists() and not (tmp_path / "staging").exists()
+
+
+def test_two_adjoining_sampling_runs_equal_one(spark, potsync, tmp_path):
+    grid, cut = "sample --sync-time 2024-04-10T06:30:07", "2024-03-04T12:00:01"
+    for line in (f"{grid} --end {cut}", f"{grid} --start {cut}", f"{grid} --table ~/whole"):
+        potsync(line)
+    in_two, in_one = (spark.read.parquet(str(tmp_path / name)) for name in ("table", "whole"))
+    assert_same_rows(in_two, in_one)
+    assert in_one.count() == len(DAYS)
+
+
+def test_loads_find_their_tables_by_name(spark, potsync, days_in, tmp_path):
+    potsync("forward --table-name wide_named --limit 2024-03-01")
+    potsync("archive --table-name archive_named --limit 2024-03-01")
+    potsync("forward --table '' --table-name wide_named --limit 2024-03-05")
+    potsync("archive --limit 2024-03-05")
+    potsync("stage-next-day --limit 2024-03-09")
+    assert days_in() == DAYS[:4]
+
+    before = data_files(tmp_path)
+    with pytest.raises(ValueError, match="lies at"):
+        potsync("publish --table ~/other --table-name wide_named")
+    with pytest.raises(ValueError, match="no table unknown"):
+        potsync("load-named --table-name wide_named --archive-name unknown")
+    assert data_files(tmp_path) == before
+
+    potsync("load-named --table-name wide_named --archive-name archive_named")
+    assert spark.table("archive_named").count() == 3 * len(DAYS)

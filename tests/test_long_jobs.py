@@ -5,13 +5,15 @@ import pytest
 from potsync import schemas
 from potsync.jobs import batch
 from potsync.jobs.archive import catch_up_archive
+from potsync.jobs.grid import extend_grid, grid_table
 from potsync.jobs.ingest import ExportLanding
 from potsync.paths import StoragePath
 from potsync.plans.batches import Batches
 from potsync.sinks.archive_table import ArchiveTable
+from potsync.sinks.wide_table import WideTable
 from potsync.sources.text import read_export_files
 from tests.compare import data_files
-from tests.rows import SERVER, archived, at, frame, reading, readings, values
+from tests.rows import SERVER, archived, at, frame, reading, readings, second, seconds, tag, values
 from tests.stops import at_every_stop, stopping
 
 DAYS = range(10, 22)
@@ -20,12 +22,12 @@ BATCHES = Batches(date(2024, 1, 10), date(2024, 1, 21), days=3)
 
 @pytest.fixture
 def landed(spark):
-    times = (f"2024-01-{day} 00:00:{second}" for day in DAYS for second in (10, 20))
+    times = (f"2024-01-{day} 00:00:{moment}" for day in DAYS for moment in (10, 20))
     return readings(spark, *(reading("T", ts) for ts in times))
 
 
-def tag_list(spark, created=date(2020, 1, 1)):
-    listed = {"tag": "T", "server": SERVER, "creationdate": created, "sample_interval": "15s"}
+def tag_list(spark, created=date(2020, 1, 1), name="T"):
+    listed = {"tag": name, "server": SERVER, "creationdate": created, "sample_interval": "15s"}
     return frame(spark, schemas.BATCH_TAGS, [listed, listed])
 
 
@@ -39,7 +41,7 @@ def test_a_batch_extraction_goes_on_from_its_last_finished_day(spark, landed, tm
     table = ArchiveTable(spark, tmp_path, name=f"samples_{stop.__name__}")
     with stopping(stop, skip=1):
         batch.extract_to_table(landed, tag_list(spark), BATCHES, 60, table, batches_per_write=1)
-    assert batch.last_finished_day(table, BATCHES, 60) == date(2024, 1, 12)
+    assert batch.last_finished_day(table, tag_list(spark), BATCHES, 60) == date(2024, 1, 12)
 
     batch.extract_to_table(landed, tag_list(spark), BATCHES, 60, table)
     assert values(spark.table(table.name), "day") == list(range(10, 19))
@@ -52,7 +54,7 @@ def test_empty_batches_write_no_files(spark, tmp_path):
     table = ArchiveTable(spark, tmp_path)
     batch.extract_to_table(readings(spark), tag_list(spark), BATCHES, 60, table)
     assert data_files(tmp_path) == set()
-    assert batch.last_finished_day(table, BATCHES, 60) == date(2024, 1, 18)
+    assert batch.last_finished_day(table, tag_list(spark), BATCHES, 60) == date(2024, 1, 18)
 
 
 @at_every_stop
@@ -84,3 +86,45 @@ def test_each_export_file_is_ingested_once(spark, tmp_path, monkeypatch):
     names = ["copy.txt", "week 1+2.txt"]
     assert values(landing.readings(), "file_name", "numval") == [(name, 1.5) for name in names]
     assert values(landing.quarantine(), "reject_reason") == ["ts", "ts"]
+
+
+def test_a_second_tag_list_lands_in_the_same_table(spark, tmp_path):
+    table, landed = ArchiveTable(spark, tmp_path), [reading(name, "2024-01-11") for name in "AB"]
+    first, other = tag_list(spark, name="A"), tag_list(spark, name="B")
+    for listed in (first, other, first.union(other)):
+        batch.extract_to_table(readings(spark, *landed), listed, BATCHES, 60, table)
+    assert values(table.read(), "tag") == ["A", "B"]
+
+
+@pytest.mark.parametrize("order", [1, -1], ids=["forward", "backward"])
+def test_grid_runs_that_meet_inside_a_bucket_equal_one_run(spark, tmp_path, order):
+    times = ["09 23:59:51", "09 23:59:53", "10 00:00:01", "10 00:00:07"]
+    records = (reading("T", f"2024-01-{time}", n or None) for n, time in enumerate(times))
+    landed = readings(spark, *records)
+    table, sync_time, cut = grid_table(spark, tmp_path), at("2024-04-10 06:30:07"), at("2024-01-10")
+    for span in [(None, cut), (cut, None), (cut, None)][::order]:
+        extend_grid(landed, tag_list(spark), table, sync_time, *span)
+    starts = map(at, ["2024-01-09 23:59:37", "2024-01-09 23:59:52", "2024-01-10 00:00:07"])
+    assert values(table.read(), "bucket_start", "numval") == list(zip(starts, [None, 1, 3]))
+    with pytest.raises(ValueError, match="sampled with the sync time 20240410T063007"):
+        extend_grid(landed, tag_list(spark), table, cut)
+
+
+@at_every_stop
+def test_exports_are_merged_after_a_stop_and_only_once(spark, catalog, tmp_path, stop):
+    def export(name, day, **numbers):
+        lines = [(name, f"{tag(kind)}\t{day} 00:00:00\t{n}\t") for kind, n in numbers.items()]
+        landing.ingest(spark.createDataFrame(lines, schemas.EXPORT_LINES))
+
+    table, landing = WideTable(spark, tmp_path / "table"), ExportLanding(spark, tmp_path / "lines")
+    table.append(seconds(spark, second("2024-03-05", v=4.1, i=300.0)))
+    export("a", "2024-03-05", v=4.5, i="")
+    with stopping(stop):
+        landing.merge_into(table, catalog)
+    landing.merge_into(table, catalog)
+    assert values(table.read(), "i", "v") == [(300.0, 4.5)]
+
+    table.upsert(seconds(spark, second("2024-03-05", v=4.2)), schemas.POT_SECOND)
+    export("b", "2024-03-06", v=4.6)
+    landing.merge_into(table, catalog)
+    assert values(table.read(), "v") == [4.2, 4.6]

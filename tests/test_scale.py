@@ -17,7 +17,7 @@ from potsync.session import checkpoint, scoped_settings, scratch_folder, shared_
 from potsync.sinks import partitioned
 from potsync.sinks.archive_table import ArchiveTable
 from potsync.sinks.wide_table import WideTable
-from potsync.sources.tables import read_catalog, read_input, read_table, table_location
+from potsync.sources.tables import read_catalog, read_readings, read_table, table_location
 from potsync.streaming.archive import reading_table
 from tests import rows
 from tests.compare import assert_matches_sql, data_files, plan_of
@@ -90,11 +90,35 @@ def test_a_load_opens_only_the_days_of_its_windows_in_archived_readings(spark, c
     landed = rows.readings(spark, *(rows.reading(tag("v"), f"2024-03-1{n}") for n in range(10)))
     reading_table(spark, tmp_path).append(landed.withColumns(clock.date_parts("ts")))
     windows = PotWindows(requests(spark, ("2024-03-12", "2024-03-13 12:00")))
-    found = windows.extract(read_input(spark, tmp_path, schemas.READINGS), catalog)
+    found = windows.extract(read_readings(spark, tmp_path), catalog)
     wide = reshape.to_wide_seconds(found)
     assert metric(wide, "Scan parquet", "numFiles") == [2] and wide.count() == 2
 
 
+@pytest.fixture
+def archived_readings(spark, tmp_path):
+    """Fifty readings of pot 1101 on the first of each of six months, and one of pot 1102."""
+    times = (f"2024-0{month}-01 00:00:{n:02}" for month in range(1, 7) for n in range(50))
+    landed = [rows.reading(tag("v"), ts) for ts in times]
+    landed.append(rows.reading(tag("v", 1102), "2024-02-02"))
+    table = reading_table(spark, tmp_path)
+    table.append(rows.readings(spark, *landed).withColumns(clock.date_parts("ts")))
+    return read_readings(spark, tmp_path)
+
+
+def test_windows_months_apart_open_only_their_own_days(spark, catalog, archived_readings):
+    spans = ("2024-01-01", "2024-01-02"), ("2024-05-30", "2024-06-02")
+    found = PotWindows(requests(spark, *spans)).extract(archived_readings, catalog)
+    assert metric(found, "Scan parquet", "numFiles") == [2] and found.count() == 100
+
+
+def test_a_pot_far_behind_does_not_make_a_load_read_other_pots(spark, catalog, archived_readings):
+    behind = requests(spark, ("2024-01-01", "2024-06-02")).withColumn("pot", F.lit(1102))
+    windows = PotWindows(requests(spark, ("2024-06-01", "2024-06-02")).unionByName(behind))
+    found = windows.extract(archived_readings, catalog)
+    assert sorted(metric(found, "Scan parquet", "numOutputRows")) == [1, 50] and found.count() == 51
+
+
 def test_a_side_is_broadcast_only_below_the_limit(spark):
     texts = spark.range(10).select("id", F.repeat(F.lit("x"), 1_000).alias("text"))
     side = measure(texts.withColumn("nested", F.array("text")))

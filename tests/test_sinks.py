@@ -1,3 +1,5 @@
+from unittest import mock
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -5,8 +7,11 @@ import pytest
 from potsync import schemas
 from potsync.jobs.loading import publish
 from potsync.operators.progress import archive_mark
+from potsync.paths import StoragePath
 from potsync.sinks.archive_table import ArchiveTable
 from potsync.sinks.folder import write_folder
+from potsync.sinks.mark import Mark
+from potsync.sinks.names import locate
 from potsync.sinks.staging import Staging, StagingMismatch
 from potsync.sinks.wide_table import WideTable
 from tests import rows
@@ -178,3 +183,77 @@ def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path):
         with pytest.raises(ValueError, match="plain folder|other columns"):
             write_folder(frame(spark, schemas.SAMPLES, []), location, replace=True)
     assert spark.read.parquet(str(tmp_path / "wide")).count() == len(LOADED)
+
+
+def test_repeating_an_upsert_writes_nothing_but_counts_what_it_replaced(spark, table):
+    table.upsert(seconds(spark, *STAGED), schemas.POT_SECOND)
+    before = data_files(table.path)
+    changes = table.upsert(seconds(spark, *STAGED), schemas.POT_SECOND)
+    assert data_files(table.path) == before
+    assert values(changes.per_key, "rows_replaced") == [1, 1, 1]
+
+
+def test_an_equal_row_still_replaces_its_repeated_copies(spark, table):
+    table.upsert(seconds(spark, LOADED[3]), schemas.POT_SECOND)
+    assert values(table.read().where("ym = 202402"), "v") == [2.0, 3.0, 4.0]
+
+
+def test_a_merge_by_cell_keeps_repeats_and_erases_nothing(spark, table):
+    news = seconds(spark, *STAGED, second("2024-02-09"))
+    table.upsert(news, schemas.POT_SECOND, by_cell=True)
+    merged = [*(row | {"v": 7.0} for row in LOADED[1:3]), STAGED[1], second("2024-02-09")]
+    assert_same_rows(table.read(), seconds(spark, LOADED[0], *LOADED[3:], *merged))
+    before = data_files(table.path)
+    table.upsert(news, schemas.POT_SECOND, by_cell=True)
+    assert data_files(table.path) == before
+
+
+def test_a_load_neither_lists_nor_searches_the_months_that_it_does_not_need(spark, tmp_path):
+    table = WideTable(spark, tmp_path, name="listed_sparingly")
+    table.append(seconds(spark, *LOADED))
+    # Spark refuses a listing that holds this misplaced file, which is made up for the test.
+    stray = tmp_path / "plant=AAA/pot=1101/ym=202402/stray=1"
+    stray.mkdir()
+    (stray / "part-0.parquet").write_text("corrupt")
+    with mock.patch.object(type(spark.catalog), "recoverPartitions", side_effect=AssertionError):
+        assert max(values(table.pot_ranges(), "max_ts")) == at("2024-03-01")
+        table.upsert(seconds(spark, *STAGED[1:], second("2024-09-01", None)), schemas.POT_SECOND)
+    assert values(spark.table(table.name).where("ym = 202409"), "pot") == [None]
+
+
+def test_an_emptied_month_is_no_edge(table, tmp_path):
+    (tmp_path / "table/plant=AAA/pot=1101/ym=202412").mkdir()
+    assert values(table.edge_months().where("pot = 1101"), "ym") == [202401, 202403]
+
+
+@pytest.mark.parametrize("name", ["rows.parquet", "drop/part-0.parquet"])
+def test_new_rows_under_a_published_name_are_published_too(spark, table, tmp_path, name):
+    for day in (1, 2):
+        stage_from_outside(tmp_path, name, [second(f"2024-05-0{day}", append_id=day)])
+        staging = Staging(spark, tmp_path / "staging")
+        assert staging.leftovers() == []
+        publish(staging, table)
+        assert staging.pending() == [] and len(staging.leftovers()) == 1
+    assert table.read().where("ym = 202405").count() == 2
+
+
+def test_a_name_leads_to_its_table_and_to_no_other(spark, tmp_path):
+    table = WideTable(spark, tmp_path / "50% it's", name="found_by_name")
+    table.append(seconds(spark, *LOADED))
+    found = WideTable(spark, locate(spark, "default.found_by_name"), "found_by_name")
+    assert_same_rows(found.read(), table.read())
+    WideTable(spark, table.path, "found_by_name")
+    with pytest.raises(ValueError, match="lies at"):
+        WideTable(spark, tmp_path / "elsewhere", "found_by_name")
+    with pytest.raises(ValueError, match="no table"):
+        locate(spark, "never_made")
+
+
+def test_a_mark_only_grows_and_leaves_one_file_per_run(spark, tmp_path):
+    folder = StoragePath(spark, tmp_path)
+    assert Mark(folder).read() is None
+    for steps in ([-5, 0, 9], [3, 10, 11]):
+        mark = Mark(folder)
+        for value in steps:
+            mark.advance(value)
+    assert mark.read() == 11 and folder.names() == ["11", "9"]

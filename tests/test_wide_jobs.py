@@ -3,7 +3,7 @@ from dataclasses import replace
 
 import pytest
 
-from potsync.jobs import backward, forward, maintenance, sync
+from potsync.jobs import backward, build, forward, maintenance, sync
 from potsync.jobs.loading import Loader
 from potsync.jobs.requests import request_staging, stage_requests
 from potsync.sinks.staging import Staging
@@ -161,3 +161,37 @@ def test_compaction_in_steps_reaches_every_partition(loader):
     loader.table.append(loader.table.read())
     assert len(maintenance.compact(loader.table, partitions_per_step=1)) == 2
     assert_holds(loader.table.read(), LOADED)
+
+
+@pytest.mark.parametrize("run", [backward.fill, lambda load: sync.sync(load, LIMIT, ["backward"])])
+def test_a_plant_is_filled_while_the_stopped_run_of_another_is_finished(spark, loader, run):
+    theirs = readings(spark, reading(tag("v", plant="BBB"), "2024-08-10"))
+    loader = replace(loader, readings=loader.readings.unionByName(theirs))
+    with stopping(before_write):
+        backward.fill(replace(loader, catalog=loader.catalog.only(["AAA"])))
+    run(restarted(loader))
+    assert_holds(loader.table.read(), LOADED | FILLED | {"08-10": 4.0})
+
+
+def test_a_reading_without_a_landing_number_fails_the_load_before_any_write(spark, loader):
+    unordered = readings(spark, reading(tag("v"), "2024-05-01 12:00", seq=None))
+    with pytest.raises(Exception, match="a reading has no seq"):
+        forward.catch_up(replace(loader, readings=unordered), LIMIT)
+    assert_holds(loader.table.read(), LOADED)
+    assert restarted(loader).staging.pending() == []
+
+
+def test_a_loaded_table_is_never_built_over(loader):
+    with pytest.raises(ValueError, match="rebuild into a new location"):
+        build.build_from_readings(loader.readings, loader.catalog, loader.table)
+    assert_holds(loader.table.read(), LOADED)
+
+
+def test_a_second_repair_writes_nothing_and_one_with_a_mark_finds_nothing(spark, loader):
+    landed = readings(spark, reading(tag("v"), "2024-05-01 12:00", landed_at=at("2024-06-01")))
+    inputs = landed, loader.catalog, loader.table
+    maintenance.repair_late_readings(*inputs)
+    before = data_files(loader.table.path)
+    assert maintenance.repair_late_readings(*inputs, landed_since=at("2024-06-01")).count() == 1
+    assert data_files(loader.table.path) == before
+    assert maintenance.repair_late_readings(*inputs, landed_since=at("2024-06-02")).isEmpty()
