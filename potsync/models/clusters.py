@@ -1,10 +1,11 @@
 """Typical patterns of current distribution: k-means on the profiles, for all plants at once.
 
-Starting centres come from a weighted sample per plant (a lightweight coreset; Bachem, Lucic and
-Krause, 2018). Lloyd's iteration then refines them on all rows, which usually takes two passes.
-MLlib's k-means would take dozens of passes, and those again for every plant.
+Every plant gets several runs, each seeded by k-means++ and refined by Lloyd's iteration on all its
+rows, and keeps the best. One pass over the table advances all runs of all plants, where MLlib's
+k-means would scan it anew for each.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -13,21 +14,27 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from potsync.models.features import profiles
-from potsync.operators.sizing import broadcast_if_small
 from potsync.schemas import ANODE_KINDS, DOUBLE, DOUBLES, INT, LONG, POT, TEXT, TIME, struct_of
 from potsync.session import materialize
 
-Centres = Mapping[str, np.ndarray]
+# The centres of each run, by plant and number of the run.
+Runs = Mapping[tuple[str, int], np.ndarray]
 
 _ASSIGNED = struct_of(plant=TEXT, pot=INT, ts=TIME, cluster_id=INT, distance=DOUBLE)
-_SEEDS = struct_of(plant=TEXT, centres=DOUBLES)
+_DRAWS = struct_of(plant=TEXT, run=INT, wait=DOUBLE, profile=DOUBLES)
 _FLOWS = struct_of(
-    plant=TEXT, label=INT, origin=INT, n=LONG, total=DOUBLES, misfit=DOUBLE, worst=DOUBLES
+    plant=TEXT,
+    run=INT,
+    label=INT,
+    origin=INT,
+    n=LONG,
+    total=DOUBLES,
+    cost=DOUBLE,
+    misfit=DOUBLE,
+    worst=DOUBLES,
 )
 
-_SEED_ROWS = 2_000
-_RESTARTS = 20
-_DRAWS = 4
+_RUNS = 12
 _LOTS = 2**53
 
 # Profiles lie near 1, so a squared distance below this is only floating-point error.
@@ -35,127 +42,122 @@ _SAME_PROFILE = 1e-22
 
 
 def pattern_clusters(
-    wide: DataFrame, plants: DataFrame, k: int = 4, tolerance: float = 0.005, max_passes: int = 100
+    wide: DataFrame, plants: DataFrame, k: int = 4, tolerance: float = 0.01, max_passes: int = 100
 ) -> DataFrame:
     """``(plant, pot, ts, cluster_id, distance)``, the distance being to the cluster's mean.
 
-    Passes end when, in every plant, at most ``tolerance`` of the rows have a nearer mean.
+    A run is settled when at most ``tolerance`` of its plant's rows have a nearer mean. Raises
+    ``RuntimeError`` if any run is not after ``max_passes``.
     """
     points = materialize(profiles(wide, plants), "profiles")
-    centres = _seed(points, k)
-    means, _ = _lloyd_pass(points, centres, centres, tolerance)
-    for _ in range(max_passes):
-        next_means, settled = _lloyd_pass(points, means, centres, tolerance)
-        if settled:
-            break
-        centres, means = means, next_means
+    best = _settle(points, _seed(points, k), tolerance, max_passes)
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for plant, rows, values in _by_plant(batches):
-            labels = _squared_distances(values, centres[plant]).argmin(axis=1)
-            distances = np.linalg.norm(values - means[plant][labels], axis=1)
+            centres, means = best[plant]
+            labels = _squared_distances(values, centres).argmin(axis=1)
+            distances = np.linalg.norm(values - means[labels], axis=1)
             yield rows[[*POT, "ts"]].assign(cluster_id=labels, distance=distances)
 
     return points.mapInPandas(assign, _ASSIGNED)
 
 
-def _seed(points: DataFrame, k: int) -> Centres:
-    """Centres from a sample in which uneven profiles, which matter most, are the likeliest."""
-    squares = F.expr(" + ".join(f"coalesce(pow({kind} - 1, 2), 0)" for kind in ANODE_KINDS))
-    scored = points.withColumn("unevenness", squares + _SAME_PROFILE)
-    totals = scored.groupBy("plant").agg(F.count("*").alias("n"), F.sum("unevenness").alias("sum"))
-    chance = _SEED_ROWS * (1 / F.col("n") + F.col("unevenness") / F.col("sum")) / 2
-    lot = F.pmod(F.xxhash64(*POT, "ts"), F.lit(_LOTS)) / _LOTS
-    sample = (
-        scored.join(broadcast_if_small(totals), "plant")
-        .withColumn("chance", F.least(chance, F.lit(1.0)))
-        .where(lot < F.col("chance"))
-    )
+def _seed(points: DataFrame, k: int) -> Runs:
+    """k-means++: each pass adds to every run one row, drawn from all by its misfit so far."""
+    runs: Runs = {}
+    for step in range(k):
+        drawn = _draw(points, runs, step).collect()
+        runs = {row[:2]: np.array([*runs.get(row[:2], ()), row.profile]) for row in drawn}
+    return runs
+
+
+def _draw(points: DataFrame, runs: Runs, step: int) -> DataFrame:
+    """A weighted draw as a race: each row waits a random time, shorter the worse it fits."""
+    lots = (F.pmod(F.xxhash64(*POT, "ts", F.lit([step, n])), F.lit(_LOTS)) for n in range(_RUNS))
+    waits = {f"wait{run}": -F.log((lot + 1) / _LOTS) for run, lot in enumerate(lots)}
 
-    def choose(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["pot", "ts"])
-        values, weights = _values(rows), 1 / rows["chance"].to_numpy()
-        tries = (_weighted_k_means(values, weights, k, seed) for seed in range(_RESTARTS))
-        _, best = min(tries, key=lambda outcome: outcome[0])
-        return pd.DataFrame({"plant": [rows["plant"].iloc[0]], "centres": [best.ravel()]})
-
-    chosen = sample.groupBy("plant").applyInPandas(choose, _SEEDS)
-    return {row.plant: np.reshape(row.centres, (k, -1)) for row in chosen.collect()}
-
-
-def _weighted_k_means(
-    values: np.ndarray, weights: np.ndarray, k: int, seed: int
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one k-means run on a sample."""
-    centres, cost = _spread_out(values, weights, k, np.random.default_rng(seed)), np.inf
-    while True:
-        distances = _squared_distances(values, centres)
-        previous, cost = cost, weights @ distances.min(axis=1)
-        if not cost < previous * (1 - 1e-4):
-            return cost, centres
-        shares = (distances.argmin(axis=1) == np.arange(k)[:, None]) * weights
-        used = shares.any(axis=1)
-        centres[used] = shares[used] @ values / shares[used].sum(axis=1, keepdims=True)
-
-
-def _spread_out(
-    values: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++: of a few rows drawn by their misfit, add the one that helps most."""
-    chosen, odds, misfits = [], weights, np.full(len(values), np.inf)
-    for _ in range(k):
-        drawn = random.choice(len(values), _DRAWS if chosen else 1, p=odds / odds.sum())
-        remaining = np.minimum(misfits[:, None], _squared_distances(values, values[drawn]))
-        best = (weights @ remaining).argmin()
-        chosen.append(drawn[best])
-        misfits = remaining[:, best]
-        odds = weights * (misfits + _SAME_PROFILE)
-    return values[chosen]
-
-
-def _lloyd_pass(
-    points: DataFrame, centres: Centres, earlier: Centres, tolerance: float
-) -> tuple[Centres, bool]:
-    """The means of the clusters around ``centres``, and whether ``earlier`` was good enough."""
-    flows = _flows(points, centres, earlier).collect()
-    means, all_settled = {}, True
-    for plant, own_centres in centres.items():
-        own_flows = [flow for flow in flows if flow.plant == plant]
-        means[plant], settled = _move_centres(own_centres, own_flows, tolerance)
-        all_settled &= settled
-    return means, all_settled
-
-
-def _flows(points: DataFrame, centres: Centres, earlier: Centres) -> DataFrame:
-    """Sums over the rows that go from cluster ``origin`` to ``label``: k * k per plant at most."""
+    def race(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for plant, rows, values in _by_plant(batches):
+            winners = []
+            for run in range(_RUNS):
+                wait = rows[f"wait{run}"].to_numpy()
+                if runs:
+                    misfits = _squared_distances(values, runs[plant, run]).min(axis=1)
+                    wait = wait / (misfits + _SAME_PROFILE)
+                winners.append((plant, run, wait.min(), values[wait.argmin()]))
+            yield pd.DataFrame(winners, columns=_DRAWS.names)
+
+    heats = points.withColumns(waits).mapInPandas(race, _DRAWS)
+    return heats.groupBy("plant", "run").agg(F.min_by("profile", "wait").alias("profile"))
+
+
+def _settle(
+    points: DataFrame, seeds: Runs, tolerance: float, max_passes: int
+) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """For each plant, the centres of its cheapest run and the means of their clusters."""
+    finished, centres, means = [], seeds, seeds
+    for number in range(max_passes + 1):
+        if not means:
+            break
+        flows = defaultdict(list)
+        for flow in _flows(points, means, centres).collect():
+            flows[flow.plant, flow.run].append(flow)
+        moved = {}
+        for run, own in flows.items():
+            next_means, settled = _move_centres(means[run], own, tolerance)
+            # In the first pass the seeds stand in for means, which they are not.
+            if settled and number:
+                finished.append((sum(flow.cost for flow in own), run, centres[run], means[run]))
+            else:
+                moved[run] = next_means
+        centres, means = means, moved
+    if means:
+        restless = ", ".join(sorted({plant for plant, _ in means}))
+        raise RuntimeError(f"the clusters of {restless} did not settle in {max_passes} passes")
+    dearest_first = sorted(finished, key=lambda outcome: outcome[:2], reverse=True)
+    return {plant: (centres, means) for _, (plant, _), centres, means in dearest_first}
+
+
+def _flows(points: DataFrame, centres: Runs, earlier: Runs) -> DataFrame:
+    """Sums over the rows that go from cluster ``origin`` to ``label``: k * k per run at most."""
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for plant, _, values in _by_plant(batches):
-            distances = _squared_distances(values, centres[plant])
-            labels, misfits = distances.argmin(axis=1), distances.min(axis=1)
-            origins = _squared_distances(values, earlier[plant]).argmin(axis=1)
-            flows = []
-            for label, origin in set(zip(labels.tolist(), origins.tolist())):
-                members = np.flatnonzero((labels == label) & (origins == origin))
-                worst = members[misfits[members].argmax()]
-                sums = len(members), values[members].sum(axis=0)
-                flows.append((plant, label, origin, *sums, misfits[worst], values[worst]))
-            yield pd.DataFrame(flows, columns=_FLOWS.names)
+            flows = [
+                (*run, *flow)
+                for run in centres
+                if run[0] == plant
+                for flow in _flows_of_run(values, centres[run], earlier[run])
+            ]
+            if flows:
+                yield pd.DataFrame(flows, columns=_FLOWS.names)
 
     total = F.array(*(F.sum(F.get("total", position)) for position in range(len(ANODE_KINDS))))
     return (
         points.select("plant", *ANODE_KINDS)
         .mapInPandas(summarize, _FLOWS)
-        .groupBy("plant", "label", "origin")
+        .groupBy("plant", "run", "label", "origin")
         .agg(
             F.sum("n").alias("n"),
             total.alias("total"),
+            F.sum("cost").alias("cost"),
             F.max("misfit").alias("misfit"),
             F.max_by("worst", "misfit").alias("worst"),
         )
     )
 
 
+def _flows_of_run(values: np.ndarray, centres: np.ndarray, earlier: np.ndarray) -> Iterator[tuple]:
+    distances = _squared_distances(values, centres)
+    labels, misfits = distances.argmin(axis=1), distances.min(axis=1)
+    moves = labels * len(centres) + _squared_distances(values, earlier).argmin(axis=1)
+    for move in np.unique(moves).tolist():
+        members = np.flatnonzero(moves == move)
+        worst = members[misfits[members].argmax()]
+        sums = len(members), values[members].sum(axis=0), misfits[members].sum()
+        yield *divmod(move, len(centres)), *sums, misfits[worst], values[worst]
+
+
 def _move_centres(
     centres: np.ndarray, flows: Sequence[Row], tolerance: float
 ) -> tuple[np.ndarray, bool]:

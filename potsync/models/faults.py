@@ -1,8 +1,8 @@
 """Flagging anodes whose current departs from what is normal for their pot.
 
 An anode that has slipped down draws more than its neighbours, one that is set too high draws less,
-and a deformed one touches the metal now and then, which makes its current restless. There are no
-labelled faults to learn from, so "normal" is the robust level and scatter of the pot's own past,
+and a deformed one touches the metal now and then, which makes its current restless. Most pots are
+never inspected, so "normal" is the robust level and scatter of the pot's own past,
 and a flag names the likely fault for someone to inspect.
 """
 
@@ -30,29 +30,41 @@ _NORMAL_IQR = 1.349
 
 
 def hourly_behaviour(wide: DataFrame, plants: DataFrame, min_seconds: int = 5) -> DataFrame:
-    """Per anode and hour, the ``level`` and ``noise`` of its current relative to nearby anodes.
+    """Per anode and hour with a current, its ``level`` and ``noise`` relative to nearby anodes.
 
-    Surges disturb the whole pot and are left out. So are each hour's highest and lowest second,
-    because a lone spike is a fault of the sensor and not of the anode.
+    Surges disturb the whole pot, so their seconds are not usable. Each hour's highest and lowest
+    second is left out too, because a lone spike is a fault of the sensor and not of the anode. With
+    fewer than ``min_seconds`` usable seconds both are null, and ``unscored_reason`` says why.
     """
-    excess = F.col("excess")
-    least, greatest, kept = F.min(excess), F.max(excess), F.count("*") - 2
+    excess, usable = F.col("excess"), F.count("excess")
+    least, greatest, kept = F.min(excess), F.max(excess), usable - 2
     level = F.try_divide(F.sum(excess) - least - greatest, kept)
     mean_square = F.try_divide(F.sum(excess * excess) - least * least - greatest * greatest, kept)
     noise = F.sqrt(F.greatest(mean_square - level * level, F.lit(0.0)))
+    is_calm, needed = F.isnull("v") | (F.col("v") <= SURGE_VOLTS), max(min_seconds, 3)
+    reason = (
+        F.when(F.count("*") < needed, "too_few_seconds")
+        .when(F.count_if(is_calm) < needed, "voltage_surge")
+        .when(usable < needed, "no_neighbours")
+    )
+    relative = clamp(F.try_divide("amps", "nearby") - 1, 1.0)
     return (
         with_anode_count(clean_seconds(wide, [*ANODE_KINDS, "v"]), plants)
-        .where(F.isnull("v") | (F.col("v") <= SURGE_VOLTS))
-        .withColumns({"hour_start": clock.floor_to("ts", clock.HOUR), "currents": anode_currents()})
+        .select(*POT, "v", clock.floor_to("ts", clock.HOUR), anode_currents())
+        .toDF(*POT, "v", "hour_start", "currents")
         # Arranged by hour while still wide, the rows per anode are summed without a shuffle.
         .repartition(*POT, "hour_start")
-        .select(*POT, "hour_start", "currents", F.posexplode("currents").alias("position", "amps"))
+        .select("*", F.posexplode("currents").alias("position", "amps"))
+        .where(F.isnotnull("amps"))
         .withColumn("nearby", _median_of_neighbours())
-        .where(F.isnotnull("amps") & (F.col("nearby") > 0))
-        .withColumn("excess", clamp(F.col("amps") / F.col("nearby") - 1, 1.0))
+        .withColumn("excess", F.when(is_calm & (F.col("nearby") > 0), relative))
         .groupBy(*POT, (F.col("position") + 1).alias("anode"), "hour_start")
-        .agg(F.count("*").alias("second_count"), level.alias("level"), noise.alias("noise"))
-        .where(F.col("second_count") >= max(min_seconds, 3))
+        .agg(
+            usable.alias("second_count"),
+            F.when(usable >= needed, level).alias("level"),
+            F.when(usable >= needed, noise).alias("noise"),
+            reason.alias("unscored_reason"),
+        )
     )
 
 
@@ -68,16 +80,22 @@ def _median_of_neighbours() -> Column:
 
 
 def flag_anodes(
-    wide: DataFrame, plants: DataFrame, train_until: datetime, threshold: float = 4
+    wide: DataFrame,
+    plants: DataFrame,
+    train_until: datetime,
+    threshold: float = 4,
+    min_seconds: int = 5,
 ) -> DataFrame:
     """Score each anode's hours from ``train_until`` on against the hours before.
 
     ``level_score`` and ``noise_score`` are in robust standard deviations. Beyond ``threshold``,
-    ``fault`` is ``slipped``, ``badly_set`` or ``deformed``.
+    ``fault`` is ``slipped``, ``badly_set`` or ``deformed``. Every hour in which an anode has a
+    current gets a row; one with too little data has null scores and an ``unscored_reason``.
     """
-    hours = checkpoint(hourly_behaviour(wide, plants))
+    hours = checkpoint(hourly_behaviour(wide, plants, min_seconds))
     cutoff = clock.literal(train_until)
-    past = hours.where(F.col("hour_start") + clock.seconds(clock.HOUR) <= cutoff)
+    is_past = F.col("hour_start") + clock.seconds(clock.HOUR) <= cutoff
+    past = hours.where(is_past & F.isnull("unscored_reason"))
     trust = F.count("*") / (F.count("*") + _TRUST_HOURS)
     anode_norms = past.groupBy(*_ANODE).agg((_median("level") * trust).alias("usual_level"))
     pot_norms = past.groupBy(*POT).agg(
@@ -95,7 +113,7 @@ def flag_anodes(
         .otherwise("badly_set")
     )
     return (
-        hours.where(F.col("hour_start") >= cutoff)
+        hours.where(~is_past)
         .join(anode_norms, _ANODE, "left")
         .join(pot_norms, POT, "left")
         .fillna(0.0, ["usual_level"])
@@ -105,7 +123,7 @@ def flag_anodes(
             level_score.alias("level_score"),
             noise_score.alias("noise_score"),
             score.alias("score"),
-            (score > threshold).alias("is_flagged"),
+            (score > threshold).eqNullSafe(True).alias("is_flagged"),
             F.when(score > threshold, likely_fault).alias("fault"),
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from potsync.defaults import TRAIN_UNTIL
 from potsync.functions import clock
-from potsync.models import clusters, faults, imputation, modes, surge_warning
+from potsync.models import clusters, faults, imputation, modes, scorecard, surge_warning
 from potsync.sources.tables import read_table
 
 
@@ -47,3 +47,12 @@ def anode_fault_detection(
 ) -> DataFrame:
     """Each anode's hours, scored against its pot's past and flagged with the likely fault."""
     return faults.flag_anodes(*_inputs(spark, data_dir), train_until)
+
+
+def anode_fault_scorecard(
+    spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL
+) -> DataFrame:
+    """How often the fault flags agree with the crews' findings on the trial pots."""
+    trial, plants = (read_table(spark, data_dir, name) for name in ("trial_seconds", "plants"))
+    hours = faults.flag_anodes(trial, plants, train_until)
+    return scorecard.score_flags(hours, read_table(spark, data_dir, "anode_inspections"))

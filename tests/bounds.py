@@ -152,13 +152,26 @@ def warning_area(result: pd.DataFrame, tables: DuckDBPyConnection) -> float | No
     return (result.score.rank()[result.surge_follows].mean() - (surges + 1) / 2) / calm
 
 
-def flagged_share(result: pd.DataFrame, _: DuckDBPyConnection) -> float:
-    assert not result.duplicated(["plant", "pot", "anode", "hour_start"]).any()
-    assert (result.hour_start >= TRAIN_UNTIL).all() and np.isfinite(result.score).all()
+def flagged_share(result: pd.DataFrame, tables: DuckDBPyConnection) -> float:
+    with_current = {
+        (row.plant, row.pot, anode, row.ts.floor("h"))
+        for row in _clean_seconds(tables).itertuples()
+        for anode, kind in enumerate(ANODE_KINDS[: row.anodes], 1)
+        if row.ts >= TRAIN_UNTIL and not np.isnan(getattr(row, kind))
+    }
+    assert _keys(result, ["plant", "pot", "anode", "hour_start"]) == sorted(with_current)
+    assert (np.isfinite(result.score) == result.unscored_reason.isna()).all()
     assert (result.is_flagged == result.fault.notna()).all()
     return result.is_flagged.mean()
 
 
+def flag_rates(result: pd.DataFrame, _: DuckDBPyConnection) -> dict[str, float]:
+    """The share of scored hours that are flagged, for each finding."""
+    counts = result.set_index("finding")
+    assert counts.index.is_unique and (np.diff(counts.to_numpy(), axis=1) <= 0).all()
+    return dict(counts.flagged_hours / counts.scored_hours)
+
+
 CHECKS = {
     "approx_value_quantiles": value_quantiles,
     "approx_landing_delay": landing_delays,
@@ -167,4 +180,5 @@ CHECKS = {
     "anode_principal_modes": principal_modes,
     "high_voltage_early_warning": warning_area,
     "anode_fault_detection": flagged_share,
+    "anode_fault_scorecard": flag_rates,
 }

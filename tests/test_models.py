@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from potsync import schemas
 from potsync.defaults import TRAIN_UNTIL
-from potsync.models import clusters, faults, imputation, modes, queries, surge_warning
+from potsync.models import clusters, faults, imputation, modes, queries, scorecard, surge_warning
 from tests import bounds, rows
 from tests.compare import assert_same_rows, duckdb_over
 from tests.rows import at, frame, second, seconds, values
@@ -111,3 +111,41 @@ def test_too_few_or_only_equal_profiles_have_no_modes(spark, plants):
     ]
     for made in (scaled, healthy("2024-03-01", 29)):
         assert modes.principal_modes(seconds(spark, *made), plants).isEmpty()
+
+
+def test_hours_that_cannot_be_scored_are_returned_with_the_reason(spark, plants):
+    surge = [row | {"v": 20.0} for row in healthy("2024-07-02", 9)]
+    alone = [second(row["ts"], iano01=16.0) for row in healthy("2024-07-03", 9)]
+    wide = seconds(spark, *healthy("2024-07-01", 4), *surge, *alone)
+    scored = faults.flag_anodes(wide, plants, TRAIN_UNTIL)
+    reasons = scored.groupBy("unscored_reason", "score", "is_flagged").count()
+    assert sorted(reasons.collect()) == [
+        ("no_neighbours", None, False, 1),
+        ("too_few_seconds", None, False, 20),
+        ("voltage_surge", None, False, 20),
+    ]
+    lenient = faults.flag_anodes(wide, plants, TRAIN_UNTIL, min_seconds=4)
+    assert lenient.where("score IS NOT NULL").count() == 20
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, plants):
+    wide = seconds(spark, *healthy("2024-03-01", 500))
+    with pytest.raises(RuntimeError, match="clusters of AAA did not settle"):
+        clusters.pattern_clusters(wide, plants, tolerance=0, max_passes=1)
+
+
+def test_an_hour_counts_once_and_only_inside_inspections_that_agree(spark):
+    def hour(number):
+        return at("2024-07-01") + timedelta(hours=number)
+
+    anode = {"plant": "AAA", "pot": 1101, "anode": 1}
+    verdicts = [(None, "slipped"), (None, "deformed"), ("no_neighbours", None), *[(None, None)] * 2]
+    hours = spark.createDataFrame(
+        [(*anode.values(), hour(n), *verdict) for n, verdict in enumerate(verdicts)],
+        "plant string, pot int, anode int, hour_start timestamp_ntz,"
+        " unscored_reason string, fault string",
+    )
+    spans = [(0, 4.5, " Slipped"), (0, 1, "slipped"), (3, 4, "sound"), (0, 5, "unsure")]
+    log = (anode | {"start_ts": hour(a), "end_ts": hour(b), "finding": f} for a, b, f in spans)
+    card = scorecard.score_flags(hours, frame(spark, schemas.INSPECTIONS, log))
+    assert card.collect() == [("slipped", 3, 2, 2, 1)]
