@@ -4,6 +4,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from potsync import crosscheck
 from potsync.reports import REPORTS
@@ -22,7 +23,31 @@ def data_dirs(samples, odd_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, data_dirs):
+def checked_writes(spark):
+    """Makes a job fail if any frame that it writes or checkpoints has an unscalable plan."""
+
+    def checked(action):
+        def run(subject, *arguments, **options):
+            assert not re.search(UNSCALABLE, plan_of(getattr(subject, "_df", subject)))
+            return action(subject, *arguments, **options)
+
+        return run
+
+    actions = {DataFrameWriter: ("save", "parquet"), type(spark.range(0)): ("checkpoint",)}
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, names in actions.items():
+            for name in names:
+                patch.setattr(owner, name, checked(getattr(owner, name)))
+        yield
+
+
+def test_an_unscalable_write_is_noticed(spark, checked_writes, tmp_path):
+    with pytest.raises(AssertionError):
+        spark.range(2).crossJoin(spark.range(2).toDF("n")).write.parquet(str(tmp_path / "pairs"))
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dirs, checked_writes):
     """The selected queries, run a few at a time since each mostly waits for tiny jobs."""
 
     def run(data, name):
