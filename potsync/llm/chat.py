@@ -32,7 +32,9 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\" + _BEFORE_MARKER_NAME, "<")
 
 
-def format_conversations(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int | None = None
+) -> DataFrame:
     """From rows (``conv_id``, ``turn``, ``role``, ``text``), one row per conversation.
 
     Returns ``conv_id``, ``formatted`` and ``loss_spans``: the (``start``, ``length``) in UTF-8
@@ -40,11 +42,17 @@ def format_conversations(turns: DataFrame, loss_roles: Sequence[str] = ("assista
 
     Null roles and texts count as empty. Rows are ordered by turn, null last, then by role and
     text, and repeated rows are all kept. Rows with a null ``conv_id`` form one conversation. No
-    rows give no conversation. A conversation is one example, so it must fit into one row.
+    rows give no conversation.
+
+    A conversation is one example, so it must fit into one row. Where some may not, give
+    ``turns_per_part``: each range of so many turn numbers then gets a row, numbered by ``part``.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     entry = F.struct(F.col("turn").isNull(), "turn", role.alias("role"), text.alias("text"))
-    ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(entry)).alias("turns"))
+    parts = [F.floor(F.col("turn") / turns_per_part).alias("part")] if turns_per_part else []
+    collected = F.sort_array(F.collect_list(entry)).alias("turns")
+    ordered = turns.groupBy("conv_id", *parts).agg(collected)
+    keys = ordered.columns[:-1]
     firsts = F.sequence(F.lit(0), F.size("turns") - 1, F.lit(_PAGE_TURNS))
     pages = F.transform(firsts, lambda first: _fold_page(F.col("turns"), first, loss_roles))
     page_starts = F.aggregate(
@@ -57,8 +65,8 @@ def format_conversations(turns: DataFrame, loss_roles: Sequence[str] = ("assista
         page_starts,
         lambda own, base: F.transform(own, lambda s: s.withField("start", s["start"] + base)),
     )
-    return ordered.select("conv_id", pages.alias("pages")).select(
-        "conv_id",
+    return ordered.select(*keys, pages.alias("pages")).select(
+        *keys,
         F.concat(F.array_join("pages.text", ""), F.lit(CLOSE)).alias("formatted"),
         F.flatten(spans).alias("loss_spans"),
     )

@@ -47,6 +47,15 @@ def test_a_block_carries_on_through_a_long_run_of_one_role(spark):
     assert format_conversations(turns).first().formatted == f"<turn>user{'<text>x' * 200}</turn>\n"
 
 
+def test_an_endless_conversation_can_be_formatted_in_parts(spark):
+    turns = spark.createDataFrame([(1, n, "user", str(n)) for n in range(3)], SCHEMA)
+    parts = format_conversations(turns, turns_per_part=2).select("part", "formatted")
+    assert sorted(parts.collect()) == [
+        (0, "<turn>user<text>0<text>1</turn>\n"),
+        (1, "<turn>user<text>2</turn>\n"),
+    ]
+
+
 def test_nulls_ties_and_repeated_rows(spark):
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 1, None, "c")]
     rows += [(1, 2, "assistant", None), *[(None, 0, "assistant", "twice")] * 2]
