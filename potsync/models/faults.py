@@ -21,8 +21,10 @@ from potsync.session import checkpoint
 _ANODE = [*POT, "anode"]
 _QUARTILES = [0.25, 0.5, 0.75]
 
-# The least scatter that is assumed, as a fraction of the current; also that of a pot with no past.
-_MIN_SCATTER = 0.02
+# The least scatters that are assumed, and the norms of a pot with no past, as fractions of current.
+_MIN_LEVEL_SCATTER = 0.02
+_MIN_NOISE_SCATTER = 0.006
+_NORMS_WITHOUT_PAST = {"usual_noise": 0.02, "level_scatter": 0.07, "noise_scatter": 0.01}
 # An anode's own usual level counts half once it is backed by this many hours.
 _TRUST_HOURS = 3
 # The interquartile range of a normal distribution, in standard deviations.
@@ -98,13 +100,15 @@ def flag_anodes(
     past = hours.where(is_past & F.isnull("unscored_reason"))
     trust = F.count("*") / (F.count("*") + _TRUST_HOURS)
     anode_norms = past.groupBy(*_ANODE).agg((_median("level") * trust).alias("usual_level"))
-    pot_norms = past.groupBy(*POT).agg(
+    # Anodes differ far more from each other than from their own past, so only the latter counts.
+    departure, own_past = F.col("level") - F.col("usual_level"), past.join(anode_norms, _ANODE)
+    pot_norms = own_past.groupBy(*POT).agg(
         _median("noise").alias("usual_noise"),
-        _scatter("level").alias("level_scatter"),
-        _scatter("noise").alias("noise_scatter"),
+        _scatter(departure, _MIN_LEVEL_SCATTER).alias("level_scatter"),
+        _scatter(F.col("noise"), _MIN_NOISE_SCATTER).alias("noise_scatter"),
     )
 
-    level_score = (F.col("level") - F.col("usual_level")) / F.col("level_scatter")
+    level_score = departure / F.col("level_scatter")
     noise_score = (F.col("noise") - F.col("usual_noise")) / F.col("noise_scatter")
     score = F.greatest(F.abs(level_score), noise_score)
     likely_fault = (
@@ -116,8 +120,7 @@ def flag_anodes(
         hours.where(~is_past)
         .join(anode_norms, _ANODE, "left")
         .join(pot_norms, POT, "left")
-        .fillna(0.0, ["usual_level"])
-        .fillna(_MIN_SCATTER, ["usual_noise", "level_scatter", "noise_scatter"])
+        .fillna({"usual_level": 0.0, **_NORMS_WITHOUT_PAST})
         .select(
             *hours.columns,
             level_score.alias("level_score"),
@@ -133,6 +136,6 @@ def _median(column: str) -> Column:
     return F.percentile_approx(column, _QUARTILES)[1]
 
 
-def _scatter(column: str) -> Column:
+def _scatter(column: Column, at_least: float) -> Column:
     quartiles = F.percentile_approx(column, _QUARTILES)
-    return F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(_MIN_SCATTER))
+    return F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(at_least))

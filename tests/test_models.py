@@ -53,6 +53,11 @@ def test_warnings_rank_later_surges_above_calm_seconds(spark, samples):
     assert quality(spark, samples, queries.high_voltage_early_warning) >= 0.75
 
 
+def test_later_faults_that_crews_found_are_flagged_and_sound_anodes_rarely(spark, samples):
+    rates = quality(spark, samples, queries.anode_fault_scorecard)
+    assert rates.pop("sound") <= 0.1 and len(rates) == 3 and min(rates.values()) >= 0.5
+
+
 def test_an_estimate_ignores_the_anodes_own_value(spark, plants):
     wide = seconds(spark, *healthy("2024-03-01", 60))
     weights = imputation.fit(wide, plants)
