@@ -9,9 +9,9 @@ from potsync.llm.frames import store
 def component_roots(links: DataFrame) -> DataFrame:
     """For links (``node``, ``parent``) with ``parent < node``, each node's smallest relative.
 
-    Returns (``node``, ``parent``); the smallest node of a component has no row. Each round hooks a
+    Returns (``node``, ``parent``); the smallest node of a component has no row. Each pass hooks a
     node and all its parents to the smallest of them, then moves every link up one level. That
-    keeps the components and flattens them to stars in a logarithmic number of rounds. Both sides
+    keeps the components and flattens them to stars in a logarithmic number of passes. Both sides
     of every join are stored tables, so that adaptive execution can split a huge star.
     """
     links = store(links.select("node", "parent").distinct(), "links")

@@ -22,10 +22,11 @@ def training_sample(docs: DataFrame, labels: DataFrame, target: str, max_rows: i
     than 0 and 1, labels without an id and ids with contradicting labels are ignored. Of several
     texts under one id, the smallest is taken.
     """
+    label = F.col(target).cast("double")
     chosen = (
-        labels.where(F.col("doc_id").isNotNull() & ~held_out() & F.col(target).isin(0, 1))
+        labels.where(F.col("doc_id").isNotNull() & ~held_out() & label.isin(0, 1))
         .groupBy("doc_id")
-        .agg(F.avg(target).alias("label"))
+        .agg(F.avg(label).alias("label"))
         .where(F.col("label").isin(0, 1))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)

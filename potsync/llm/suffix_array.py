@@ -74,7 +74,7 @@ class SuffixSorter:
         return np.where(positions < self._size, stored, self._size - 1 - positions)
 
     def _rank_cover_sample(self) -> None:
-        """Prefix doubling over the cover positions; each round revisits only those still tied."""
+        """Prefix doubling over the cover positions; each pass revisits only those still tied."""
         sample = np.add.outer(np.arange(0, self._size, PERIOD), COVER).ravel()
         positions, keys = self._sort_by_prefix(sample[sample < self._size])
         places, reach = np.arange(len(positions)), PERIOD

@@ -92,9 +92,9 @@ def test_the_rules_keep_good_held_out_documents_and_drop_bad_ones(spark, samples
     assert all(tuple(row)[1:6] == plain_statistics(texts[row.doc_id]) for row in result[::10])
     truth = {row["doc_id"]: row["quality"] for row in corpora.stored_rows(folder, "labels")}
     judged = (r for r in result if corpora.is_held_out(r.doc_id) and not r.base_failed)
-    verdicts = Counter((truth.get(row.doc_id), row.kept) for row in judged)
-    assert verdicts[1, False] <= 0.01 * verdicts[1, True]
-    assert verdicts[0, True] <= 0.03 * verdicts[0, False]
+    decisions = Counter((truth.get(row.doc_id), row.kept) for row in judged)
+    assert decisions[1, False] <= 0.01 * decisions[1, True]
+    assert decisions[0, True] <= 0.03 * decisions[0, False]
 
 
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
