@@ -7,9 +7,11 @@ shard (see ``shared_regions``). Each shard's suffix array is then built bucket b
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +22,14 @@ from potsync.llm.frames import (
     text_bytes,
     with_arrow_columns,
 )
-from potsync.llm.ragged import begins_run, ends_run, lengths_of, offsets_of
+from potsync.llm.ragged import begins_run, ends_run, lengths_of, offsets_of, to_binaries
 from potsync.llm.shared_regions import shared_regions
 from potsync.llm.suffix_array import SuffixSorter
 from potsync.operators.sizing import broadcast_if_small
 
 MIN_WINDOW = 16
-_SPANS = "row long, start int, stop int"
+_ROUTES_PER_SHARD = 4
+_SPANS = "row long, start int, stop int, content binary"
 _RESULT = "removed array<struct<start: int, stop: int>>, kept_bytes binary, kept_text string"
 
 
@@ -51,8 +54,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = 1 << 20
         "doc_id", row_key.alias("row"), text_bytes().alias("content")
     )
     regions = store(shared_regions(texts.drop("doc_id"), window), "regions")
-    fragments = _cut(texts.join(regions, "row"), F.arrays_zip("start", "length", "route"), F.lit(0))
-    spans = _repeated_spans(store(fragments, "fragments"), window, shard_bytes)
+    fragments = store(_cut_fragments(texts.join(regions, "row")), "fragments")
+    spans = _repeated_spans(fragments, window, shard_bytes)
     listed = spans.groupBy("doc_id", "row").agg(F.collect_set(F.struct("start", "stop")))
     # The lookup borrows the names of the result, which are the only ones sure to be free.
     lookup = store(listed.toDF("kept_text", "kept_bytes", "removed"), "spans")
@@ -62,16 +65,17 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = 1 << 20
     return with_arrow_columns(marked, source, _RESULT, _apply_spans)
 
 
-def _cut(texts: DataFrame, pieces: Column, base: Column) -> DataFrame:
-    """Fragments from an array of (start, length, route) in each ``content``, found at ``base``."""
+def _cut_fragments(texts: DataFrame) -> DataFrame:
+    """One row for each region of each text, with its ``start``, ``stop``, ``route`` and bytes."""
 
     def slices(content: Column) -> Column:
         return F.transform(
-            pieces,
-            lambda piece: F.struct(
-                (base + piece["start"]).alias("start"),
-                piece["route"].alias("route"),
-                F.substring(content, piece["start"] + 1, piece["length"]).alias("content"),
+            F.arrays_zip("start", "length", "route"),
+            lambda region: F.struct(
+                region["start"].alias("start"),
+                (region["start"] + region["length"]).alias("stop"),
+                region["route"].alias("route"),
+                F.substring(content, region["start"] + 1, region["length"]).alias("content"),
             ),
         )
 
@@ -79,73 +83,88 @@ def _cut(texts: DataFrame, pieces: Column, base: Column) -> DataFrame:
 
 
 def _repeated_spans(fragments: DataFrame, window: int, shard_bytes: int) -> DataFrame:
-    """The byte ranges to remove, possibly overlapping, as (doc_id, row, start, stop)."""
-    size = F.octet_length("content")
-    fragments = store(_set_copies_aside(fragments), "originals")
-    originals = fragments.where(F.col("content").isNotNull())
-    loads = originals.groupBy("route").agg(F.sum(F.col("stop") - F.col("start")).alias("load"))
-    shards = (loads.agg(F.sum("load")).first()[0] or 0) // shard_bytes + 1
-    crowded = broadcast_if_small(loads.where(F.col("load") > shard_bytes).select("route"))
+    """The byte ranges to remove, possibly overlapping, as (doc_id, row, start, stop).
+
+    On the way, a range keeps its ``content`` for as long as it is not known to be a repeat.
+    """
+    undecided = F.col("content").isNotNull()
+    flagged = _flag_copies(fragments)
+    content = F.when(~F.col("is_copy"), F.col("content"))
+    fragments = store(flagged.withColumn("content", content), "originals")
 
     def sort_shard(shard: pa.Table) -> pa.Table:
         return _spans_of_shard(shard, window)
 
-    id_type = fragments.schema["doc_id"].dataType.simpleString()
-    found = (
-        originals.join(crowded, "route", "left_anti")
-        .withColumn("shard", F.pmod("route", F.lit(shards)))
-        .groupBy("shard")
-        .applyInArrow(sort_shard, f"doc_id {id_type}, {_SPANS}")
-    )
-    # A common line in ever new surroundings overfills its route. Such fragments are split into
-    # single windows, which spread evenly and are repeats exactly if they are copies.
-    each_window = F.transform(
-        F.sequence(F.lit(0), size - window),
-        lambda start: F.struct(start.alias("start"), F.lit(window).alias("length"), "route"),
-    )
-    windows = _cut(originals.join(crowded, "route", "left_semi"), each_window, F.col("start"))
-    copies = fragments.unionByName(_set_copies_aside(windows)).where(F.col("content").isNull())
-    return found.unionByName(copies.select(found.columns))
+    schema = f"doc_id {fragments.schema['doc_id'].dataType.simpleString()}, {_SPANS}"
+    shards = _deal_to_shards(fragments.where(~F.col("is_copy")), shard_bytes).groupBy("shard")
+    found = store(shards.applyInArrow(sort_shard, schema), "shard-spans")
+    across_shards = _flag_copies(found.where(undecided)).where("is_copy")
+    repeats = fragments.where("is_copy"), found.where(~undecided), across_shards
+    return reduce(DataFrame.union, (r.select("doc_id", "row", "start", "stop") for r in repeats))
 
 
-def _set_copies_aside(fragments: DataFrame) -> DataFrame:
-    """Add ``stop``, and blank the content of fragments that a smaller id has byte for byte.
+def _flag_copies(fragments: DataFrame) -> DataFrame:
+    """Add ``is_copy``: whether a smaller id has a fragment with the very same bytes.
 
     A passage with a million copies thus reaches its shard once. The join is keyed by document,
     so it has no hot key either.
     """
     digest = F.xxhash64("content").alias("digest")
     firsts = fragments.groupBy("content").agg(F.min("doc_id").alias("doc_id"))
-    firsts = firsts.select("doc_id", digest, F.lit(True).alias("is_first"))
-    stop = (F.col("start") + F.octet_length("content")).alias("stop")
-    content = F.when(F.col("is_first"), F.col("content")).alias("content")
+    firsts = firsts.select("doc_id", digest, F.lit(False).alias("is_copy"))
     flagged = fragments.select("*", digest).join(firsts, ["doc_id", "digest"], "left")
-    return flagged.select("doc_id", "row", "start", stop, "route", content)
+    return flagged.drop("digest").fillna(True, ["is_copy"])
+
+
+def _deal_to_shards(fragments: DataFrame, shard_bytes: int) -> DataFrame:
+    """Add ``shard``, and ``is_split`` where a route is too large for one.
+
+    That happens to a passage with very many variants or surroundings. Its fragments are salted.
+    """
+    loads = fragments.groupBy("route").agg(F.sum(F.col("stop") - F.col("start")).alias("load"))
+    shards = (loads.agg(F.sum("load")).first()[0] or 0) // shard_bytes + 1
+    parts = F.ceil(F.col("load") * _ROUTES_PER_SHARD / shard_bytes).alias("parts")
+    crowded = broadcast_if_small(loads.select("route", parts).where(F.col("parts") > 1))
+    salt = F.pmod(F.xxhash64("row", "start"), "parts")
+    shard = F.pmod(F.xxhash64("route", salt), F.lit(shards))
+    dealt = fragments.join(crowded, "route", "left")
+    return dealt.withColumns({"shard": shard, "is_split": F.col("parts").isNotNull()})
 
 
 def _spans_of_shard(shard: pa.Table, window: int) -> pa.Table:
-    """Sort the suffixes of a shard, and report the windows that a smaller id has too."""
+    """Sort the suffixes of a shard, and report the runs of windows that a smaller id has too.
+
+    In a split route, a window that comes first here may yet be a repeat of one in another shard.
+    Those few are reported with their content.
+    """
     shard = shard.sort_by("doc_id")
     contents = shard["content"].to_pylist()
-    lengths = lengths_of(contents)
+    data, lengths = b"".join(contents), lengths_of(contents)
     offsets, windows = offsets_of(lengths), lengths - (window - 1)
     stretches = np.column_stack([windows, lengths - windows]).ravel()
     starts_window = np.repeat(np.tile([True, False], len(contents)), stretches)
-    classes = SuffixSorter(b"".join(contents)).prefix_classes(starts_window, window)
+    classes = SuffixSorter(data).prefix_classes(starts_window, window)
 
     id_ranks = np.cumsum(begins_run(shard["doc_id"].to_numpy()), dtype=np.int32)
     holders = np.repeat(id_ranks, windows)
     earliest = np.full(len(classes), id_ranks[-1])
     np.minimum.at(earliest, classes, holders)
-    repeats = np.flatnonzero(starts_window)[holders > earliest[classes]]
+    positions, is_repeat = np.flatnonzero(starts_window), holders > earliest[classes]
+
+    def spans(first: np.ndarray, last: np.ndarray, content: pa.Array) -> pa.Table:
+        fragment = np.searchsorted(offsets, first, "right") - 1
+        shift = shard["start"].to_numpy()[fragment] - offsets[fragment]
+        ranges = {"start": np.int32(first + shift), "stop": np.int32(last + shift + window)}
+        owners = {name: shard[name].take(fragment) for name in ("doc_id", "row")}
+        return pa.table({**owners, **ranges, "content": content})
 
+    repeats = positions[is_repeat]
     begins = begins_run(repeats - np.arange(len(repeats)))
-    first, last = repeats[begins], repeats[ends_run(begins)]
-    fragment = np.searchsorted(offsets, first, "right") - 1
-    shift = shard["start"].to_numpy()[fragment] - offsets[fragment]
-    spans = shard.select(["doc_id", "row"]).take(fragment)
-    spans = spans.append_column("start", pa.array(first + shift, pa.int32()))
-    return spans.append_column("stop", pa.array(last + shift + window, pa.int32()))
+    runs = spans(repeats[begins], repeats[ends_run(begins)], pa.nulls(begins.sum(), pa.binary()))
+    unsure = positions[~is_repeat & np.repeat(shard["is_split"].to_numpy(), windows)]
+    copied = sliding_window_view(np.frombuffer(data, np.uint8), window)[unsure].ravel()
+    content = to_binaries(copied, np.arange(len(unsure) + 1) * window)
+    return pa.concat_tables([runs, spans(unsure, unsure, content)])
 
 
 def _apply_spans(batches: Iterator[pa.StructArray]) -> Iterator[tuple]:
