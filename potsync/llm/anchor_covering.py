@@ -23,6 +23,7 @@ from potsync.operators.sizing import broadcast_if_small
 
 MAX_DISTANCE = 15
 _COPIES_PER_SHARD = 200_000
+_SHARDS_PER_TASK = 8
 _PAIRS_PER_STEP = 1 << 20
 
 
@@ -93,10 +94,14 @@ def close_links(fingerprints: DataFrame, max_distance: int, tile_size: int = 409
     of residents by visitors, which are spread over the shards; no comparison is skipped.
     """
     codes = slice_codes(max_distance)
+    per_fingerprint = sum(max(map(len, code.flips_by_syndrome())) for code in codes)
+    shards = fingerprints.count() * per_fingerprint // _COPIES_PER_SHARD + 1
     fingerprint = F.col("fingerprint")
     slices = F.array(*(code.anchors(fingerprint) for code in codes))
+    # Fingerprints are so small that one input task would otherwise make many millions of copies.
     copies = (
-        fingerprints.select(fingerprint, F.inline(slices))
+        fingerprints.repartition(shards // _SHARDS_PER_TASK + 1, fingerprint)
+        .select(fingerprint, F.inline(slices))
         .select(fingerprint, "value", F.posexplode("flips").alias("place", "flip"))
         .select(
             fingerprint,
@@ -104,8 +109,6 @@ def close_links(fingerprints: DataFrame, max_distance: int, tile_size: int = 409
             (F.col("place") == 0).alias("at_home"),
         )
     )
-    per_fingerprint = sum(max(map(len, code.flips_by_syndrome())) for code in codes)
-    shards = fingerprints.count() * per_fingerprint // _COPIES_PER_SHARD + 1
 
     def link_shard(shard: pa.Table) -> pa.Table:
         return _spanning_forest(shard, max_distance)
