@@ -56,6 +56,10 @@ class TagCatalog:
         """The pots that have a valid tag."""
         return self._labels.frame.select(*POT).distinct()
 
+    @property
+    def pot_count(self) -> int:
+        return self._labels.figures["pot_count"]
+
     def label(self, readings: DataFrame) -> DataFrame:
         """Keep the readings of valid tags and say where each belongs.
 
@@ -75,7 +79,8 @@ class TagCatalog:
                 "*",
                 (F.array_position(kind_names(), F.col("kind")) - 1).cast("int").alias("slot"),
                 F.row_number().over(rivals).alias("tag_rank"),
-            )
+            ),
+            pot_count=F.size(F.collect_set(F.concat_ws("/", *POT))),
         )
 
     @cached_property

@@ -112,7 +112,9 @@ class PotWindows:
 
 
 def _has_tag_of(pots: Collection[str], catalog: TagCatalog) -> Column:
-    """A filter that passes at least the tags of these pots; too many to list pass all tags."""
+    """A filter that passes at least the tags of these pots; all, if it would spare little."""
+    if 2 * len(pots) > catalog.pot_count:
+        return F.lit(True)
     listed = ", ".join(map(sql_string, pots))
     own = catalog.tags().where(f"concat_ws('/', plant, pot) IN ({listed})")
     tags = [row.tag for row in own.select("tag").limit(_MAX_FILTER_TAGS + 1).collect()]
@@ -126,7 +128,7 @@ def _day_slot(ts: Column) -> Column:
 
 
 def in_same_seconds(labelled: DataFrame, others: DataFrame) -> DataFrame:
-    """The labelled readings that share their pot and second with one of ``others``."""
+    """The labelled readings or wide rows that share pot and second with one of ``others``."""
     keys, second = ["_second", *POT], clock.epoch_seconds("ts")
     touched = measure(
         others.withColumn("_second", second).select(*keys).distinct(),

@@ -22,15 +22,19 @@ def reading_order() -> Column:
     return required(key, "a reading has no seq or no ts")
 
 
-def pivot_first(labelled: DataFrame, keys: Sequence[ColumnOrName], order: Column) -> DataFrame:
+def pivot_first(
+    labelled: DataFrame, keys: Sequence[ColumnOrName], order: Column, *, with_places: bool = False
+) -> DataFrame:
     """Per group, a column for each kind with its first value by ``order``, even if that is null.
 
     This is a single aggregate, so the readings shrink to about one row per group before the only
-    shuffle, however many of them a group has. ``pivot`` would shuffle a row per cell, and is not
-    available on streams.
+    shuffle, however many of them a group has. ``pivot`` would shuffle a row per cell. With
+    ``with_places``, a column ``<kind>_place`` keeps the ``order`` of each value.
     """
+    aggregates = {"": "min_by(numval, place)"} | ({"_place": "min(place)"} if with_places else {})
     firsts = (
-        F.expr(f"min_by(numval, place) FILTER (WHERE slot = {slot}) AS {kind}")
+        F.expr(f"{aggregate} FILTER (WHERE slot = {slot}) AS {kind}{suffix}")
+        for suffix, aggregate in aggregates.items()
         for slot, kind in enumerate(KINDS)
     )
     return labelled.withColumn("place", order).groupBy(*keys).agg(*firsts)

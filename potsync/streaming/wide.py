@@ -1,81 +1,81 @@
 """Keeping wide tables in step with the stream of readings."""
 
-from collections.abc import Collection
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from potsync.functions import clock
 from potsync.functions.values import landing_time
 from potsync.operators.catalog import TagCatalog
 from potsync.operators.extract import in_same_seconds
-from potsync.operators.ordering import first_rows
-from potsync.operators.reshape import reading_order, to_wide_seconds
-from potsync.schemas import (
-    DATE,
-    DOUBLE,
-    LONG,
-    PLANT_DAY,
-    POT,
-    POT_SECOND,
-    READINGS,
-    TEXT,
-    TIME,
-    struct_of,
-)
+from potsync.operators.matching import without_matches
+from potsync.operators.reshape import pivot_first, reading_order, wide_layout
+from potsync.operators.sizing import measure
+from potsync.schemas import DATE, KINDS, POT, POT_SECOND, READINGS, WIDE, struct_of
 from potsync.session import checkpoint
 from potsync.sinks.mark import Mark
 from potsync.sinks.partitioned import PartitionedTable
 from potsync.sinks.wide_table import WideTable
 from potsync.streaming.runner import StreamRunner
 
-_FIRSTS = struct_of(seq=LONG, tag=TEXT, ts=TIME, numval=DOUBLE, day=DATE, plant=TEXT)
-_SET_ASIDE = StructType([*READINGS, StructField("landed_on", DATE)])
+_PLACES = [f"{kind}_place" for kind in KINDS]
+_HISTORY = StructType([*WIDE, *struct_of(**dict.fromkeys(_PLACES, DecimalType(38)), day=DATE)])
+_SET_ASIDE = StructType([*READINGS, StructField("week", DATE)])
 _EPOCH = datetime(1970, 1, 1)
 
 
-class FirstReadings:
-    """The first reading of every cell so far, in folders by day and plant beside a checkpoint.
+class History:
+    """The wide seconds so far, with each value's place in the order of its cell's readings.
 
     A reading may change a second at any time, so a state store would have to hold all seconds for
-    ever. Here a batch reads only the days that it touches, and appends only the readings that open
-    a cell or take one over. Seeing a reading twice changes nothing, so replays are harmless.
+    ever. They are kept in folders by day beside the checkpoint instead. A batch reads only the days
+    that it touches and appends only the seconds that it changes, so a replay adds nothing.
+
+    Where two tags feed one cell, a place records their order in the catalog of its own time.
     """
 
-    def __init__(self, spark: SparkSession, catalog: TagCatalog, runner: StreamRunner):
-        self._catalog = catalog
-        location = f"{runner.checkpoint_location}/first-readings"
-        self.table = PartitionedTable(spark, location, _FIRSTS, PLANT_DAY)
-
-    def absorb(self, labelled: DataFrame) -> DataFrame:
-        """Take in a batch, and return readings that decide every cell of the seconds it touches."""
-        arrived = labelled.drop("strval", "landed_at").withColumn("day", clock.day_of("ts"))
-        partitions = self.table.partitions_of(arrived)
-        known = arrived.withColumn("is_new", F.lit(True))
-        if continued := self.table.folders(partitions):
-            stored = in_same_seconds(self._labelled(continued), arrived)
-            known = known.unionByName(checkpoint(stored).withColumn("is_new", F.lit(False)))
-        cells = known.withColumns({"second": clock.epoch_seconds("ts"), "place": reading_order()})
-        firsts = first_rows(cells, ["second", "slot", *POT], ["place", "is_new"])
-        self.table.append(firsts.where("is_new"), partitions)
-        return known.drop("is_new")
+    def __init__(self, spark: SparkSession, runner: StreamRunner):
+        location = f"{runner.checkpoint_location}/seconds-so-far"
+        self.table = PartitionedTable(spark, location, _HISTORY, ["day"])
+
+    def absorb(self, labelled: DataFrame) -> tuple[DataFrame, int | None]:
+        """Take in a batch. Returns the seconds that it touches as they now are, and the newest."""
+        keys = [clock.epoch_seconds("ts").alias("second"), *POT]
+        cells = pivot_first(labelled, keys, reading_order(), with_places=True)
+        rows = wide_layout(cells, clock.from_epoch_seconds("second"), _PLACES)
+        arrived = measure(
+            rows.withColumn("day", clock.day_of("ts")),
+            days=F.collect_set(self.table.partition_id),
+            newest=F.max(clock.epoch_seconds("ts")),
+        )
+        current = changed = arrived.frame
+        if continued := self.table.folders(arrived.figures["days"]):
+            stored = checkpoint(in_same_seconds(self.table.read(continued), current))
+            current = _merged(current.unionByName(stored))
+            changed = without_matches(current, stored, [*POT_SECOND, *_PLACES])
+        self.table.append(changed, arrived.figures["days"])
+        return current, arrived.figures["newest"]
 
     def between(self, start: int, end: int) -> DataFrame:
-        """The stored readings of a span of epoch seconds, both ends included."""
+        """All stored versions of a span of epoch seconds, both ends included."""
         first, last = (str((_EPOCH + timedelta(seconds=second)).date()) for second in (start, end))
-        days = [p for p in self.table.folders() if first <= p.partition("/")[0] <= last]
-        return self._labelled(days).where(clock.epoch_seconds("ts").between(start, end))
+        days = [day for day in self.table.folders() if first <= day <= last]
+        return self.table.read(days).where(clock.epoch_seconds("ts").between(start, end))
+
 
-    def _labelled(self, partitions: Collection[str]) -> DataFrame:
-        return self._catalog.label(self.table.read(partitions).drop("plant"))
+def _merged(versions: DataFrame) -> DataFrame:
+    """One row for all versions of a second, with the value that comes first in each cell."""
+    values = (F.expr(f"min_by({kind}, {kind}_place) AS {kind}") for kind in KINDS)
+    places = (F.expr(f"min({place}) AS {place}") for place in _PLACES)
+    return checkpoint(versions.groupBy(*POT_SECOND, "day").agg(*values, *places))
 
 
 def set_aside_table(spark: SparkSession, location: str) -> PartitionedTable:
-    """Each reading that came too late once, in folders by the day on which it landed."""
-    return PartitionedTable(spark, location, _SET_ASIDE, ["landed_on"], sort_by="landed_at")
+    """Each reading that came too late once, in folders by the week in which it landed."""
+    return PartitionedTable(spark, location, _SET_ASIDE, ["week"], sort_by="landed_at")
 
 
 def append_closed_seconds(
@@ -94,23 +94,23 @@ def append_closed_seconds(
     a stored second is formed anew if one still arrives for it, as happens after a fast clock. The
     result therefore depends neither on the order of arrival nor on the cut into batches.
     """
-    firsts = FirstReadings(readings.sparkSession, catalog, runner)
-    first_open = Mark(firsts.table.path / "_first_open_second")
+    history = History(readings.sparkSession, runner)
+    first_open = Mark(history.table.path / "_first_open_second")
     is_timely = clock.micros_between("ts", landing_time()) <= max_delay * clock.MICROS
-    second = clock.epoch_seconds("ts")
+    second, landing_week = clock.epoch_seconds("ts"), F.trunc(clock.day_of("landed_at"), "week")
 
     def close(batch: DataFrame) -> None:
         labelled = catalog.label(batch)
         late = labelled.where(~is_timely).select(*READINGS.names).distinct()
-        set_aside.append_missing(late.withColumn("landed_on", clock.day_of("landed_at")), ["seq"])
-        timely = labelled.where(is_timely)
-        if (newest := timely.agg(F.max(second)).first()[0]) is None:
+        set_aside.append_missing(late.withColumn("week", landing_week), ["seq"])
+        due, newest = history.absorb(labelled.where(is_timely))
+        if newest is None:
             return
-        due, border = firsts.absorb(timely), newest - close_after
+        border = newest - close_after
         if (previous := first_open.read()) is not None:
             border = max(border, previous)
-            due = due.unionByName(firsts.between(previous, border - 1))
-        table.upsert(checkpoint(to_wide_seconds(due.where(second < border))), POT_SECOND)
+            due = _merged(due.unionByName(history.between(previous, border - 1)))
+        table.upsert(due.where(second < border).to(WIDE), POT_SECOND)
         first_open.advance(border)
 
     return runner.for_each_batch(readings, "closed-seconds", close)
@@ -120,9 +120,10 @@ def upsert_seconds(
     readings: DataFrame, catalog: TagCatalog, table: WideTable, runner: StreamRunner
 ) -> StreamingQuery:
     """Revise a second in the table whenever one of its readings arrives, however late."""
-    firsts = FirstReadings(readings.sparkSession, catalog, runner)
+    history = History(readings.sparkSession, runner)
 
     def revise(batch: DataFrame) -> None:
-        table.upsert(checkpoint(to_wide_seconds(firsts.absorb(catalog.label(batch)))), POT_SECOND)
+        touched, _ = history.absorb(catalog.label(batch))
+        table.upsert(touched.to(WIDE), POT_SECOND)
 
     return runner.for_each_batch(readings, "revised-seconds", revise)

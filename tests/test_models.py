@@ -144,9 +144,9 @@ def test_an_hour_counts_once_and_only_inside_inspections_that_agree(spark):
         return at("2024-07-01") + timedelta(hours=number)
 
     anode = {"plant": "AAA", "pot": 1101, "anode": 1}
-    verdicts = [(None, "slipped"), (None, "deformed"), ("no_neighbours", None), *[(None, None)] * 2]
+    outcomes = [(None, "slipped"), (None, "deformed"), ("no_neighbours", None), *[(None, None)] * 2]
     hours = spark.createDataFrame(
-        [(*anode.values(), hour(n), *verdict) for n, verdict in enumerate(verdicts)],
+        [(*anode.values(), hour(n), *outcome) for n, outcome in enumerate(outcomes)],
         "plant string, pot int, anode int, hour_start timestamp_ntz,"
         " unscored_reason string, fault string",
     )
