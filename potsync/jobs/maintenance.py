@@ -73,7 +73,8 @@ def compact(table: WideTable, partitions_per_step: int = 2_000) -> list[str]:
     """
     table.recover()
     stored = table.read()
-    files = table.file_counts(stored)
+    in_files = stored.select(table.partition_id.alias("partition"), F.input_file_name()).distinct()
+    files = dict(in_files.groupBy("partition").count().collect())
     counts = count_distinct(stored, POT_MONTH, clock.epoch_seconds("ts"))
     counts = counts.select(table.partition_id, "row_count", "distinct_count")
     untidy = sorted(

@@ -1,7 +1,6 @@
 """A Parquet table in partition folders, with appends and upserts that can be repeated."""
 
 import re
-from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -124,11 +123,11 @@ class PartitionedTable:
         folders = rows.select(*self.partition_by).distinct()
         return {row[0] for row in folders.select(self.partition_id).collect()}
 
-    def file_counts(self, stored: DataFrame) -> Counter[str]:
-        """The number of files in each partition of a frame from ``read``. None is opened."""
+    def with_files(self, stored: DataFrame) -> set[str]:
+        """Those of a few partitions, given as a frame from ``read``, that hold any file."""
         depth = len(self.partition_by)
         folders = ("/".join(file.split("/")[-1 - depth : -1]) for file in stored.inputFiles())
-        return Counter(_partition_in(unquote(folder)) for folder in folders)
+        return {_partition_in(unquote(folder)) for folder in folders}
 
     def only(self, rows: DataFrame, partitions: Collection[str]) -> DataFrame:
         """The rows that fall into some partitions."""

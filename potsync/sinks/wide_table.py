@@ -44,7 +44,7 @@ class WideTable(PartitionedTable):
         while True:
             edges = _first_and_last(candidates)
             rows = self.read(edges)
-            hollow = edges - set(self.file_counts(rows))
+            hollow = edges - self.with_files(rows)
             if not hollow:
                 return rows
             candidates -= hollow
