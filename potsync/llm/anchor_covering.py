@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from potsync.llm.ragged import begins_run, offsets_of
-from potsync.operators.sizing import broadcast_if_small
+from potsync.operators.sizing import measure
 
 MAX_DISTANCE = 15
 _COPIES_PER_SHARD = 200_000
-_SHARDS_PER_TASK = 8
+_COPIES_PER_TASK = 1_600_000
 _PAIRS_PER_STEP = 1 << 20
 
 
@@ -95,12 +95,12 @@ def close_links(fingerprints: DataFrame, max_distance: int, tile_size: int = 409
     """
     codes = slice_codes(max_distance)
     per_fingerprint = sum(max(map(len, code.flips_by_syndrome())) for code in codes)
-    shards = fingerprints.count() * per_fingerprint // _COPIES_PER_SHARD + 1
+    copy_count = fingerprints.count() * per_fingerprint
     fingerprint = F.col("fingerprint")
     slices = F.array(*(code.anchors(fingerprint) for code in codes))
     # Fingerprints are so small that one input task would otherwise make many millions of copies.
     copies = (
-        fingerprints.repartition(shards // _SHARDS_PER_TASK + 1, fingerprint)
+        fingerprints.repartition(copy_count // _COPIES_PER_TASK + 1, fingerprint)
         .select(fingerprint, F.inline(slices))
         .select(fingerprint, "value", F.posexplode("flips").alias("place", "flip"))
         .select(
@@ -113,29 +113,30 @@ def close_links(fingerprints: DataFrame, max_distance: int, tile_size: int = 409
     def link_shard(shard: pa.Table) -> pa.Table:
         return _spanning_forest(shard, max_distance)
 
-    return (
-        _deal_to_tiles(copies, tile_size)
-        .withColumn("shard", F.pmod("tile", F.lit(shards)))
-        .groupBy("shard")
-        .applyInArrow(link_shard, "node long, parent long")
-    )
+    shards = _deal_to_tiles(copies, copy_count, tile_size).groupBy("shard")
+    return shards.applyInArrow(link_shard, "node long, parent long")
 
 
-def _deal_to_tiles(copies: DataFrame, tile_size: int) -> DataFrame:
-    """Rows (``tile``, ``fingerprint``, ``resident``). A crowded anchor becomes a square of tiles.
+def _deal_to_tiles(copies: DataFrame, copy_count: int, tile_size: int) -> DataFrame:
+    """Rows (``tile``, ``fingerprint``, ``resident``, ``shard``), in shards of bounded size.
 
-    Residents fill one line of the square and visitors one column, so each two meet once.
+    A crowded anchor becomes a square of tiles. Residents fill one line of the square and visitors
+    one column, so each two meet once.
     """
     sides = copies.groupBy("anchor").agg(F.ceil(F.count("*") / tile_size).alias("side"))
-    sized = copies.join(broadcast_if_small(sides.where(F.col("side") > 1)), "anchor", "left")
+    tiles = F.zeroifnull(F.sum(F.col("side") * F.col("side")))
+    crowded = measure(sides.where(F.col("side") > 1), tiles=tiles)
+    shards = (copy_count + crowded.figures["tiles"] * tile_size) // _COPIES_PER_SHARD + 1
+    sized = copies.join(crowded.join_side, "anchor", "left")
     side = F.coalesce("side", F.lit(1))
     seats = F.when(F.col("at_home"), 2 * side).otherwise(side)
     seated = sized.withColumn("seat", F.explode(F.sequence(F.lit(0), seats - 1)))
     own, other = F.pmod(F.xxhash64("fingerprint"), side), F.col("seat") % side
     resident = F.col("seat") >= side
     place = F.when(resident, own * side + other).otherwise(other * side + own)
-    tile = F.xxhash64("anchor", place)
-    return seated.select(tile.alias("tile"), "fingerprint", resident.alias("resident"))
+    tile = F.xxhash64("anchor", place).alias("tile")
+    dealt = seated.select(tile, "fingerprint", resident.alias("resident"))
+    return dealt.withColumn("shard", F.pmod("tile", F.lit(shards)))
 
 
 def _spanning_forest(shard: pa.Table, max_distance: int) -> pa.Table:

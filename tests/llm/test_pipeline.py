@@ -1,12 +1,14 @@
 """The pipeline and the rules that all document operators share. The texts are made up."""
 
+import inspect
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from potsync.llm import byte_bpe
+from potsync.llm import byte_bpe, queries
 from potsync.llm.quality_classifier import fit_voters, score_quality
 from potsync.llm.quality_rules import fit_quality_trees, judge_quality
 from potsync.llm.simhash import near_duplicate_groups, with_fingerprints
@@ -105,3 +107,11 @@ def test_the_pipeline_packs_the_clean_documents_and_hardly_any_other(spark, samp
     fates = Counter((row["quality"] > row["toxic"], row["doc_id"] in packed) for row in labels)
     assert fates[False, True] <= 0.05 * fates[False, False]
     assert fates[True, True] >= 3 * fates[True, False]
+
+
+def test_every_query_takes_empty_tables(spark, sample_dir, tmp_path):
+    for table in ("documents.parquet", "labels.parquet", "embeddings.parquet"):
+        pq.write_table(pq.read_schema(f"{sample_dir}/{table}").empty_table(), tmp_path / table)
+    for name, query in inspect.getmembers(queries, inspect.isfunction):
+        if query.__module__ == queries.__name__ and not name.startswith("_"):
+            assert not query(spark, str(tmp_path)).collect(), name
