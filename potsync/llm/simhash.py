@@ -69,12 +69,11 @@ def drop_near_duplicates(
     The smallest id stays, and a null id only if there is no other. Rows that tie are decided by
     their content, so that the choice does not depend on their order.
     """
-    identity = F.struct(
-        F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(text_bytes()).alias("digest")
-    )
-    rows = docs.select(identity.alias("identity"), "text")
+    identity = F.concat_ws(":", "doc_id", F.xxhash64(text_bytes()))
+    rows = docs.select("doc_id", identity.alias("identity"), "text")
     members = _with_groups(with_fingerprints(rows, shingle_words).drop("text"), max_distance)
-    keepers = store(members.groupBy("group").agg(F.min("identity").alias("identity")), "keepers")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "identity"))["identity"]
+    keepers = store(members.groupBy("group").agg(first.alias("identity")), "keepers")
     whole_rows = docs.select(identity.alias("identity"), F.struct("*").alias("whole"))
     ties = Window.partitionBy("identity").orderBy(F.col("whole").cast("string"))
     kept = whole_rows.join(keepers, "identity", "left_semi")
