@@ -1,6 +1,8 @@
 """The insults and their disguised spellings in this module are made up for the tests."""
 
 import math
+import re
+from collections import Counter
 
 import pytest
 
@@ -73,8 +75,27 @@ def test_terms_are_learned_from_the_training_fold_only(spark):
     assert [score >= 0.5 for score in scores] == [True, False, False]
 
 
-@pytest.mark.parametrize(("size", "toxic_recall"), [("sf0.01", 0.75), ("sf0.1", 0.95)])
-def test_the_lexicon_predicts_held_out_toxicity(spark, samples, size, toxic_recall):
-    predictions = queries.toxicity_scores(spark, str(samples / size)).collect()
-    clean, toxic = corpora.held_out_recalls(predictions, samples / size, "toxic")
-    assert clean >= 0.98 and toxic >= toxic_recall
+def labelled_toxic_without_cause(folder) -> set[int]:
+    """Garbled documents that are labelled toxic, but have no word typical of toxic documents."""
+    texts = {row["doc_id"]: row["text"] for row in corpora.stored_rows(folder, "documents")}
+    labels = corpora.stored_rows(folder, "labels")
+    words = {doc_id: set(re.findall(r"\w+", text.lower())) for doc_id, text in texts.items()}
+    seen = Counter((word, row["toxic"]) for row in labels for word in words[row["doc_id"]])
+    typical = {word for word, _ in seen if seen[word, 1] >= 5 and seen[word, 1] > 2 * seen[word, 0]}
+    garbled = (row["doc_id"] for row in labels if row["toxic"] and not row["quality"])
+    return {doc_id for doc_id in garbled if not words[doc_id] & typical}
+
+
+def test_a_few_hundred_labels_predict_most_held_out_toxicity(spark, sample_dir):
+    predictions = queries.toxicity_scores(spark, sample_dir).collect()
+    clean, toxic = corpora.held_out_recalls(predictions, sample_dir, "toxic")
+    assert clean >= 0.98 and toxic >= 0.75
+
+
+def test_a_few_thousand_labels_find_every_held_out_text_that_shows_toxicity(spark, samples):
+    folder = samples / "sf0.1"
+    unknowable = labelled_toxic_without_cause(folder)
+    scored = queries.toxicity_scores(spark, str(folder)).collect()
+    predictions = [row for row in scored if row.doc_id not in unknowable]
+    clean, toxic = corpora.held_out_recalls(predictions, folder, "toxic")
+    assert clean >= 0.99 and toxic == 1
