@@ -6,6 +6,7 @@ and every merge is applied once, in rank order, to all its occurrences.
 """
 
 import base64
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heappop, heappush
@@ -13,13 +14,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from potsync.llm import ragged
 from potsync.llm.frames import TextBlocks, with_arrow_columns, with_text_columns
-from potsync.llm.word_cache import SPLIT_PATTERN, WordCache
+from potsync.llm.splitting import piece_pattern
+from potsync.llm.word_cache import WordCache
 
 _NO_TOKEN = -1
 
@@ -53,14 +54,15 @@ class Vocabulary:
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``token_ids``, equal to those of tiktoken under ``SPLIT_PATTERN``.
+    """Add ``token_ids``, equal to those of tiktoken under ``splitting.SPLIT_PATTERN``.
 
     There are no special tokens: their spellings are ordinary text. Null and empty texts get no ids.
     """
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary.byte_ids, vocabulary.parts))
+    pattern = piece_pattern()
 
     def compute(blocks: TextBlocks):
-        cache = WordCache(MergeReplay(*shared.value).encode_words)
+        cache = WordCache(MergeReplay(*shared.value, pattern).encode_words)
         for texts in blocks:
             data, offsets = cache(texts).joined()
             yield [ragged.to_lists(data.view(np.int32), offsets // 4)]
@@ -94,14 +96,14 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 class MergeReplay:
     """Applies a vocabulary's merges to any number of pieces together."""
 
-    def __init__(self, byte_ids: np.ndarray, parts: np.ndarray):
+    def __init__(self, byte_ids: np.ndarray, parts: np.ndarray, pattern: re.Pattern):
         self._byte_ids, self._parts = byte_ids, parts
         merged = np.flatnonzero(parts[:, 0] != _NO_TOKEN)
         pairs = _pair_keys(*parts[merged].T)
         order = np.argsort(pairs)
         self._pairs = np.append(pairs[order], np.iinfo(np.int64).max)
         self._pair_ranks = merged[order].astype(np.int32)
-        self._find_pieces = regex.compile(SPLIT_PATTERN).findall
+        self._find_pieces = pattern.findall
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Each word's ids, as the bytes of 32-bit integers."""

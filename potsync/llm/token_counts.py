@@ -1,16 +1,17 @@
 """Counts byte-level BPE tokens without producing them."""
 
 import json
+import re
 from collections.abc import Callable
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
-import regex
 from pyspark.sql import DataFrame
 
 from potsync.llm.frames import TextBlocks, with_text_columns
 from potsync.llm.ragged import lengths_of
-from potsync.llm.word_cache import SPLIT_PATTERN, WordCache
+from potsync.llm.splitting import piece_pattern
+from potsync.llm.word_cache import WordCache
 
 # Symbols are numbered for counting only: bytes first, then a border, then merges in rank order.
 _BORDER = 256
@@ -27,10 +28,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     Null and empty texts count 0. The file is read where the job is submitted, and broadcast.
     """
     shared = docs.sparkSession.sparkContext.broadcast(load_merges(tokenizer_file))
+    pattern = piece_pattern()
 
     def compute(blocks: TextBlocks):
         merges, special = shared.value
-        count_word = _word_counter(merges, special)
+        count_word = _word_counter(merges, special, pattern)
         cache = WordCache(lambda words: map(count_word, words), special)
         return ([lengths_of(texts), cache(texts).totals()] for texts in blocks)
 
@@ -89,17 +91,16 @@ def count_piece(piece: bytes, merges: Merges) -> int:
     return count
 
 
-def _word_counter(merges: Merges, special: list[str]) -> Callable[[str], int]:
-    find_pieces = regex.compile(SPLIT_PATTERN).findall
+def _word_counter(merges: Merges, special: list[str], pattern: re.Pattern) -> Callable[[str], int]:
     longest_first = sorted(special, key=len, reverse=True)
-    find_special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
+    find_special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+    spelled_in_letters = any(re.fullmatch(" ?[A-Za-z]*", token) for token in special)
 
     def count_word(word: str) -> int:
         if word.isascii() and word[0] == " " and word[1:].isalpha() and not spelled_in_letters:
             return count_piece(word.encode(), merges)
         parts = find_special.split(word)
-        pieces = (piece for part in parts for piece in find_pieces(part))
+        pieces = (piece for part in parts for piece in pattern.findall(part))
         return len(parts) - 1 + sum(count_piece(piece.encode(), merges) for piece in pieces)
 
-    spelled_in_letters = any(regex.fullmatch(" ?[A-Za-z]*", token) for token in special)
     return count_word

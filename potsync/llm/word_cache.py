@@ -10,9 +10,6 @@ import pyarrow as pa
 
 from potsync.llm.ragged import concatenated, lengths_of, offsets_of, to_binaries
 
-# The pieces within which byte-level BPE merges: contractions, letters, digits, the rest, spaces.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _CACHE_BYTES = 64 << 20
 _ENTRY_BYTES = 128
 
@@ -52,7 +49,7 @@ class WordCache:
     """Applies ``tokenize`` to the words that a task has not met yet, in bounded memory.
 
     A word begins at a space before a visible character, or at punctuation after a letter. Both are
-    borders under ``SPLIT_PATTERN``, and for tokenizers that split alike but drop white space.
+    borders of byte-level BPE pieces, and for tokenizers that split alike but drop white space.
     ``special`` strings are never cut, nor parted from a space before them.
     """
 

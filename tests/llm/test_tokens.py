@@ -3,9 +3,10 @@ import random
 
 import pytest
 import tiktoken
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from potsync.llm import byte_bpe, queries, word_cache
+from potsync.llm.splitting import SPLIT_PATTERN, piece_pattern
 from potsync.llm.tables import vocabulary_file
 from potsync.llm.token_counts import count_tokens
 from potsync.llm.tokenizing import with_token_buffers
@@ -18,13 +19,14 @@ def texts():
     draw = random.Random(0)
     bits = [*"   \n\n\t.,'!<|>as1Zé 　中́", "'ll", "the", "<|endoftext|>", "ΟΣ", "aaa"]
     jumbles = ["".join(draw.choices(bits, k=draw.randrange(25))) for _ in range(3000)]
-    return [*AWKWARD_TEXTS, prose(1, 100_000), "=" * 20_000, *jumbles]
+    # Letters and digits that only the newest versions of Unicode have.
+    recent = [f"the{sign}'s 1{sign}'ll {sign}!'d" for sign in "\u088f\u0c5c\U00011de0\U000323b0"]
+    return [*AWKWARD_TEXTS, prose(1, 100_000), "=" * 20_000, *jumbles, *recent]
 
 
 def library_encoding(vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens) if token}
-    pattern = word_cache.SPLIT_PATTERN
-    return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def library_ids(file, texts):
@@ -32,6 +34,13 @@ def library_ids(file, texts):
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
+@pytest.mark.parametrize("neighbour", ["a", "1", "!"])
+def test_every_character_splits_as_in_the_library(neighbour):
+    text = neighbour.join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    pieces = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str(text)
+    assert piece_pattern().findall(text) == [piece for piece, _ in pieces]
+
+
 def test_counts_equal_the_library(spark, byte_bpe_json, texts):
     counted = count_tokens(numbered(spark, texts), byte_bpe_json)
     assert column_by_id(counted, "n_tokens") == list(map(len, library_ids(byte_bpe_json, texts)))
