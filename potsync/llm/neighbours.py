@@ -153,12 +153,14 @@ def _search_tile(
 ) -> pa.Table:
     """Each query's best ``k`` in one block of the index."""
     indexed = indexed.sort_by("vec_id")
+    vectors = _matrix(indexed["embedding"].combine_chunks(), len(centre))
+    contenders = _contenders(indexed["vec_id"].to_numpy(), vectors, k)
+    indexed, vectors = indexed.take(contenders), vectors[contenders]
     ids, scale, spread, centre_product = (
         indexed[name].to_numpy() for name in ("vec_id", "scale", "spread", "centre_product")
     )
     codes = np.frombuffer(b"".join(indexed["code"].to_pylist()), np.uint8)
     signs = np.float32([-1, 1])[np.unpackbits(codes)].reshape(-1, rotation.shape[1])
-    vectors = _matrix(indexed["embedding"].combine_chunks(), len(centre))
     queries = _matrix(asked["embedding"].combine_chunks(), len(centre))
     query_ids = asked["vec_id"].to_numpy()
 
@@ -178,6 +180,20 @@ def _search_tile(
     return pa.table([query_ids[rows], asked["key"].take(rows), hits, scores], names=names)
 
 
+def _contenders(ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """Of rows in the order of their ids, those that can be among any query's best ``k``.
+
+    Equal vectors tie, the smaller id wins, and a query rules out one id. So only the first
+    ``k + 1`` ids of a vector can be results, however many copies it has.
+    """
+    contents = to_binaries(vectors.tobytes(), np.arange(len(ids) + 1) * vectors[:1].nbytes)
+    kinds = contents.dictionary_encode().indices.to_numpy()
+    order = np.argsort(kinds, kind="stable")
+    id_ranks = np.cumsum(begins_run(kinds[order], ids[order]))
+    first_ranks = np.maximum.accumulate(id_ranks * begins_run(kinds[order]))
+    return np.sort(order[id_ranks - first_ranks <= k])
+
+
 def _rerank(
     queries: np.ndarray, vectors: np.ndarray, upper: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -59,6 +59,19 @@ def test_copies_of_one_vector_tie_to_the_smaller_ids(spark):
     assert [row.vec_id for row in sorted(found)] == [0, 1, 3, 4]
 
 
+def test_repeats_of_the_query_crowd_out_no_copy_under_another_id(spark):
+    ids = [*[0] * 50, *range(1, 50)]
+    rows = vectors(spark, [*((n, [0.1, 0.7]) for n in ids), (99, [0.2, 0.7])])
+    found = search(build_index(rows), rows.where("vec_id = 0"), k=4).collect()
+    assert [row.vec_id for row in sorted(found)] == [99, 1, 2, 3]
+
+
+def test_empty_blocks_lose_no_neighbour(spark):
+    rows = vectors(spark, [(n, [1.0, float(n)]) for n in range(8)])
+    found = search(build_index(rows), rows, k=1, block_rows=1).collect()
+    assert [row.vec_id for row in sorted(found)] == [1, 7, 7, 7, 7, 7, 7, 6]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (3, [-1.0, 0.0]), (None, [9.0, 9.0])]
