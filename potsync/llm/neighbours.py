@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from potsync.llm.frames import store, with_arrow_columns
 from potsync.llm.ragged import begins_run, place_in_run, to_binaries
 
-_ESTIMATES_PER_STEP = 1 << 19
-_NUMBERS_PER_STEP = 1 << 18
+_ESTIMATES_PER_STEP = 1 << 21
+_NUMBERS_PER_STEP = 1 << 15
 _NUMBERS_PER_BLOCK = 1 << 22
 _FIRST_GUESSES_PER_RESULT = 4
 _HITS = "query_id long, query_key long, vec_id long, score double"
@@ -163,15 +163,17 @@ def _search_tile(
     signs = np.float32([-1, 1])[np.unpackbits(codes)].reshape(-1, rotation.shape[1])
     queries = _matrix(asked["embedding"].combine_chunks(), len(centre))
     query_ids = asked["vec_id"].to_numpy()
+    # A bound is the scaled product with the signs, plus one product of three terms on each side.
+    row_terms = np.array([confidence * spread, centre_product, np.ones(len(ids))])
 
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     step = _ESTIMATES_PER_STEP // max(len(ids), 1) + 1
     for first in range(0, len(queries) if len(ids) else 0, step):
         block = queries[first : first + step]
         lengths, directions = _directions(block - centre, rotation)
-        lengths, exact_part = lengths[:, None], (block @ centre)[:, None] + centre_product
-        estimates = (directions.astype(np.float32) @ signs.T) * scale
-        upper = (estimates + confidence * spread) * lengths + exact_part
+        upper = np.outer(lengths, scale)
+        upper *= directions.astype(np.float32) @ signs.T
+        upper += np.column_stack([lengths, np.ones(len(block)), block @ centre]) @ row_terms
         upper[query_ids[first : first + step, None] == ids] = -np.inf
         rows, columns, scores = _rerank(block, vectors, upper, k)
         found.append((first + rows, ids[columns], scores))
@@ -206,7 +208,7 @@ def _rerank(
     rows = np.repeat(np.arange(len(queries)), tried)
     scores = np.minimum(_exact(queries, vectors, rows, columns), upper[rows, columns])
     bar = np.sort(scores.reshape(-1, tried), axis=1)[:, [max(tried - k, 0)]]
-    rows, columns = np.nonzero(upper >= np.nan_to_num(bar))
+    rows, columns = np.divmod(np.flatnonzero(upper >= np.nan_to_num(bar)), upper.shape[1])
     scores = _exact(queries, vectors, rows, columns)
     order = np.lexsort((-scores, rows))
     best = order[place_in_run(begins_run(rows)) < k]
