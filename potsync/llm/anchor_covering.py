@@ -7,11 +7,13 @@ meets each of its neighbours at the neighbour's home.
 
 A code over all 64 bits would need either thousands of copies or anchors that hold a tenth of the
 data. So the fingerprint is cut into slices whose thresholds are such that any close pair is within
-the threshold in some slice, and each slice has a code of its own.
+the threshold in some slice, and each slice has a code of its own. Fewer, wider slices find the same
+pairs with more copies and far fewer comparisons, which pays from some hundred million fingerprints.
 """
 
-from dataclasses import dataclass
-from itertools import combinations
+from dataclasses import dataclass, replace
+from itertools import accumulate, combinations
+from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,11 @@ from potsync.llm.ragged import begins_run, offsets_of
 from potsync.operators.sizing import measure
 
 MAX_DISTANCE = 15
+# The bits above these say which slice an anchor belongs to.
+_MAX_WIDTH = 56
+_SLICE_THRESHOLDS = (1, 2)
+# Shuffling one copy takes roughly as long as this many comparisons.
+_COMPARISONS_PER_COPY = 50
 _COPIES_PER_SHARD = 200_000
 _COPIES_PER_TASK = 1_600_000
 _PAIRS_PER_STEP = 1 << 20
@@ -49,6 +56,17 @@ class SliceCode:
             for check in range(checks)
         ]
 
+    @property
+    def copies(self) -> float:
+        """To how many anchors a value is sent, on average."""
+        in_reach = sum(comb(self.width, flips) for flips in range(self.radius + self.threshold + 1))
+        return in_reach / 2 ** len(self.parity_checks)
+
+    @property
+    def share_compared(self) -> float:
+        """The share of unrelated values that a value meets at its home anchor."""
+        return self.copies / 2 ** (self.width - len(self.parity_checks))
+
     def flips_by_syndrome(self) -> list[list[int]]:
         """Per pattern of failed checks, the flips that lead to anchors in reach, home first."""
         checks = self.parity_checks
@@ -68,22 +86,35 @@ class SliceCode:
             syndrome += F.bit_count(value.bitwiseAND(mask)) % 2 * (1 << k)
         rows = (", ".join(map(str, flips)) for flips in self.flips_by_syndrome())
         table = F.array(*(F.expr(f"array({row})").cast("array<long>") for row in rows))
-        labelled = value.bitwiseOR(self.shift << 56)
+        labelled = value.bitwiseOR(self.shift << _MAX_WIDTH)
         return F.struct(labelled.alias("value"), table[syndrome].alias("flips"))
 
 
-def slice_codes(max_distance: int) -> list[SliceCode]:
-    """Slices that a pair can all miss only by differing in more than ``max_distance`` bits."""
+def slice_codes(max_distance: int, slice_threshold: int = 1) -> list[SliceCode]:
+    """Slices that a pair can all miss only by differing in more than ``max_distance`` bits.
+
+    None tolerates more than ``slice_threshold`` flips. Each bit goes to the least selective one.
+    """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the distance must lie between 0 and {MAX_DISTANCE} bits")
-    thresholds = [1] * ((max_distance + 1) // 2) + [0] * ((max_distance + 1) % 2)
-    # A slice that tolerates a flip needs more bits to be as selective as one that does not.
-    shares = offsets_of(np.add(thresholds, 2))
-    borders = (64 * shares // shares[-1]).tolist()
-    return [
-        SliceCode(low, min(high - low, 56), radius=threshold, threshold=threshold)
-        for low, high, threshold in zip(borders, borders[1:], thresholds)
-    ]
+    full, rest = divmod(max_distance + 1, slice_threshold + 1)
+    thresholds = [slice_threshold] * full + ([rest - 1] if rest else [])
+    codes = [SliceCode(0, 1, min(threshold, 1), threshold) for threshold in thresholds]
+    for _ in range(64 - len(codes)):
+        at = max(range(len(codes)), key=lambda place: codes[place].share_compared)
+        codes[at] = replace(codes[at], width=min(codes[at].width + 1, _MAX_WIDTH))
+    shifts = accumulate((code.width for code in codes), initial=0)
+    return [replace(code, shift=shift) for code, shift in zip(codes, shifts)]
+
+
+def cheapest_codes(max_distance: int, fingerprint_count: int) -> list[SliceCode]:
+    """The slices with the least work in copies and comparisons. All find the same pairs."""
+
+    def work(codes: list[SliceCode]) -> float:
+        comparisons = fingerprint_count * sum(code.share_compared for code in codes)
+        return comparisons + _COMPARISONS_PER_COPY * sum(code.copies for code in codes)
+
+    return min((slice_codes(max_distance, threshold) for threshold in _SLICE_THRESHOLDS), key=work)
 
 
 def close_links(fingerprints: DataFrame, max_distance: int, tile_size: int = 4096) -> DataFrame:
@@ -93,9 +124,9 @@ def close_links(fingerprints: DataFrame, max_distance: int, tile_size: int = 409
     emits only a spanning forest. An anchor with more than ``tile_size`` members is cut into tiles
     of residents by visitors, which are spread over the shards; no comparison is skipped.
     """
-    codes = slice_codes(max_distance)
-    per_fingerprint = sum(max(map(len, code.flips_by_syndrome())) for code in codes)
-    copy_count = fingerprints.count() * per_fingerprint
+    count = fingerprints.count()
+    codes = cheapest_codes(max_distance, count)
+    copy_count = ceil(count * sum(code.copies for code in codes))
     fingerprint = F.col("fingerprint")
     slices = F.array(*(code.anchors(fingerprint) for code in codes))
     # Fingerprints are so small that one input task would otherwise make many millions of copies.

@@ -5,8 +5,8 @@ from collections import Counter
 import pytest
 import xxhash
 
-from potsync.llm import queries
-from potsync.llm.anchor_covering import close_links, slice_codes
+from potsync.llm import anchor_covering, queries
+from potsync.llm.anchor_covering import cheapest_codes, close_links, slice_codes
 from potsync.llm.components import component_roots
 from potsync.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
 from tests.llm.corpora import AWKWARD_TEXTS, frame, prose
@@ -40,9 +40,11 @@ def test_fingerprints_follow_their_definition(text):
     assert fingerprint((text or "").encode(), 4) == plain_fingerprint(text)
 
 
+@pytest.mark.parametrize("threshold", [1, 2])
 @pytest.mark.parametrize("max_distance", range(16))
-def test_the_codes_cover_their_slices_and_the_slices_cover_the_distance(max_distance):
-    codes = slice_codes(max_distance)
+def test_the_codes_cover_their_slices_and_the_slices_cover_the_distance(max_distance, threshold):
+    codes = slice_codes(max_distance, threshold)
+    assert codes[-1].shift + codes[-1].width <= 64
     assert sum(code.threshold + 1 for code in codes) == max_distance + 1
     assert all(a.shift + a.width <= b.shift for a, b in zip(codes, codes[1:]))
     for code in codes:
@@ -51,8 +53,17 @@ def test_the_codes_cover_their_slices_and_the_slices_cover_the_distance(max_dist
         assert len(homes) == 2 ** len(code.parity_checks)
 
 
-@pytest.mark.parametrize(("max_distance", "tile_size"), [(4, 4096), (4, 7), (1, 4096), (9, 30)])
-def test_links_connect_what_all_pairs_would(spark, max_distance, tile_size):
+def test_billions_of_fingerprints_trade_comparisons_for_copies():
+    assert sum(code.copies for code in cheapest_codes(4, 10**6)) < 40
+    assert sum(code.share_compared for code in cheapest_codes(4, 10**10)) < 1e-6
+
+
+@pytest.mark.parametrize(
+    ("max_distance", "tile_size", "threshold"),
+    [(4, 4096, 1), (4, 7, 1), (1, 4096, 1), (9, 30, 1), (4, 4096, 2), (4, 7, 2)],
+)
+def test_links_connect_what_all_pairs_would(spark, monkeypatch, max_distance, tile_size, threshold):
+    monkeypatch.setattr(anchor_covering, "_SLICE_THRESHOLDS", [threshold])
     draw, values = random.Random(max_distance), [0, 2**64 - 1, 2**63]
     for _ in range(700):
         flips = draw.sample(range(64), max_distance + draw.choice([0, 0, 1]))
