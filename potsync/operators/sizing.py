@@ -1,5 +1,7 @@
-"""The one place that asks for a broadcast, and only for a side whose size was measured."""
+"""Broadcasts and numbers of tasks, both chosen only from sizes that were measured."""
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -11,6 +13,8 @@ from potsync.session import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.potsync.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+TASK_BYTES_SETTING = "spark.potsync.taskBytes"
+_DEFAULT_TASK_BYTES = 64 * 1024 * 1024
 _FIELD_BYTES = 8
 
 
@@ -49,6 +53,20 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return measure(frame).join_side
 
 
+def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by nearly unique keys, into as many tasks as the frame's size calls for.
+
+    Grouping by such keys merges next to nothing before its shuffle, yet holds a task's whole input
+    in a hash table. After this step it needs no shuffle of its own, and holds a bounded share of
+    the rows however many there are. Taking the size costs one more scan of the frame.
+    """
+    spark = frame.sparkSession
+    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(_DEFAULT_TASK_BYTES)))
+    byte_count = frame.agg(F.sum(_row_bytes(frame.schema))).first()[0] or 0
+    tasks = max(math.ceil(byte_count / task_bytes), spark.sparkContext.defaultParallelism)
+    return frame.repartition(tasks, *keys)
+
+
 def _row_bytes(schema: StructType) -> Column:
     size = F.lit(_FIELD_BYTES * len(schema)).cast("long")
     for field in schema:

@@ -23,11 +23,16 @@ from potsync.sinks.names import locate
 
 TARGET_FILE_BYTES = 256_000_000
 
+# Spark applies this size to every shuffle that leads up to a write, and counts compressed bytes.
+# Narrow rows take five to ten times as much in a task that groups or sorts them.
+_TARGET_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_TARGET_TASK_BYTES = 64_000_000
+
 # Rebalancing splits partitions beyond the target size. Small writes still spread over all cores,
 # because their cost lies in the number of folders and not in their bytes.
 _WRITE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_FILE_BYTES),
+    _TARGET_SIZE_SETTING: str(_TARGET_TASK_BYTES),
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4KB",
 }
 # Partitions that share a hash bucket are split together, into needlessly small files.
@@ -57,6 +62,9 @@ class PartitionedTable:
     With a ``name``, the table and its new partitions are registered in the catalog after each
     write; a name that belongs to another location is refused. A partition is identified by its
     values, joined by slashes. Writes list and read only the folders that they touch.
+
+    A task writes about 64 MB of shuffled rows at most. ``file_bytes`` takes the place of that size,
+    for rows that hardly compress and so fill larger files without much more memory.
     """
 
     def __init__(
@@ -69,6 +77,7 @@ class PartitionedTable:
         sort_by: str = "ts",
         cluster_by: Sequence[str] = (),
         compression: str = "snappy",
+        file_bytes: int | None = None,
         name: str | None = None,
     ):
         if name is not None and spark.catalog.tableExists(name):
@@ -81,6 +90,7 @@ class PartitionedTable:
         self._sort_by = sort_by
         self._file_order = [*partition_by, *cluster_by, sort_by]
         self._compression = compression
+        self._file_settings = {_TARGET_SIZE_SETTING: str(file_bytes)} if file_bytes else {}
         self._rewrites = Journal(spark, f"{self.path}/_rewrites", schema)
         values = ", ".join(f"coalesce(string({column}), '')" for column in partition_by)
         self._partition_id = f"concat_ws('/', {values})"
@@ -276,7 +286,7 @@ class PartitionedTable:
         spark = rows.sparkSession
         wanted = min(_BUCKETS_PER_PARTITION * len(partitions or ()), _MAX_BUCKETS)
         buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), wanted, _MIN_BUCKETS)
-        with scoped_settings(spark, _WRITE_SETTINGS):
+        with scoped_settings(spark, _WRITE_SETTINGS | self._file_settings):
             clustered = (
                 rows.to(self.schema)
                 .hint("rebalance", buckets, *self.partition_by)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from potsync.operators import progress
 from potsync.schemas import POT_MONTH, WIDE
 from potsync.session import checkpoint
-from potsync.sinks.partitioned import PartitionedTable
+from potsync.sinks.partitioned import TARGET_FILE_BYTES, PartitionedTable
 
 
 def restore_plant(rows: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ class WideTable(PartitionedTable):
         *,
         scan_all_months: bool = False,
     ):
-        super().__init__(spark, location, WIDE, POT_MONTH, name=name)
+        super().__init__(spark, location, WIDE, POT_MONTH, file_bytes=TARGET_FILE_BYTES, name=name)
         self._scan_all_months = scan_all_months
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from potsync.functions import clock
+from potsync.operators.sizing import spread
 from potsync.schemas import DATE_PARTS, DATED_READINGS, SAMPLES
 from potsync.sinks.partitioned import PartitionedTable
 from potsync.streaming.runner import StreamRunner
@@ -29,7 +30,7 @@ def archive_readings(
     """
 
     def store(batch: DataFrame) -> None:
-        once = batch.select("seq", *SAMPLES.names).distinct()
+        once = spread(batch.select("seq", *SAMPLES.names), ["seq"]).distinct()
         table.append_missing(once.withColumns(clock.date_parts("ts")), ["seq"])
 
     return runner.for_each_batch(readings, "archive", store)

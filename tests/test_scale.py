@@ -86,6 +86,23 @@ def test_a_partition_beyond_the_target_size_is_written_by_several_tasks(spark, t
         assert pq.ParquetFile(tmp_path / file).read()["ts"].to_pandas().is_monotonic_increasing
 
 
+def test_a_large_day_of_readings_is_not_sorted_by_one_task(spark, tmp_path):
+    # Made-up notes that do not compress, 100 MB in all.
+    note = F.concat(*(F.sha2(F.concat("seq", F.lit(f"/{n}")), 512) for n in range(4)))
+    landed = flood(spark, F.col("id")).withColumns({"strval": note, **clock.date_parts("ts")})
+    table = reading_table(spark, tmp_path)
+    table.append(landed)
+    assert len(data_files(tmp_path)) == 2 and table.read().count() == 200_000
+
+
+def test_an_equally_large_month_of_wide_rows_stays_one_file(spark, tmp_path):
+    cells = {kind: F.rand(seed=100 * n) for n, kind in enumerate(schemas.KINDS)}
+    month = {"plant": F.lit("AAA"), "pot": F.lit(1101), "ym": clock.month_key("ts")}
+    times = spark.range(400_000, numPartitions=4).select(clock.from_epoch_seconds("id").alias("ts"))
+    WideTable(spark, tmp_path).append(times.withColumns(cells | month))
+    assert len(data_files(tmp_path)) == 1
+
+
 def test_a_load_opens_only_the_days_of_its_windows_in_archived_readings(spark, catalog, tmp_path):
     landed = rows.readings(spark, *(rows.reading(tag("v"), f"2024-03-1{n}") for n in range(10)))
     reading_table(spark, tmp_path).append(landed.withColumns(clock.date_parts("ts")))
