@@ -8,6 +8,7 @@ from potsync.functions.values import finite, is_finite
 from potsync.operators.catalog import TagCatalog
 from potsync.operators.counting import count_distinct
 from potsync.operators.reshape import reading_order
+from potsync.operators.sizing import spread
 from potsync.schemas import POT
 
 
@@ -56,9 +57,11 @@ def resent_readings(readings: DataFrame) -> DataFrame:
     The loads keep the first delivery, so a *revised* measurement, whose last delivery has another
     number, is a correction that never reaches their tables.
     """
+    measurement = ["ts", "tag"]
     first, last = F.col("first_value"), F.col("last_value")
     return (
-        readings.groupBy("ts", "tag")
+        spread(readings.select(*measurement, "seq", "numval"), measurement)
+        .groupBy(*measurement)
         .agg(
             (F.min("seq") < F.max("seq")).alias("was_resent"),
             F.min_by("numval", "seq").alias("first_value"),

@@ -11,7 +11,8 @@ from potsync import schemas
 from potsync.functions import clock
 from potsync.operators import reshape, sampling
 from potsync.operators.extract import PotWindows
-from potsync.operators.sizing import BROADCAST_LIMIT_SETTING, measure
+from potsync.operators.sizing import BROADCAST_LIMIT_SETTING, TASK_BYTES_SETTING, measure
+from potsync.quality.feed import resent_readings
 from potsync.reports import REPORTS
 from potsync.session import checkpoint, scoped_settings, scratch_folder, shared_folder
 from potsync.sinks import partitioned
@@ -75,6 +76,27 @@ def test_copies_of_a_loaded_second_shuffle_one_row_per_task(spark):
     assert metric(compacted, "Exchange", "shuffleRecordsWritten") == [4]
 
 
+def test_finding_resent_readings_takes_no_more_memory_per_task_in_a_larger_feed(spark):
+    task_rows, row_bytes = 20_000, 4 * 8 + len(tag("v"))
+
+    def memory_per_task(count):
+        sent_twice = spark.range(count, numPartitions=2).select(
+            F.col("id").alias("seq"),
+            F.when(F.col("id") >= 0, tag("v")).alias("tag"),
+            clock.from_epoch_micros(F.col("id") % (count // 2)).alias("ts"),
+            F.col("id").cast("double").alias("numval"),
+        )
+        with scoped_settings(spark, {TASK_BYTES_SETTING: str(task_rows * row_bytes)}):
+            tasks = metric(resent_readings(sent_twice), "Exchange", "numPartitions")
+            found = resent_readings(sent_twice)
+        memory = metric(found, "HashAggregate", "peakMemory")
+        assert found.collect() == [(tag("v"), 197001, count // 2, count // 2, count // 2)]
+        return max(memory) / max(tasks)
+
+    fills_all_cores = task_rows * spark.sparkContext.defaultParallelism
+    assert memory_per_task(5 * fills_all_cores) < 1.1 * memory_per_task(fills_all_cores)
+
+
 def test_a_partition_beyond_the_target_size_is_written_by_several_tasks(spark, tmp_path):
     samples = flood(spark, 200_000 - F.col("id")).withColumns(clock.date_parts("ts"))
     ArchiveTable(spark, tmp_path / "whole").append(samples)
