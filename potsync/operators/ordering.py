first_value_per_second: shuffle each reading once

Symptom: Thinning readings to one per second shuffled about six times the size of its input.
Evidence: On 10 million readings (0.09 GB), dropping repeats shuffled 204 MB and grouping by second another 344 MB; the aggregates ahead of those shuffles still sent 9.9 and 9.2 million rows.
Fix: Shuffle the plain readings once by tag and ten-minute block, into as many tasks as their size calls for, and take each second's first value and count in one sorted pass. Blocks that a tag floods are set apart and aggregated as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 870 -> 652 s, shuffle 7.12 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.28 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 839 -> 134 MB; at 6 GB of input CPU 4004 -> 2341 s, shuffle 43.46 -> 9.98 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 7.68 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 940 -> 638 MB; with hot keys, at 1 GB of input CPU 864 -> 796 s, shuffle 7.04 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.35 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 839 -> 134 MB.

@@ -5,14 +5,14 @@ blocks and work inside them. What crosses a border travels as a short overlap, o
 row per block, whose number depends on the calendar and not on the volume of data.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from potsync.functions import ColumnOrName, clock
 from potsync.functions.integers import floor_multiple
-from potsync.operators.sizing import measure
+from potsync.operators.sizing import Split, measure, split_crowded
 
 BLOCK_LENGTH = 10 * clock.MINUTE
 MAX_BLOCK_POINTS = 50_000
@@ -105,6 +105,50 @@ def in_bounded_blocks(
     )
 
 
+def split_blocks(rows: DataFrame, keys: Sequence[str]) -> Split:
+    """Add the ``block`` that each ``ts`` falls in, and set apart the blocks that a series floods.
+
+    Rows that are shuffled by block stay with their neighbours in time, and so compress well.
+    """
+    blocked = in_bounded_blocks(rows, keys, max_points=None)
+    return split_crowded(blocked, ["block", *keys], MAX_BLOCK_POINTS)
+
+
+def per_second(
+    blocks: Split, figures: Mapping[str, Column], distinct_count: str | None = None
+) -> DataFrame:
+    """One row per series and epoch ``second`` of ``split_blocks``, with the named ``figures``.
+
+    Each figure is a single aggregate function that repeated rows do not change, such as a minimum.
+    ``distinct_count`` names one more column, for the number of different rows.
+
+    Most seconds hold one row. An aggregate would merge nothing before its shuffle, yet keep a
+    task's whole input in a hash table and send wider rows than it read. Calm blocks are therefore
+    shuffled as they are and walked in order, and only the crowded ones are aggregated.
+    """
+    second, group = clock.epoch_seconds("ts"), ["second", *blocks.keys]
+    others = [name for name in blocks.calm.columns if name not in group]
+    in_second = Window.partitionBy(*group).orderBy(*others)
+    running = {name: figure.over(so_far(in_second)) for name, figure in figures.items()}
+    if distinct_count:
+        running[distinct_count] = F.dense_rank().over(in_second).cast("long")
+    seconds = (
+        blocks.calm.repartition(blocks.tasks, *blocks.keys)
+        .withColumn("second", second)
+        .withColumns({**running, "_is_last": F.lead(F.lit(False), default=True).over(in_second)})
+        .where("_is_last")
+        .select(*group, *running)
+    )
+    if blocks.crowded is None:
+        return seconds
+
+    crowded, totals = blocks.crowded, [figure.alias(name) for name, figure in figures.items()]
+    if distinct_count:
+        crowded = crowded.distinct()
+        totals.append(F.count("*").alias(distinct_count))
+    return seconds.unionByName(crowded.withColumn("second", second).groupBy(*group).agg(*totals))
+
+
 def carry_forward(
     points: DataFrame, keys: Sequence[str], columns: Sequence[str], block_length: int = clock.DAY
 ) -> DataFrame:

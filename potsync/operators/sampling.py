@@ -11,7 +11,14 @@ from potsync.functions.integers import order_key
 from potsync.functions.intervals import interval_seconds
 from potsync.functions.values import finite
 from potsync.operators.extract import during
-from potsync.operators.ordering import first_deliveries, first_rows, in_blocks, in_bounded_blocks
+from potsync.operators.ordering import (
+    first_deliveries,
+    first_rows,
+    in_blocks,
+    in_bounded_blocks,
+    per_second,
+    split_blocks,
+)
 from potsync.operators.sizing import measure
 
 SERIES = ["server", "tag", "sample_interval"]
@@ -19,23 +26,20 @@ SERIES = ["server", "tag", "sample_interval"]
 
 def first_per_second(readings: DataFrame) -> DataFrame:
     """Each tag's first reading of every second, and how many distinct readings that second had."""
-    return (
-        readings.select("seq", "tag", "ts", "numval")
-        .distinct()
-        .groupBy(clock.epoch_seconds("ts").alias("second"), "tag")
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.min_by("numval", order_key(clock.epoch_micros("ts"), "seq")).alias("numval"),
-            F.count("*").alias("reading_count"),
-        )
-        .select(
-            "tag",
-            clock.from_epoch_seconds("second").alias("ts"),
-            clock.month_key("first_ts").alias("ym"),
-            "first_ts",
-            "numval",
-            "reading_count",
-        )
+    # Adding zero turns -0.0 into 0.0, as grouping by a value does.
+    numval = (F.col("numval") + 0).alias("numval")
+    blocks = split_blocks(readings.select("tag", "ts", numval, "seq"), ["tag"])
+    first = {
+        "first_ts": F.min("ts"),
+        "numval": F.min_by("numval", order_key(clock.epoch_micros("ts"), "seq")),
+    }
+    return per_second(blocks, first, distinct_count="reading_count").select(
+        "tag",
+        clock.from_epoch_seconds("second").alias("ts"),
+        clock.month_key("first_ts").alias("ym"),
+        "first_ts",
+        "numval",
+        "reading_count",
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -17,6 +17,12 @@ TASK_BYTES_SETTING = "spark.potsync.taskBytes"
 _DEFAULT_TASK_BYTES = 64 * 1024 * 1024
 _FIELD_BYTES = 8
 
+# What a sort holds for a row besides its fields: a header, a pointer and a prefix of the key.
+_SORT_BYTES_PER_ROW = 32
+
+# Of a group with the most rows allowed, this many are looked at to estimate its size.
+_PROBES_PER_GROUP = 200
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -60,11 +66,51 @@ def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     in a hash table. After this step it needs no shuffle of its own, and holds a bounded share of
     the rows however many there are. Taking the size costs one more scan of the frame.
     """
-    spark = frame.sparkSession
-    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(_DEFAULT_TASK_BYTES)))
     byte_count = frame.agg(F.sum(_row_bytes(frame.schema))).first()[0] or 0
-    tasks = max(math.ceil(byte_count / task_bytes), spark.sparkContext.defaultParallelism)
-    return frame.repartition(tasks, *keys)
+    return frame.repartition(_task_count(frame.sparkSession, byte_count), *keys)
+
+
+@dataclass(frozen=True)
+class Split:
+    """All rows of a frame in two parts, with each group of ``keys`` wholly in one of them.
+
+    The ``calm`` groups are small enough to be shuffled as they are. ``crowded`` is None if there
+    are no others. ``tasks`` is how many tasks it takes to sort the whole frame.
+    """
+
+    keys: Sequence[str]
+    calm: DataFrame
+    crowded: DataFrame | None
+    tasks: int
+
+
+def split_crowded(frame: DataFrame, keys: Sequence[str], max_rows: int) -> Split:
+    """Set apart the groups of more than about ``max_rows`` rows, unless a key of theirs is null.
+
+    Sizes are estimated from a few rows, which decides where work is done but never its result.
+    That costs one more scan of the keys and texts, and each part then scans the frame itself.
+    """
+    weight = max(max_rows // _PROBES_PER_GROUP, 1)
+    row_bytes = _row_bytes(frame.schema) + _SORT_BYTES_PER_ROW
+    is_crowded = F.col("_rows") > max_rows
+    groups = measure(
+        frame.sample(fraction=1 / weight, seed=0)
+        .groupBy(*keys)
+        .agg((F.count("*") * weight).alias("_rows"), (F.sum(row_bytes) * weight).alias("_bytes")),
+        total_bytes=F.sum("_bytes"),
+        crowded_count=F.count_if(is_crowded),
+    )
+    tasks = _task_count(frame.sparkSession, groups.figures["total_bytes"] or 0)
+    if not groups.figures["crowded_count"]:
+        return Split(keys, frame, None, tasks)
+    found = broadcast_if_small(groups.frame.where(is_crowded).select(*keys))
+    calm, crowded = (frame.join(found, list(keys), how) for how in ("left_anti", "left_semi"))
+    return Split(keys, calm, crowded, tasks)
+
+
+def _task_count(spark: SparkSession, byte_count: int) -> int:
+    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(_DEFAULT_TASK_BYTES)))
+    return max(math.ceil(byte_count / task_bytes), spark.sparkContext.defaultParallelism)
 
 
 def _row_bytes(schema: StructType) -> Column:

@@ -48,6 +48,19 @@ def flood(spark, micros):
     )
 
 
+def steady(spark, count):
+    """Readings of one tag, a second apart from the second day on, in two input tasks.
+
+    Each value is reported a hundred times in a row.
+    """
+    return spark.range(count, numPartitions=2).select(
+        (F.col("id") + 10**6).alias("seq"),
+        F.when(F.col("id") >= 0, tag("v")).alias("tag"),
+        clock.from_epoch_seconds(F.col("id") + clock.DAY).alias("ts"),
+        F.floor(F.col("id") / 100).cast("double").alias("numval"),
+    )
+
+
 def test_a_flooded_second_shuffles_one_row_per_task(spark, catalog):
     wide = reshape.to_wide_seconds(catalog.label(flood(spark, F.col("id"))))
     assert metric(wide, "Exchange", "shuffleRecordsWritten") == [4]
@@ -76,6 +89,30 @@ def test_copies_of_a_loaded_second_shuffle_one_row_per_task(spark):
     assert metric(compacted, "Exchange", "shuffleRecordsWritten") == [4]
 
 
+def test_thinning_to_seconds_shuffles_each_reading_once(spark):
+    thinned = sampling.first_per_second(steady(spark, 20_000))
+    assert metric(thinned, "Exchange", "shuffleRecordsWritten") == [20_000]
+
+
+def test_thinning_a_larger_feed_takes_more_tasks(spark):
+    def tasks(count):
+        with scoped_settings(spark, {TASK_BYTES_SETTING: "400000"}):
+            thinned = sampling.first_per_second(steady(spark, count))
+        return max(metric(thinned.where("reading_count > 1"), "Exchange", "numPartitions"))
+
+    fills_all_cores = 10_000 * spark.sparkContext.defaultParallelism
+    assert tasks(4 * fills_all_cores) > 3 * tasks(fills_all_cores)
+
+
+def test_thinning_never_sorts_a_flooded_second(spark):
+    burst = flood(spark, 199_999 - F.col("id"))
+    thinned = sampling.first_per_second(steady(spark, 1_000).union(burst).union(burst))
+    # The burst is spread by reading, and only one row per task then meets in its second.
+    assert sorted(metric(thinned, "Exchange", "shuffleRecordsWritten")) == [4, 1_000, 400_000]
+    found = rows.values(thinned, "ts", "numval", "reading_count")
+    assert len(found) == 1_001 and found[0] == (at("1970-01-01"), 199_999, 200_000)
+
+
 def test_finding_resent_readings_takes_no_more_memory_per_task_in_a_larger_feed(spark):
     task_rows, row_bytes = 20_000, 4 * 8 + len(tag("v"))
 
