second_collision_audit: stop holding a scan task's readings in memory

Symptom: The audit spilled to disk on large inputs, because each scan task kept nearly all of its readings in a hash table.
Evidence: On 10 million readings (0.09 GB), the aggregate by second still sent 8.2 million rows and held 168 MB in a task with 16 MB input splits; the distinct count sent 4.5 million and held 67 MB. Both grow with the split.
Fix: Shuffle narrow rows first, into as many tasks as their size calls for, then walk the seconds in order and count the landing numbers there. Floods are still merged ahead of the shuffle, and the size estimate looks up only its own few rows in the catalog.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 601 -> 675 s, shuffle 5.05 -> 2.44 GB, spill 2.22 -> 0.00 GB, read 1.08 -> 1.53 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 973 -> 134 MB; at 6 GB of input CPU 3317 -> 3134 s, shuffle 30.37 -> 15.24 GB, spill 10.91 -> 0.00 GB, read 6.47 -> 9.18 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 1007 -> 671 MB; with hot keys, at 1 GB of input CPU 634 -> 571 s, shuffle 4.62 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.63 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 805 -> 134 MB.

@@ -5,7 +5,7 @@ blocks and work inside them. What crosses a border travels as a short overlap, o
 row per block, whose number depends on the calendar and not on the volume of data.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -105,13 +105,21 @@ def in_bounded_blocks(
     )
 
 
-def split_blocks(rows: DataFrame, keys: Sequence[str]) -> Split:
+def split_blocks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    label: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Split:
     """Add the ``block`` that each ``ts`` falls in, and set apart the blocks that a series floods.
 
     Rows that are shuffled by block stay with their neighbours in time, and so compress well.
+    ``label`` is that of ``split_crowded``.
     """
-    blocked = in_bounded_blocks(rows, keys, max_points=None)
-    return split_crowded(blocked, ["block", *keys], MAX_BLOCK_POINTS)
+
+    def blocked(some: DataFrame) -> DataFrame:
+        return in_bounded_blocks(label(some), keys, max_points=None)
+
+    return split_crowded(rows, ["block", *keys], MAX_BLOCK_POINTS, blocked)
 
 
 def per_second(

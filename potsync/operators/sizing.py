@@ -1,7 +1,7 @@
 """Broadcasts and numbers of tasks, both chosen only from sizes that were measured."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -84,18 +84,24 @@ class Split:
     tasks: int
 
 
-def split_crowded(frame: DataFrame, keys: Sequence[str], max_rows: int) -> Split:
-    """Set apart the groups of more than about ``max_rows`` rows, unless a key of theirs is null.
+def split_crowded(
+    rows: DataFrame,
+    keys: Sequence[str],
+    max_rows: int,
+    label: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Split:
+    """Set apart the groups of more than about ``max_rows`` rows.
 
     Sizes are estimated from a few rows, which decides where work is done but never its result.
-    That costs one more scan of the keys and texts, and each part then scans the frame itself.
+    That costs one more scan of the keys and texts, and each part then scans the rows itself.
+    ``label`` adds the keys row by row, as a lookup does; the estimate runs it only on its few rows.
     """
-    weight = max(max_rows // _PROBES_PER_GROUP, 1)
+    frame, weight = label(rows), max(max_rows // _PROBES_PER_GROUP, 1)
     row_bytes = _row_bytes(frame.schema) + _SORT_BYTES_PER_ROW
-    is_crowded = F.col("_rows") > max_rows
+    group, is_crowded = F.xxhash64(*keys), F.col("_rows") > max_rows
     groups = measure(
-        frame.sample(fraction=1 / weight, seed=0)
-        .groupBy(*keys)
+        label(rows.sample(fraction=1 / weight, seed=0))
+        .groupBy(group.alias("_group"))
         .agg((F.count("*") * weight).alias("_rows"), (F.sum(row_bytes) * weight).alias("_bytes")),
         total_bytes=F.sum("_bytes"),
         crowded_count=F.count_if(is_crowded),
@@ -103,8 +109,8 @@ def split_crowded(frame: DataFrame, keys: Sequence[str], max_rows: int) -> Split
     tasks = _task_count(frame.sparkSession, groups.figures["total_bytes"] or 0)
     if not groups.figures["crowded_count"]:
         return Split(keys, frame, None, tasks)
-    found = broadcast_if_small(groups.frame.where(is_crowded).select(*keys))
-    calm, crowded = (frame.join(found, list(keys), how) for how in ("left_anti", "left_semi"))
+    found = broadcast_if_small(groups.frame.where(is_crowded).select("_group"))
+    calm, crowded = (frame.join(found, group == F.col("_group"), how) for how in ("anti", "semi"))
     return Split(keys, calm, crowded, tasks)
 
 

@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from potsync.functions import ColumnOrName, clock
-from potsync.functions.values import finite, is_finite
+from potsync.functions.integers import mask_of
+from potsync.functions.values import finite, is_finite, kind_names
 from potsync.operators.catalog import TagCatalog
 from potsync.operators.counting import count_distinct
+from potsync.operators.ordering import MAX_BLOCK_POINTS, per_second, split_blocks
 from potsync.operators.reshape import reading_order
-from potsync.operators.sizing import spread
+from potsync.operators.sizing import split_crowded, spread
 from potsync.schemas import POT
 
 
@@ -27,27 +29,45 @@ def second_collisions(readings: DataFrame, catalog: TagCatalog) -> DataFrame:
 
     A second is *masked* if its first reading has no value although a later one has.
     """
-    column, number = [*POT, "kind"], finite("numval")
-    labelled = catalog.label(readings)
+    # A kind travels as its slot, which is narrower than its name.
+    column, number = [*POT, "slot"], finite("numval")
+
+    def label(rows: DataFrame) -> DataFrame:
+        return catalog.label(rows).select(*column, "tag_rank", "ts", "numval", "seq")
+
+    blocks = split_blocks(readings, column, label)
+    figures = {
+        "min_seq": F.min("seq"),
+        "max_seq": F.max("seq"),
+        "first_value": F.min_by("numval", reading_order()),
+        "has_value": F.bool_or(F.isnotnull("numval")),
+        "low": F.min(number),
+        "high": F.max(number),
+    }
     seconds = (
-        labelled.withColumn("place", reading_order())
-        .groupBy(clock.epoch_seconds("ts"), *column)
-        .agg(
-            (F.min("seq") < F.max("seq")).alias("collided"),
-            (F.min_by("numval", "place").isNull() & (F.count("numval") > 0)).alias("masked"),
-            (F.max(number) - F.min(number)).alias("spread"),
-        )
+        per_second(blocks, figures)
         .groupBy(*column)
         .agg(
             F.count("*").alias("second_count"),
-            F.count_if("collided").alias("collided_seconds"),
-            F.count_if("masked").alias("masked_seconds"),
-            F.max("spread").alias("max_spread"),
+            F.count_if(F.col("min_seq") < F.col("max_seq")).alias("collided_seconds"),
+            F.count_if(F.isnull("first_value") & F.col("has_value")).alias("masked_seconds"),
+            F.max(F.col("high") - F.col("low")).alias("max_spread"),
         )
     )
+
+    # A sensor's landing numbers lie too far apart to share many masks. They are spread over tasks
+    # before they are counted, unless the copies of one reading would then flood a task.
+    labelled = label(readings)
+    has_flood_of_copies = (
+        blocks.crowded is not None
+        and split_crowded(readings, ["seq"], MAX_BLOCK_POINTS, label).crowded is not None
+    )
+    if not has_flood_of_copies:
+        labelled = labelled.repartition(blocks.tasks, *column, mask_of("seq"))
+    kind = kind_names()[F.col("slot")].alias("kind")
     dropped = (F.col("distinct_count") - F.col("second_count")).alias("dropped_readings")
     return seconds.join(count_distinct(labelled, column, "seq"), column).select(
-        *column, "second_count", "collided_seconds", dropped, "masked_seconds", "max_spread"
+        *POT, kind, "second_count", "collided_seconds", dropped, "masked_seconds", "max_spread"
     )
 
 

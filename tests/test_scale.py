@@ -12,7 +12,7 @@ from potsync.functions import clock
 from potsync.operators import reshape, sampling
 from potsync.operators.extract import PotWindows
 from potsync.operators.sizing import BROADCAST_LIMIT_SETTING, TASK_BYTES_SETTING, measure
-from potsync.quality.feed import resent_readings
+from potsync.quality.feed import resent_readings, second_collisions
 from potsync.reports import REPORTS
 from potsync.session import checkpoint, scoped_settings, scratch_folder, shared_folder
 from potsync.sinks import partitioned
@@ -113,6 +113,28 @@ def test_thinning_never_sorts_a_flooded_second(spark):
     assert len(found) == 1_001 and found[0] == (at("1970-01-01"), 199_999, 200_000)
 
 
+def test_the_collision_audit_holds_no_readings_in_its_scan_tasks(spark, catalog):
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = plan_of(second_collisions(steady(spark, 1_000), catalog))
+    # The plan is printed from the top down, so a scan's stage begins at the last shuffle before it.
+    *above_scans, _ = plan.split("Range (")
+    scan_stages = [steps.rpartition("Exchange hashpartitioning")[2] for steps in above_scans]
+    assert scan_stages and not any(re.search("Aggregate|Sort", stage) for stage in scan_stages)
+
+
+def test_the_collision_audit_never_sorts_a_flooded_second(spark, catalog):
+    audit = second_collisions(steady(spark, 1_000).union(flood(spark, F.col("id"))), catalog)
+    assert {4, 1_000} <= set(metric(audit, "Exchange", "shuffleRecordsWritten"))
+    assert audit.collect() == [("AAA", 1101, "v", 1_001, 1, 199_999, 0, 199_999)]
+
+
+def test_the_collision_audit_merges_a_flood_of_copies_before_any_shuffle(spark, catalog):
+    copies = flood(spark, F.col("id") % 1).withColumns({"seq": F.lit(0), "numval": F.lit(4.0)})
+    audit = second_collisions(steady(spark, 1_000).union(copies), catalog)
+    assert max(metric(audit, "Exchange", "shuffleRecordsWritten")) < 1_100
+    assert audit.collect() == [("AAA", 1101, "v", 1_001, 0, 0, 0, 0)]
+
+
 def test_finding_resent_readings_takes_no_more_memory_per_task_in_a_larger_feed(spark):
     task_rows, row_bytes = 20_000, 4 * 8 + len(tag("v"))
 

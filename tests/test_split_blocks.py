@@ -6,10 +6,12 @@ import pytest
 
 from potsync.operators import ordering, sampling
 from potsync.operators.sizing import BROADCAST_LIMIT_SETTING, split_crowded
+from potsync.quality import feed
 from potsync.schemas import INT, struct_of
 from potsync.session import scoped_settings
+from tests import rows
 from tests.compare import plan_of
-from tests.rows import at, frame, reading, readings, values
+from tests.rows import at, frame, reading, readings, tag, values
 
 
 @pytest.fixture(params=[1_000, 4, 0], ids=["calm", "mixed", "crowded"])
@@ -23,8 +25,8 @@ def test_a_split_keeps_every_row_and_broadcasts_only_below_the_limit(spark, limi
     keyed = frame(spark, struct_of(key=INT), [{"key": key} for key in [None, 1] * 3 + [2, 2, 3]])
     with scoped_settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
         split = split_crowded(keyed, ["key"], max_rows=2)
-    assert values(split.calm, "key") == [None, None, None, 2, 2, 3]
-    assert values(split.crowded, "key") == [1, 1, 1]
+    assert values(split.calm, "key") == [2, 2, 3]
+    assert values(split.crowded, "key") == [None, None, None, 1, 1, 1]
     assert join in plan_of(split.calm)
 
 
@@ -62,3 +64,38 @@ def test_first_values_of_odd_readings(spark, any_crowding):
 
 def test_no_readings_have_no_first_values(spark):
     assert sampling.first_per_second(readings(spark)).collect() == []
+
+
+def test_collisions_of_odd_readings(spark, any_crowding):
+    main, spare = tag("iano01"), tag("iano01") + ".SPARE"
+    landed = [
+        reading(spare, "2024-03-01 00:00:00", 1.0),
+        reading(main, "2024-03-01 00:00:00.5", None),
+        reading(main, "2024-03-01 00:00:00.7", 3.5),
+        reading(main, "2024-03-01 00:00:01", None),
+        reading(spare, "2024-03-02", 9.0),
+        reading(tag("i"), "1969-12-31 23:59:59.2", math.nan),
+        reading(tag("i"), "1969-12-31 23:59:59.2", math.inf),
+        *(reading(tag("v"), f"2024-03-0{day}", 4.0, seq=-1) for day in (1, 2)),
+        *(reading(tag("v"), "2024-03-02", volts) for volts in (4.25, 4.5)),
+        reading("UNLISTED", None),
+        reading(None, "2024-03-01"),
+    ]
+    catalog = rows.catalog(spark, [("AAA", 1101)], spare)
+    audit = feed.second_collisions(readings(spark, *landed, *landed), catalog)
+    assert values(audit, *audit.columns[2:]) == [
+        ("i", 1, 1, 1, 0, None),
+        ("iano01", 3, 1, 2, 1, 2.5),
+        ("v", 2, 1, 1, 0, 0.5),
+    ]
+
+
+@pytest.mark.parametrize("missing", ["seq", "ts"])
+def test_a_reading_without_order_fails_the_collision_audit(spark, catalog, any_crowding, missing):
+    landed = readings(spark, reading(tag("v"), "2024-03-01") | {missing: None})
+    with pytest.raises(Exception, match="no seq or no ts"):
+        feed.second_collisions(landed, catalog).collect()
+
+
+def test_no_readings_have_no_collisions(spark, catalog):
+    assert feed.second_collisions(readings(spark), catalog).collect() == []
