frozen_sensor_runs: drop resent readings in the sort that finds the runs

Symptom: Finding frozen sensors shuffled more than four times the size of its input.
Evidence: On 10 million readings (0.09 GB), nearly every reading was shuffled twice: 204 MB by tag and time to keep its first delivery, then 164 MB by tag and block to find the runs.
Fix: Shuffle once by tag and block, into as many tasks as the size calls for, and let one sort serve both steps. Blocks that a tag floods are still merged first and cut into shorter parts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1067 -> 753 s, shuffle 4.89 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 805 -> 170 MB; at 6 GB of input CPU 3180 -> 3069 s, shuffle 31.05 -> 10.43 GB, spill 0.00 -> 0.00 GB, read 7.68 -> 7.68 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 805 -> 671 MB; with hot keys, at 1 GB of input CPU 607 -> 657 s, shuffle 4.79 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 772 -> 170 MB.

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from potsync.functions import ColumnOrName, clock
+from potsync.functions import ColumnOrName, as_column, clock
 from potsync.functions.integers import floor_multiple
 from potsync.operators.sizing import Split, measure, split_crowded
 
@@ -41,9 +41,27 @@ def first_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
     return frame.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def first_deliveries(readings: DataFrame, value: ColumnOrName = "numval") -> DataFrame:
-    """``(tag, ts, value)`` with one row per tag and time: the one that landed first."""
-    return readings.groupBy("ts", "tag").agg(F.min_by(value, "seq").alias("value"))
+def first_deliveries(
+    readings: DataFrame, value: ColumnOrName = "numval", *, blocked: bool = False
+) -> DataFrame:
+    """``(tag, ts, value)`` with one row per tag and time: the one that landed first.
+
+    With ``blocked``, the rows also have the ``block`` of ``in_bounded_blocks`` and lie sorted in
+    it, so that windows over a tag's blocks need no shuffle or sort of their own.
+    """
+    if not blocked:
+        return readings.groupBy("ts", "tag").agg(F.min_by(value, "seq").alias("value"))
+
+    # As in ``min_by``, a delivery without a landing number never gives the value.
+    value = F.when(F.isnotnull("seq"), as_column(value)).alias("value")
+    blocks = split_blocks(readings.select("tag", "ts", value, "seq"), ["tag"])
+    deliveries = blocks.calm
+    if blocks.crowded is not None:
+        # Shorter blocks cannot part the deliveries of one time, so those are merged beforehand.
+        merged = in_bounded_blocks(first_deliveries(blocks.crowded, "value"), ["tag"])
+        deliveries = deliveries.unionByName(merged, allowMissingColumns=True)
+    by_block = deliveries.repartition(blocks.tasks, *blocks.keys)
+    return first_rows(by_block, [*blocks.keys, "ts"], [F.asc_nulls_last("seq")]).drop("seq")
 
 
 def in_blocks(points: DataFrame, length: int, *, before: int = 0, after: int = 0) -> DataFrame:

@@ -29,6 +29,7 @@ def find_runs(
     max_gap: int | None = None,
     min_points: int = 1,
     totals: Mapping[str, Total] | None = None,
+    blocked: bool = False,
     block_length: int = BLOCK_LENGTH,
     max_block_points: int | None = MAX_BLOCK_POINTS,
 ) -> DataFrame:
@@ -36,7 +37,8 @@ def find_runs(
 
     ``ts`` must be unique within a series. A point with a null value ends a run and belongs to
     none. A pause of more than ``max_gap`` seconds ends a run too, and is all that does if the
-    points have no ``value`` column. The last two arguments are those of ``in_bounded_blocks``.
+    points have no ``value`` column. The last two arguments are those of ``in_bounded_blocks``;
+    ``blocked`` says that the points have been through it already.
 
     Returns the keys, ``value``, ``start_ts``, ``end_ts``, ``point_count``, the ``totals``, and
     ``next_ts``, the time of the point that follows the run.
@@ -49,8 +51,9 @@ def find_runs(
     }
     if "value" not in points.columns:
         points = points.withColumn("value", F.lit(True))
-    blocked = in_bounded_blocks(points, keys, block_length, max_block_points)
-    pieces = _pieces_within_blocks(blocked, keys, max_gap, min_points, totals)
+    if not blocked:
+        points = in_bounded_blocks(points, keys, block_length, max_block_points)
+    pieces = _pieces_within_blocks(points, keys, max_gap, min_points, totals)
     runs = _join_pieces(pieces, keys, max_gap, totals)
     return runs.where(F.isnotnull("value") & (F.col("point_count") >= min_points))
 

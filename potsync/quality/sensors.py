@@ -30,9 +30,9 @@ def frozen_runs(
     readings: DataFrame, min_readings: int = 5, min_length: int = 4, max_gap: int = clock.MINUTE
 ) -> DataFrame:
     """Runs in which a sensor repeats exactly the same number for ``min_length`` seconds or more."""
-    numbers = first_deliveries(readings, finite("numval"))
+    numbers = first_deliveries(readings, finite("numval"), blocked=True)
     return (
-        find_runs(numbers, ["tag"], max_gap=max_gap, min_points=min_readings)
+        find_runs(numbers, ["tag"], max_gap=max_gap, min_points=min_readings, blocked=True)
         .where(clock.micros_between("start_ts", "end_ts") >= min_length * clock.MICROS)
         .select(
             "tag",

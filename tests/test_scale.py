@@ -13,6 +13,7 @@ from potsync.operators import reshape, sampling
 from potsync.operators.extract import PotWindows
 from potsync.operators.sizing import BROADCAST_LIMIT_SETTING, TASK_BYTES_SETTING, measure
 from potsync.quality.feed import resent_readings, second_collisions
+from potsync.quality.sensors import frozen_runs
 from potsync.reports import REPORTS
 from potsync.session import checkpoint, scoped_settings, scratch_folder, shared_folder
 from potsync.sinks import partitioned
@@ -135,6 +136,23 @@ def test_the_collision_audit_merges_a_flood_of_copies_before_any_shuffle(spark,
     assert audit.collect() == [("AAA", 1101, "v", 1_001, 0, 0, 0, 0)]
 
 
+def test_finding_frozen_runs_shuffles_each_reading_once(spark):
+    runs = frozen_runs(steady(spark, 18_000))
+    assert sorted(metric(runs, "Exchange", "shuffleRecordsWritten")) == [180, 18_000]
+    assert rows.values(runs, "reading_count") == [100] * 180
+
+
+def test_a_flood_of_one_measurement_is_merged_before_frozen_runs_are_sorted(spark):
+    runs = frozen_runs(steady(spark, 1_000).union(flood(spark, F.col("id") % 1)))
+    assert max(metric(runs, "Exchange", "shuffleRecordsWritten")) == 1_001
+
+
+def test_a_frozen_burst_is_cut_into_parts_and_stays_one_run(spark):
+    runs = frozen_runs(flood(spark, F.col("id") * 25).withColumn("numval", F.lit(4.0)))
+    assert 4 <= min(metric(runs, "Exchange", "shuffleRecordsWritten")) < 10
+    assert rows.values(runs, "start_ts", "reading_count") == [(at("1970-01-01"), 200_000)]
+
+
 def test_finding_resent_readings_takes_no_more_memory_per_task_in_a_larger_feed(spark):
     task_rows, row_bytes = 20_000, 4 * 8 + len(tag("v"))
 

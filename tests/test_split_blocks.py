@@ -1,12 +1,13 @@
 """The operators that set crowded blocks apart, on odd rows that are made up for the tests."""
 
 import math
+from datetime import timedelta
 
 import pytest
 
 from potsync.operators import ordering, sampling
 from potsync.operators.sizing import BROADCAST_LIMIT_SETTING, split_crowded
-from potsync.quality import feed
+from potsync.quality import feed, sensors
 from potsync.schemas import INT, struct_of
 from potsync.session import scoped_settings
 from tests import rows
@@ -99,3 +100,34 @@ def test_a_reading_without_order_fails_the_collision_audit(spark, catalog, any_c
 
 def test_no_readings_have_no_collisions(spark, catalog):
     assert feed.second_collisions(readings(spark), catalog).collect() == []
+
+
+def test_frozen_runs_of_odd_readings(spark, any_crowding):
+    # Two of the times lie before the border of a block, and three after it.
+    times = [at("1969-12-31 23:59:58") + timedelta(seconds=n) for n in range(5)]
+    sent = {
+        None: [1.0] * 5,
+        "BROKEN": [1.0, 1.0, None, 1.0, 1.0],
+        "INFINITE": [math.inf] * 5,
+        "NAN": [math.nan] * 5,
+        "NO_SEQ": [1.0] * 4,
+        "RESENT": [2.0] * 5,
+        "ZERO": [0.0, -0.0, 0.0, -0.0, 0.0],
+    }
+    landed = [reading(name, *point) for name in sent for point in zip(times, sent[name])]
+    landed += [
+        reading("BROKEN", times[2], 1.0),
+        reading("NO_SEQ", times[4], 1.0, seq=None),
+        reading("RESENT", times[2], 9.0),
+        reading("RESENT", times[3], 9.0, seq=None),
+        reading("RESENT", None, 2.0),
+        *(reading("SAME_SEQ", ts, 3.0, seq=-1) for ts in times),
+    ]
+    runs = sensors.frozen_runs(readings(spark, *reversed(landed), *landed))
+    frozen = {None: 1.0, "RESENT": 2.0, "SAME_SEQ": 3.0, "ZERO": 0.0}
+    expected = [(name, times[0], times[4], value, 5) for name, value in frozen.items()]
+    assert values(runs, *runs.columns) == expected
+
+
+def test_no_readings_have_no_frozen_runs(spark):
+    assert sensors.frozen_runs(readings(spark)).collect() == []
